@@ -54,10 +54,15 @@ def national_trend(panel: DataFrame) -> DataFrame:
     return means.dropna().orderBy("year")
 
 
+def with_postal_codes(rows: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """Add each row's `postal_code` by exact region name; null for a name that is not listed."""
+    return skew_join(rows, region_codes.select("region_name", "postal_code"), ["region_name"], "left")
+
+
 def metric_by_region(panel: DataFrame, region_codes: DataFrame, years: Sequence[int], metrics: Sequence[str]) -> DataFrame:
     """The data for a map of each year and metric: its value in every region that has a postal code."""
     values = metric_values(panel.where(F.col("year").isin(list(years))), metrics)
-    mapped = skew_join(values, region_codes.select("region_name", "postal_code"), ["region_name"])
+    mapped = with_postal_codes(values, region_codes).where(F.col("postal_code").isNotNull())
     return mapped.select("year", "metric", "region_name", "postal_code", "metric_value")
 
 

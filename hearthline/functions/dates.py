@@ -14,11 +14,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def month_number_of(day: date) -> int:
-    """`month_number` of a date that is known in advance."""
-    return day.year * 12 + day.month - 1
-
-
 def month_start(month: Column) -> Column:
     """The first day of the month with this `month_number`."""
     return F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))

@@ -23,6 +23,7 @@ from hearthline.sources.files import Marker
 from hearthline.sources.quarantine import quarantine
 from hearthline.sources.stored import store
 from hearthline.sources.tables import spread_downloads
+from hearthline.sources.wide_csv import read_first_available
 
 log = logging.getLogger(__name__)
 
@@ -96,10 +97,12 @@ def stage_index(files: DataFrame, output_dir: str, since: date = START_DATE) ->
     if index.readable_files(files).isEmpty():
         raise SourceUnavailableError("no readable index file")
     chosen = store(index.chosen_files(files), f"{output_dir}/index_raw.parquet")
-    # The id lets the sort split a name that many regions share.
-    order = ["region_name", "obs_date", "region_id"]
-    rows = index.long_rows(spread_downloads(chosen), since).orderBy([F.asc_nulls_last(name) for name in order])
-    return _stage(rows, "index", output_dir, order)
+    return _stage_long_index(index.long_rows(spread_downloads(chosen), since), output_dir)
+
+
+def stage_wide_index(spark: SparkSession, paths: Sequence[str], output_dir: str, since: date = START_DATE) -> StagedSource:
+    """Stage the index from the first readable of some wide CSV files of any size."""
+    return _stage_long_index(read_first_available(spark, paths, since), output_dir)
 
 
 def stage_source(source: str, downloads: DataFrame, output_dir: str) -> StagedSource:
@@ -131,6 +134,12 @@ def acquire(
     return small_table(spark, run_together(spark, attempts), _ACQUISITION)
 
 
+def _stage_long_index(rows: DataFrame, output_dir: str) -> StagedSource:
+    # The id lets the sort split a name that many regions share.
+    order = ["region_name", "obs_date", "region_id"]
+    return _stage(rows.orderBy([F.asc_nulls_last(name) for name in order]), "index", output_dir, order)
+
+
 def _stage(rows: DataFrame, source: str, output_dir: str, sample_order: Sequence[str]) -> StagedSource:
     spark, path = rows.sparkSession, staged_csv_path(output_dir, source)
     write_csv(rows, path)

@@ -1,8 +1,8 @@
 """Learn each region's own boom, bust and calm phases with a jump model (Bemporad et al., 2018).
 
-A region's monthly growth is described by three paces of its own. Fitting alternates between choosing the pace of
-every month, at a price for each change of pace, and moving each pace to the mean of its months. The price keeps
-seasons and noise from being taken for phases.
+A region's seasonally adjusted monthly growth is described by three paces of its own. Fitting alternates between
+choosing the pace of every month, at a price for each change of pace, and moving each pace to the mean of its
+months. The price keeps noise from being taken for phases.
 """
 
 from functools import partial
@@ -21,6 +21,7 @@ BOOM_MARGIN = 0.025
 
 _STARTING_QUANTILES = (0.1, 0.5, 0.9)
 _MOST_PASSES = 15
+_FEWEST_SEASONAL_YEARS = 3
 _LEAST_VARIANCE = 1e-8
 
 
@@ -47,6 +48,7 @@ def market_phases(values: DataFrame, jump_penalty: float = 4.0) -> DataFrame:
 
 def _paces(jump_penalty: float, growth: np.ndarray, _lengths: np.ndarray) -> np.ndarray:
     """The fitted pace of every month. Holes and padding cost nothing under any pace, so they never start a phase."""
+    growth = _without_seasons(growth)
     is_known, filled = ~np.isnan(growth), np.nan_to_num(growth)
     price = jump_penalty * np.maximum(np.nanvar(growth, axis=0), _LEAST_VARIANCE)
     ranks = np.outer(_STARTING_QUANTILES, is_known.sum(axis=0)).astype(int)
@@ -61,6 +63,16 @@ def _paces(jump_penalty: float, growth: np.ndarray, _lengths: np.ndarray) -> np.
     return np.take_along_axis(paces, states, axis=0)
 
 
+def _without_seasons(growth: np.ndarray) -> np.ndarray:
+    """Growth less the amount by which its month of the year usually differs; short histories stay as they are."""
+    padded = np.pad(growth, ((0, -len(growth) % 12), (0, 0)), constant_values=np.nan)
+    by_year = padded.reshape(-1, 12, growth.shape[1])
+    years = (~np.isnan(by_year)).sum(axis=0)
+    usual = np.nansum(by_year, axis=0) / np.maximum(years, 1)
+    season = (usual - usual.mean(axis=0)) * (years.min(axis=0) >= _FEWEST_SEASONAL_YEARS)
+    return growth - season[np.arange(len(growth)) % 12]
+
+
 def _cheapest_states(costs: np.ndarray, price: np.ndarray) -> np.ndarray:
     """The cheapest path through `costs`, which is months by states by regions and is overwritten."""
     for month in range(1, len(costs)):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import views
 from hearthline.catalog import DEFAULT_METRIC, DEFAULT_REGION, DEFAULT_YEAR
+from hearthline.functions.housing import has_positive_income_and_value
 from hearthline.jobs.panel_build import panel_table
 from hearthline.jobs.view_export import export_views
 from hearthline.plans.panel import affordability_panel
@@ -23,6 +24,11 @@ def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.national_trend(affordability_panel(spark, data_dir))
 
 
+def panel_with_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole panel with each region's map code, for mapping tools; null for a region that has none."""
+    return views.with_postal_codes(affordability_panel(spark, data_dir), read_table(spark, data_dir, "region_codes"))
+
+
 def metric_by_region(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, metric: str = DEFAULT_METRIC
 ) -> DataFrame:
@@ -44,6 +50,13 @@ def top_regions(
     return ranked.drop("year", "metric").orderBy("place").limit(places)
 
 
+def most_affordable_regions(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10) -> DataFrame:
+    """The regions where a home costs the fewest years of income. Zero and negative figures are errors, not bargains."""
+    panel = affordability_panel(spark, data_dir, [year]).where(has_positive_income_and_value())
+    ranked = views.top_regions(panel, [year], ["price_to_income_ratio"], places, lowest_first=True)
+    return ranked.drop("year", "metric").orderBy("place").limit(places)
+
+
 def region_history(
     spark: SparkSession,
     data_dir: str,
@@ -54,6 +67,16 @@ def region_history(
     return views.region_history(affordability_panel(spark, data_dir), requests, default_region)
 
 
+def region_mean_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's mean and highest annual home value over the panel's years."""
+    return views.region_means(affordability_panel(spark, data_dir))
+
+
+def dearest_regions(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+    """The regions that are most expensive on average over the panel's years."""
+    return views.dearest_regions(affordability_panel(spark, data_dir), count)
+
+
 def top_regions_over_time(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The yearly home values of the regions that are most expensive on average."""
     return views.top_regions_over_time(affordability_panel(spark, data_dir), count)

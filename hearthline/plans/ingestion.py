@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.catalog import SOURCES
 from hearthline.jobs import staging, upserts
 from hearthline.session import output_folder, run_together
-from hearthline.sources import index
+from hearthline.sources import index, survey
 from hearthline.sources.quarantine import quarantine, read_quarantine
 from hearthline.sources.tables import read_downloads, read_table
 
@@ -42,6 +42,16 @@ def payload_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return read_quarantine(spark, folder).select("source_name", "download_id", "http_status", "reason")
 
 
+def delivered_survey_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every downloaded survey row with the response that it came from, for tracing a figure to its source."""
+    return survey.delivered_rows(read_downloads(spark, data_dir, "survey"))
+
+
+def index_sample(spark: SparkSession, data_dir: str, count: int = staging.SAMPLE_ROWS) -> DataFrame:
+    """A preview of the staged index: its first rows by name and date."""
+    return staging.first_rows(read_table(spark, data_dir, "index_staged"), ["region_name", "obs_date"], count)
+
+
 def index_source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which download supplied each index extract, and which extracts have none."""
     return index.source_choice(read_downloads(spark, data_dir, "index"))

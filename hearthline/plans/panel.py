@@ -7,11 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.analytics import cleaning
-from hearthline.analytics.panel import build_panel
+from hearthline.analytics import cleaning, panel, quality
 from hearthline.catalog import SOURCES
 from hearthline.jobs import backfill, panel_build, panel_refresh
-from hearthline.session import output_folder
+from hearthline.session import materialize, output_folder
 from hearthline.sources.files import Marker
 from hearthline.sources.tables import read_downloads, read_staged, read_table
 
@@ -31,9 +30,21 @@ def clean_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_index(read_table(spark, data_dir, "index_staged"))
 
 
+def annual_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean home value for each region name and year, also for the years without a survey."""
+    return panel.annual_index(clean_index(spark, data_dir))
+
+
 def affordability_panel(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """The region-by-year table of survey figures, annual home values and national context."""
-    return build_panel(*read_staged(spark, data_dir), years)
+    return panel.build_panel(*read_staged(spark, data_dir), years)
+
+
+def reconciled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel, with the regions won back that the survey spells differently from the index beyond doubt."""
+    series, survey, index = read_staged(spark, data_dir)
+    matches = materialize(quality.name_matches(survey, index))
+    return panel.build_panel(series, quality.with_index_spelling(survey, matches), index)
 
 
 def raw_to_panel_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

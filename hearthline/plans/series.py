@@ -53,6 +53,11 @@ def compound_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenarios.compound(bases, rates)
 
 
+def regime_adjusted_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every scenario's growth rate by date, before and after its adjustment for boom, bust and surge years."""
+    return scenarios.adjusted_rates(read_table(spark, data_dir, "growth_rates"))
+
+
 def regime_compound_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's home values, after its growth rates are adjusted for boom, bust and surge years."""
     bases, rates = read_table(spark, data_dir, "growth_bases"), read_table(spark, data_dir, "growth_rates")

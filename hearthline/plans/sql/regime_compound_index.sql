@@ -1,9 +1,5 @@
--- uses: scenario_factors
+-- uses: regime_adjusted_rates
 SELECT scenario_id, obs_date, adjusted_rate,
        round_even(base_value * product(1 + adjusted_rate) OVER (PARTITION BY scenario_id ORDER BY obs_date), 0) AS zhvi
-FROM (
-    SELECT *, CASE WHEN year(obs_date) BETWEEN 2004 AND 2006 THEN 2 * (factor - 1)
-                   WHEN year(obs_date) BETWEEN 2007 AND 2011 THEN -0.003
-                   WHEN year(obs_date) >= 2020 THEN 2.5 * (factor - 1) ELSE factor - 1 END AS adjusted_rate
-    FROM scenario_factors
-)
+FROM regime_adjusted_rates JOIN growth_bases USING (scenario_id)
+WHERE isfinite(base_value)

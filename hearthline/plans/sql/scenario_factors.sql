@@ -1,8 +1,7 @@
--- The growth factor of each date, for the scenarios with a finite base value.
-SELECT scenario_id, obs_date, region_name, base_value, product(1 + rate) AS factor
+-- Each scenario's growth factor for each date.
+SELECT scenario_id, obs_date, product(1 + rate) AS factor
 FROM (
     SELECT DISTINCT scenario_id, obs_date, CASE WHEN isfinite(rate) THEN rate ELSE 0 END AS rate
     FROM growth_rates WHERE obs_date IS NOT NULL
-) JOIN growth_bases USING (scenario_id)
-WHERE isfinite(base_value)
-GROUP BY ALL
+)
+GROUP BY scenario_id, obs_date

@@ -1,5 +1,4 @@
--- uses: affordability_panel
+-- uses: dearest_regions
 SELECT year, region_name, zhvi, 1.1 * max(zhvi) OVER () AS axis_max
 FROM affordability_panel
-WHERE region_name IN (
-    SELECT region_name FROM affordability_panel GROUP BY region_name ORDER BY avg(zhvi) DESC, region_name LIMIT 15)
+WHERE region_name IN (SELECT region_name FROM dearest_regions)

@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over what has landed so far. Given the same `output_dir` again, a job resumes."""
+"""The streaming jobs. Given the same `output_dir` again, a job resumes.
+
+Each reads what has landed so far and ends, unless `every` names an interval such as '10 minutes' at which to go on.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,50 +11,70 @@ from hearthline.streaming import alerts, downloads, monthly_close, panel
 from hearthline.streaming.runner import StreamOutput
 
 
-def stream_clean_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_clean_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Clean home-value rows as they arrive, and append each distinct row exactly once."""
-    return panel.cleaned_index(stream_table(spark, data_dir, "index_staged"), _output(spark, output_dir)).finish()
+    index = stream_table(spark, data_dir, "index_staged")
+    return panel.cleaned_index(index, _output(spark, output_dir, every)).finish()
 
 
-def stream_annual_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_annual_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep each region's yearly mean home value up to date."""
-    return panel.annual_home_values(stream_table(spark, data_dir, "index_staged"), _output(spark, output_dir)).finish()
+    index = stream_table(spark, data_dir, "index_staged")
+    return panel.annual_home_values(index, _output(spark, output_dir, every)).finish()
 
 
-def stream_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_panel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the panel up to date from survey and index rows that arrive independently."""
     series = read_table(spark, data_dir, "series_staged")
     survey, index = stream_table(spark, data_dir, "survey_staged"), stream_table(spark, data_dir, "index_staged")
-    return panel.live_panel(series, survey, index, _output(spark, output_dir)).finish()
+    return panel.live_panel(series, survey, index, _output(spark, output_dir, every)).finish()
 
 
-def stream_price_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_price_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Raise one alert each time a region's home values fall a tenth below their previous peak."""
-    return alerts.standing_alerts(stream_table(spark, data_dir, "index_staged"), _output(spark, output_dir)).finish()
+    index = stream_table(spark, data_dir, "index_staged")
+    return alerts.standing_alerts(index, _output(spark, output_dir, every)).finish()
 
 
-def stream_monthly_close(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_monthly_close(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Publish each state's monthly mean home value from the rows that arrive on time, and set late rows aside."""
     index = stream_table(spark, data_dir, "index_staged")
-    return monthly_close.monthly_close(index, _output(spark, output_dir)).finish()
+    return monthly_close.monthly_close(index, _output(spark, output_dir, every)).finish()
 
 
-def stream_series_latest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_series_latest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep the latest published value of every series observation, in whatever order responses land."""
     payloads = stream_table(spark, data_dir, "series_payloads")
-    return downloads.latest_observations(payloads, _output(spark, output_dir)).finish()
+    return downloads.latest_observations(payloads, _output(spark, output_dir, every)).finish()
 
 
-def stream_survey_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_survey_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Parse and clean survey responses as they land, and quarantine those that cannot be read."""
     payloads = stream_table(spark, data_dir, "survey_payloads")
-    return downloads.cleaned_survey(payloads, _output(spark, output_dir)).finish()
+    return downloads.cleaned_survey(payloads, _output(spark, output_dir, every)).finish()
 
 
-def stream_fetch_rate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_fetch_rate(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+) -> DataFrame:
     """Watch series downloads minute by minute for failures and for breaches of the provider's limit."""
-    return downloads.fetch_rate(stream_table(spark, data_dir, "series_payloads"), _output(spark, output_dir)).finish()
+    payloads = stream_table(spark, data_dir, "series_payloads")
+    return downloads.fetch_rate(payloads, _output(spark, output_dir, every)).finish()
 
 
-def _output(spark: SparkSession, output_dir: str | None) -> StreamOutput:
-    return StreamOutput(spark, output_folder(spark, output_dir))
+def _output(spark: SparkSession, output_dir: str | None, every: str | None) -> StreamOutput:
+    return StreamOutput(spark, output_folder(spark, output_dir), every)

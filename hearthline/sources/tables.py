@@ -3,7 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearthline.catalog import STATE_POSTAL_CODES
 from hearthline.schemas import INPUT_TABLES, ddl, require_columns
+from hearthline.session import small_table
+from hearthline.sources.files import path_exists
+from hearthline.sources.saved_files import read_saved_files
 
 DOWNLOAD_TABLES = {"series": "series_payloads", "survey": "survey_payloads", "index": "index_files"}
 
@@ -28,8 +32,14 @@ def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def read_downloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The landed downloads of 'series', 'survey' or 'index', ready to be parsed on all cores."""
-    return spread_downloads(read_table(spark, data_dir, DOWNLOAD_TABLES[source]))
+    """The landed downloads of 'series', 'survey' or 'index', ready to be parsed on all cores.
+
+    They come from the source's table or, if there is none, from saved files in a folder named after the source.
+    """
+    table, saved_files = DOWNLOAD_TABLES[source], f"{data_dir}/{source}"
+    if path_exists(spark, saved_files) and not path_exists(spark, f"{data_dir}/{table}.parquet"):
+        return read_saved_files(spark, saved_files, source)
+    return spread_downloads(read_table(spark, data_dir, table))
 
 
 def spread_downloads(downloads: DataFrame) -> DataFrame:
@@ -41,6 +51,11 @@ def spread_downloads(downloads: DataFrame) -> DataFrame:
     return downloads if len(downloads.inputFiles()) >= cores else downloads.repartition(cores, downloads.columns[0])
 
 
+def state_postal_codes(spark: SparkSession) -> DataFrame:
+    """Stands in for `region_codes` on a map whose regions are the U.S. states."""
+    return small_table(spark, STATE_POSTAL_CODES.items(), {"region_name": "string", "postal_code": "string"})
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream that also picks up the files added to it later."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))

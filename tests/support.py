@@ -2,13 +2,16 @@
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.schemas import INPUT_TABLES, Schema, ddl
@@ -26,6 +29,17 @@ _ARROW_TYPES = {
 _DEFAULTS = {"loaded_at": ARRIVAL, "fetched_at": ARRIVAL, "http_status": 200, "preference": 1}
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, step: str, reported_as: type[Exception] = Stopped) -> Iterator[None]:
+    """Kill the job inside the block when it reaches a function or method."""
+    with patch.object(owner, step, side_effect=Stopped), pytest.raises(reported_as):
+        yield
+
+
 def data_folder(scale: str) -> str:
     """The folder of the shared test tables at a scale such as 'sf0.01'."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -48,7 +62,9 @@ def land(folder: Path, name: str, rows: pa.Table | Iterable[Mapping]) -> None:
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_rows(name, rows)
-    pq.write_table(content, table / f"part-{len(list(table.iterdir()))}.parquet")
+    # Spark skips the hidden name, so a running stream never sees half a file.
+    pq.write_table(content, table / ".landing")
+    (table / ".landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -58,7 +74,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
                 connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
