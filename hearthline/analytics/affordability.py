@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.analytics.panel import PANEL_KEY, annual_index
 from hearthline.analytics.series import yearly_means
 from hearthline.analytics.views import metric_values
-from hearthline.catalog import REGIONAL_INDICATORS
+from hearthline.catalog import METRICS, REGIONAL_INDICATORS
 from hearthline.functions.housing import has_positive_income_and_value
 from hearthline.operators.joins import skew_join
 from hearthline.operators.ranking import cumulative_distribution, percentile, weighted_median
@@ -58,7 +58,10 @@ def state_rollup(panel: DataFrame, state_codes: DataFrame) -> DataFrame:
     )
     parts = parts.withColumns({"rows": F.sum("rows").over(Window.partitionBy(PANEL_KEY)), "nation": F.lit("all")})
     areas = parts.unpivot(
-        [*PANEL_KEY, "rows", "units", "owned", "ratio_units"], ["state", "division", "nation"], "area_level", "area_name"
+        ids=[*PANEL_KEY, "rows", "units", "owned", "ratio_units"],
+        values=["state", "division", "nation"],
+        variableColumnName="area_level",
+        valueColumnName="area_name",
     )
     households, owned, ratio_units = (F.sum(F.col(name) / F.col("rows")) for name in ("units", "owned", "ratio_units"))
     return areas.groupBy("year", "area_level", "area_name").agg(
@@ -72,7 +75,9 @@ def state_rollup(panel: DataFrame, state_codes: DataFrame) -> DataFrame:
 def metric_distribution(panel: DataFrame) -> DataFrame:
     """Exact percentiles of each metric over a year's panel rows, and its value where the median household lives."""
     units = F.col("total_occupied_units")
-    weighted = panel.withColumn("households", F.when(units > 0, units).otherwise(0).cast("decimal(19, 0)"))
+    households = F.when(units > 0, units).otherwise(0).cast("decimal(19, 0)").alias("households")
+    # Rows are about to be routed by their values, and a mean that is computed again may differ in its last digit.
+    weighted = materialize(panel.select(*PANEL_KEY, *METRICS, households))
     values = metric_values(weighted, keep=["households"])
     distribution = cumulative_distribution(values, ["year", "metric"], "metric_value", ["households"])
     return distribution.groupBy("year", "metric").agg(

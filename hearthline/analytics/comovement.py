@@ -30,36 +30,25 @@ _TIE_DECIMALS = 12
 _PEERS = pa.schema(
     {"region_id": pa.int64(), "peer_id": pa.int64(), "shared_months": pa.int64(), "correlation": pa.float64()}
 )
+_LINKS = pa.schema({"region_id": pa.int64(), "linked_id": pa.int64()})
 
 
 def metro_peers(values: DataFrame, region_codes: DataFrame, count: int = 3, tile_rows: int = TILE_ROWS) -> DataFrame:
     """The `count` regions of each region's metro that correlate with it most. Ties go to the lower id."""
-    candidates = compare_within(
-        _metro_histories(values, region_codes),
-        "metro_id",
-        "region_id",
-        partial(_best_peers, count),
-        "region_id bigint, peer_id bigint, shared_months bigint, correlation double",
-        both_ways=True,
-        tile_rows=tile_rows,
-    )
+    histories = _metro_histories(values, region_codes)
+    candidates = compare_within(histories, "metro_id", "region_id", partial(_best_peers, count), _PEERS, tile_rows)
     # Two regions that are both listed under two metros meet twice.
     candidates = candidates.dropDuplicates(["region_id", "peer_id"])
     peers = top_places(candidates, ["region_id"], [F.round("correlation", _TIE_DECIMALS).desc(), "peer_id"], count)
     return peers.select("region_id", "place", "peer_id", "shared_months", "correlation")
 
 
-def clusters(values: DataFrame, region_codes: DataFrame, threshold: float = 0.9, tile_rows: int = TILE_ROWS) -> DataFrame:
+def clusters(
+    values: DataFrame, region_codes: DataFrame, threshold: float = 0.9, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """Group all regions by chains of correlations of at least `threshold`. A cluster is named by its smallest id."""
-    links = compare_within(
-        _metro_histories(values, region_codes),
-        "metro_id",
-        "region_id",
-        partial(_spanning_links, threshold),
-        "region_id bigint, linked_id bigint",
-        both_ways=False,
-        tile_rows=tile_rows,
-    )
+    histories = _metro_histories(values, region_codes)
+    links = compare_within(histories, "metro_id", "region_id", partial(_spanning_links, threshold), _LINKS, tile_rows)
     roots = component_roots(links).toDF("region_id", "cluster_id")
     sizes = roots.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
     regions = values.select("region_id").distinct().join(roots, "region_id", "left")
@@ -71,7 +60,7 @@ def clusters(values: DataFrame, region_codes: DataFrame, threshold: float = 0.9,
 def _metro_histories(values: DataFrame, region_codes: DataFrame) -> DataFrame:
     histories = gather_histories(monthly_growth(values), "region_id", "month", "growth")
     metros = region_codes.where(F.col("metro_id").isNotNull()).select("region_id", "metro_id").distinct()
-    return materialize(histories.where(F.size("history") >= FEWEST_SHARED_MONTHS).join(metros, "region_id"))
+    return materialize(histories.where(F.size("periods") >= FEWEST_SHARED_MONTHS).join(metros, "region_id"))
 
 
 def _growth_matrix(regions: pa.Table, months: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -104,20 +93,36 @@ def _correlations(regions: pa.Table, others: pa.Table) -> Iterator[tuple[slice,
 
 
 def _best_peers(count: int, regions: pa.Table, others: pa.Table) -> pa.Table:
-    others = others.sort_by("region_id")
+    """The best peers that the regions of each tile have in the other; one matrix serves both directions."""
+    regions, others = regions.sort_by("region_id"), others.sort_by("region_id")
+    region_ids, other_ids = regions["region_id"], others["region_id"]
     found = [_PEERS.empty_table()]
     for strip, shared, correlation in _correlations(regions, others):
-        best = rows, columns = best_cells(correlation.round(_TIE_DECIMALS), count)
-        ids = [regions["region_id"][strip].take(rows), others["region_id"].take(columns)]
-        found.append(pa.table([*ids, shared[best].astype(np.int64), correlation[best]], schema=_PEERS))
-    return pa.concat_tables(found)
+        found.append(_best_in_rows(count, region_ids[strip], other_ids, shared, correlation))
+        if region_ids != other_ids:
+            found.append(_best_in_rows(count, other_ids, region_ids[strip], shared.T, correlation.T))
+    # Every strip has nominated peers for all of `others`.
+    peers = pa.concat_tables(found)
+    region, peer, _, correlation = (column.to_numpy() for column in peers.columns)
+    order = np.lexsort([peer, -correlation.round(_TIE_DECIMALS), region])
+    places = np.arange(len(order)) - np.searchsorted(region[order], region[order])
+    return peers.take(order[places < count])
+
+
+def _best_in_rows(
+    count: int, row_ids: pa.ChunkedArray, column_ids: pa.ChunkedArray, shared: np.ndarray, correlation: np.ndarray
+) -> pa.Table:
+    best = rows, columns = best_cells(np.ascontiguousarray(correlation).round(_TIE_DECIMALS), count)
+    figures = shared[best].astype(np.int64), correlation[best]
+    return pa.table([row_ids.take(rows), column_ids.take(columns), *figures], schema=_PEERS)
 
 
 def _spanning_links(threshold: float, regions: pa.Table, others: pa.Table) -> pa.Table:
+    """One link for each region, to the lowest id that it is connected with in these two tiles."""
     ids, nodes = np.unique(np.concatenate([regions["region_id"], others["region_id"]]), return_inverse=True)
     region_nodes, other_nodes = np.split(nodes, [len(regions)])
     roots = np.arange(len(ids))
     for strip, _, correlation in _correlations(regions, others):
         rows, columns = np.nonzero(correlation >= threshold)
         roots = unite(roots, region_nodes[strip][rows], other_nodes[columns])
-    return pa.table({"region_id": ids, "linked_id": ids[roots]})
+    return pa.table([ids, ids[roots]], schema=_LINKS)

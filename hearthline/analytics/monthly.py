@@ -24,8 +24,9 @@ LARGEST_MONTHLY_MOVE = 0.05
 
 
 def current_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """For each region id and month, the finite positive `zhvi` that was loaded last, and the `keep` columns of its row."""
-    usable = index.where(F.col("region_id").isNotNull() & F.col("obs_date").isNotNull() & is_finite_positive(F.col("zhvi")))
+    """For each region id and month, the finite positive `zhvi` loaded last, and the `keep` columns of its row."""
+    has_key = F.col("region_id").isNotNull() & F.col("obs_date").isNotNull()
+    usable = index.where(has_key & is_finite_positive(F.col("zhvi")))
     deliveries = usable.select("region_id", month_number("obs_date").alias("month"), *DELIVERY_ORDER, *keep)
     return keep_last(deliveries, MONTH_KEY, DELIVERY_ORDER)
 

@@ -74,10 +74,12 @@ def _closing_rates(series: DataFrame) -> DataFrame:
     """The mean positive mortgage rate on each month's last date that has one."""
     quoted = series.where(F.col("obs_date").isNotNull() & (F.col("mortgage30us") > 0))
     daily = quoted.groupBy("obs_date").agg(F.avg("mortgage30us").alias("rate"))
-    return daily.groupBy(month_number("obs_date").alias("month")).agg(F.max_by("rate", "obs_date").alias("mortgage_rate"))
+    closing = F.max_by("rate", "obs_date").alias("mortgage_rate")
+    return daily.groupBy(month_number("obs_date").alias("month")).agg(closing)
 
 
 def _incomes(survey: DataFrame) -> DataFrame:
     """The mean positive income of each region and survey year."""
     earning = survey.where(F.col("median_household_income") > 0).dropna(subset=PANEL_KEY)
-    return earning.groupBy(PANEL_KEY).agg(F.col("year").alias("survey_year"), F.avg("median_household_income").alias("income"))
+    incomes = earning.groupBy(PANEL_KEY).agg(F.avg("median_household_income").alias("income"))
+    return incomes.withColumn("survey_year", F.col("year"))

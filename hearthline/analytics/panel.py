@@ -15,7 +15,9 @@ from hearthline.operators.timeseries import annual_means
 PANEL_KEY = ["region_name", "year"]
 
 
-def build_panel(series: DataFrame, survey: DataFrame, index: DataFrame, years: Sequence[int] | None = None) -> DataFrame:
+def build_panel(
+    series: DataFrame, survey: DataFrame, index: DataFrame, years: Sequence[int] | None = None
+) -> DataFrame:
     """Clean and merge the staged sources, for all survey years or for the given ones.
 
     The index is by far the largest source and most of its years have no survey. They are dropped as it is
@@ -23,7 +25,7 @@ def build_panel(series: DataFrame, survey: DataFrame, index: DataFrame, years: S
     """
     survey = with_year(survey)
     if years is None:
-        index = dated_in_years_of(index, F.col("obs_date"), survey)
+        index = dated_in_years_of(index, "obs_date", survey)
     else:
         survey = survey.where(F.col("year").isin(list(years)))
         index = index.where(within_years(F.col("obs_date"), years))

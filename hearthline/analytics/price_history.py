@@ -37,10 +37,22 @@ def filled_gaps(values: DataFrame) -> DataFrame:
 def outliers(values: DataFrame, reach: int = 3, fewest_values: int = 5, factor: float = 2.0) -> DataFrame:
     """The values that are more than `factor` times above or below the median of the months within `reach`."""
     zhvi, median, count = F.col("zhvi"), F.col("local_median"), F.size("nearby")
-    nearby = F.sort_array(F.collect_list("zhvi").over(history().rangeBetween(-reach, reach)))
+
+    def neighbour(offset: int) -> Column:
+        is_near = F.abs(F.lead("month", offset).over(history()) - F.col("month")) <= reach
+        return F.when(is_near, F.lead("zhvi", offset).over(history()))
+
+    nearby = F.array([neighbour(offset) if offset else zhvi for offset in range(-reach, reach + 1)])
+    # Hardly any value is that far from even one neighbour, and only those need their neighbours sorted.
+    is_suspect = (zhvi > factor * F.array_min("nearby")) | (zhvi < F.array_max("nearby") / factor)
     middle = (F.get("nearby", ((count - 1) / 2).cast("int")) + F.get("nearby", (count / 2).cast("int"))) / 2
-    judged = values.withColumn("nearby", nearby).where(count >= fewest_values).withColumn("local_median", middle)
-    far_off = judged.where((zhvi > factor * median) | (zhvi < median / factor))
+    far_off = (
+        values.withColumn("nearby", nearby)
+        .where(is_suspect)
+        .withColumn("nearby", F.sort_array(F.array_compact("nearby")))
+        .withColumn("local_median", middle)
+        .where((count >= fewest_values) & ((zhvi > factor * median) | (zhvi < median / factor)))
+    )
     return far_off.select("region_id", _first_day("month", "month_start"), "zhvi", "local_median")
 
 
@@ -58,7 +70,8 @@ def seasonal_factors(values: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("years_used"), F.avg("ratio").alias("factor"))
     )
     region = Window.partitionBy("region_id")
-    scaled = raw.withColumns({"factor": F.col("factor") / F.avg("factor").over(region), "months": F.count("*").over(region)})
+    mean_factor, months = F.avg("factor").over(region), F.count("*").over(region)
+    scaled = raw.withColumns({"factor": F.col("factor") / mean_factor, "months": months})
     return scaled.where(F.col("months") == 12).drop("months")
 
 
@@ -91,7 +104,8 @@ def with_peaks(values: DataFrame) -> DataFrame:
 def deepest_drawdowns(values: DataFrame) -> DataFrame:
     """Each region's deepest fall from a peak, and when it regained that peak; nulls for a region that never fell."""
     zhvi, peak_value = F.col("zhvi"), F.col("peak_value")
-    fall = F.when(zhvi < peak_value, F.struct((zhvi / peak_value).alias("share"), "month", "zhvi", "peak_month", "peak_value"))
+    share = (zhvi / peak_value).alias("share")
+    fall = F.when(zhvi < peak_value, F.struct(share, "month", "zhvi", "peak_month", "peak_value"))
     marked = with_peaks(values).withColumn("trough", F.min(fall).over(Window.partitionBy("region_id")))
     is_recovered = (F.col("month") > F.col("trough.month")) & (zhvi >= F.col("trough.peak_value"))
     regions = marked.groupBy(

@@ -30,7 +30,9 @@ def compound(bases: DataFrame, rates: DataFrame) -> DataFrame:
     return _project(bases, period_factors(rates)).select("scenario_id", "obs_date", "region_name", "zhvi")
 
 
-def compound_through_regimes(bases: DataFrame, rates: DataFrame, regimes: Sequence[Regime] = HOUSING_CYCLE) -> DataFrame:
+def compound_through_regimes(
+    bases: DataFrame, rates: DataFrame, regimes: Sequence[Regime] = HOUSING_CYCLE
+) -> DataFrame:
     """Like `compound`, after each period's rate has been adjusted for the regime of its year."""
     factors = adjusted_rates(rates, regimes).withColumn("factor", 1 + F.col("adjusted_rate"))
     return _project(bases, factors).select("scenario_id", "obs_date", "adjusted_rate", "zhvi")
@@ -39,7 +41,8 @@ def compound_through_regimes(bases: DataFrame, rates: DataFrame, regimes: Sequen
 def period_factors(rates: DataFrame) -> DataFrame:
     """One growth `factor` for each scenario and date. An unusable rate counts as 0; different rates all apply."""
     rate = F.when(is_finite(F.col("rate")), F.col("rate")).otherwise(0.0)
-    distinct = rates.where(F.col("obs_date").isNotNull()).select("scenario_id", "obs_date", rate.alias("rate")).distinct()
+    dated = rates.where(F.col("obs_date").isNotNull())
+    distinct = dated.select("scenario_id", "obs_date", rate.alias("rate")).distinct()
     return distinct.groupBy("scenario_id", "obs_date").agg(F.product(1 + F.col("rate")).alias("factor"))
 
 

@@ -54,7 +54,8 @@ def yearly_coverage(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 def monthly_grid(observations: DataFrame) -> DataFrame:
     """Every series on a monthly calendar: a month's mean, or else the last known one and how stale it is."""
     numbers = observations.where(F.col("obs_value").isNotNull())
-    means = numbers.groupBy("series_id", month_number("obs_date").alias("month")).agg(F.avg("obs_value").alias("obs_value"))
+    month = month_number("obs_date").alias("month")
+    means = numbers.groupBy("series_id", month).agg(F.avg("obs_value").alias("obs_value"))
     return fill_periods(means, ["series_id"], "month").select(
         "series_id",
         month_start(F.col("month")).alias("month_start"),

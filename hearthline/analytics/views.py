@@ -59,7 +59,9 @@ def with_postal_codes(rows: DataFrame, region_codes: DataFrame) -> DataFrame:
     return skew_join(rows, region_codes.select("region_name", "postal_code"), ["region_name"], "left")
 
 
-def metric_by_region(panel: DataFrame, region_codes: DataFrame, years: Sequence[int], metrics: Sequence[str]) -> DataFrame:
+def metric_by_region(
+    panel: DataFrame, region_codes: DataFrame, years: Sequence[int], metrics: Sequence[str]
+) -> DataFrame:
     """The data for a map of each year and metric: its value in every region that has a postal code."""
     values = metric_values(panel.where(F.col("year").isin(list(years))), metrics)
     mapped = with_postal_codes(values, region_codes).where(F.col("postal_code").isNotNull())
@@ -129,7 +131,8 @@ def region_list(panel: DataFrame) -> DataFrame:
         F.lit(1).alias("regions"),
     )
     numbered = running_totals(regions, [], "region_name", ["regions"])
-    return numbered.select("region_name", F.col("regions_through").alias("place"), "first_year", "last_year", "year_count")
+    place = F.col("regions_through").alias("place")
+    return numbered.select("region_name", place, "first_year", "last_year", "year_count")
 
 
 def _axis_max() -> Column:

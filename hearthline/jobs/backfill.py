@@ -1,6 +1,7 @@
 """Fill the stored panel year by year, and resume with the missing years after a stop."""
 
 import logging
+from datetime import MAXYEAR
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ log = logging.getLogger(__name__)
 
 
 def backfill(
-    series: DataFrame, survey: DataFrame, index: DataFrame, output_dir: str, through_year: int | None = None
+    series: DataFrame, survey: DataFrame, index: DataFrame, output_dir: str, through_year: int = MAXYEAR
 ) -> list[int]:
     """Store the survey years that are not yet complete, earliest first and up to `through_year`; return them.
 
@@ -27,7 +28,7 @@ def backfill(
     completed = completed_years(spark, output_dir)
     run = max(completed.values(), default=0) + 1
     surveyed = with_year(survey).select("year").where(is_calendar_year(F.col("year"))).distinct().collect()
-    years = sorted(year for (year,) in surveyed if year not in completed and (through_year is None or year <= through_year))
+    years = sorted(row.year for row in surveyed if row.year not in completed and row.year <= through_year)
     if years:
         panel = materialize(build_panel(series, survey, index, years))
         for year in years:

@@ -10,7 +10,7 @@ from hearthline import schemas
 from hearthline.analytics.panel import build_panel
 from hearthline.analytics.quality import panel_report
 from hearthline.catalog import SOURCES
-from hearthline.jobs.staging import stage_source, staged_csv_path
+from hearthline.jobs.staging import SELF_QUARANTINING, stage_source, staged_csv_path
 from hearthline.session import run_together
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.files import Marker
@@ -45,12 +45,11 @@ def build_from_downloads(spark: SparkSession, downloads: Mapping[str, DataFrame]
     """
 
     def stage(source: str) -> str:
-        def work() -> None:
-            stage_source(source, downloads[source], output_dir)
-            quarantine(downloads[source], source, output_dir)
-
+        steps = [partial(stage_source, source, downloads[source], output_dir)]
+        if source not in SELF_QUARANTINING:
+            steps.append(partial(quarantine, downloads[source], source, output_dir))
         version = _fingerprint(downloads[source])
-        Marker(spark, f"{output_dir}/progress/{source}").run_once(work, version)
+        Marker(spark, f"{output_dir}/progress/{source}").run_once(partial(run_together, spark, steps), version)
         return version
 
     versions = run_together(spark, [partial(stage, source) for source in SOURCES])

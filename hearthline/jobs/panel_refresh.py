@@ -21,14 +21,18 @@ from hearthline.sources.stored import YearlyTable
 _TRACKED_PANEL = {**schemas.PANEL, "changed_since": "timestamp_ntz", "change": "string"}
 
 
-def store_panel_before(series: DataFrame, survey: DataFrame, index: DataFrame, output_dir: str, moment: datetime) -> None:
+def store_panel_before(
+    series: DataFrame, survey: DataFrame, index: DataFrame, output_dir: str, moment: datetime
+) -> None:
     """Replace the stored panel with the one that the survey and index rows loaded before `moment` give."""
     is_earlier = F.col("loaded_at") < wall_clock(moment)
     panel = build_panel(series, survey.where(is_earlier), index.where(is_earlier))
     panel_table(index.sparkSession, output_dir).overwrite(panel)
 
 
-def apply_increment(series: DataFrame, survey: DataFrame, index: DataFrame, output_dir: str, since: datetime) -> DataFrame:
+def apply_increment(
+    series: DataFrame, survey: DataFrame, index: DataFrame, output_dir: str, since: datetime
+) -> DataFrame:
     """Apply the staged rows loaded from `since` on, and return the stored panel with each row's `outcome`.
 
     A region and year is 'inserted' if it had no panel row before, 'updated' if the increment adds a cleaned row to
@@ -36,12 +40,13 @@ def apply_increment(series: DataFrame, survey: DataFrame, index: DataFrame, outp
     so applying an increment again changes nothing.
     """
     survey = usable_survey_rows(survey)
-    index = dated_in_years_of(usable_index_rows(index), F.col("obs_date"), survey).withColumn("year", F.year("obs_date"))
+    index = dated_in_years_of(usable_index_rows(index), "obs_date", survey).withColumn("year", F.year("obs_date"))
     is_new = F.col("loaded_at") >= wall_clock(since)
     touched = materialize(stack(rows.where(is_new).select(PANEL_KEY) for rows in (survey, index)).distinct())
 
     def cleaned(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-        return skew_join(rows, touched, PANEL_KEY, "left_semi").groupBy(*columns).agg(F.bool_and(is_new).alias("is_new"))
+        deliveries = skew_join(rows, touched, PANEL_KEY, "left_semi")
+        return deliveries.groupBy(*columns).agg(F.bool_and(is_new).alias("is_new"))
 
     def novelty(source: str) -> list:
         return [F.bool_or("is_new").alias(f"{source}_grew"), F.bool_and("is_new").alias(f"{source}_began")]

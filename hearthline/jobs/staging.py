@@ -22,13 +22,15 @@ from hearthline.sources.downloads import SourceUnavailableError
 from hearthline.sources.files import Marker
 from hearthline.sources.quarantine import quarantine
 from hearthline.sources.stored import store
-from hearthline.sources.tables import spread_downloads
 from hearthline.sources.wide_csv import read_first_available
 
 log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 100
 
+# Every survey response counts, so staging records the ones it skips. The other sources use only some downloads.
+SELF_QUARANTINING = ("survey",)
+
 _ACQUISITION = {
     "source_name": "string",
     "status": "string",
@@ -84,7 +86,9 @@ def stage_series(
 
 def stage_survey(payloads: DataFrame, output_dir: str) -> StagedSource:
     """Stage the rows of all readable survey responses, and quarantine the others."""
-    staging = partial(_stage, survey.stacked_rows(payloads), "survey", output_dir, ["year", "state_fips"])
+    # Parsed in full first, so that a failure to read the downloads leaves the earlier files alone.
+    rows = materialize(survey.stacked_rows(payloads))
+    staging = partial(_stage, rows, "survey", output_dir, ["year", "state_fips"])
     staged, _ = run_together(payloads.sparkSession, [staging, partial(quarantine, payloads, "survey", output_dir)])
     return staged
 
@@ -97,10 +101,12 @@ def stage_index(files: DataFrame, output_dir: str, since: date = START_DATE) ->
     if index.readable_files(files).isEmpty():
         raise SourceUnavailableError("no readable index file")
     chosen = store(index.chosen_files(files), f"{output_dir}/index_raw.parquet")
-    return _stage_long_index(index.long_rows(spread_downloads(chosen), since), output_dir)
+    return _stage_long_index(index.long_rows(chosen, since), output_dir)
 
 
-def stage_wide_index(spark: SparkSession, paths: Sequence[str], output_dir: str, since: date = START_DATE) -> StagedSource:
+def stage_wide_index(
+    spark: SparkSession, paths: Sequence[str], output_dir: str, since: date = START_DATE
+) -> StagedSource:
     """Stage the index from the first readable of some wide CSV files of any size."""
     return _stage_long_index(read_first_available(spark, paths, since), output_dir)
 

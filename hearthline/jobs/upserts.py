@@ -63,7 +63,8 @@ class CurrentTable:
         old, new = F.when(F.col("changed_in").isNotNull(), F.struct(*self.values)), F.col("new")
         differs = new.isNotNull() & ~new.eqNullSafe(old)
         changes = {**{name: new[name] for name in self.values}, "previous": old, "changed_in": F.lit(label)}
-        return both.withColumns({name: F.when(differs, value).otherwise(F.col(name)) for name, value in changes.items()})
+        merged = {name: F.when(differs, value).otherwise(F.col(name)) for name, value in changes.items()}
+        return both.withColumns(merged)
 
 
 def upsert_index(staged: DataFrame, files: DataFrame, output_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:

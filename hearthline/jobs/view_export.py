@@ -26,7 +26,8 @@ def export_views(
     """
     spark = panel.sparkSession
     by_year = F.col("year").cast("string"), [str(year) for year in years]
-    by_year_and_metric = F.concat_ws("/", "year", "metric"), [f"{year}/{metric}" for year in years for metric in metrics]
+    choices = [f"{year}/{metric}" for year in years for metric in metrics]
+    by_year_and_metric = F.concat_ws("/", "year", "metric"), choices
     once = F.lit("all"), ["all"]
     exports = {
         "year_summary": (views.year_summary(panel, years), *by_year),

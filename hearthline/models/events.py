@@ -7,7 +7,7 @@ everything else that happened in the same years, too.
 """
 
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -78,16 +78,20 @@ def event_effects(
 
 def _year_roles(values: DataFrame, events: Sequence[Event]) -> DataFrame:
     roles = [
-        (name, year, role)
-        for name, affected, ordinary in map(astuple, events)
-        for role, years in (("ordinary", ordinary), ("anchor", [affected[0] - 1]), ("affected", affected))
+        (event.name, year, role)
+        for event in events
+        for role, years in (
+            ("ordinary", event.ordinary_years),
+            ("anchor", [event.years[0] - 1]),
+            ("affected", event.years),
+        )
         for year in years
     ]
     return small_table(values.sparkSession, roles, {"event": "string", "year": "int", "role": "string"})
 
 
 def _region_years(values: DataFrame, series: DataFrame) -> DataFrame:
-    """Each region's yearly pace, how it varied with mortgage rates, and its `closing` month. Implausible months are skipped."""
+    """From each region's plausible months: its yearly pace, how that varied with rates, and the `closing` month."""
     rates = monthly_mortgage_rates(series).join(mortgage_rate_changes(series), "month", "left")
     months = values.withColumn("growth", plausible(log_growth())).where(F.col("growth").isNotNull())
     return (
@@ -127,11 +131,12 @@ def _ordinary_pace(ordinary: DataFrame, region_codes: DataFrame) -> DataFrame:
         F.try_divide(F.sum("squares"), F.sum("freedom")).alias("state_variance"),
     )
     evidence = F.col("years") + _STATE_YEARS
+    squares = F.col("squares") + _STATE_YEARS * F.col("state_variance")
     return skew_join(regions, priors, ["event", "state"]).select(
         "event",
         "region_id",
         "rate_slope",
         evidence.alias("evidence"),
         ((F.col("growth") + _STATE_YEARS * F.col("state_pace")) / evidence).alias("pace"),
-        ((F.col("squares") + _STATE_YEARS * F.col("state_variance")) / (F.col("freedom") + _STATE_YEARS)).alias("variance"),
+        (squares / (F.col("freedom") + _STATE_YEARS)).alias("variance"),
     )

@@ -30,7 +30,8 @@ def forecast_year(values: DataFrame, year: int = 2024, fewest_values: int = 36)
 
     is_origin = (F.col("year") == year - 1) & F.col("december").isNotNull() & (F.col("value_count") >= fewest_values)
     growth = [linear_score(fitted.get(ahead, [0.0]), _MOMENTUM) + F.col("season_ahead")[ahead] for ahead in _MONTHS]
-    steps = years.where(is_origin).select("region_id", "december", F.posexplode(F.array(growth)).alias("ahead", "growth"))
+    origins = years.where(is_origin)
+    steps = origins.select("region_id", "december", F.posexplode(F.array(growth)).alias("ahead", "growth"))
     actual = values.where(year_of_month() == year)
     compared = steps.withColumn("month", 12 * year + F.col("ahead")).join(actual, MONTH_KEY, "left")
     return compared.select(

@@ -35,7 +35,8 @@ def market_segments(
     fits = [partial(KMeans(k=segments, seed=seed, maxIter=200, tol=1e-5).fit, points) for seed in range(starts)]
     best = min(run_together(index.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     numbers = np.argsort(np.argsort([centre[0] for centre in best.clusterCenters()], kind="stable"))
-    return best.transform(points).select(*regions.columns, F.get(F.lit(numbers.tolist()), "prediction").alias("segment"))
+    segment = F.get(F.lit(numbers.tolist()), "prediction")
+    return best.transform(points).select(*regions.columns, segment.alias("segment"))
 
 
 def price_factors(index: DataFrame, first_year: int = 2000, last_year: int = 2024, components: int = 3) -> DataFrame:
@@ -50,7 +51,7 @@ def price_factors(index: DataFrame, first_year: int = 2000, last_year: int = 202
         shares = np.nan_to_num(model.explainedVariance.toArray())
         for number, (pattern, share) in enumerate(zip(model.pc.toArray().T, shares.tolist()), start=1):
             signed = pattern * np.sign(pattern[np.abs(pattern).argmax()])
-            loadings += [(number, year, entry, share) for year, entry in enumerate(signed.tolist(), start=first_year + 1)]
+            loadings += [(number, year, entry, share) for year, entry in enumerate(signed.tolist(), first_year + 1)]
     return small_table(index.sparkSession, loadings, _LOADINGS)
 
 

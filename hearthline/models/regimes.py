@@ -34,7 +34,8 @@ def market_phases(values: DataFrame, jump_penalty: float = 4.0) -> DataFrame:
     paced = map_histories(growth, "region_id", "month", "growth", partial(_paces, jump_penalty), "pace")
     yearly_pace = 12 * F.col("pace")
     norm = F.greatest(12 * F.avg("growth").over(Window.partitionBy("region_id")), F.lit(0.0))
-    regime = F.when(yearly_pace < -BUST_DECLINE, "bust").when(yearly_pace > norm + BOOM_MARGIN, "boom").otherwise("calm")
+    is_bust, is_boom = yearly_pace < -BUST_DECLINE, yearly_pace > norm + BOOM_MARGIN
+    regime = F.when(is_bust, "bust").when(is_boom, "boom").otherwise("calm")
     starts_phase = ~F.lag("regime").over(history()).eqNullSafe(F.col("regime"))
     months = paced.withColumn("regime", regime).withColumn("starts_phase", starts_phase)
     phases = months.withColumn("phase_no", F.count_if("starts_phase").over(history()).cast("int"))
@@ -57,7 +58,8 @@ def _paces(jump_penalty: float, growth: np.ndarray, _lengths: np.ndarray) -> np.
         states = _cheapest_states(is_known[:, None] * (filled[:, None] - paces) ** 2, price)
         assigned = (states[:, None] == np.arange(len(paces))[:, None]) & is_known[:, None]
         months = assigned.sum(axis=0)
-        earlier, paces = paces, np.where(months > 0, (assigned * filled[:, None]).sum(axis=0) / np.maximum(months, 1), paces)
+        means = (assigned * filled[:, None]).sum(axis=0) / np.maximum(months, 1)
+        earlier, paces = paces, np.where(months > 0, means, paces)
         if np.array_equal(earlier, paces):
             break
     return np.take_along_axis(paces, states, axis=0)

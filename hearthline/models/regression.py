@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthline.functions.numeric import NOISE
 from hearthline.session import materialize
 
 # Keeps the exponential of a predicted logarithm finite and positive, however odd the features are.
@@ -26,7 +27,10 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str, model:
     label = F.lit(None).cast("int") if model is None else model
     systems = rows.dropna(subset=[*features, target]).groupBy(label.alias("model")).agg(sums.alias("sums"))
     equations = {row.model: np.array(row.sums) for row in systems.collect()}
-    return {name: np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=1e-12)[0].tolist() for name, system in equations.items()}
+    return {
+        name: np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=NOISE)[0].tolist()
+        for name, system in equations.items()
+    }
 
 
 def linear_score(coefficients: Sequence[float], features: Sequence[str]) -> Column:

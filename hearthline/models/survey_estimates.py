@@ -18,7 +18,7 @@ _RENT_WITHOUT_EVIDENCE = 1000.0
 
 
 def predict_home_values(panel: DataFrame, index: DataFrame, first_unpublished_year: int = 2022) -> DataFrame:
-    """Predict the survey's median home value from the cleaned index, for the years from `first_unpublished_year` on.
+    """Predict the survey's median home value from the staged index, for the years from `first_unpublished_year` on.
 
     The model learns from the earlier years how far the survey trails the index of the last five years, and by how
     much each region's owners rate their homes above or below it. It never looks at a later year's index.

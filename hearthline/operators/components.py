@@ -54,7 +54,8 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("node", "root")
-    return skew_join(edges, lowest, ["root"], "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    linked = skew_join(edges, lowest, ["root"], "left")
+    return linked.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

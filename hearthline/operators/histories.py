@@ -20,20 +20,20 @@ _MATRIX_CELLS = 1_000_000
 
 
 def gather_histories(rows: DataFrame, key: str, period: str, value: str) -> DataFrame:
-    """One row for each key, with its `history` as an unordered list of `period` and `value`."""
-    entry = F.struct(F.col(period).alias("period"), F.col(value).alias("value"))
-    return rows.repartition(key).groupBy(key).agg(F.collect_list(entry).alias("history"))
+    """One row for each key, with its `periods` and their `values` as two lists in the same, arbitrary order."""
+    entries = F.collect_list(F.struct(period, value))
+    # Lists do not shrink when they are gathered before the shuffle, so the rows are shuffled as they are.
+    return rows.repartition(key).groupBy(key).agg(entries[period].alias("periods"), entries[value].alias("values"))
 
 
 def unpack_histories(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Within a task: the row number, period and value of every entry of the gathered histories."""
-    entries = pc.list_flatten(rows["history"])
-    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["history"]).to_numpy())
-    return owners, pc.struct_field(entries, "period").to_numpy(), pc.struct_field(entries, "value").to_numpy()
+    owners = np.repeat(np.arange(len(rows)), pc.list_value_length(rows["periods"]).to_numpy())
+    return owners, pc.list_flatten(rows["periods"]).to_numpy(), pc.list_flatten(rows["values"]).to_numpy()
 
 
 def map_histories(rows: DataFrame, key: str, period: str, value: str, kernel: HistoryKernel, result: str) -> DataFrame:
-    """One row for each key and period from its first to its last, with the kernel's `result`. Holes have a null `value`."""
+    """One row for each key and period of its span, with the kernel's `result`. Holes have a null `value`."""
     types = dict(rows.dtypes)
     schema = f"{key} {types[key]}, {period} {types[period]}, {value} double, {result} double"
     histories = gather_histories(rows, key, period, value)

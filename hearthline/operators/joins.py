@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import is_calendar_year
@@ -29,7 +29,7 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.alias("kept").join(unwanted, same_key, "left_anti")
 
 
-def dated_in_years_of(rows: DataFrame, day: Column, yearly: DataFrame) -> DataFrame:
+def dated_in_years_of(rows: DataFrame, day: str, yearly: DataFrame) -> DataFrame:
     """The rows whose `day` lies in a `year` that occurs in `yearly`. The calendar bounds what is broadcast."""
     years = yearly.select(F.col("year").alias("wanted_year")).where(is_calendar_year(F.col("wanted_year"))).distinct()
     return rows.join(F.broadcast(years), F.year(day) == F.col("wanted_year"), "left_semi")

@@ -25,8 +25,9 @@ from hearthline.session import materialize
 # Bounds the pivots that are broadcast: 5 MB at ten dimensions. Beyond it, cells grow and are split into tiles.
 MAX_CELLS = 65_536
 
+_HOUSED = "id bigint, point array<double>, place int, cell bigint"
 _VISIT = "id bigint, point array<double>, cell bigint"
-_CANDIDATE = "id bigint, neighbor_id bigint, distance double"
+_CANDIDATE = pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64()})
 
 
 def nearest_neighbors(
@@ -48,7 +49,7 @@ def nearest_neighbors(
     wanted = count + 1
     contenders = top_places(points, ["point"], ["id"], wanted)
     pivots = _pivots(contenders.where(F.col("place") == 1), points.count(), cell_rows)
-    housed = materialize(contenders.mapInArrow(partial(_house, pivots), "id bigint, point array<double>, place int, cell bigint"))
+    housed = materialize(contenders.mapInArrow(partial(_house, pivots), _HOUSED))
     members, searchers = housed.drop("place"), housed.where(F.col("place") == 1).drop("place")
 
     def search(visits: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def _cells_in_reach(
 
 
 def _nearest(wanted: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
-    found = [pa.table({"id": np.empty(0, np.int64), "neighbor_id": np.empty(0, np.int64), "distance": np.empty(0)})]
+    found = [_CANDIDATE.empty_table()]
     if len(members):
         members = members.sort_by("id")
         there = _coordinates(members)
@@ -122,5 +123,6 @@ def _nearest(wanted: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
             here = _coordinates(visitors[strip])
             rows, columns = best_cells(-_squared_distances(here, there), wanted)
             distance = np.linalg.norm(here[rows] - there[columns], axis=1)
-            found.append(pa.table([visitors["id"][strip].take(rows), members["id"].take(columns), distance], found[0].schema.names))
+            ids = visitors["id"][strip].take(rows), members["id"].take(columns)
+            found.append(pa.table([*ids, distance], schema=_CANDIDATE))
     return pa.concat_tables(found)

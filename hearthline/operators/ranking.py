@@ -26,8 +26,8 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights:
         .agg(*[F.sum(weight).alias(weight) for weight in weights])
         .select(
             *slice_keys,
-            *[F.coalesce(F.sum(weight).over(earlier_slices), F.lit(0)).alias(f"{weight}_through") for weight in weights],
-            *[F.sum(weight).over(all_slices).alias(f"{weight}_total") for weight in weights],
+            *[F.coalesce(F.sum(name).over(earlier_slices), F.lit(0)).alias(f"{name}_through") for name in weights],
+            *[F.sum(name).over(all_slices).alias(f"{name}_total") for name in weights],
         )
     )
     own_slice = Window.partitionBy(slice_keys).orderBy(order)
@@ -35,7 +35,9 @@ def running_totals(rows: DataFrame, groups: Sequence[str], order: str, weights:
     return sliced.join(offsets, slice_keys).withColumns(through).drop("slice")
 
 
-def cumulative_distribution(rows: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str] = ()) -> DataFrame:
+def cumulative_distribution(
+    rows: DataFrame, groups: Sequence[str], value: str, weights: Sequence[str] = ()
+) -> DataFrame:
     """One row for each distinct non-null `value` of a group, with the `running_totals` of `rows` and of `weights`.
 
     Equal values are counted before they are sorted, so a heap of ties weighs on no task.

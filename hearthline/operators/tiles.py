@@ -12,6 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.operators.joins import skew_join
 
@@ -24,9 +25,9 @@ _STRIP_ROWS = 256
 
 
 def compare_within(
-    rows: DataFrame, group: str, id_column: str, kernel: Kernel, schema: str, both_ways: bool, tile_rows: int = TILE_ROWS
+    rows: DataFrame, group: str, id_column: str, kernel: Kernel, schema: pa.Schema, tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Apply `kernel` to each tile with itself and with every other tile of its group, in one order or in both."""
+    """Apply `kernel` to each tile with itself, and once to every two tiles of a group."""
     sizes = rows.groupBy(group).agg(_tiles_for(F.count("*"), tile_rows).alias("tiles"))
     dealt = _deal(skew_join(rows, sizes, [group]), id_column, F.col("tiles"), F.col("tiles"))
     meetings = dealt.withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
@@ -34,15 +35,19 @@ def compare_within(
     def meet(table: pa.Table) -> pa.Table:
         low = table.filter(pc.field("tile") == pc.field("low_tile"))
         high = table.filter(pc.field("tile") == pc.field("high_tile"))
-        if both_ways and table["low_tile"][0] != table["high_tile"][0]:
-            return pa.concat_tables([kernel(low, high), kernel(high, low)])
         return kernel(low, high)
 
-    return meetings.groupBy(group, "low_tile", "high_tile").applyInArrow(meet, schema)
+    return meetings.groupBy(group, "low_tile", "high_tile").applyInArrow(meet, from_arrow_schema(schema))
 
 
 def compare_between(
-    probes: DataFrame, members: DataFrame, group: str, id_column: str, kernel: Kernel, schema: str, tile_rows: int = TILE_ROWS
+    probes: DataFrame,
+    members: DataFrame,
+    group: str,
+    id_column: str,
+    kernel: Kernel,
+    schema: pa.Schema,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Apply `kernel` to every tile of a group's `probes` with every tile of its `members`."""
     is_probe = F.col("is_probe")
@@ -62,7 +67,7 @@ def compare_between(
     def meet(table: pa.Table) -> pa.Table:
         return kernel(table.filter(pc.field("is_probe")), table.filter(~pc.field("is_probe")))
 
-    return meetings.groupBy(group, "probe_tile", "member_tile").applyInArrow(meet, schema)
+    return meetings.groupBy(group, "probe_tile", "member_tile").applyInArrow(meet, from_arrow_schema(schema))
 
 
 def strips(row_count: int) -> Iterator[slice]:

@@ -50,7 +50,9 @@ def top_regions(
     return ranked.drop("year", "metric").orderBy("place").limit(places)
 
 
-def most_affordable_regions(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10) -> DataFrame:
+def most_affordable_regions(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10
+) -> DataFrame:
     """The regions where a home costs the fewest years of income. Zero and negative figures are errors, not bargains."""
     panel = affordability_panel(spark, data_dir, [year]).where(has_positive_income_and_value())
     ranked = views.top_regions(panel, [year], ["price_to_income_ratio"], places, lowest_first=True)
@@ -63,7 +65,7 @@ def region_history(
     requests: Sequence[str] = ("Outlying Area", "Nowhere"),
     default_region: str = DEFAULT_REGION,
 ) -> DataFrame:
-    """Home value, income and their ratio over the years for each requested region, or for the default if it is unknown."""
+    """Home value, income and their ratio over the years for each request; an unknown name gets the default region."""
     return views.region_history(affordability_panel(spark, data_dir), requests, default_region)
 
 

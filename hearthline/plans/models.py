@@ -14,7 +14,7 @@ from hearthline.models import (
     survey_estimates,
     trend_cycle,
 )
-from hearthline.plans.panel import affordability_panel, clean_index, clean_survey
+from hearthline.plans.panel import affordability_panel, clean_survey
 from hearthline.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ def region_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def home_value_model(spark: SparkSession, data_dir: str, first_unpublished_year: int = 2022) -> DataFrame:
     """The survey's median home value, predicted from the index for the latest years."""
-    panel, index = affordability_panel(spark, data_dir), clean_index(spark, data_dir)
+    panel, index = affordability_panel(spark, data_dir), read_table(spark, data_dir, "index_staged")
     return survey_estimates.predict_home_values(panel, index, first_unpublished_year)
 
 

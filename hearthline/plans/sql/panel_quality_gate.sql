@@ -3,7 +3,8 @@ SELECT check_name, column_name, violations, violations = 0 AS passed
 FROM (
     SELECT unnest(['not_empty', 'unique_key', 'not_null', 'positive', 'positive']) AS check_name,
            unnest(['*', '*', 'region_name', 'price_to_income_ratio', 'zhvi']) AS column_name,
-           unnest([(count(*) = 0)::BIGINT, count(*) - count(DISTINCT (region_name, year)), count(*) - count(region_name),
+           unnest([(count(*) = 0)::BIGINT, count(*) - count(DISTINCT (region_name, year)),
+                   count(*) - count(region_name),
                    count(*) FILTER (price_to_income_ratio <= 0), count(*) FILTER (zhvi <= 0)]) AS violations
     FROM affordability_panel
     UNION ALL

@@ -1,6 +1,7 @@
 -- uses: listed_observations
 WITH published AS (
-    SELECT series_id, obs_date, fetched_at, payload_id, max(obs_value) AS obs_value FROM listed_observations GROUP BY ALL
+    SELECT series_id, obs_date, fetched_at, payload_id, max(obs_value) AS obs_value
+    FROM listed_observations GROUP BY ALL
 ), changes AS (
     SELECT * FROM published
     WINDOW fetches AS (PARTITION BY series_id, obs_date ORDER BY fetched_at, payload_id)

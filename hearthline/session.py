@@ -22,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Queries share their first steps, so compiled code is worth keeping from one to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The index packs a million rows into a few megabytes, which is already work for several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 

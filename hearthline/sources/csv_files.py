@@ -11,7 +11,14 @@ from hearthline.schemas import Schema, ddl
 # A file whose cells may hold line breaks cannot be split, so none may grow beyond one task's share.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard double quoting, in which no other character is special and blanks belong to the cell.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # A bare empty cell is always read as null. Naming a null text that never occurs keeps a quoted "" an empty string.
 _READ_OPTIONS = {**_DIALECT, "nullValue": uuid.uuid4().hex, "enforceSchema": False, "multiLine": True}

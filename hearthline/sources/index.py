@@ -66,9 +66,11 @@ def chosen_files(files: DataFrame) -> DataFrame:
 def long_rows(files: DataFrame, since: date = START_DATE) -> DataFrame:
     """One row for each line and month of the readable files. A cell that is empty or no number is null and stays."""
     layouts = readable(inspect(files)).select(
-        header_positions(INDEX_CODEBOOK), F.transform("header", iso_date).alias("dates"), "body"
+        "file_id", header_positions(INDEX_CODEBOOK), F.transform("header", iso_date).alias("dates"), "body"
     )
-    lines = layouts.select("positions", "dates", F.explode(_data_lines()).alias("line"))
+    lines = layouts.select("file_id", "positions", "dates", F.posexplode(_data_lines()).alias("line_number", "line"))
+    # A line becomes hundreds of rows, so the lines of a large file are shared out while they are still compact.
+    lines = lines.repartition("file_id", "line_number")
     regions = with_parsed(lines, "cells", csv_cells(F.col("line"))).select(
         *[region_attribute(named_cell(column), column) for column in INDEX_CODEBOOK.values()],
         F.arrays_zip(F.col("dates").alias("obs_date"), F.col("cells").alias("cell")).alias("months"),

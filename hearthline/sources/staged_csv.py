@@ -25,7 +25,8 @@ def read_staged_csv(spark: SparkSession, path: str, source: str) -> DataFrame:
     text = read_csv_text(spark, path)
     if source == "index" and "RegionName" in text.columns:
         # The provider's own files need not describe a region by more than its name.
-        text = text.withColumns({name: F.lit(None).cast("string") for name in INDEX_CODEBOOK if name not in text.columns})
+        absent = [name for name in INDEX_CODEBOOK if name not in text.columns]
+        text = text.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
     renames = {other: name for other, name in _OTHER_NAMES[source].items() if name not in text.columns}
     text = text.toDF(*[renames.get(name, name) for name in text.columns])
     schemas.require_columns(text, _SCHEMAS[source], path)

@@ -1,11 +1,13 @@
 """The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.catalog import STATE_POSTAL_CODES
+from hearthline.catalog import SOURCES, STATE_POSTAL_CODES
 from hearthline.schemas import INPUT_TABLES, ddl, require_columns
-from hearthline.session import small_table
+from hearthline.session import run_together, small_table
 from hearthline.sources.files import path_exists
 from hearthline.sources.saved_files import read_saved_files
 
@@ -23,12 +25,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The staged series, survey and index, in that order."""
-    return (
-        read_table(spark, data_dir, "series_staged"),
-        read_table(spark, data_dir, "survey_staged"),
-        read_table(spark, data_dir, "index_staged"),
-    )
+    """The staged series, survey and index, in that order. Their files are listed side by side."""
+    return tuple(run_together(spark, [partial(read_table, spark, data_dir, f"{source}_staged") for source in SOURCES]))
 
 
 def read_downloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
@@ -39,10 +37,10 @@ def read_downloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame
     table, saved_files = DOWNLOAD_TABLES[source], f"{data_dir}/{source}"
     if path_exists(spark, saved_files) and not path_exists(spark, f"{data_dir}/{table}.parquet"):
         return read_saved_files(spark, saved_files, source)
-    return spread_downloads(read_table(spark, data_dir, table))
+    return _spread(read_table(spark, data_dir, table))
 
 
-def spread_downloads(downloads: DataFrame) -> DataFrame:
+def _spread(downloads: DataFrame) -> DataFrame:
     """Spread downloads by their id if they lie in fewer files than there are cores.
 
     Bodies compress so well that a file too small to be split can hold minutes of parsing.

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables up to date as rows land.
 
-Housing data is revised years after the fact, so no stream sets a watermark and no row is ever too late. What a
-stream stores depends only on the rows that it has read, never on their order, on batch sizes or on restarts.
+Housing data is revised years after the fact, so no stream sets a watermark and no row is ever too late. A
+stream's result depends only on the rows that it has read, never on their order, on batch sizes or on restarts.
 """

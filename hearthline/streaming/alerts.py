@@ -30,9 +30,11 @@ def standing_alerts(index: DataFrame, output: StreamOutput) -> RunningStream:
         alerts.finish_stopped_merge()
         touched = batch.select("region_id").distinct()
         earlier = alerts.read().join(touched, "region_id", "left_semi").withColumn("is_standing", F.lit(False))
-        current = price_alerts(values.read().join(touched, "region_id", "left_semi")).withColumn("is_standing", F.lit(True))
+        histories = values.read().join(touched, "region_id", "left_semi")
+        current = price_alerts(histories).withColumn("is_standing", F.lit(True))
         verdicts = keep_last(stack([earlier, current]), _ALERT_KEY, ["is_standing"])
         alerts.upsert(verdicts.withColumn("year", F.year("peak_month")), _ALERT_KEY)
 
-    query = output.start(index.select("region_id", "obs_date", *DELIVERY_ORDER).writeStream.foreachBatch(apply), "price_alerts")
+    writer = index.select("region_id", "obs_date", *DELIVERY_ORDER).writeStream.foreachBatch(apply)
+    query = output.start(writer, "price_alerts")
     return RunningStream([query], lambda: alerts.read().where("is_standing").select(*_ALERT))

@@ -31,7 +31,7 @@ def monthly_close(index: DataFrame, output: StreamOutput, months_to_close: int =
             F.sum(F.when(turned_on_time, F.col("zhvi"))).alias("on_time_sum"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        verdicts = changes.where(is_new != turned_on_time).withColumn("is_late", is_new)
+        verdicts = changes.where(F.col("is_late") | ~is_new)
         set_aside = partial(_late_table(output).upsert, verdicts, list(schemas.INDEX))
         run_together(output.spark, [partial(figures.merge, additions, _add_once), set_aside])
 
@@ -43,16 +43,16 @@ def monthly_close(index: DataFrame, output: StreamOutput, months_to_close: int =
 
 
 def late_rows(output: StreamOutput) -> DataFrame:
-    """The rows that `monthly_close` has set aside, each with its earliest known load time when it was set aside."""
+    """The rows that `monthly_close` has set aside, each with its earliest load time."""
     return _late_table(output).read().where("is_late").select(*schemas.INDEX, "loaded_at")
 
 
 def _late_table(output: StreamOutput) -> YearlyTable:
-    return output.table("late_rows", {**schemas.INDEX, "loaded_at": "timestamp_ntz", "is_late": "boolean", "year": "int"})
+    return output.table("late_rows", {**schemas.INPUT_TABLES["index_staged"], "is_late": "boolean", "year": "int"})
 
 
 def _status_changes(index: DataFrame, months_to_close: int) -> DataFrame:
-    """The distinct rows that a batch shows for the first time, or shows for the first time to have been on time.
+    """The distinct rows of a batch that are late, or that it shows for the first time to have been on time.
 
     A row that counted as late turns out to be on time if an earlier copy of it is read afterwards. Each row's state
     holds the times of the batches in which things happened to it; a batch keeps its time when it is replayed.
@@ -66,11 +66,12 @@ def _status_changes(index: DataFrame, months_to_close: int) -> DataFrame:
         .groupBy(*schemas.INDEX)
         .agg(
             F.min("loaded_at").alias("loaded_at"),
+            F.bool_and(~is_on_time).alias("is_late"),
             (F.min("batch_time") == this_batch).alias("is_new"),
             F.min(F.when(is_on_time, F.col("batch_time"))).eqNullSafe(this_batch).alias("turned_on_time"),
         )
     )
-    changed = statuses.where(F.col("is_new") | F.col("turned_on_time"))
+    changed = statuses.where(F.col("is_late") | F.col("turned_on_time"))
     return changed.withColumns({"month_start": month, "year": F.year("obs_date")})
 
 

@@ -44,7 +44,8 @@ def live_panel(series: DataFrame, survey: DataFrame, index: DataFrame, output: S
     any margin, so both are stored, and a batch merges again just the regions and years that it touched.
     """
     national = national_means(clean_series(series))
-    new_survey_rows, changed_means = clean_survey(survey.dropna(subset=["region_name", "survey_year"])), annual_index(clean_index(index))
+    new_survey_rows = clean_survey(survey.dropna(subset=["region_name", "survey_year"]))
+    changed_means = annual_index(clean_index(index))
     survey_table = output.table("panel_survey", schemas.SURVEY)
     means_table = output.table("panel_annual_index", dict(changed_means.dtypes))
     panel_table = output.table("panel", schemas.PANEL)

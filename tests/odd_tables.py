@@ -21,7 +21,7 @@ NAMES = [
     "00123",
     'Old "Mill", East',
     "Zürich",
-    "Zürich",
+    "Zu\u0308rich",
     "two\nlines",
     "carriage\r\nreturn",
     "back\\slash\\",
@@ -31,7 +31,7 @@ NAMES = [
     '"',
     "null",
     "\U0001f3e0 house",
-    "￮ wide",
+    "\uffee wide",
     None,
 ]
 ODD_NUMBERS = [".", "", "NaN", "Infinity", "1e999", "1,250", " 12 ", "1e3", "-0.0", "5.", "+.5", "1d", "0x1p3", None]
@@ -161,11 +161,16 @@ def _series_payloads(chance: random.Random) -> list[dict]:
         return day.isoformat(), _mostly(chance, chance.choice(["4.5", "4.50", 7, 2.25]), ODD_NUMBERS, 0.3)
 
     sound = [
-        {"series_id": series_id, "fetched_at": _arrival(chance), "body": series_body(*[observation() for _ in range(25)])}
+        {
+            "series_id": series_id,
+            "fetched_at": _arrival(chance),
+            "body": series_body(*[observation() for _ in range(25)]),
+        }
         for series_id in [*NATIONAL_SERIES, "A", "B", "C", "mspus"] * 4
     ]
     latest = {"series_id": "HOUST", "fetched_at": datetime(2025, 1, 1)}
-    bodies = ["{}", '{"observations": null}', series_body(), None, "", " ", "[]", "null", "<html>", sound[0]["body"][:-2]]
+    bodies = ["{}", '{"observations": null}', series_body()]
+    bodies += [None, "", " ", "[]", "null", "<html>", sound[0]["body"][:-2]]
     bodies += ['{"observations": 3}', '{"observations": [null]}', '{"observations": ["x"]}', series_body() + " x"]
     bodies += [series_body((day, "1")) for day in ("2020-02-30", "2020-1-1", "2020-01-01 ", None)]
     failures = [{**latest, "http_status": status, "body": sound[0]["body"]} for status in (None, 429, 500)]
@@ -191,7 +196,8 @@ def _survey_payloads(chance: random.Random) -> list[dict]:
     bodies = [None, "", "[]", "[[]]", "{}", '["NAME"]', sound[0]["body"][:-1], survey_body(), survey_body(None)]
     bodies += [survey_body(["short"]), survey_body(header=SURVEY_HEADER[2:]), survey_body(header=SURVEY_HEADER * 2)]
     bodies += [survey_body(header=[*SURVEY_HEADER, "", None, "extra"])]
-    return [*sound, *sound[:3], *[{"survey_year": 2020, "body": body} for body in bodies], {**sound[0], "http_status": 204}]
+    odd = [{"survey_year": 2020, "body": body} for body in bodies]
+    return [*sound, *sound[:3], *odd, {**sound[0], "http_status": 204}]
 
 
 def _index_files(chance: random.Random) -> list[dict]:
@@ -205,7 +211,7 @@ def _index_files(chance: random.Random) -> list[dict]:
         writer.writerow(header)
         for n, name in chance.choices([entry for entry in enumerate(NAMES) if "\n" not in (entry[1] or "")], k=10):
             about = {"RegionName": name, "RegionID": _mostly(chance, n, ["", "x", "1.5"]), "SizeRank": 2**31 - n}
-            cells = [about.get(column, _mostly(chance, chance.randrange(9) * 5e4, ODD_NUMBERS, 0.3)) for column in header]
+            cells = [about.get(key, _mostly(chance, chance.randrange(9) * 5e4, ODD_NUMBERS, 0.3)) for key in header]
             writer.writerow(_mostly(chance, cells, [cells[:3], [*cells, "surplus"], []], 0.3))
         return text.getvalue()
 

@@ -48,7 +48,8 @@ def data_folder(scale: str) -> str:
 def arrow_rows(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Ids, arrival times and statuses are filled in; other omitted columns are null."""
     schema: Schema = INPUT_TABLES[name]
-    numbered = [{**_DEFAULTS, **dict.fromkeys(("payload_id", "file_id", "extract_id"), number), **row} for number, row in enumerate(rows, 1)]
+    ids = ("payload_id", "file_id", "extract_id")
+    numbered = [{**_DEFAULTS, **dict.fromkeys(ids, number), **row} for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(numbered, pa.schema({column: _ARROW_TYPES[kind] for column, kind in schema.items()}))
 
 
@@ -73,7 +74,8 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for name in INPUT_TABLES:
             path = Path(data_dir, f"{name}.parquet")
             if path.exists():
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{path / '*.parquet' if path.is_dir() else path}'")
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

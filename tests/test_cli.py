@@ -24,7 +24,9 @@ def state_tables() -> dict[str, str]:
     """Staged tables as another tool might write them: the providers' headers, and integers spelt as floats."""
     return {
         "series_staged.csv": f"date,{','.join(NATIONAL_SERIES)}\n2020-01-01,1,2,3,4,5,.\n",
-        "survey_staged.csv": f"state_name,{','.join(MEASURES)},state_fips,year\nOhio,50000.0,150000,,4,3,1,9,039,2020\n",
+        "survey_staged.csv": (
+            f"state_name,{','.join(MEASURES)},state_fips,year\nOhio,50000.0,150000,,4,3,1,9,039,2020\n"
+        ),
         "index_staged.csv": "RegionName,date,zhvi\nOhio,2020-01-31,160000.0\n",
     }
 
@@ -48,7 +50,8 @@ def test_saved_responses_become_checked_and_exported_views(spark, tmp_path):
 def test_staged_tables_of_other_tools_are_understood(spark, tmp_path, state_tables):
     for _ in range(2):
         panel = build_from_csv(spark, write_files(tmp_path / "staged", state_tables), str(tmp_path / "output"))
-    assert tuples(panel) == [("Ohio", "039", 2020, 50_000, 150_000, None, 4, 3, 1, 9, 75, 3, 160_000, 1, 2, 3, 4, 5, None)]
+    survey_figures = (50_000, 150_000, None, 4, 3, 1, 9, 75, 3)
+    assert tuples(panel) == [("Ohio", "039", 2020, *survey_figures, 160_000, 1, 2, 3, 4, 5, None)]
 
 
 def test_a_missing_column_fails_the_build_before_it_writes(spark, tmp_path, state_tables):

@@ -26,7 +26,7 @@ def evaluate(spark):
 
 def test_only_finite_literals_are_numbers(evaluate):
     assert evaluate(parsing.number, [" 12 ", "1e3", "-.5", "+7.", "4.700e+00"]) == [12, 1000, -0.5, 7, 4.7]
-    others = [".", "", "NaN", "Infinity", "1e999", "1,000", "1d", "0x1p3", "1 2", "١", None]
+    others = [".", "", "NaN", "Infinity", "1e999", "1,000", "1d", "0x1p3", "1 2", "\u0661", None]
     assert evaluate(parsing.number, others) == [None] * len(others)
 
 
@@ -63,7 +63,8 @@ def test_csv_records_survive_writing_and_parsing(evaluate):
 def test_json_must_be_one_whole_value_of_the_right_shape(evaluate):
     # Made-up broken documents.
     broken = ['[["a"]', '[["a"]] x', '[["a"]]]', '[["a"]],[["b"]]', '[["a"],3]', "[['a']]", "{}", "null", "", None]
-    parsed = evaluate(lambda text: parsing.json_document(text, "array<array<string>>"), [' [["\\u00e9", 1]]\n', *broken])
+    texts = [' [["\\u00e9", 1]]\n', *broken]
+    parsed = evaluate(lambda text: parsing.json_document(text, "array<array<string>>"), texts)
     assert parsed == [[["é", "1"]], *[None] * len(broken)]
 
 
@@ -102,5 +103,5 @@ def test_breakeven_rates_stay_between_zero_and_the_ceiling(evaluate):
 
 
 def test_plain_forms_drop_accents_case_and_blanks(evaluate):
-    names = ["  ZÜrich \t West ", "Zürich", "Oﬃce", "́ ", None]
+    names = ["  ZÜrich \t West ", "Zürich", "O\ufb03ce", "\u0301 ", None]
     assert evaluate(plain_form, names) == ["zurich west", "zurich", "office", "", None]

@@ -58,7 +58,8 @@ def test_metros_split_into_tiles_give_the_same_peers_and_clusters(spark, data_di
     values = monthly_values(read_table(spark, data_dir, "index_staged"))
     codes = read_table(spark, data_dir, "region_codes")
     assert_same_rows(comovement.metro_peers(values, codes, tile_rows=3), run_sql(statement("metro_peers"), data_dir))
-    assert_same_rows(comovement.clusters(values, codes, tile_rows=3), run_sql(statement("comovement_clusters"), data_dir))
+    clusters = comovement.clusters(values, codes, tile_rows=3)
+    assert_same_rows(clusters, run_sql(statement("comovement_clusters"), data_dir))
 
 
 def test_equal_histories_tie_and_the_lower_id_wins(spark):
@@ -124,8 +125,10 @@ def test_each_group_of_linked_years_starts_at_one(spark):
 
 
 def test_trends_match_a_dense_least_squares_solution(spark, odd_dir):
-    found = dict(list(models.index_trend_cycle(spark, odd_dir).toPandas().sort_values("month_start").groupby("region_id")))
-    histories = {region: rows for region, rows in stated("monthly_values", odd_dir).groupby("region_id") if len(rows) > 1}
+    trends = models.index_trend_cycle(spark, odd_dir).toPandas()
+    found = dict(list(trends.sort_values("month_start").groupby("region_id")))
+    values = stated("monthly_values", odd_dir)
+    histories = {region: rows for region, rows in values.groupby("region_id") if len(rows) > 1}
     assert found.keys() == histories.keys()
     for region, rows in histories.items():
         steps = (rows.month_no - rows.month_no.min()).to_numpy()
@@ -181,7 +184,8 @@ def test_segments_are_settled_and_close_to_the_best_of_many_tries(spark, shared_
 
 def test_home_values_are_predicted_better_than_by_the_index(spark, shared_dir):
     found = models.home_value_model(spark, shared_dir).toPandas()
-    assert typical_error(found.predicted_value, found.actual_value) <= 0.5 * typical_error(found.zhvi, found.actual_value)
+    baseline = typical_error(found.zhvi, found.actual_value)
+    assert typical_error(found.predicted_value, found.actual_value) <= 0.5 * baseline
 
 
 def test_home_value_predictions_ignore_the_unpublished_values(spark, odd_dir):
@@ -218,7 +222,8 @@ def test_rent_predictions_ignore_the_held_out_rents(spark, odd_dir):
 
 def test_forecasts_beat_assuming_no_change(spark, shared_dir):
     found = models.index_forecast(spark, shared_dir).toPandas()
-    assert typical_error(found.forecast_value, found.actual_value) <= 0.8 * typical_error(found.origin_value, found.actual_value)
+    baseline = typical_error(found.origin_value, found.actual_value)
+    assert typical_error(found.forecast_value, found.actual_value) <= 0.8 * baseline
 
 
 def test_forecasts_ignore_the_year_that_they_forecast(spark, odd_dir):

@@ -83,7 +83,8 @@ def test_running_totals_number_a_whole_table(spark, settings):
 
 
 def test_gaps_are_interpolated_or_carried_forward(spark):
-    points = small_table(spark, [(1, 3, 1.0, "a"), (1, 6, 4.0, "b")], {"k": "int", "t": "int", "x": "double", "s": "string"})
+    schema = {"k": "int", "t": "int", "x": "double", "s": "string"}
+    points = small_table(spark, [(1, 3, 1.0, "a"), (1, 6, 4.0, "b")], schema)
     expected = [(1, 3, 1.0, "a", 0, 2), (1, 4, 2.0, "a", 1, 2), (1, 5, 3.0, "a", 2, 2), (1, 6, 4.0, "b", 0, 0)]
     assert_same_rows(timeseries.fill_periods(points, ["k"], "t", ["x"]), expected)
 
@@ -103,7 +104,8 @@ def test_one_edit_join_finds_every_close_pair(spark):
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = random.Random(3).sample(range(300), 300)
-    links = [*itertools.pairwise(chain), *[(999, spoke) for spoke in range(500, 600)], (700, 700), (801, 800), (800, 801)]
+    hub = [(999, spoke) for spoke in range(500, 600)]
+    links = [*itertools.pairwise(chain), *hub, (700, 700), (801, 800), (800, 801)]
     expected = {**dict.fromkeys(range(1, 300), 0), **dict.fromkeys([*range(501, 600), 999], 500), 801: 800}
     assert_same_rows(component_roots(small_table(spark, links, {"a": "int", "b": "int"})), list(expected.items()))
     assert unite(np.arange(1000), *np.array(links).T).tolist() == [expected.get(node, node) for node in range(1000)]

@@ -97,7 +97,8 @@ def test_an_unparsable_series_date_fails(spark):
 
 
 def test_a_year_outside_the_panel_has_a_summary_of_nulls(panel):
-    assert_same_rows(views.year_summary(panel, [2020, 2021]), [(2020, 3.33, 112.5, 30.0, 3.5, 800), (2021, *[None] * 5)])
+    expected = [(2020, 3.33, 112.5, 30.0, 3.5, 800), (2021, *[None] * 5)]
+    assert_same_rows(views.year_summary(panel, [2020, 2021]), expected)
 
 
 def test_the_national_trend_needs_a_panel_year_and_both_series(panel):
@@ -117,7 +118,11 @@ def test_unknown_metrics_are_rejected(spark, odd_dir):
 
 def test_an_unknown_region_is_served_by_the_default(panel):
     served = views.region_history(panel, ["Withheld", "Penniless"], "North").select("requested", "region_name", "year")
-    assert tuples(served) == [("Penniless", "Penniless", 2020), ("Withheld", "North", 2020), ("Withheld", "North", 2022)]
+    assert tuples(served) == [
+        ("Penniless", "Penniless", 2020),
+        ("Withheld", "North", 2020),
+        ("Withheld", "North", 2022),
+    ]
     assert views.region_history(panel, ["Withheld"], "Nowhere").isEmpty()
 
 

@@ -8,6 +8,7 @@ from hearthline.plans import dashboard, panel, prices, series
 from hearthline.plans.registry import all_queries
 from tests.support import executed_plan
 
+WITHOUT_OUTPUT = [name for name, query in all_queries().items() if "output_dir" not in query.__annotations__]
 WITH_NUMPY_KERNELS = {"metro_peers", "index_trend_cycle", "market_regime_detection", "approx_similar_markets"}
 
 
@@ -20,7 +21,7 @@ def scan_of(table: str, plan: str) -> str:
     return next(line for line in plan.splitlines() if "FileScan" in line and table in line)
 
 
-@pytest.mark.parametrize("name", [name for name, query in all_queries().items() if "output_dir" not in query.__annotations__])
+@pytest.mark.parametrize("name", WITHOUT_OUTPUT)
 def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, odd_dir, name):
     plan = executed_plan(all_queries()[name](spark, odd_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
@@ -45,7 +46,8 @@ def test_a_history_reads_only_the_requested_regions(spark, shared_dir):
 
 
 def test_leaderboards_are_cut_before_the_shuffle(spark, shared_dir):
-    assert re.search(r"WindowGroupLimit .* 10, Partial", executed_plan(dashboard.leaderboards_all_years(spark, shared_dir)))
+    plan = executed_plan(dashboard.leaderboards_all_years(spark, shared_dir))
+    assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
 def test_each_response_is_parsed_once(spark, shared_dir):

@@ -103,7 +103,8 @@ def test_a_refresh_reuses_finished_stages_until_new_downloads_land(spark, tmp_pa
     refresh_and_compare()
     assert stamps() == staged
 
-    land(data, "survey_payloads", [{"payload_id": 99, "survey_year": 2020, "body": survey_body(["Outlying Area", *"12345678"])}])
+    body = survey_body(["Outlying Area", *"12345678"])
+    land(data, "survey_payloads", [{"payload_id": 99, "survey_year": 2020, "body": body}])
     refresh_and_compare()
     assert [now == before for now, before in zip(stamps(), staged)] == [True, False, True]
 
@@ -113,11 +114,13 @@ def test_exports_replace_earlier_ones(spark, odd_dir, tmp_path):
         manifest = dashboard.view_export_job(spark, odd_dir, str(tmp_path))
         assert_same_rows(manifest, run_sql(statement("view_export_job"), odd_dir))
     for name in ("top_regions", "metric_by_region"):
-        view = pq.read_table(tmp_path / "views" / f"{name}.parquet", filters=[("setting", "=", "2020/price_to_income_ratio")])
+        default_setting = [("setting", "=", "2020/price_to_income_ratio")]
+        view = pq.read_table(tmp_path / "views" / f"{name}.parquet", filters=default_setting)
         assert_same_rows(view.drop_columns(["year", "metric", "setting"]), run_sql(statement(name), odd_dir))
 
 
 def test_the_gate_notices_a_stored_panel_that_lacks_a_column(spark, odd_dir, tmp_path):
-    panel.affordability_panel(spark, odd_dir).drop("houst").write.parquet(str(tmp_path / "panel.parquet"), partitionBy="year")
+    incomplete = panel.affordability_panel(spark, odd_dir).drop("houst")
+    incomplete.write.parquet(str(tmp_path / "panel.parquet"), partitionBy="year")
     with pytest.raises(schemas.SchemaError, match="houst"):
         panel_build.check_stored_panel(spark, str(tmp_path))

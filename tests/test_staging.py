@@ -2,6 +2,7 @@
 
 import csv
 import json
+import random
 from datetime import date
 from functools import partial
 from pathlib import Path
@@ -13,7 +14,7 @@ from hearthline.catalog import NATIONAL_SERIES, SUPPRESSED
 from hearthline.jobs import staging
 from hearthline.plans import ingestion
 from hearthline.sources import index
-from hearthline.sources.csv_files import write_csv
+from hearthline.sources.csv_files import read_csv_text, write_csv
 from hearthline.sources.downloads import SourceUnavailableError
 from hearthline.sources.quarantine import quarantine, read_quarantine
 from hearthline.sources.staged_csv import read_staged_csv
@@ -72,7 +73,8 @@ def test_the_index_is_staged_by_name_and_date_beside_its_raw_files(spark, shared
 
 def test_a_broken_survey_response_is_skipped_and_quarantined(spark, tmp_path):
     sound = survey_body(["South", "40000", str(SUPPRESSED), None, 800, "400.0", " 400 ", "n/a", "02"])
-    payloads = input_rows(spark, "survey_payloads", [{"survey_year": 2020, "body": body} for body in (sound, sound[:-3])])
+    bodies = [sound, sound[:-3]]
+    payloads = input_rows(spark, "survey_payloads", [{"survey_year": 2020, "body": body} for body in bodies])
     staged = staging.stage_survey(payloads, str(tmp_path))
     assert tuples(staged.rows) == [("South", "02", 2020, 40000, SUPPRESSED, None, 800, 400, 400, None, 50.0, None)]
     assert staged.report == staging.Report(row_count=1, region_count=1, rows_per_year={2020: 1})
@@ -115,6 +117,14 @@ def test_no_value_changes_on_the_way_through_csv(spark, odd_dir, tmp_path):
     assert_same_rows(read_staged_csv(spark, str(tmp_path / "index.csv"), "index"), rows.select(*schemas.INDEX))
 
 
+def test_any_name_survives_csv(spark, tmp_path):
+    chance = random.Random(6)
+    names = ["".join(chance.choices('a ,"#\\\r\n\t\0\ufeff\u2028', k=chance.randrange(5))) for _ in range(3000)]
+    rows = input_rows(spark, "survey_staged", [{"region_name": name, "state_fips": name} for name in names])
+    write_csv(rows.select("region_name", "state_fips"), str(tmp_path / "names.csv"))
+    assert_same_rows(read_csv_text(spark, str(tmp_path / "names.csv")), [(name, name) for name in names])
+
+
 def test_a_large_wide_file_is_read_like_a_downloaded_one(spark, tmp_path):
     (tmp_path / "page.csv").write_text("<html>\n")
     (tmp_path / "quarters.csv").write_text("RegionName,2000-Q1\nNorth,1\n")
