@@ -16,11 +16,11 @@ from hearthline.session import materialize
 UNKNOWN_AREA = "(unknown)"
 ALL_AREAS = "(all)"
 
-# Quantile summaries of this accuracy misplace an estimate by at most 0.1% of the rows.
-_QUANTILE_ACCURACY = 1000
+# KLL sketches of this size are exact up to that many values, and misplace a quantile by about 0.15% beyond it.
+_QUANTILE_SKETCH_SIZE = 2000
 
-# Sketches that keep 2^14 hashes count exactly up to that size, and with a standard error of 0.8% beyond it.
-_SKETCH_LOG_SIZE = 14
+# Theta sketches that keep 2^14 hashes count exactly up to that size, and with a standard error of 0.8% beyond it.
+_COUNT_SKETCH_LOG_SIZE = 14
 
 
 def area_name() -> Column:
@@ -89,13 +89,13 @@ def rate_sensitivity(values: DataFrame, series: DataFrame, fewest_months: int =
 
 def value_bands(index: DataFrame) -> DataFrame:
     """Estimates of the middle tier of cleaned home values, from the 35th to the 65th percentile, by area and year."""
-    rows = _by_area_and_nation(index.where(is_finite_positive(F.col("zhvi"))), "zhvi")
-    estimates = rows.groupBy("year", "area_name").agg(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("zhvi", [0.35, 0.5, 0.65], _QUANTILE_ACCURACY).alias("bands"),
+    sketches = _sketches_by_area(
+        index.where(is_finite_positive(F.col("zhvi"))),
+        build=F.kll_sketch_agg_double("zhvi", _QUANTILE_SKETCH_SIZE),
+        merge=F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE),
     )
-    bands = [F.col("bands")[position].alias(name) for position, name in enumerate(("p35", "p50", "p65"))]
-    return estimates.select("year", "area_name", "value_count", *bands)
+    bands = [F.kll_sketch_get_quantile_double("sketch", F.lit(rank / 100)).alias(f"p{rank}") for rank in (35, 50, 65)]
+    return sketches.select("year", "area_name", F.kll_sketch_get_n_double("sketch").alias("value_count"), *bands)
 
 
 def region_counts(index: DataFrame) -> DataFrame:
@@ -104,22 +104,23 @@ def region_counts(index: DataFrame) -> DataFrame:
     A theta sketch keeps the smallest hashes that it has seen, so neither repeats nor row order affect it, and the
     running count merges yearly sketches instead of reading the rows again.
     """
-    valued = index.where(F.col("region_id").isNotNull() & is_present(F.col("zhvi")))
-    sketches = (
-        _by_area_and_nation(valued, "region_id")
-        .groupBy("year", "area_name")
-        .agg(F.theta_sketch_agg("region_id", _SKETCH_LOG_SIZE).alias("regions"))
+    union = F.theta_union_agg("sketch", _COUNT_SKETCH_LOG_SIZE)
+    sketches = _sketches_by_area(
+        index.where(F.col("region_id").isNotNull() & is_present(F.col("zhvi"))),
+        build=F.theta_sketch_agg("region_id", _COUNT_SKETCH_LOG_SIZE),
+        merge=union,
     )
-    so_far = F.theta_union_agg("regions", _SKETCH_LOG_SIZE).over(Window.partitionBy("area_name").orderBy("year"))
     return sketches.select(
         "year",
         "area_name",
-        F.theta_sketch_estimate("regions").alias("regions_in_year"),
-        F.theta_sketch_estimate(so_far).alias("regions_so_far"),
+        F.theta_sketch_estimate("sketch").alias("regions_in_year"),
+        F.theta_sketch_estimate(union.over(Window.partitionBy("area_name").orderBy("year"))).alias("regions_so_far"),
     )
 
 
-def _by_area_and_nation(index: DataFrame, column: str) -> DataFrame:
-    areas = F.explode(F.array_distinct(F.array(area_name(), F.lit(ALL_AREAS))))
+def _sketches_by_area(index: DataFrame, build: Column, merge: Column) -> DataFrame:
+    """One `sketch` for each year and state, and one for each year that is merged from those of the states."""
     dated = index.where(F.col("obs_date").isNotNull())
-    return dated.select(F.year("obs_date").alias("year"), areas.alias("area_name"), column)
+    states = dated.groupBy(F.year("obs_date").alias("year"), area_name().alias("state")).agg(build.alias("sketch"))
+    areas = states.withColumn("area_name", F.explode(F.array_distinct(F.array("state", F.lit(ALL_AREAS)))))
+    return areas.groupBy("year", "area_name").agg(merge.alias("sketch"))

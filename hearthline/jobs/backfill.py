@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics.cleaning import with_year
 from hearthline.analytics.panel import build_panel
-from hearthline.functions.dates import is_calendar_year
 from hearthline.jobs.panel_build import panel_table
+from hearthline.operators.timeseries import years_in
 from hearthline.session import materialize, small_table
 from hearthline.sources.files import Marker, list_names
 
@@ -27,8 +27,7 @@ def backfill(
     spark = index.sparkSession
     completed = completed_years(spark, output_dir)
     run = max(completed.values(), default=0) + 1
-    surveyed = with_year(survey).select("year").where(is_calendar_year(F.col("year"))).distinct().collect()
-    years = sorted(row.year for row in surveyed if row.year not in completed and row.year <= through_year)
+    years = [year for year in years_in(with_year(survey)) if year not in completed and year <= through_year]
     if years:
         panel = materialize(build_panel(series, survey, index, years))
         for year in years:

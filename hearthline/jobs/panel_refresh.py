@@ -3,17 +3,18 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import schemas
 from hearthline.analytics.cleaning import clean_series, usable_index_rows, usable_survey_rows
 from hearthline.analytics.panel import PANEL_KEY, build_panel, merge_sources, national_means
-from hearthline.functions.dates import wall_clock
+from hearthline.functions.dates import wall_clock, within_years
 from hearthline.functions.housing import published_rates
 from hearthline.jobs.panel_build import panel_table
 from hearthline.operators.joins import dated_in_years_of, skew_join
 from hearthline.operators.selection import stack
+from hearthline.operators.timeseries import years_in
 from hearthline.session import materialize
 from hearthline.sources.stored import YearlyTable
 
@@ -43,12 +44,14 @@ def apply_increment(
     index = dated_in_years_of(usable_index_rows(index), "obs_date", survey).withColumn("year", F.year("obs_date"))
     is_new = F.col("loaded_at") >= wall_clock(since)
     touched = materialize(stack(rows.where(is_new).select(PANEL_KEY) for rows in (survey, index)).distinct())
+    index = index.where(within_years(F.col("obs_date"), years_in(touched)))
 
     def cleaned(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+        """The distinct rows of the touched regions and years. A row is new only if all its copies are."""
         deliveries = skew_join(rows, touched, PANEL_KEY, "left_semi")
         return deliveries.groupBy(*columns).agg(F.bool_and(is_new).alias("is_new"))
 
-    def novelty(source: str) -> list:
+    def novelty(source: str) -> list[Column]:
         return [F.bool_or("is_new").alias(f"{source}_grew"), F.bool_and("is_new").alias(f"{source}_began")]
 
     survey_rows, index_rows = cleaned(survey, schemas.SURVEY_FACTS), cleaned(index, [*schemas.INDEX, "year"])

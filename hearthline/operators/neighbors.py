@@ -69,6 +69,7 @@ def nearest_neighbors(
 
 
 def _pivots(distinct_points: DataFrame, point_count: int, cell_rows: int) -> Broadcast:
+    """One point for each cell, drawn by hash so that every run draws the same."""
     cells = min(math.ceil(point_count / cell_rows), MAX_CELLS)
     drawn = distinct_points.orderBy(F.xxhash64("id")).limit(cells).select("point").collect()
     return distinct_points.sparkSession.sparkContext.broadcast(np.array([row.point for row in drawn]))
@@ -85,6 +86,7 @@ def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _house(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each point's `cell`: the number of its nearest pivot."""
     for batch in batches:
         for strip in strips(len(batch)):
             cells = _squared_distances(_coordinates(batch[strip]), pivots.value).argmin(axis=1)
@@ -94,13 +96,14 @@ def _house(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
 def _cells_in_reach(
     pivots: Broadcast, wanted: int, reach: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """One row for each point and other cell that it has to search."""
     for batch in batches:
         for strip in strips(len(batch)):
             rows = batch[strip]
             home = rows["cell"].to_numpy()
             own_cell = (np.arange(len(rows)), home)
             to_pivots = _squared_distances(_coordinates(rows), pivots.value)
-            radius = rows["radius"].fill_null(np.inf).to_numpy()
+            radius = reach * rows["radius"].fill_null(np.inf).to_numpy()
             if len(pivots.value) >= wanted:
                 # Pivots are points too, so they bound the radius of a point whose own cell is nearly empty.
                 radius = np.minimum(radius, np.sqrt(np.partition(to_pivots, wanted - 1, axis=1)[:, wanted - 1]))
@@ -108,13 +111,14 @@ def _cells_in_reach(
             spacing = np.sqrt(_squared_distances(pivots.value[home], pivots.value))
             lead = to_pivots - to_pivots[own_cell][:, None]
             to_border = np.divide(lead, 2 * spacing, out=np.zeros_like(lead), where=spacing > 0)
-            in_reach = to_border <= reach * radius[:, None]
+            in_reach = to_border <= radius[:, None]
             in_reach[own_cell] = False
             visitors, cells = np.nonzero(in_reach)
             yield rows.select(["id", "point"]).take(visitors).append_column("cell", pa.array(cells))
 
 
 def _nearest(wanted: int, visitors: pa.Table, members: pa.Table) -> pa.Table:
+    """Each visitor's nearest members; their distances are measured again directly, at full precision."""
     found = [_CANDIDATE.empty_table()]
     if len(members):
         members = members.sort_by("id")

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from hearthline.functions.dates import is_calendar_year
 from hearthline.functions.numeric import interpolate
 
 
@@ -17,6 +18,12 @@ def numeric_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
 
 
+def years_in(rows: DataFrame) -> list[int]:
+    """The calendar years that occur in the column `year`, in ascending order."""
+    years = rows.select("year").where(is_calendar_year(F.col("year"))).distinct()
+    return sorted(row.year for row in years.collect())
+
+
 def annual_means(rows: DataFrame, day: str, keys: Sequence[str] = (), values: Sequence[str] | None = None) -> DataFrame:
     """Plain means for each key and calendar `year`, of `values` or else of all numeric columns.
 

@@ -26,6 +26,8 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The index packs a million rows into a few megabytes, which is already work for several tasks.
     "spark.sql.files.openCostInBytes": "1m",
+    # A download's body runs to hundreds of kilobytes, so Spark's usual 4,096 rows at a time can exhaust a task.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
 }
 
 

@@ -96,6 +96,16 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def edit_distance(first: str, second: str) -> int:
+    """The fewest insertions, deletions and substitutions that turn one text into the other."""
+    costs = list(range(len(second) + 1))
+    for letter in first:
+        above, costs = costs, [costs[0] + 1]
+        for position, other in enumerate(second):
+            costs.append(min(above[position] + (letter != other), above[position + 1] + 1, costs[-1] + 1))
+    return costs[-1]
+
+
 def file_stamps(folder: Path) -> dict[Path, int]:
     """When each file under a folder was written, to show that a job left it alone."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

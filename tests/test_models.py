@@ -12,7 +12,7 @@ from hearthline.analytics.cleaning import clean_index, clean_series, clean_surve
 from hearthline.analytics.monthly import monthly_values
 from hearthline.analytics.panel import build_panel
 from hearthline.catalog import ERAS
-from hearthline.models import downturn, events, forecast, panel_effects, regimes, survey_estimates
+from hearthline.models import downturn, events, forecast, market_types, panel_effects, regimes, survey_estimates
 from hearthline.plans import models, prices
 from hearthline.plans.statements import statement
 from hearthline.session import small_table
@@ -87,6 +87,15 @@ def test_value_bands_are_within_one_percent_of_their_rank(spark, data_dir):
             assert (values <= estimate).sum() >= (share - 0.01) * count - 1
 
 
+def test_value_bands_of_many_rows_are_close_to_their_rank(spark):
+    index = spark.range(1, 300_001).selectExpr(
+        "DATE '2020-01-31' AS obs_date", "string(id % 3) AS state_name", "double(id) AS zhvi"
+    )
+    for _, area, count, *estimates in tuples(markets.value_bands(index)):
+        assert count == (300_000 if area == "(all)" else 100_000)
+        assert estimates == pytest.approx([105_000, 150_000, 195_000], abs=1500)
+
+
 def test_small_region_counts_are_exact(spark, data_dir):
     rows = by_area(stated("clean_index", data_dir).dropna(subset="region_id"))
     expected = [
@@ -182,6 +191,17 @@ def test_segments_are_settled_and_close_to_the_best_of_many_tries(spark, shared_
     assert distances.min(axis=1).sum() <= 1.1 * min(map(cost_from_a_random_start, range(100)))
 
 
+@pytest.mark.parametrize("distinct", [1, 4, 5])
+def test_every_distinct_region_gets_a_segment_while_there_are_enough(spark, distinct):
+    rows = [
+        {"region_id": n, "obs_date": date(year, 1, 1), "zhvi": 1e6 ** (n % distinct) if year == 2006 else 1.0}
+        for n in range(20)
+        for year in (2003, 2006, 2011, 2019, 2024)
+    ]
+    segments = market_types.market_segments(input_rows(spark, "index_staged", rows))
+    assert_same_rows(segments.select("region_id", "segment"), [(n, n % distinct) for n in range(20)])
+
+
 def test_home_values_are_predicted_better_than_by_the_index(spark, shared_dir):
     found = models.home_value_model(spark, shared_dir).toPandas()
     baseline = typical_error(found.zhvi, found.actual_value)
@@ -282,3 +302,32 @@ def test_a_planted_shock_is_measured_and_its_absence_too(spark):
     assert len(found) == 400
     np.testing.assert_allclose(found.effect, truth, atol=0.025)
     assert 0.85 <= ((found.effect_low <= truth) & (truth <= found.effect_high)).mean() < 1
+
+
+def test_phases_follow_each_other_without_a_gap(spark, odd_dir):
+    phases = models.market_regime_detection(spark, odd_dir).toPandas().sort_values("phase_no")
+    assert_finite_positive(phases.yearly_factor)
+    for _, own in phases.groupby("region_id"):
+        first, last = (np.array(own[edge], "datetime64[M]").astype(int) for edge in ("first_month", "last_month"))
+        assert own.phase_no.tolist() == list(range(1, len(own) + 1))
+        assert (last - first + 1 == own.month_count).all() and (first[1:] == last[:-1] + 1).all()
+        assert (own.regime != own.regime.shift()).all()
+
+
+def test_effects_of_odd_rows_are_finite_and_inside_their_interval(spark, odd_dir):
+    found = models.event_effect_estimates(spark, odd_dir).toPandas()
+    assert_finite_positive(found.expected_value)
+    assert found.effect.between(found.effect_low, found.effect_high).all()
+    assert not found.duplicated(["region_id", "event", "year"]).any()
+
+
+def test_a_response_to_mortgage_rates_is_not_taken_for_an_effect(spark):
+    chance = np.random.default_rng(4)
+    changes = chance.normal(0, 0.1, 300) + np.where(np.arange(300) // 12 == 22, 0.4, 0)
+    quotes = [
+        {"obs_date": date(2000 + month // 12, month % 12 + 1, 1).isoformat(), "mortgage30us": str(rate)}
+        for month, rate in enumerate(6 + np.cumsum(changes))
+    ]
+    values = planted_values(spark, chance.normal(0.003, 0.0002, (10, 300)) - 0.02 * changes)
+    series, codes = clean_series(input_rows(spark, "series_staged", quotes)), input_rows(spark, "region_codes", [])
+    np.testing.assert_allclose(events.event_effects(values, series, codes).toPandas().effect, np.zeros(100), atol=0.01)

@@ -2,7 +2,6 @@
 
 import itertools
 import random
-from functools import cache
 
 import numpy as np
 import pytest
@@ -14,7 +13,7 @@ from hearthline.operators.edit_distance import within_one_edit
 from hearthline.operators.joins import skew_join, without_keys
 from hearthline.operators.neighbors import nearest_neighbors
 from hearthline.session import small_table
-from tests.support import assert_same_rows, executed_plan, tuples
+from tests.support import assert_same_rows, edit_distance, executed_plan, tuples
 
 MANY_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -90,15 +89,9 @@ def test_gaps_are_interpolated_or_carried_forward(spark):
 
 
 def test_one_edit_join_finds_every_close_pair(spark):
-    @cache
-    def distance(a: str, b: str) -> int:
-        if not a or not b:
-            return len(a + b)
-        return min(distance(a[1:], b) + 1, distance(a, b[1:]) + 1, distance(a[1:], b[1:]) + (a[0] != b[0]))
-
     texts = ["".join(letters) for size in range(5) for letters in itertools.product("ab\U0001f3e0", repeat=size)]
     left, right = (small_table(spark, [(text,) for text in [*texts, None]], {side: "string"}) for side in ("l", "r"))
-    expected = [(a, b, distance(a, b)) for a in texts[1:] for b in texts[1:] if distance(a, b) <= 1]
+    expected = [(a, b, edits) for a in texts[1:] for b in texts[1:] if (edits := edit_distance(a, b)) <= 1]
     assert_same_rows(within_one_edit(left, "l", right, "r"), expected)
 
 
@@ -133,3 +126,9 @@ def test_half_reach_finds_nearly_all_neighbours_of_unstructured_points(spark):
     assert len(found) == 15_000
     assert np.mean([distance <= fifth[key] + 1e-12 for key, _, _, distance in found]) > 0.97
     assert all(distance <= 2 * fifth[key] for key, _, _, distance in found)
+
+
+def test_a_short_reach_still_fills_every_list(spark):
+    points = np.random.default_rng(6).normal(size=(300, 3))
+    table = small_table(spark, enumerate(points.tolist()), {"key": "bigint", "vector": "array<double>"})
+    assert nearest_neighbors(table, "key", "vector", 5, reach=0.1, cell_rows=3).count() == 1500

@@ -145,40 +145,3 @@ def test_reports_refuse_tables_of_the_wrong_shape(staged, panel):
         quality.source_report(series, survey, index.drop("zhvi"))
     with pytest.raises(schemas.SchemaError, match="year is string, not int"):
         quality.panel_report(panel.withColumn("year", F.col("year").cast("string")))
-
-
-@pytest.fixture(scope="module")
-def misspelt(spark):
-    survey = ["Both", "BOTH", " zürich  WEST", "Carnholt", "Dale", "Oak", "oak ", "Far Off", " ", None]
-    index = ["Both", "Zürich West", "Zurich Wesd", "Carnhol", "Dole", "Gale", "OAK", "Fur Of", "x", "", None]
-    return [
-        input_rows(spark, table, [{"region_name": name} for name in names * 2])
-        for table, names in (("survey_staged", survey), ("index_staged", index))
-    ]
-
-
-def test_only_unmatched_names_are_paired(misspelt):
-    expected = [
-        (" zürich  WEST", "Zürich West", 0),
-        (" zürich  WEST", "Zurich Wesd", 1),
-        ("Carnholt", "Carnhol", 1),
-        ("Dale", "Dole", 1),
-        ("Dale", "Gale", 1),
-        ("Oak", "OAK", 0),
-        ("oak ", "OAK", 0),
-    ]
-    assert_same_rows(quality.name_matches(*misspelt), expected)
-
-
-def test_only_certain_matches_are_respelt(misspelt):
-    respelt = quality.with_index_spelling(misspelt[0], quality.name_matches(*misspelt))
-    names = ["Both", "BOTH", "Zürich West", "Carnhol", "Dale", "Oak", "oak ", "Far Off", " ", None]
-    assert_same_rows(respelt.select("region_name"), [(name,) for name in names * 2])
-
-
-def test_reconciling_names_only_adds_panel_rows(spark, shared_dir):
-    plain, reconciled = (
-        set(tuples(query(spark, shared_dir).select(*schemas.SURVEY_FACTS)))
-        for query in (panel_plans.affordability_panel, panel_plans.reconciled_panel)
-    )
-    assert plain < reconciled
