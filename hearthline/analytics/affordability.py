@@ -10,7 +10,7 @@ from hearthline.catalog import METRICS, REGIONAL_INDICATORS
 from hearthline.functions.housing import has_positive_income_and_value
 from hearthline.operators.joins import skew_join
 from hearthline.operators.ranking import cumulative_distribution, percentile, weighted_median
-from hearthline.operators.timeseries import fill_periods
+from hearthline.operators.timeseries import interpolate_at
 from hearthline.session import materialize
 
 
@@ -121,8 +121,7 @@ def interpolated_panel(survey: DataFrame, index: DataFrame) -> DataFrame:
         .groupBy(PANEL_KEY)
         .agg(F.avg("median_household_income").alias("income"), F.avg("median_home_value").alias("home_value"))
     )
-    years = fill_periods(points, ["region_name"], "year", interpolated=["income", "home_value"])
-    return years.join(annual_index(index), PANEL_KEY).select(
+    return interpolate_at(annual_index(index), points, ["region_name"], "year").select(
         *PANEL_KEY,
         "zhvi",
         "income",

@@ -50,6 +50,7 @@ def era_growth(index: DataFrame, eras: Mapping[str, tuple[int, int]] = ERAS) ->
     factors = materialize(era_factors(index, eras))
     distribution = cumulative_distribution(factors, ["era"], "yearly_factor")
     medians = distribution.groupBy("era").agg(percentile("yearly_factor", 0.5).alias("era_median"))
+    # One row for each era.
     return factors.join(F.broadcast(medians), "era").select(*factors.columns, "era_median")
 
 
@@ -76,6 +77,7 @@ def state_chained_index(values: DataFrame, region_codes: DataFrame) -> DataFrame
 def rate_sensitivity(values: DataFrame, series: DataFrame, fewest_months: int = 36) -> DataFrame:
     """Each region's least-squares line of monthly growth on the change in the national mortgage rate."""
     growth, change = F.col("growth"), F.col("rate_change")
+    # The rate changes have one row for each calendar month.
     months = monthly_growth(values).join(F.broadcast(mortgage_rate_changes(series)), "month")
     lines = months.groupBy("region_id").agg(
         F.count("*").alias("month_count"),

@@ -90,6 +90,7 @@ def leaderboards(panel: DataFrame, places: int = 10) -> DataFrame:
 def region_history(panel: DataFrame, requests: Sequence[str], default_region: str) -> DataFrame:
     """Home value, income and their ratio over the years for each request; an unknown name gets the default region."""
     histories = panel.where(F.col("region_name").isin(*requests, default_region)).select(*HISTORY_COLUMNS)
+    # Neither of the two broadcast tables has more rows than there are names asked for.
     known = histories.select("region_name").distinct()
     served = (
         small_table(panel.sparkSession, [(name,) for name in set(requests)], {"requested": "string"})

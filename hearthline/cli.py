@@ -15,7 +15,7 @@ from hearthline.jobs import panel_build, staging, view_export
 from hearthline.plans.ingestion import acquire_all_sources
 from hearthline.plans.registry import all_queries
 from hearthline.session import build_session
-from hearthline.sources.tables import read_table, state_postal_codes
+from hearthline.sources.tables import read_postal_codes
 
 _REPORT_ROWS = 200
 
@@ -69,7 +69,7 @@ def _export(options: argparse.Namespace) -> int:
     table = panel_build.panel_table(spark, options.output_dir)
     if table.is_empty():
         raise UsageError(f"there are no panel rows in {options.output_dir}; build the panel first")
-    codes = read_table(spark, options.codes_dir, "region_codes") if options.codes_dir else state_postal_codes(spark)
+    codes = read_postal_codes(spark, options.codes_dir or options.output_dir)
     manifest = view_export.export_views(table.read(), codes, options.output_dir)
     manifest.orderBy("view_name", "setting").show(_REPORT_ROWS, truncate=False)
     return 0

@@ -2,7 +2,7 @@
 
 import operator
 from collections.abc import Iterable
-from datetime import MAXYEAR, MINYEAR, date, datetime
+from datetime import MAXYEAR, MINYEAR, datetime
 from functools import reduce
 
 from pyspark.sql import Column
@@ -34,7 +34,7 @@ def within_years(day: Column, years: Iterable[int]) -> Column:
     wanted = {year for year in years if MINYEAR <= year <= MAXYEAR}
     firsts = sorted(year for year in wanted if year - 1 not in wanted)
     lasts = sorted(year for year in wanted if year + 1 not in wanted)
-    spans = (day.between(date(first, 1, 1), date(last, 12, 31)) for first, last in zip(firsts, lasts))
+    spans = (day.between(f"{first:04}-01-01", f"{last:04}-12-31") for first, last in zip(firsts, lasts))
     return reduce(operator.or_, spans, F.lit(False))
 
 

@@ -1,6 +1,6 @@
 """Build the panel, store it as `panel.parquet` with an export in `panel.csv`, and check it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +10,14 @@ from hearthline import schemas
 from hearthline.analytics.panel import build_panel
 from hearthline.analytics.quality import panel_report
 from hearthline.catalog import SOURCES
-from hearthline.jobs.staging import SELF_QUARANTINING, stage_source, staged_csv_path
+from hearthline.jobs.staging import SELF_QUARANTINING, stage_source
 from hearthline.session import run_together
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.files import Marker
 from hearthline.sources.quarantine import quarantine
-from hearthline.sources.staged_csv import read_staged_csv
+from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
 from hearthline.sources.stored import YearlyTable, store
+from hearthline.sources.tables import read_staged
 
 
 def panel_table(spark: SparkSession, output_dir: str) -> YearlyTable:
@@ -24,6 +25,14 @@ def panel_table(spark: SparkSession, output_dir: str) -> YearlyTable:
     return YearlyTable(spark, f"{output_dir}/panel.parquet", schemas.PANEL)
 
 
+def load_panel(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
+    """A folder's panel, or some years of it: the stored one if there is one, or else built from its staged tables."""
+    table = panel_table(spark, data_dir)
+    if table.is_empty():
+        return build_panel(*read_staged(spark, data_dir), years)
+    return table.read() if years is None else table.read().where(F.col("year").isin(list(years)))
+
+
 def build_from_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     """Clean and merge the three staged CSV tables of `input_dir`, replace both outputs, and return the stored panel.
 

@@ -21,6 +21,7 @@ from hearthline.sources.csv_files import read_written_csv, write_csv
 from hearthline.sources.downloads import SourceUnavailableError
 from hearthline.sources.files import Marker
 from hearthline.sources.quarantine import quarantine
+from hearthline.sources.staged_csv import staged_csv_path
 from hearthline.sources.stored import store
 from hearthline.sources.wide_csv import read_first_available
 
@@ -61,11 +62,6 @@ class StagedSource:
     report: Report
 
 
-def staged_csv_path(folder: str, source: str) -> str:
-    """Where a source is staged, and where the panel build looks for it."""
-    return f"{folder}/{source}_staged.csv"
-
-
 def first_rows(rows: DataFrame, order: Sequence[str], count: int = SAMPLE_ROWS) -> DataFrame:
     """The first rows by `order`, nulls last. The other columns break ties, so every run takes the same sample."""
     columns = [*order, *[name for name in rows.columns if name not in order]]

@@ -55,6 +55,22 @@ def fill_periods(points: DataFrame, keys: Sequence[str], period: str, interpolat
     return steps.select(*points.columns, "periods_since", "gap_length")
 
 
+def interpolate_at(rows: DataFrame, points: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
+    """Add the values of `points` to the `rows` that lie at one of them or, on a straight line, between two.
+
+    Both tables have one row for each key and period. `periods_since` counts the periods since the earlier point.
+    """
+    values = [name for name in points.columns if name not in (*keys, period)]
+    point = F.struct(F.col(period).cast("bigint").alias("at"), *values)
+    timeline = Window.partitionBy(*keys).orderBy(period)
+    spans = points.select(*keys, point.alias("start"), F.lead(point).over(timeline).alias("end"))
+    start, end = F.col("start"), F.col("end")
+    since, length = F.col(period) - start["at"], F.coalesce(end["at"] - start["at"], F.lit(1))
+    lines = [interpolate(start[name], end[name], since / length).alias(name) for name in values]
+    inside = rows.join(spans, list(keys)).where((since >= 0) & (since < length))
+    return inside.select(*rows.columns, *lines, since.alias("periods_since"))
+
+
 def latest_as_of(wanted: DataFrame, points: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
     """For each distinct key and period of `wanted`, the columns of the latest point in that period or before it.
 

@@ -3,29 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import affordability, cleaning, mortgages
-from hearthline.plans.panel import affordability_panel, clean_index, clean_survey
+from hearthline.jobs.panel_build import load_panel
+from hearthline.plans.panel import clean_index, clean_survey
 from hearthline.sources.series import current_observations
 from hearthline.sources.tables import read_downloads, read_staged, read_table
 
 
 def affordability_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each region's affordability changes between survey years, and whether values or incomes drive it."""
-    return affordability.affordability_change(affordability_panel(spark, data_dir))
+    return affordability.affordability_change(load_panel(spark, data_dir))
 
 
 def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affordability and ownership for states, divisions and the nation, weighted by households."""
-    return affordability.state_rollup(affordability_panel(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+    return affordability.state_rollup(load_panel(spark, data_dir), read_table(spark, data_dir, "state_codes"))
 
 
 def metric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each metric is spread over regions in each year, and its value where the median household lives."""
-    return affordability.metric_distribution(affordability_panel(spark, data_dir))
+    return affordability.metric_distribution(load_panel(spark, data_dir))
 
 
 def affordability_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regions move between affordability quintiles from one survey year to the next."""
-    return affordability.quintile_moves(affordability_panel(spark, data_dir))
+    return affordability.quintile_moves(load_panel(spark, data_dir))
 
 
 def annual_panel_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def panel_regional_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel's regions and years, with each region's own economic indicators."""
     observations = current_observations(read_downloads(spark, data_dir, "series"))
     catalog = read_table(spark, data_dir, "series_catalog")
-    return affordability.regional_context(affordability_panel(spark, data_dir), observations, catalog)
+    return affordability.regional_context(load_panel(spark, data_dir), observations, catalog)
 
 
 def mortgage_burden_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +49,9 @@ def mortgage_burden_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_versus_own(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cost of renting against that of buying a typical home, by region and year."""
-    return mortgages.rent_versus_own(affordability_panel(spark, data_dir))
+    return mortgages.rent_versus_own(load_panel(spark, data_dir))
 
 
 def breakeven_mortgage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The highest mortgage rate at which the median household can still afford the median home."""
-    return mortgages.breakeven_rates(affordability_panel(spark, data_dir))
+    return mortgages.breakeven_rates(load_panel(spark, data_dir))

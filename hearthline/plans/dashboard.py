@@ -7,33 +7,33 @@ from pyspark.sql import DataFrame, SparkSession
 from hearthline.analytics import views
 from hearthline.catalog import DEFAULT_METRIC, DEFAULT_REGION, DEFAULT_YEAR
 from hearthline.functions.housing import has_positive_income_and_value
-from hearthline.jobs.panel_build import panel_table
+from hearthline.jobs.panel_build import load_panel, panel_table
 from hearthline.jobs.view_export import export_views
 from hearthline.plans.panel import affordability_panel
 from hearthline.session import output_folder
-from hearthline.sources.tables import read_table
+from hearthline.sources.tables import read_postal_codes
 
 
 def year_summary(spark: SparkSession, data_dir: str, years: Sequence[int] = (DEFAULT_YEAR, 2011)) -> DataFrame:
     """Five headline figures for each requested year."""
-    return views.year_summary(affordability_panel(spark, data_dir, years), years)
+    return views.year_summary(load_panel(spark, data_dir, years), years)
 
 
 def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national mortgage rate and sale price for each panel year."""
-    return views.national_trend(affordability_panel(spark, data_dir))
+    return views.national_trend(load_panel(spark, data_dir))
 
 
 def panel_with_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole panel with each region's map code, for mapping tools; null for a region that has none."""
-    return views.with_postal_codes(affordability_panel(spark, data_dir), read_table(spark, data_dir, "region_codes"))
+    return views.with_postal_codes(load_panel(spark, data_dir), read_postal_codes(spark, data_dir))
 
 
 def metric_by_region(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, metric: str = DEFAULT_METRIC
 ) -> DataFrame:
     """The data for a map: one metric in one year, for every region that has a postal code."""
-    panel, codes = affordability_panel(spark, data_dir, [year]), read_table(spark, data_dir, "region_codes")
+    panel, codes = load_panel(spark, data_dir, [year]), read_postal_codes(spark, data_dir)
     return views.metric_by_region(panel, codes, [year], [metric]).drop("year", "metric")
 
 
@@ -46,7 +46,7 @@ def top_regions(
     lowest_first: bool = False,
 ) -> DataFrame:
     """The least affordable regions of a year, or the highest or lowest by any metric."""
-    ranked = views.top_regions(affordability_panel(spark, data_dir, [year]), [year], [metric], places, lowest_first)
+    ranked = views.top_regions(load_panel(spark, data_dir, [year]), [year], [metric], places, lowest_first)
     return ranked.drop("year", "metric").orderBy("place").limit(places)
 
 
@@ -54,7 +54,7 @@ def most_affordable_regions(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10
 ) -> DataFrame:
     """The regions where a home costs the fewest years of income. Zero and negative figures are errors, not bargains."""
-    panel = affordability_panel(spark, data_dir, [year]).where(has_positive_income_and_value())
+    panel = load_panel(spark, data_dir, [year]).where(has_positive_income_and_value())
     ranked = views.top_regions(panel, [year], ["price_to_income_ratio"], places, lowest_first=True)
     return ranked.drop("year", "metric").orderBy("place").limit(places)
 
@@ -66,32 +66,32 @@ def region_history(
     default_region: str = DEFAULT_REGION,
 ) -> DataFrame:
     """Home value, income and their ratio over the years for each request; an unknown name gets the default region."""
-    return views.region_history(affordability_panel(spark, data_dir), requests, default_region)
+    return views.region_history(load_panel(spark, data_dir), requests, default_region)
 
 
 def region_mean_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's mean and highest annual home value over the panel's years."""
-    return views.region_means(affordability_panel(spark, data_dir))
+    return views.region_means(load_panel(spark, data_dir))
 
 
 def dearest_regions(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The regions that are most expensive on average over the panel's years."""
-    return views.dearest_regions(affordability_panel(spark, data_dir), count)
+    return views.dearest_regions(load_panel(spark, data_dir), count)
 
 
 def top_regions_over_time(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
     """The yearly home values of the regions that are most expensive on average."""
-    return views.top_regions_over_time(affordability_panel(spark, data_dir), count)
+    return views.top_regions_over_time(load_panel(spark, data_dir), count)
 
 
 def panel_region_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regions that a user can pick, numbered in name order, with the years that each covers."""
-    return views.region_list(affordability_panel(spark, data_dir))
+    return views.region_list(load_panel(spark, data_dir))
 
 
 def leaderboards_all_years(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The highest and the lowest regions for every year and metric."""
-    return views.leaderboards(affordability_panel(spark, data_dir), places)
+    return views.leaderboards(load_panel(spark, data_dir), places)
 
 
 def view_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -99,4 +99,4 @@ def view_export_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_folder(spark, output_dir)
     table = panel_table(spark, folder)
     table.overwrite(affordability_panel(spark, data_dir))
-    return export_views(table.read(), read_table(spark, data_dir, "region_codes"), folder)
+    return export_views(table.read(), read_postal_codes(spark, data_dir), folder)

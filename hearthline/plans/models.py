@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics.cleaning import clean_series
 from hearthline.analytics.monthly import monthly_values
+from hearthline.jobs.panel_build import load_panel
 from hearthline.models import (
     downturn,
     events,
@@ -14,18 +15,18 @@ from hearthline.models import (
     survey_estimates,
     trend_cycle,
 )
-from hearthline.plans.panel import affordability_panel, clean_survey
+from hearthline.plans.panel import clean_survey
 from hearthline.sources.tables import read_table
 
 
 def region_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affordability split into a lasting level for each region and a common factor for each year."""
-    return panel_effects.region_year_effects(affordability_panel(spark, data_dir))
+    return panel_effects.region_year_effects(load_panel(spark, data_dir))
 
 
 def home_value_model(spark: SparkSession, data_dir: str, first_unpublished_year: int = 2022) -> DataFrame:
     """The survey's median home value, predicted from the index for the latest years."""
-    panel, index = affordability_panel(spark, data_dir), read_table(spark, data_dir, "index_staged")
+    panel, index = load_panel(spark, data_dir), read_table(spark, data_dir, "index_staged")
     return survey_estimates.predict_home_values(panel, index, first_unpublished_year)
 
 

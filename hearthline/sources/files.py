@@ -1,7 +1,8 @@
-"""Small bookkeeping files on whatever file system Spark writes its tables to."""
+"""Look up paths and keep small bookkeeping files, on whatever file system Spark keeps its tables."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def written_at(spark: SparkSession, path: str) -> datetime:
+    """When a file or folder was last changed, in UTC without a zone."""
+    file_system, location = _locate(spark, path)
+    return datetime(1970, 1, 1) + timedelta(milliseconds=file_system.getFileStatus(location).getModificationTime())
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names, without their folder, of the files that match `pattern`."""
     file_system, location = _locate(spark, pattern)

@@ -1,63 +1,89 @@
-"""The input tables of a data folder. Each is `<name>.parquet`: one file, or a folder of files."""
+"""The input tables of a data folder.
 
+A table is `<name>.parquet`: one file, or a folder of files. Where that is absent, downloads may be saved files and
+staged tables may be CSV, so the output folder of the staging jobs is a data folder too.
+"""
+
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.catalog import SOURCES, STATE_POSTAL_CODES
+from hearthline.functions.dates import wall_clock
 from hearthline.schemas import INPUT_TABLES, ddl, require_columns
 from hearthline.session import run_together, small_table
-from hearthline.sources.files import path_exists
+from hearthline.sources.files import path_exists, size_in_bytes, written_at
 from hearthline.sources.saved_files import read_saved_files
+from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
+
+log = logging.getLogger(__name__)
 
 DOWNLOAD_TABLES = {"series": "series_payloads", "survey": "survey_payloads", "index": "index_files"}
+STAGED_TABLES = {f"{source}_staged": source for source in SOURCES}
+
+# The bytes that one task usually reads.
+_SPLIT = 128 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. A missing column fails here, instead of reading as null."""
+    if name in STAGED_TABLES and _has_instead(spark, data_dir, name, staged_csv_path(data_dir, STAGED_TABLES[name])):
+        rows = _read_as_one_delivery(spark, data_dir, STAGED_TABLES[name])
+    else:
+        rows = spark.read.parquet(_parquet_path(data_dir, name))
     schema = INPUT_TABLES[name]
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
     if rows.dtypes == list(schema.items()):
         return rows
     require_columns(rows, schema, name)
     return rows.select([F.col(column).cast(kind) for column, kind in schema.items()])
 
 
-def read_staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def read_staged(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The staged series, survey and index, in that order. Their files are listed side by side."""
-    return tuple(run_together(spark, [partial(read_table, spark, data_dir, f"{source}_staged") for source in SOURCES]))
+    return run_together(spark, [partial(read_table, spark, data_dir, name) for name in STAGED_TABLES])
 
 
 def read_downloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    """The landed downloads of 'series', 'survey' or 'index', ready to be parsed on all cores.
-
-    They come from the source's table or, if there is none, from saved files in a folder named after the source.
-    """
-    table, saved_files = DOWNLOAD_TABLES[source], f"{data_dir}/{source}"
-    if path_exists(spark, saved_files) and not path_exists(spark, f"{data_dir}/{table}.parquet"):
+    """The landed downloads of 'series', 'survey' or 'index', ready to be parsed on all cores."""
+    name, saved_files = DOWNLOAD_TABLES[source], f"{data_dir}/{source}"
+    if _has_instead(spark, data_dir, name, saved_files):
         return read_saved_files(spark, saved_files, source)
-    return _spread(read_table(spark, data_dir, table))
-
-
-def _spread(downloads: DataFrame) -> DataFrame:
-    """Spread downloads by their id if they lie in fewer files than there are cores.
-
-    Bodies compress so well that a file too small to be split can hold minutes of parsing.
-    """
-    cores = downloads.sparkSession.sparkContext.defaultParallelism
-    return downloads if len(downloads.inputFiles()) >= cores else downloads.repartition(cores, downloads.columns[0])
-
-
-def state_postal_codes(spark: SparkSession) -> DataFrame:
-    """Stands in for `region_codes` on a map whose regions are the U.S. states."""
+    downloads, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if len(downloads.inputFiles()) >= cores or size_in_bytes(spark, _parquet_path(data_dir, name)) >= cores * _SPLIT:
+        return downloads
+    # Bodies compress so well that a table too small to occupy the cores can still hold minutes of parsing.
+    return downloads.repartition(cores, downloads.columns[0])
+
+
+def read_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's map code, from `region_codes`. Without that table, the regions are taken to be U.S. states."""
+    if path_exists(spark, _parquet_path(data_dir, "region_codes")):
+        return read_table(spark, data_dir, "region_codes").select("region_name", "postal_code")
+    log.warning("%s has no region_codes table, so only U.S. states get a map code", data_dir)
     return small_table(spark, STATE_POSTAL_CODES.items(), {"region_name": "string", "postal_code": "string"})
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream that also picks up the files added to it later."""
+    """A Parquet input table as a stream that also picks up the files added to it later."""
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name]))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a plain path only if it is a folder; as a pattern, the name may be a single file too.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def _parquet_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
+def _has_instead(spark: SparkSession, data_dir: str, name: str, other_path: str) -> bool:
+    return not path_exists(spark, _parquet_path(data_dir, name)) and path_exists(spark, other_path)
+
+
+def _read_as_one_delivery(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    """A staged CSV table, all of whose rows count as loaded when it was written."""
+    path = staged_csv_path(data_dir, source)
+    rows = read_staged_csv(spark, path, source).withColumnRenamed("year", "survey_year")
+    return rows.withColumn("loaded_at", wall_clock(written_at(spark, path)))

@@ -18,6 +18,7 @@ REQUESTS_PER_MINUTE = 120
 
 def latest_observations(payloads: DataFrame, output: StreamOutput) -> RunningStream:
     """Keep each observation as the newest response that lists it has it, and quarantine unreadable responses."""
+    payloads = _spread(payloads)
     newest = keep_last(series.all_observations(payloads), OBSERVATION_KEY, [*series.FETCH_ORDER, "obs_value"])
     rows = newest.select(*OBSERVATION_KEY, "obs_value", "payload_id", F.year("obs_date").alias("year"))
     table = output.table("series_latest", dict(rows.dtypes))
@@ -27,6 +28,7 @@ def latest_observations(payloads: DataFrame, output: StreamOutput) -> RunningStr
 
 def cleaned_survey(payloads: DataFrame, output: StreamOutput) -> RunningStream:
     """Append each distinct cleaned survey row once, and quarantine unreadable responses."""
+    payloads = _spread(payloads)
     cleaned = output.append(clean_survey(survey.delivered_rows(payloads)), "survey_clean")
     return RunningStream([*cleaned.queries, _quarantine(payloads, "survey", output)], cleaned.read)
 
@@ -45,6 +47,11 @@ def fetch_rate(payloads: DataFrame, output: StreamOutput, limit: int = REQUESTS_
     return RunningStream([updates], lambda: table.read().drop("year"))
 
 
+def _spread(payloads: DataFrame) -> DataFrame:
+    """A batch is often a single file, whose bodies would otherwise all be parsed by one task."""
+    return payloads.repartition(payloads.sparkSession.sparkContext.defaultParallelism, "payload_id")
+
+
 def _quarantine(payloads: DataFrame, source: str, output: StreamOutput) -> StreamingQuery:
     writer = payloads.writeStream.foreachBatch(lambda batch, _: quarantine(batch, source, output.folder))
     return output.start(writer, f"{source}_rejects")

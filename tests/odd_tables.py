@@ -119,7 +119,8 @@ def _survey_staged(chance: random.Random) -> list[dict]:
         for year in SURVEY_YEARS
         if chance.random() < 0.9
     ]
-    return [*rows, *[{**row, "loaded_at": _arrival(chance)} for row in rows[::5]]]
+    mistyped_years = [{**dict.fromkeys(MEASURES, 7), "region_name": "00123", "survey_year": y} for y in (20, 20201231)]
+    return [*rows, *[{**row, "loaded_at": _arrival(chance)} for row in rows[::5]], *mistyped_years]
 
 
 def _index_staged(chance: random.Random) -> list[dict]:

@@ -1,15 +1,19 @@
 """The command line, from made-up responses saved as plain files to exported views."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from hearthline.catalog import MEASURES, NATIONAL_SERIES
 from hearthline.cli import main
 from hearthline.jobs.panel_build import build_from_csv, panel_table
+from hearthline.plans.dashboard import metric_by_region
+from hearthline.plans.panel import affordability_panel
 from hearthline.schemas import PANEL, SchemaError
 from hearthline.sources.csv_files import read_written_csv
 from tests.odd_tables import series_body, survey_body
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, executed_plan, tuples
 
 
 def write_files(folder, files: dict[str, str]) -> str:
@@ -54,6 +58,14 @@ def test_staged_tables_of_other_tools_are_understood(spark, tmp_path, state_tabl
     assert tuples(panel) == [("Ohio", "039", 2020, *survey_figures, 160_000, 1, 2, 3, 4, 5, None)]
 
 
+def test_the_jobs_output_folders_can_be_queried(spark, tmp_path, state_tables):
+    staged, output = write_files(tmp_path / "staged", state_tables), str(tmp_path / "output")
+    assert_same_rows(affordability_panel(spark, staged), build_from_csv(spark, staged, output))
+    mapped = metric_by_region(spark, output)
+    assert tuples(mapped) == [("Ohio", "OH", 3.0)]
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2020", executed_plan(mapped))
+
+
 def test_a_missing_column_fails_the_build_before_it_writes(spark, tmp_path, state_tables):
     staged = write_files(tmp_path / "staged", {**state_tables, "index_staged.csv": "RegionName,date\n"})
     with pytest.raises(SchemaError, match="zhvi"):

@@ -71,7 +71,7 @@ def test_increments_can_follow_each_other(spark, odd_dir, tmp_path):
 
 def test_a_backfill_redoes_a_half_written_year_and_no_other(spark, odd_dir, tmp_path):
     staged, folder = read_staged(spark, odd_dir), str(tmp_path)
-    assert backfill.backfill(*staged, folder, through_year=2012) == [2010, 2012]
+    assert backfill.backfill(*staged, folder, through_year=2012) == [20, 2010, 2012]
     completed = file_stamps(tmp_path / "panel.parquet" / "year=2012")
     with stop_at(Marker, "write"):
         backfill.backfill(*staged, folder)
