@@ -22,9 +22,9 @@ def monthly_burden(
     """
     values = monthly_values(index, keep=["region_name"]).withColumn("year", year_of_month())
     periods = index.select("region_name", F.year("obs_date").alias("year"), month_number("obs_date").alias("month"))
+    # One row for each calendar month: few enough for one window, and to be broadcast.
     rates = latest_as_of(periods, _closing_rates(series), [], "month")
     incomes = latest_as_of(periods, _incomes(survey), ["region_name"], "year")
-    # The rates have one row for each calendar month.
     known = skew_join(values, incomes, PANEL_KEY, "left").join(F.broadcast(rates), "month", "left")
     payment = terms.payment(F.col("zhvi"), F.col("mortgage_rate"))
     return known.select(

@@ -10,11 +10,10 @@ from hearthline import schemas
 from hearthline.analytics.panel import build_panel
 from hearthline.analytics.quality import panel_report
 from hearthline.catalog import SOURCES
-from hearthline.jobs.staging import SELF_QUARANTINING, stage_source
+from hearthline.jobs.staging import stage_and_quarantine
 from hearthline.session import run_together
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.files import Marker
-from hearthline.sources.quarantine import quarantine
 from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
 from hearthline.sources.stored import YearlyTable, store
 from hearthline.sources.tables import read_staged
@@ -54,11 +53,9 @@ def build_from_downloads(spark: SparkSession, downloads: Mapping[str, DataFrame]
     """
 
     def stage(source: str) -> str:
-        steps = [partial(stage_source, source, downloads[source], output_dir)]
-        if source not in SELF_QUARANTINING:
-            steps.append(partial(quarantine, downloads[source], source, output_dir))
+        step = partial(stage_and_quarantine, source, downloads[source], output_dir)
         version = _fingerprint(downloads[source])
-        Marker(spark, f"{output_dir}/progress/{source}").run_once(partial(run_together, spark, steps), version)
+        Marker(spark, f"{output_dir}/progress/{source}").run_once(step, version)
         return version
 
     versions = run_together(spark, [partial(stage, source) for source in SOURCES])

@@ -29,9 +29,6 @@ log = logging.getLogger(__name__)
 
 SAMPLE_ROWS = 100
 
-# Every survey response counts, so staging records the ones it skips. The other sources use only some downloads.
-SELF_QUARANTINING = ("survey",)
-
 _ACQUISITION = {
     "source_name": "string",
     "status": "string",
@@ -112,6 +109,15 @@ def stage_source(source: str, downloads: DataFrame, output_dir: str) -> StagedSo
     return {"series": stage_series, "survey": stage_survey, "index": stage_index}[source](downloads, output_dir)
 
 
+def stage_and_quarantine(source: str, downloads: DataFrame, output_dir: str) -> None:
+    """Stage a source, and quarantine its unreadable downloads even where others make up for them."""
+    steps = [partial(stage_source, source, downloads, output_dir)]
+    # Staging the survey quarantines by itself, since no response there makes up for another.
+    if source != "survey":
+        steps.append(partial(quarantine, downloads, source, output_dir))
+    run_together(downloads.sparkSession, steps)
+
+
 def acquire(
     spark: SparkSession, downloads_of: Callable[[str], DataFrame], output_dir: str, sources: Sequence[str] = SOURCES
 ) -> DataFrame:

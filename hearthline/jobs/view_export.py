@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.analytics import views
@@ -13,6 +14,13 @@ from hearthline.session import run_together, small_table
 from hearthline.sources.stored import store
 
 
+class _Settings(NamedTuple):
+    """The choices that a view offers, and the one that each of its rows belongs to."""
+
+    of_row: Column
+    offered: list[str]
+
+
 def export_views(
     panel: DataFrame,
     region_codes: DataFrame,
@@ -25,25 +33,25 @@ def export_views(
     A view is computed once for all of its settings, not once for each.
     """
     spark = panel.sparkSession
-    by_year = F.col("year").cast("string"), [str(year) for year in years]
+    by_year = _Settings(F.col("year").cast("string"), [str(year) for year in years])
     choices = [f"{year}/{metric}" for year in years for metric in metrics]
-    by_year_and_metric = F.concat_ws("/", "year", "metric"), choices
-    once = F.lit("all"), ["all"]
+    by_year_and_metric = _Settings(F.concat_ws("/", "year", "metric"), choices)
+    once = _Settings(F.lit("all"), ["all"])
     exports = {
-        "year_summary": (views.year_summary(panel, years), *by_year),
-        "metric_by_region": (views.metric_by_region(panel, region_codes, years, metrics), *by_year_and_metric),
-        "top_regions": (views.top_regions(panel, years, metrics), *by_year_and_metric),
-        "national_trend": (views.national_trend(panel), *once),
-        "top_regions_over_time": (views.top_regions_over_time(panel), *once),
-        "region_history": (views.all_region_histories(panel), *once),
+        "year_summary": (views.year_summary(panel, years), by_year),
+        "metric_by_region": (views.metric_by_region(panel, region_codes, years, metrics), by_year_and_metric),
+        "top_regions": (views.top_regions(panel, years, metrics), by_year_and_metric),
+        "national_trend": (views.national_trend(panel), once),
+        "top_regions_over_time": (views.top_regions_over_time(panel), once),
+        "region_history": (views.all_region_histories(panel), once),
     }
 
     def export(name: str) -> DataFrame:
-        rows, setting, _ = exports[name]
-        stored = store(rows.withColumn("setting", setting), f"{output_dir}/views/{name}.parquet")
+        rows, settings = exports[name]
+        stored = store(rows.withColumn("setting", settings.of_row), f"{output_dir}/views/{name}.parquet")
         return stored.select(F.lit(name).alias("view_name"), "setting", F.lit(1).alias("row_count"))
 
     stored_rows = run_together(spark, [partial(export, name) for name in exports])
-    expected = [(name, setting, 0) for name, (_, _, settings) in exports.items() for setting in settings]
+    expected = [(name, setting, 0) for name, (_, settings) in exports.items() for setting in settings.offered]
     zeros = small_table(spark, expected, {"view_name": "string", "setting": "string", "row_count": "int"})
     return stack([zeros, *stored_rows]).groupBy("view_name", "setting").agg(F.sum("row_count").alias("row_count"))
