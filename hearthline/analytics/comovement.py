@@ -58,6 +58,7 @@ def clusters(
 
 
 def _metro_histories(values: DataFrame, region_codes: DataFrame) -> DataFrame:
+    """The growth history of each region that is in a metro and is long enough to be compared."""
     histories = gather_histories(monthly_growth(values), "region_id", "month", "growth")
     metros = region_codes.where(F.col("metro_id").isNotNull()).select("region_id", "metro_id").distinct()
     return materialize(histories.where(F.size("periods") >= FEWEST_SHARED_MONTHS).join(metros, "region_id"))

@@ -38,7 +38,7 @@ def apply_increment(
 
     A region and year is 'inserted' if it had no panel row before, 'updated' if the increment adds a cleaned row to
     it, and else 'unchanged'; a mere repeat adds none. Its rows are recomputed from all its deliveries, never adjusted,
-    so applying an increment again changes nothing.
+    so applying an increment again changes nothing. The series have no load time; revising them calls for a full build.
     """
     survey = usable_survey_rows(survey)
     index = dated_in_years_of(usable_index_rows(index), "obs_date", survey).withColumn("year", F.year("obs_date"))

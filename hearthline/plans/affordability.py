@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import affordability, cleaning, mortgages
 from hearthline.jobs.panel_build import load_panel
-from hearthline.plans.panel import clean_index, clean_survey
 from hearthline.sources.series import current_observations
 from hearthline.sources.tables import read_downloads, read_staged, read_table
 
@@ -31,7 +30,8 @@ def affordability_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_panel_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affordability in every year, with the years between surveys filled in."""
-    return affordability.interpolated_panel(clean_survey(spark, data_dir), clean_index(spark, data_dir))
+    survey, index = read_table(spark, data_dir, "survey_staged"), read_table(spark, data_dir, "index_staged")
+    return affordability.interpolated_panel(survey, index)
 
 
 def panel_regional_context(spark: SparkSession, data_dir: str) -> DataFrame:

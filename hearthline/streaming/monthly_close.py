@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline import schemas
@@ -54,27 +54,35 @@ def _late_table(output: StreamOutput) -> YearlyTable:
 def _status_changes(index: DataFrame, months_to_close: int) -> DataFrame:
     """The distinct rows of a batch that are late, or that it shows for the first time to have been on time.
 
-    A row that counted as late turns out to be on time if an earlier copy of it is read afterwards. Each row's state
-    holds the times of the batches in which things happened to it; a batch keeps its time when it is replayed.
+    A row that counted as late turns out to be on time if an earlier copy of it is read afterwards.
     """
     month = F.trunc("obs_date", "month")
     is_on_time = F.col("loaded_at").cast("date") < F.add_months(month, months_to_close)
-    this_batch = F.max("batch_time")
     statuses = (
         index.where(F.col("obs_date").isNotNull() & is_finite_positive(F.col("zhvi")))
+        # In a stream, this is the time of the batch, and a batch keeps it when it is replayed.
         .withColumn("batch_time", F.current_timestamp())
         .groupBy(*schemas.INDEX)
         .agg(
             F.min("loaded_at").alias("loaded_at"),
             F.bool_and(~is_on_time).alias("is_late"),
-            (F.min("batch_time") == this_batch).alias("is_new"),
-            F.min(F.when(is_on_time, F.col("batch_time"))).eqNullSafe(this_batch).alias("turned_on_time"),
+            _only_batch_with(F.lit(True)).alias("seen_in"),
+            _only_batch_with(is_on_time).alias("on_time_in"),
         )
+        .withColumn("is_new", F.col("seen_in").eqNullSafe(F.current_timestamp()))
+        .withColumn("turned_on_time", F.col("on_time_in").eqNullSafe(F.current_timestamp()))
+        .drop("seen_in", "on_time_in")
     )
     changed = statuses.where(F.col("is_late") | F.col("turned_on_time"))
     return changed.withColumns({"month_start": month, "year": F.year("obs_date")})
 
 
+def _only_batch_with(condition: Column) -> Column:
+    """Aggregate: the time of the one batch that has rows which meet `condition`; null if none or several have."""
+    batches = F.when(condition, F.col("batch_time"))
+    return F.when(F.min(batches) == F.max(batches), F.min(batches))
+
+
 def _add_once(stored: DataFrame, additions: DataFrame) -> DataFrame:
     """Add a batch's figures to the months that do not hold that batch yet."""
     pending = additions.join(stored, [*_MONTH_KEY, "batch_id"], "left_anti")

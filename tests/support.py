@@ -2,6 +2,7 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
@@ -90,10 +91,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     if not isinstance(expected, list):
         assert actual.schema.names == expected.schema.names
         expected = tuples(expected)
-    found, wanted = sorted(tuples(actual), key=_sort_key), sorted(expected, key=_sort_key)
+    all_found, all_wanted = Counter(tuples(actual)), Counter(expected)
+    found = sorted((all_found - all_wanted).elements(), key=_sort_key)
+    wanted = sorted((all_wanted - all_found).elements(), key=_sort_key)
     for found_row, wanted_row in zip(found, wanted):
         assert all(_same(*cells) for cells in zip(found_row, wanted_row, strict=True)), f"{found_row} != {wanted_row}"
-    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
+    assert len(found) == len(wanted), f"{all_found.total()} rows instead of {all_wanted.total()}"
 
 
 def edit_distance(first: str, second: str) -> int:
