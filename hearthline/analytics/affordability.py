@@ -5,16 +5,16 @@ from datetime import MAXYEAR, MINYEAR
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.cleaning import clean_index, clean_survey, with_year
 from hearthline.analytics.panel import PANEL_KEY, annual_index
 from hearthline.analytics.series import yearly_means
 from hearthline.analytics.views import metric_values
 from hearthline.catalog import METRICS, REGIONAL_INDICATORS
+from hearthline.functions.dates import within_years
 from hearthline.functions.housing import has_positive_income_and_value
 from hearthline.functions.numeric import clamp
-from hearthline.operators.joins import dated_in_years_of, skew_join
+from hearthline.operators.joins import skew_join
 from hearthline.operators.ranking import cumulative_distribution, percentile, weighted_median
-from hearthline.operators.timeseries import interpolate_at
+from hearthline.operators.timeseries import interpolate_at, years_in
 from hearthline.session import materialize
 
 
@@ -118,16 +118,14 @@ def quintile_moves(panel: DataFrame) -> DataFrame:
 
 
 def interpolated_panel(survey: DataFrame, index: DataFrame) -> DataFrame:
-    """Income and home value for every year between a region's surveys, on straight lines, from the staged sources.
+    """Income and home value for every year between a region's surveys, on straight lines, from the cleaned sources.
 
-    Index rows from before the first survey or after the last are dropped as they are scanned.
+    Index rows from before the first survey or after the last are skipped by the scan.
     """
-    survey_years = with_year(survey).select(clamp(F.col("year"), MINYEAR, MAXYEAR).alias("year"))
-    spanned = survey_years.agg(F.sequence(F.min("year"), F.max("year")).alias("years"))
-    index = clean_index(dated_in_years_of(index, "obs_date", spanned.select(F.explode("years").alias("year"))))
+    surveyed = years_in(survey.select(clamp(F.col("year"), MINYEAR, MAXYEAR).alias("year")))
+    index = index.where(within_years("obs_date", range(surveyed[0], surveyed[-1] + 1) if surveyed else []))
     points = (
-        clean_survey(survey)
-        .where(has_positive_income_and_value())
+        survey.where(has_positive_income_and_value())
         .dropna(subset=PANEL_KEY)
         .groupBy(PANEL_KEY)
         .agg(F.avg("median_household_income").alias("income"), F.avg("median_home_value").alias("home_value"))

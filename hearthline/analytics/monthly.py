@@ -73,7 +73,7 @@ def annual_values(values: DataFrame) -> DataFrame:
 
 def annual_values_in(index: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row for each region, with a map `annual` from each of `years` that it has a value in to that value."""
-    yearly = annual_values(monthly_values(index.where(within_years(F.col("obs_date"), years))))
+    yearly = annual_values(monthly_values(index.where(within_years("obs_date", years))))
     return yearly.groupBy("region_id").agg(F.map_from_entries(F.collect_list(F.struct("year", "zhvi"))).alias("annual"))
 
 

@@ -9,8 +9,8 @@ from hearthline import schemas
 from hearthline.analytics.cleaning import clean_index, clean_series, clean_survey, with_year
 from hearthline.functions.dates import within_years
 from hearthline.functions.housing import price_to_income
-from hearthline.operators.joins import dated_in_years_of, skew_join
-from hearthline.operators.timeseries import annual_means
+from hearthline.operators.joins import skew_join
+from hearthline.operators.timeseries import annual_means, years_in
 
 PANEL_KEY = ["region_name", "year"]
 
@@ -20,15 +20,15 @@ def build_panel(
 ) -> DataFrame:
     """Clean and merge the staged sources, for all survey years or for the given ones.
 
-    The index is by far the largest source and most of its years have no survey. They are dropped as it is
-    scanned, before the shuffle that removes its repeats.
+    The index is by far the largest source and most of its years have no survey. The survey's years are therefore
+    looked up first, so that the index's scan can skip the others.
     """
     survey = with_year(survey)
     if years is None:
-        index = dated_in_years_of(index, "obs_date", survey)
+        years = years_in(survey)
     else:
         survey = survey.where(F.col("year").isin(list(years)))
-        index = index.where(within_years(F.col("obs_date"), years))
+    index = index.where(within_years("obs_date", years))
     return merge_sources(national_means(clean_series(series)), clean_survey(survey), annual_index(clean_index(index)))
 
 

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A longer chain of date ranges costs more to plan and to test than it saves in reading.
+_MOST_RANGES = 32
+
 
 def month_number(day: Column | str) -> Column:
     """Months since the start of year 0, so that neighbouring calendar months differ by one."""
@@ -24,18 +27,18 @@ def quarter_number(day: Column | str) -> Column:
     return F.year(day) * 4 + F.quarter(day) - 1
 
 
-def is_calendar_year(year: Column) -> Column:
-    """True for the 9,999 years that a date can have. A table with one row for each is small enough to broadcast."""
-    return year.between(MINYEAR, MAXYEAR)
-
-
-def within_years(day: Column, years: Iterable[int]) -> Column:
+def within_years(day: str, years: Iterable[int]) -> Column:
     """Whether a date lies in one of `years`, as date ranges: unlike `year(day)`, these reach a Parquet scan."""
     wanted = {year for year in years if MINYEAR <= year <= MAXYEAR}
     firsts = sorted(year for year in wanted if year - 1 not in wanted)
     lasts = sorted(year for year in wanted if year + 1 not in wanted)
-    spans = (day.between(f"{first:04}-01-01", f"{last:04}-12-31") for first, last in zip(firsts, lasts))
-    return reduce(operator.or_, spans, F.lit(False))
+
+    def span(first: int, last: int) -> Column:
+        return F.col(day).between(f"{first:04}-01-01", f"{last:04}-12-31")
+
+    if len(firsts) > _MOST_RANGES:
+        return span(firsts[0], lasts[-1]) & F.year(day).isin(wanted)
+    return reduce(operator.or_, map(span, firsts, lasts), F.lit(False))
 
 
 def wall_clock(moment: datetime) -> Column:

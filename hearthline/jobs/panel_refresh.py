@@ -12,7 +12,7 @@ from hearthline.analytics.panel import PANEL_KEY, build_panel, merge_sources, na
 from hearthline.functions.dates import wall_clock, within_years
 from hearthline.functions.housing import published_rates
 from hearthline.jobs.panel_build import panel_table
-from hearthline.operators.joins import dated_in_years_of, skew_join
+from hearthline.operators.joins import skew_join
 from hearthline.operators.selection import stack
 from hearthline.operators.timeseries import years_in
 from hearthline.session import materialize
@@ -41,10 +41,11 @@ def apply_increment(
     so applying an increment again changes nothing. The series have no load time; revising them calls for a full build.
     """
     survey = usable_survey_rows(survey)
-    index = dated_in_years_of(usable_index_rows(index), "obs_date", survey).withColumn("year", F.year("obs_date"))
+    index = usable_index_rows(index).where(within_years("obs_date", years_in(survey)))
+    index = index.withColumn("year", F.year("obs_date"))
     is_new = F.col("loaded_at") >= wall_clock(since)
     touched = materialize(stack(rows.where(is_new).select(PANEL_KEY) for rows in (survey, index)).distinct())
-    index = index.where(within_years(F.col("obs_date"), years_in(touched)))
+    index = index.where(within_years("obs_date", years_in(touched)))
 
     def cleaned(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
         """The distinct rows of the touched regions and years. A row is new only if all its copies are."""

@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.monthly import MONTH_KEY, log_growth, plausible, year_of_month
-from hearthline.functions.dates import month_start
+from hearthline.analytics.monthly import MONTH_KEY, log_growth, monthly_values, plausible, year_of_month
+from hearthline.functions.dates import month_start, within_years
 from hearthline.functions.numeric import clamp
 from hearthline.models.regression import LOG_LIMIT, least_squares, linear_score
 from hearthline.session import materialize
@@ -19,12 +19,13 @@ _MONTHS = range(12)
 _MOMENTUM = ("last_quarter", "last_year", "year_before")
 
 
-def forecast_year(values: DataFrame, year: int = 2024, fewest_values: int = 36) -> DataFrame:
-    """Forecast every month of `year` from the monthly values before it; `actual_value` is only set beside the result.
+def forecast_year(index: DataFrame, year: int = 2024, fewest_values: int = 36) -> DataFrame:
+    """Forecast every month of `year` from the staged index before it; `actual_value` is only set beside the result.
 
     A region takes part if it has a value for the December before, and `fewest_values` values up to then.
     """
-    years = materialize(_region_years(values.where(year_of_month() < year)))
+    past = monthly_values(index.where(within_years("obs_date", range(year))))
+    years = materialize(_region_years(past))
     examples = years.select(*_MOMENTUM, F.posexplode("growth_ahead").alias("ahead", "growth"))
     fitted = least_squares(examples, _MOMENTUM, "growth", model=F.col("ahead"))
 
@@ -32,7 +33,7 @@ def forecast_year(values: DataFrame, year: int = 2024, fewest_values: int = 36)
     growth = [linear_score(fitted.get(ahead, [0.0]), _MOMENTUM) + F.col("season_ahead")[ahead] for ahead in _MONTHS]
     origins = years.where(is_origin)
     steps = origins.select("region_id", "december", F.posexplode(F.array(growth)).alias("ahead", "growth"))
-    actual = values.where(year_of_month() == year)
+    actual = monthly_values(index.where(within_years("obs_date", [year])))
     compared = steps.withColumn("month", 12 * year + F.col("ahead")).join(actual, MONTH_KEY, "left")
     return compared.select(
         "region_id",

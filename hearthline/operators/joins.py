@@ -5,8 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.functions.dates import is_calendar_year
-
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` where one key may hold a large share of `facts`.
@@ -27,9 +25,3 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     unwanted = others.select(*keys).distinct().alias("unwanted")
     same_key = [F.col(f"kept.{name}").eqNullSafe(F.col(f"unwanted.{name}")) for name in keys]
     return rows.alias("kept").join(unwanted, same_key, "left_anti")
-
-
-def dated_in_years_of(rows: DataFrame, day: str, yearly: DataFrame) -> DataFrame:
-    """The rows whose `day` lies in a `year` that occurs in `yearly`. The calendar bounds what is broadcast."""
-    years = yearly.select(F.col("year").alias("wanted_year")).where(is_calendar_year(F.col("wanted_year"))).distinct()
-    return rows.join(F.broadcast(years), F.year(day) == F.col("wanted_year"), "left_semi")

@@ -4,12 +4,12 @@ The windows here run over one row for each key and period. The calendar, not the
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import MAXYEAR, MINYEAR
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from hearthline.functions.dates import is_calendar_year
 from hearthline.functions.numeric import interpolate
 
 
@@ -19,8 +19,8 @@ def numeric_columns(rows: DataFrame) -> list[str]:
 
 
 def years_in(rows: DataFrame) -> list[int]:
-    """The calendar years that occur in the column `year`, in ascending order."""
-    years = rows.select("year").where(is_calendar_year(F.col("year"))).distinct()
+    """Which of the 9,999 years that a date can have occur in the column `year`, in ascending order."""
+    years = rows.select("year").where(F.col("year").between(MINYEAR, MAXYEAR)).distinct()
     return sorted(row.year for row in years.collect())
 
 

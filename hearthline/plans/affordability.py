@@ -31,7 +31,7 @@ def affordability_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
 def annual_panel_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Affordability in every year, with the years between surveys filled in."""
     survey, index = read_table(spark, data_dir, "survey_staged"), read_table(spark, data_dir, "index_staged")
-    return affordability.interpolated_panel(survey, index)
+    return affordability.interpolated_panel(cleaning.clean_survey(survey), cleaning.clean_index(index))
 
 
 def panel_regional_context(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,7 @@ def market_regime_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Each region's home values forecast twelve months ahead, beside what happened."""
-    return forecast.forecast_year(monthly_values(read_table(spark, data_dir, "index_staged")), year)
+    return forecast.forecast_year(read_table(spark, data_dir, "index_staged"), year)
 
 
 def downturn_risk_model(spark: SparkSession, data_dir: str, last_training_year: int = 2016) -> DataFrame:

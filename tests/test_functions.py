@@ -80,10 +80,10 @@ def test_month_numbers_lead_back_to_the_first_day(evaluate):
     assert firsts == [day.replace(day=1) for day in days]
 
 
-@pytest.mark.parametrize("years", [[], [2020], [2018, 2019, 2021, -5]])
+@pytest.mark.parametrize("years", [[], [2020], [2018, 2019, 2021, -5, 20], range(1, 2021, 2)])
 def test_year_ranges_hold_exactly_their_years(evaluate, years):
     days = [date(year, *day) for year in range(2017, 2023) for day in ((1, 1), (12, 31))]
-    assert evaluate(lambda day: dates.within_years(day, years), days, "date") == [day.year in years for day in days]
+    assert evaluate(lambda _: dates.within_years("value", years), days, "date") == [day.year in years for day in days]
 
 
 def test_mortgage_payments_pay_off_the_loan(evaluate):

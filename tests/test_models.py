@@ -247,8 +247,8 @@ def test_forecasts_beat_assuming_no_change(spark, shared_dir):
 
 
 def test_forecasts_ignore_the_year_that_they_forecast(spark, odd_dir):
-    values = monthly_values(read_table(spark, odd_dir, "index_staged"))
-    plain, blind = forecast.forecast_year(values), forecast.forecast_year(values.where("month < 2024 * 12"))
+    index = read_table(spark, odd_dir, "index_staged")
+    plain, blind = forecast.forecast_year(index), forecast.forecast_year(index.where("year(obs_date) < 2024"))
     assert_same_rows(blind.drop("actual_value"), plain.drop("actual_value"))
     assert_finite_positive(plain.toPandas().forecast_value)
     expected = [

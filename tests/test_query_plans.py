@@ -28,9 +28,10 @@ def test_joins_have_keys_and_rows_stay_in_the_jvm(spark, odd_dir, name):
     assert bool(re.search("InArrow|InPandas|ArrowEvalPython", plan)) == (name in WITH_NUMPY_KERNELS)
 
 
-def test_the_panel_broadcasts_only_tables_keyed_by_year(spark, shared_dir):
+def test_the_panel_reads_only_survey_years_and_broadcasts_only_national_means(spark, shared_dir):
     plan = executed_plan(panel.affordability_panel(spark, shared_dir))
-    assert sorted(re.findall(r"BroadcastHashJoin \[.*?\], \[(\w+)#", plan)) == ["wanted_year", "year"]
+    assert re.findall(r"BroadcastHashJoin \[(\w+)#", plan) == ["year"]
+    assert "LessThanOrEqual(obs_date,2010-12-31)" in scan_of("index_staged", plan)
     assert "loaded_at" not in scan_of("index_staged", plan)
 
 
