@@ -51,7 +51,7 @@ def _stage_wide(options: argparse.Namespace) -> int:
 
 def _build(options: argparse.Namespace) -> int:
     """Clean and merge the staged CSV tables into the stored panel."""
-    panel = panel_build.build_from_csv(build_session(), options.staged_dir, options.output_dir)
+    panel = panel_build.build_from_csv(build_session(), options.staged_dir, options.output_dir, options.splittable)
     print(f"stored {panel.count()} panel rows in {options.output_dir}")
     return 0
 
@@ -134,7 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     acquire.add_argument("--source", action="append", choices=SOURCES, help="stage only this source; may be repeated")
     stage_wide = add("stage-wide", _stage_wide, "output_dir")
     stage_wide.add_argument("paths", nargs="+", help="CSV files, in order of preference")
-    add("build", _build, "staged_dir", "output_dir")
+    build = add("build", _build, "staged_dir", "output_dir")
+    build.add_argument("--splittable", action="store_true", help="no cell has a line break, so split large files")
     add("check", _check, "output_dir")
     export = add("export", _export, "output_dir")
     export.add_argument("--codes-dir", help="folder with region_codes.parquet; by default, regions are U.S. states")

@@ -32,12 +32,13 @@ def load_panel(spark: SparkSession, data_dir: str, years: Sequence[int] | None =
     return table.read() if years is None else table.read().where(F.col("year").isin(list(years)))
 
 
-def build_from_csv(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+def build_from_csv(spark: SparkSession, input_dir: str, output_dir: str, splittable: bool = False) -> DataFrame:
     """Clean and merge the three staged CSV tables of `input_dir`, replace both outputs, and return the stored panel.
 
-    A missing column fails the job before anything is written.
+    A missing column fails the job before anything is written. Set `splittable` for large single files whose cells
+    hold no line breaks; tables that this library stages are already spread over many files.
     """
-    readers = [partial(read_staged_csv, spark, staged_csv_path(input_dir, source), source) for source in SOURCES]
+    readers = [partial(read_staged_csv, spark, staged_csv_path(input_dir, name), name, splittable) for name in SOURCES]
     table = panel_table(spark, output_dir)
     table.overwrite(build_panel(*run_together(spark, readers)))
     stored = table.read()

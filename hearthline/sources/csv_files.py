@@ -34,12 +34,13 @@ def read_written_csv(spark: SparkSession, path: str, schema: Schema) -> DataFram
     return spark.read.options(**_READ_OPTIONS).csv(path, ddl(schema), mode="FAILFAST")
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, splittable: bool = False) -> DataFrame:
     """A CSV file, or a folder of them, with every column as text, so that codes keep their leading zeros.
 
-    A file whose header differs from that of the others fails the job when it is read.
+    A file whose header differs from that of the others fails the job when it is read. `splittable` promises that
+    no cell holds a line break, which lets many tasks share one large file.
     """
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+    return spark.read.options(**_READ_OPTIONS).csv(path, multiLine=not splittable)
 
 
 def typed_columns(text: DataFrame, schema: Schema) -> DataFrame:

@@ -22,12 +22,12 @@ def staged_csv_path(folder: str, source: str) -> str:
     return f"{folder}/{source}_staged.csv"
 
 
-def read_staged_csv(spark: SparkSession, path: str, source: str) -> DataFrame:
+def read_staged_csv(spark: SparkSession, path: str, source: str, splittable: bool = False) -> DataFrame:
     """The columns that the cleaner of 'series', 'survey' or 'index' needs, found by header name in any order.
 
     Other columns are ignored. An absent one fails at once, before any job writes.
     """
-    text = read_csv_text(spark, path)
+    text = read_csv_text(spark, path, splittable)
     if source == "index" and "RegionName" in text.columns:
         # The provider's own files need not describe a region by more than its name.
         absent = [name for name in INDEX_CODEBOOK if name not in text.columns]

@@ -52,10 +52,11 @@ def test_saved_responses_become_checked_and_exported_views(spark, tmp_path):
 
 
 def test_staged_tables_of_other_tools_are_understood(spark, tmp_path, state_tables):
-    for _ in range(2):
-        panel = build_from_csv(spark, write_files(tmp_path / "staged", state_tables), str(tmp_path / "output"))
+    staged = write_files(tmp_path / "staged", state_tables)
     survey_figures = (50_000, 150_000, None, 4, 3, 1, 9, 75, 3)
-    assert tuples(panel) == [("Ohio", "039", 2020, *survey_figures, 160_000, 1, 2, 3, 4, 5, None)]
+    for splittable in (False, True):
+        panel = build_from_csv(spark, staged, str(tmp_path / "output"), splittable)
+        assert tuples(panel) == [("Ohio", "039", 2020, *survey_figures, 160_000, 1, 2, 3, 4, 5, None)]
 
 
 def test_the_jobs_output_folders_can_be_queried(spark, tmp_path, state_tables):

@@ -1,4 +1,7 @@
-"""Every query that SQL can state returns what its DuckDB statement returns."""
+"""Every query returns the columns that are documented for it, and the rows of its DuckDB statement if it has one."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -12,9 +15,17 @@ STATED = [name for name in QUERIES if has_statement(name)]
 NEED_DOWNLOADS = ("ingest_series", "ingest_index", "raw_to_panel_job")
 
 
+def documented_columns(name: str) -> list[tuple[str, str]]:
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    listed = re.search(rf"### {name}\n.*?- Returns: ([^#]*)", text, re.DOTALL)[1]
+    return [tuple(column.split()) for column in listed.split(",")]
+
+
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_shared_tables(spark, shared_dir, name):
-    assert_same_rows(QUERIES[name](spark, shared_dir), run_sql(statement(name), shared_dir))
+    result = QUERIES[name](spark, shared_dir)
+    assert result.dtypes == documented_columns(name)
+    assert_same_rows(result, run_sql(statement(name), shared_dir))
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -31,4 +42,6 @@ def test_on_empty_tables(spark, empty_dir, name):
         with pytest.raises(SourceUnavailableError):
             QUERIES[name](spark, empty_dir)
     else:
-        assert_same_rows(QUERIES[name](spark, empty_dir), run_sql(statement(name), empty_dir) if name in STATED else [])
+        result = QUERIES[name](spark, empty_dir)
+        assert result.dtypes == documented_columns(name)
+        assert_same_rows(result, run_sql(statement(name), empty_dir) if name in STATED else [])
