@@ -59,14 +59,14 @@ def input_rows(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataF
     return spark.createDataFrame(arrow_rows(name, rows), ddl(INPUT_TABLES[name]))
 
 
-def land(folder: Path, name: str, rows: pa.Table | Iterable[Mapping]) -> None:
-    """Add one more file to an input table of a data folder."""
+def land(folder: Path, name: str, rows: pa.Table | Iterable[Mapping]) -> Path:
+    """Add one more file to an input table of a data folder, and return its path."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_rows(name, rows)
     # Spark skips the hidden name, so a running stream never sees half a file.
     pq.write_table(content, table / ".landing")
-    (table / ".landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
+    return (table / ".landing").rename(table / f"part-{len(list(table.iterdir()))}.parquet")
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:

@@ -1,6 +1,6 @@
 """A stream's stored table does not depend on arrival order, batch sizes or restarts."""
 
-from collections import Counter
+import os
 from datetime import date, datetime
 
 import numpy as np
@@ -94,6 +94,13 @@ def test_a_late_row_is_taken_back_when_its_punctual_copy_turns_up(spark, tmp_pat
     assert deliver(datetime(2021, 1, 1)) == (1, 0, 5.0, 0)
 
 
+def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path):
+    land(tmp_path, "series_payloads", [{}])
+    streams.stream_fetch_rate(spark, str(tmp_path), str(tmp_path / "output"))
+    os.utime(land(tmp_path, "series_payloads", [{}]), (0, 0))
+    assert streams.stream_fetch_rate(spark, str(tmp_path), str(tmp_path / "output")).first().requests == 2
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     settings_before = dict(spark.conf.getAll)
     land(tmp_path, "series_payloads", [{}] * 120)
@@ -101,7 +108,7 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     job = downloads.fetch_rate(stream_table(spark, str(tmp_path), "series_payloads", files_per_batch=1), output)
     try:
         job.queries[0].processAllAvailable()
-        assert Counter(row.over_limit for row in job.read().collect()) == {False: 1}
+        assert [row[1:] for row in tuples(job.read())] == [(120, 0, 0, False)]
         land(tmp_path, "series_payloads", [{"http_status": 429}])
         job.queries[0].processAllAvailable()
         assert [row[1:] for row in tuples(job.read())] == [(121, 1, 1, True)]
