@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.catalog import METRICS
+from hearthline.catalog import MEASURES, METRICS
 from hearthline.functions.numeric import in_thousands, round_half_even
 from hearthline.operators.joins import skew_join
 from hearthline.operators.ranking import running_totals
@@ -120,7 +120,9 @@ def top_regions_over_time(panel: DataFrame, count: int = 15) -> DataFrame:
     """All yearly home values of the dearest regions, by year and value, with one axis limit for every year."""
     chosen = dearest_regions(panel, count).select("region_name", _axis_max().alias("axis_max"))
     rows = panel.join(F.broadcast(chosen), "region_name")
-    return rows.select("year", "region_name", "zhvi", "axis_max").orderBy("year", "zhvi", "region_name")
+    # The hash lets the sort split a region and year that has very many conflicting rows.
+    ordered = rows.orderBy("year", "zhvi", "region_name", F.xxhash64(*MEASURES))
+    return ordered.select("year", "region_name", "zhvi", "axis_max")
 
 
 def region_list(panel: DataFrame) -> DataFrame:

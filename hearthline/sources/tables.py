@@ -67,6 +67,8 @@ def read_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet input table as a stream that also picks up the files added to it later."""
+    if not path_exists(spark, _parquet_path(data_dir, name)):
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
     # By default, Spark silently skips a file whose timestamp is a week older than the newest it has seen.
     reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFileAge", "36500d")
     if files_per_batch:

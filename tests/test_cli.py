@@ -4,6 +4,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from hearthline.catalog import MEASURES, NATIONAL_SERIES
 from hearthline.cli import main
@@ -13,7 +14,7 @@ from hearthline.plans.panel import affordability_panel
 from hearthline.schemas import PANEL, SchemaError
 from hearthline.sources.csv_files import read_written_csv
 from tests.odd_tables import series_body, survey_body
-from tests.support import assert_same_rows, executed_plan, tuples
+from tests.support import assert_same_rows, executed_plan, file_stamps, tuples
 
 
 def write_files(folder, files: dict[str, str]) -> str:
@@ -74,6 +75,16 @@ def test_a_missing_column_fails_the_build_before_it_writes(spark, tmp_path, stat
     assert not (tmp_path / "output").exists()
 
 
+def test_a_bad_date_fails_the_build_and_leaves_the_earlier_panel(spark, tmp_path, state_tables):
+    output = tmp_path / "output"
+    build_from_csv(spark, write_files(tmp_path / "staged", state_tables), str(output))
+    earlier = file_stamps(output)
+    staged = write_files(tmp_path / "staged", {"index_staged.csv": "RegionName,date,zhvi\nOhio,31/01/2020,1\n"})
+    with pytest.raises(PySparkException, match="31/01/2020"):
+        build_from_csv(spark, staged, str(output))
+    assert file_stamps(output) == earlier
+
+
 def test_failures_show_in_the_exit_status(spark, tmp_path):
     assert main(["acquire", str(tmp_path), str(tmp_path / "output"), "--source", "index"]) == 1
     assert main(["check", str(tmp_path / "output")]) == 1

@@ -101,6 +101,11 @@ def test_a_file_that_lands_with_an_old_timestamp_is_still_read(spark, tmp_path):
     assert streams.stream_fetch_rate(spark, str(tmp_path), str(tmp_path / "output")).first().requests == 2
 
 
+def test_a_missing_table_is_no_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="index_staged"):
+        streams.stream_clean_index(spark, str(tmp_path))
+
+
 def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     settings_before = dict(spark.conf.getAll)
     land(tmp_path, "series_payloads", [{}] * 120)
