@@ -91,6 +91,33 @@ def metric_distribution(panel: DataFrame) -> DataFrame:
     )
 
 
+def inequality(panel: DataFrame) -> DataFrame:
+    """How unequal the price-to-income ratio is across households in each year, between states and within them.
+
+    The measure is Theil's index, which is 0 if all ratios are equal and splits exactly into those two parts. Each row
+    is weighted by its occupied homes, and rows without a state form a state of their own.
+    """
+    ratio, units = F.col("price_to_income_ratio"), F.col("total_occupied_units").cast("double")
+    states = (
+        panel.where(has_positive_income_and_value() & (units > 0))
+        .groupBy("year", "state_fips")
+        .agg(
+            F.sum(units).alias("units"),
+            F.sum(units * ratio).alias("mass"),
+            F.sum(units * ratio * F.log(ratio)).alias("log_mass"),
+        )
+    )
+    mean_ratio = F.sum("mass") / F.sum("units")
+    over_regions = F.sum("log_mass") / F.sum("mass")
+    over_states = F.sum(F.col("mass") * F.log(F.col("mass") / F.col("units"))) / F.sum("mass")
+    return states.groupBy("year").agg(
+        mean_ratio.alias("weighted_ratio"),
+        (over_regions - F.log(mean_ratio)).alias("inequality"),
+        (over_states - F.log(mean_ratio)).alias("between_states"),
+        (over_regions - over_states).alias("within_states"),
+    )
+
+
 def quintile_moves(panel: DataFrame) -> DataFrame:
     """How many regions move between each two affordability quintiles from one survey year to the next.
 

@@ -23,12 +23,16 @@ DELIVERY_ORDER = ("loaded_at", "zhvi")
 LARGEST_MONTHLY_MOVE = 0.05
 
 
-def current_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """For each region id and month, the finite positive `zhvi` loaded last, and the `keep` columns of its row."""
+def usable_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The staged rows that give a finite positive `zhvi` for a region id and month, with the `keep` columns."""
     has_key = F.col("region_id").isNotNull() & F.col("obs_date").isNotNull()
     usable = index.where(has_key & is_finite_positive(F.col("zhvi")))
-    deliveries = usable.select("region_id", month_number("obs_date").alias("month"), *DELIVERY_ORDER, *keep)
-    return keep_last(deliveries, MONTH_KEY, DELIVERY_ORDER)
+    return usable.select("region_id", month_number("obs_date").alias("month"), *DELIVERY_ORDER, *keep)
+
+
+def current_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each region id and month, the usable delivery that was loaded last; of several, the largest."""
+    return keep_last(usable_deliveries(index, keep), MONTH_KEY, DELIVERY_ORDER)
 
 
 def monthly_values(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

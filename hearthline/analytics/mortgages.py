@@ -1,6 +1,6 @@
 """What buying a home on a mortgage costs, against income and against renting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthline.analytics.monthly import monthly_values, year_of_month
@@ -57,7 +57,39 @@ def rent_versus_own(panel: DataFrame, terms: Mortgage = STANDARD_MORTGAGE) -> Da
 
 def breakeven_rates(panel: DataFrame, terms: Mortgage = STANDARD_MORTGAGE) -> DataFrame:
     """The highest mortgage rate at which the median household can afford the median home, beside the actual rate."""
-    yearly = (
+    yearly = _median_households(panel)
+    breakeven = terms.breakeven_basis_points(F.col("home_value"), F.col("income"))
+    return yearly.select(*PANEL_KEY, "home_value", "income", breakeven.alias("breakeven_bp"), "mortgage_rate")
+
+
+def burden_changes(panel: DataFrame, terms: Mortgage = STANDARD_MORTGAGE) -> DataFrame:
+    """Why the share of income that a mortgage on the median home takes has changed since a region's previous survey.
+
+    The `burden_factor` is the product of the factors by which home values, mortgage rates and incomes each moved it.
+    """
+    yearly = _median_households(panel).where(F.col("mortgage_rate") > 0)
+    costs = yearly.withColumn("cost", 12 * terms.payment(F.lit(1.0), F.col("mortgage_rate")))
+    burdens = costs.withColumn("burden", F.col("home_value") * F.col("cost") / F.col("income"))
+    surveys = Window.partitionBy("region_name").orderBy("year")
+
+    def growth(name: str) -> Column:
+        return F.col(name) / F.lag(name).over(surveys)
+
+    changes = burdens.select(
+        *PANEL_KEY,
+        F.lag("year").over(surveys).alias("previous_year"),
+        "burden",
+        growth("burden").alias("burden_factor"),
+        growth("home_value").alias("from_values"),
+        growth("cost").alias("from_rates"),
+        (1 / growth("income")).alias("from_incomes"),
+    )
+    return changes.where(F.col("previous_year").isNotNull())
+
+
+def _median_households(panel: DataFrame) -> DataFrame:
+    """Each region's positive home value and income by year, with conflicting rows averaged, and the mortgage rate."""
+    return (
         panel.where(has_positive_income_and_value())
         .groupBy(PANEL_KEY)
         .agg(
@@ -66,8 +98,6 @@ def breakeven_rates(panel: DataFrame, terms: Mortgage = STANDARD_MORTGAGE) -> Da
             F.max("mortgage30us").alias("mortgage_rate"),
         )
     )
-    breakeven = terms.breakeven_basis_points(F.col("home_value"), F.col("income"))
-    return yearly.select(*PANEL_KEY, "home_value", "income", breakeven.alias("breakeven_bp"), "mortgage_rate")
 
 
 def _closing_rates(series: DataFrame) -> DataFrame:

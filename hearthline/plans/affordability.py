@@ -23,6 +23,11 @@ def metric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return affordability.metric_distribution(load_panel(spark, data_dir))
 
 
+def affordability_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether regions are drifting apart in affordability, and whether between states or within them."""
+    return affordability.inequality(load_panel(spark, data_dir))
+
+
 def affordability_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
     """How regions move between affordability quintiles from one survey year to the next."""
     return affordability.quintile_moves(load_panel(spark, data_dir))
@@ -47,6 +52,11 @@ def mortgage_burden_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return mortgages.monthly_burden(cleaning.clean_series(series), cleaning.clean_survey(survey), index)
 
 
+def mortgage_burden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the change in a region's mortgage burden comes from home values, from rates and from incomes."""
+    return mortgages.burden_changes(load_panel(spark, data_dir))
+
+
 def rent_versus_own(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly cost of renting against that of buying a typical home, by region and year."""
     return mortgages.rent_versus_own(load_panel(spark, data_dir))

@@ -54,6 +54,11 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.rate_sensitivity(_monthly_values(spark, data_dir), series)
 
 
+def metro_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each region follows the rest of its metropolitan area, and whether it amplifies its swings."""
+    return markets.metro_sensitivity(_monthly_values(spark, data_dir), read_table(spark, data_dir, "region_codes"))
+
+
 def metro_peers(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
     """The regions of each region's metropolitan area whose home values move most like its own."""
     return comovement.metro_peers(_monthly_values(spark, data_dir), read_table(spark, data_dir, "region_codes"), count)
