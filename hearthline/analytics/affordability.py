@@ -1,6 +1,7 @@
 """How affordable regions are, how that is spread, and how it changes."""
 
 from datetime import MAXYEAR, MINYEAR
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from hearthline.functions.numeric import clamp
 from hearthline.operators.joins import skew_join
 from hearthline.operators.ranking import cumulative_distribution, percentile, weighted_median
 from hearthline.operators.timeseries import interpolate_at, years_in
-from hearthline.session import materialize
+from hearthline.session import materialize, small_table
 
 
 def affordability_change(panel: DataFrame) -> DataFrame:
@@ -136,12 +137,12 @@ def quintile_moves(panel: DataFrame) -> DataFrame:
         F.col("quintile").alias("from_quintile"),
         F.lead("quintile").over(surveys).alias("to_quintile"),
     )
-    counts = moves.groupBy(moves.columns).agg(F.count("*").alias("region_count"))
-    # Only pairs of years and quintiles are left, a table that does not grow with the regions.
-    next_year = F.min("from_year").over(Window.orderBy(F.desc("from_year")).rangeBetween(Window.unboundedPreceding, -1))
-    adjacent = counts.withColumn("next_year", next_year).where(F.col("to_year") == F.col("next_year"))
+    # One row for each survey year. A region that skipped a survey makes no move across it.
+    steps = small_table(panel.sparkSession, pairwise(years_in(ratios)), {"from_year": "int", "to_year": "int"})
+    adjacent = moves.join(F.broadcast(steps), steps.columns, "left_semi")
+    counts = adjacent.groupBy(moves.columns).agg(F.count("*").alias("region_count"))
     starters = F.sum("region_count").over(Window.partitionBy("from_year", "from_quintile"))
-    return adjacent.select(*counts.columns, (F.col("region_count") / starters).alias("region_share"))
+    return counts.withColumn("region_share", F.col("region_count") / starters)
 
 
 def interpolated_panel(survey: DataFrame, index: DataFrame) -> DataFrame:

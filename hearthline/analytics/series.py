@@ -125,6 +125,7 @@ def rate_price_correlation(series: DataFrame, longest_lag: int = 8) -> DataFrame
         F.count("*").alias("pair_count"),
         F.when(F.count("*") >= _FEWEST_PAIRS, correlation(F.col("rate"), F.col("price"))).alias("correlation"),
     )
+    # Both sides have at most one row for each basis and lag.
     settings = [(basis, lag) for basis in ("level", "change") for lag in lags]
     requested = small_table(series.sparkSession, settings, {"basis": "string", "lag_quarters": "int"})
     return requested.join(F.broadcast(measured), ["basis", "lag_quarters"], "left").fillna(0, "pair_count")

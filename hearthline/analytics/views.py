@@ -5,7 +5,7 @@ Panel rows compete, not regions: a region whose survey rows conflict counts once
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.catalog import MEASURES, METRICS
@@ -44,6 +44,7 @@ def year_summary(panel: DataFrame, years: Sequence[int]) -> DataFrame:
             round_half_even(F.avg("median_gross_rent")).try_cast("bigint").alias("gross_rent"),
         )
     )
+    # Both sides have at most one row for each requested year.
     requested = small_table(panel.sparkSession, [(year,) for year in set(years)], {"year": "int"})
     return requested.join(F.broadcast(means), "year", "left")
 
@@ -118,7 +119,11 @@ def dearest_regions(panel: DataFrame, count: int = 15) -> DataFrame:
 
 def top_regions_over_time(panel: DataFrame, count: int = 15) -> DataFrame:
     """All yearly home values of the dearest regions, by year and value, with one axis limit for every year."""
-    chosen = dearest_regions(panel, count).select("region_name", _axis_max().alias("axis_max"))
+    chosen = (
+        dearest_regions(panel, count)
+        .agg(F.collect_list("region_name").alias("names"), (F.max("highest_zhvi") * AXIS_HEADROOM).alias("axis_max"))
+        .select(F.explode("names").alias("region_name"), "axis_max")
+    )
     rows = panel.join(F.broadcast(chosen), "region_name")
     # The hash lets the sort split a region and year that has very many conflicting rows.
     ordered = rows.orderBy("year", "zhvi", "region_name", F.xxhash64(*MEASURES))
@@ -133,11 +138,7 @@ def region_list(panel: DataFrame) -> DataFrame:
         F.count_distinct("year").alias("year_count"),
         F.lit(1).alias("regions"),
     )
+    # Only the slices' totals, one for each shuffle partition, pass through a single task.
     numbered = running_totals(regions, [], "region_name", ["regions"])
     place = F.col("regions_through").alias("place")
     return numbered.select("region_name", place, "first_year", "last_year", "year_count")
-
-
-def _axis_max() -> Column:
-    """Over the few chosen regions only, so the window needs no partitioning."""
-    return F.max("highest_zhvi").over(Window.partitionBy()) * AXIS_HEADROOM

@@ -92,6 +92,7 @@ def _year_roles(values: DataFrame, events: Sequence[Event]) -> DataFrame:
 
 def _region_years(values: DataFrame, series: DataFrame) -> DataFrame:
     """From each region's plausible months: its yearly pace, how that varied with rates, and the `closing` month."""
+    # One row for each calendar month.
     rates = monthly_mortgage_rates(series).join(mortgage_rate_changes(series), "month", "left")
     months = values.withColumn("growth", plausible(log_growth())).where(F.col("growth").isNotNull())
     return (

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from hearthline.analytics.markets import era_factors
 from hearthline.analytics.monthly import growth_paths
 from hearthline.catalog import ERAS
+from hearthline.functions.numeric import round_half_even
 from hearthline.operators.neighbors import nearest_neighbors
 from hearthline.session import materialize, run_together, small_table
 
+_PATH_DECIMALS = 13
+
 _LOADINGS = {"component": "int", "year": "int", "loading": "double", "variance_share": "double"}
 
 
@@ -62,4 +65,8 @@ def similar_markets(
 
     `reach` trades work for certainty, as in `nearest_neighbors`; 1 is exact.
     """
-    return nearest_neighbors(growth_paths(index, first_year, last_year), "region_id", "path", count, reach)
+    # Regions whose values differ by a constant factor have one path but for floating-point noise. Without the noise,
+    # they are searched for once.
+    settled = F.transform("path", lambda growth: round_half_even(growth, _PATH_DECIMALS))
+    paths = growth_paths(index, first_year, last_year).withColumn("path", settled)
+    return nearest_neighbors(paths, "region_id", "path", count, reach)

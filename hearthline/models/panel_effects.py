@@ -33,6 +33,7 @@ def region_year_effects(panel: DataFrame) -> DataFrame:
 
 
 def _year_effects(observations: DataFrame) -> dict[int, float]:
+    """The logarithmic factor of each year. Only a number for each year, and for each two years, is gathered."""
     deviations = dict(observations.groupBy("year").sum("deviation").collect())
     years = sorted(deviations)
     if not years:

@@ -22,8 +22,8 @@ from hearthline.operators.selection import top_places
 from hearthline.operators.tiles import TILE_ROWS, best_cells, compare_between, strips
 from hearthline.session import materialize
 
-# Bounds the pivots that are broadcast: 5 MB at ten dimensions. Beyond it, cells grow and are split into tiles.
-MAX_CELLS = 65_536
+# Bounds the pivots that are broadcast: 1.3 MB at ten dimensions. Beyond it, cells grow and are split into tiles.
+MAX_CELLS = 16_384
 
 _HOUSED = "id bigint, point array<double>, place int, cell bigint"
 _VISIT = "id bigint, point array<double>, cell bigint"
@@ -48,7 +48,7 @@ def nearest_neighbors(
     # A point finds itself too. Of equal points, one searches for all, and only the lowest ids can win a place.
     wanted = count + 1
     contenders = top_places(points, ["point"], ["id"], wanted)
-    pivots = _pivots(contenders.where(F.col("place") == 1), points.count(), cell_rows)
+    pivots = _pivots(contenders.where(F.col("place") == 1), cell_rows)
     housed = materialize(contenders.mapInArrow(partial(_house, pivots), _HOUSED))
     members, searchers = housed.drop("place"), housed.where(F.col("place") == 1).drop("place")
 
@@ -68,10 +68,13 @@ def nearest_neighbors(
     return closest(others, count).select(F.col("id").alias(id_column), "place", "neighbor_id", "distance")
 
 
-def _pivots(distinct_points: DataFrame, point_count: int, cell_rows: int) -> Broadcast:
+def _pivots(distinct_points: DataFrame, cell_rows: int) -> Broadcast:
     """One point for each cell, drawn by hash so that every run draws the same."""
+    point_count = distinct_points.count()
     cells = min(math.ceil(point_count / cell_rows), MAX_CELLS)
-    drawn = distinct_points.orderBy(F.xxhash64("id")).limit(cells).select("point").collect()
+    # Only the points with a chance of being drawn are gathered, however many partitions there are.
+    lot = (F.xxhash64("id") / 2.0**64 + 0.5) * point_count
+    drawn = distinct_points.where(lot < 2 * cells + 100).orderBy(lot).limit(cells).select("point").collect()
     return distinct_points.sparkSession.sparkContext.broadcast(np.array([row.point for row in drawn]))
 
 

@@ -51,7 +51,7 @@ def read_downloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame
     if _has_instead(spark, data_dir, name, saved_files):
         return read_saved_files(spark, saved_files, source)
     downloads, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if len(downloads.inputFiles()) >= cores or size_in_bytes(spark, _parquet_path(data_dir, name)) >= cores * _SPLIT:
+    if size_in_bytes(spark, _parquet_path(data_dir, name)) >= cores * _SPLIT or len(downloads.inputFiles()) >= cores:
         return downloads
     # Bodies compress so well that a table too small to occupy the cores can still hold minutes of parsing.
     return downloads.repartition(cores, downloads.columns[0])

@@ -169,6 +169,16 @@ def test_similar_markets_are_the_nearest(spark, data_dir):
         np.testing.assert_allclose(rows.distance, distances)
 
 
+def test_markets_that_differ_by_a_constant_factor_are_equal(spark):
+    rows = [
+        {"region_id": n, "obs_date": date(year, 1, 1), "zhvi": (1 + n / 7) * (year - 2000) ** 0.5}
+        for n in range(12)
+        for year in range(2014, 2025)
+    ]
+    found = market_types.similar_markets(input_rows(spark, "index_staged", rows)).where("region_id = 11")
+    assert_same_rows(found, [(11, n + 1, n, 0.0) for n in range(5)])
+
+
 def test_segments_are_settled_and_close_to_the_best_of_many_tries(spark, shared_dir):
     found = models.market_segments(spark, shared_dir).toPandas().set_index("region_id").sort_index()
     factors = stated("era_growth", shared_dir).pivot(index="region_id", columns="era", values="yearly_factor").dropna()
