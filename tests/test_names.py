@@ -1,4 +1,4 @@
-"""Matching the region names that survey and index spell differently."""
+"""Matching the region names that survey and index spell differently. The misspellings here are made up."""
 
 import unicodedata
 from collections import defaultdict
