@@ -18,6 +18,9 @@ from hearthline.session import small_table
 # The value axis of a chart ends at this multiple of its largest value.
 AXIS_HEADROOM = 1.1
 
+# Means that agree to this many decimals of a dollar are tied; further digits depend on the order of summation.
+_TIE_DECIMALS = 6
+
 HISTORY_COLUMNS = ("region_name", "year", "median_home_value", "median_household_income", "price_to_income_ratio")
 
 
@@ -114,7 +117,8 @@ def region_means(panel: DataFrame) -> DataFrame:
 
 def dearest_regions(panel: DataFrame, count: int = 15) -> DataFrame:
     """The `region_means` of the regions that are most expensive on average. Ties go to the name that sorts first."""
-    return region_means(panel).orderBy(F.desc("mean_zhvi"), "region_name").limit(count)
+    mean = round_half_even(F.col("mean_zhvi"), _TIE_DECIMALS)
+    return region_means(panel).orderBy(mean.desc(), "region_name").limit(count)
 
 
 def top_regions_over_time(panel: DataFrame, count: int = 15) -> DataFrame:

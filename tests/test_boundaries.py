@@ -65,6 +65,12 @@ def test_a_tie_among_the_dearest_regions_goes_to_the_first_code_point(spark):
     assert [row.region_name for row in views.dearest_regions(panel, 3).collect()] == ["Z", "b", "\uffee"]
 
 
+def test_the_order_of_summation_does_not_break_a_tie(spark):
+    rows = [("a", zhvi) for zhvi in (0.3, 0.2, 0.1)] + [("b", zhvi) for zhvi in (0.1, 0.2, 0.3)]
+    panel = small_table(spark, rows, {"region_name": "string", "zhvi": "double"}).coalesce(1)
+    assert views.dearest_regions(panel, 1).first().region_name == "a"
+
+
 def test_a_row_that_is_downloaded_again_is_unchanged_even_with_nulls(spark, tmp_path):
     stored = {"region_name": "North", "survey_year": 2020, MEASURES[0]: 1, MEASURES[1]: SUPPRESSED}
     downloaded = {"survey_year": 2020, "body": survey_body(["North", "1.0", *[None] * 7])}
