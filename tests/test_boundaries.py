@@ -1,17 +1,22 @@
-"""Values that lie exactly on a rule's threshold, which random tables hardly ever hold."""
+"""Made-up values on a rule's threshold, and other cases that random tables hardly ever hold."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
 
-from hearthline.analytics import comovement, markets, price_history, views
+from hearthline.analytics import affordability, comovement, markets, price_history, quality, views
 from hearthline.analytics.cleaning import clean_series
+from hearthline.analytics.series import rate_price_correlation
 from hearthline.catalog import MEASURES, SUPPRESSED
+from hearthline.jobs.panel_refresh import apply_increment
 from hearthline.jobs.upserts import upsert_survey
+from hearthline.plans.streams import stream_clean_index
+from hearthline.schemas import PANEL
 from hearthline.session import small_table
+from hearthline.sources.index import long_rows
 from tests.odd_tables import survey_body
-from tests.support import assert_same_rows, input_rows, tuples
+from tests.support import assert_same_rows, input_rows, land, tuples
 
 WANDERING = (100 * np.exp(np.cumsum(np.random.default_rng(8).normal(0, 0.01, 40)))).tolist()
 
@@ -42,14 +47,15 @@ def test_seasonal_factors_need_a_trend_in_all_twelve_months(histories):
     assert_same_rows(factors.select("region_id", "month_of_year", "years_used"), [(1, n, 1) for n in range(1, 13)])
 
 
-def test_thirty_six_months_are_enough_for_a_rate_sensitivity(spark, histories):
+@pytest.mark.parametrize(("cycle", "expected"), [(5, [(1, 36)]), (100, [])])
+def test_a_rate_sensitivity_needs_thirty_six_months_of_unequal_changes(spark, histories, cycle, expected):
     quotes = [
-        {"obs_date": date(2000 + month // 12, month % 12 + 1, 1).isoformat(), "mortgage30us": str(month % 5)}
+        {"obs_date": date(2000 + month // 12, month % 12 + 1, 1).isoformat(), "mortgage30us": str(month % cycle / 10)}
         for month in range(40)
     ]
     series = clean_series(input_rows(spark, "series_staged", quotes))
     lines = markets.rate_sensitivity(histories(WANDERING[:36], WANDERING[:37]), series)
-    assert tuples(lines.select("region_id", "month_count")) == [(1, 36)]
+    assert tuples(lines.select("region_id", "month_count")) == expected
 
 
 def test_peers_must_share_thirty_six_months(spark, histories):
@@ -76,3 +82,54 @@ def test_a_row_that_is_downloaded_again_is_unchanged_even_with_nulls(spark, tmp_
     downloaded = {"survey_year": 2020, "body": survey_body(["North", "1.0", *[None] * 7])}
     staged, payloads = input_rows(spark, "survey_staged", [stored]), input_rows(spark, "survey_payloads", [downloaded])
     assert tuples(upsert_survey(staged, payloads, str(tmp_path)).select("outcome")) == [("unchanged",)]
+
+
+def test_a_region_whose_index_arrives_after_its_survey_is_inserted(spark, tmp_path):
+    since = datetime(2024, 1, 1)
+    survey = [{"region_name": "North", "survey_year": 2020, **dict.fromkeys(MEASURES, 1)}]
+    index = [{"region_name": "North", "obs_date": date(2020, 1, 31), "zhvi": 1.0, "loaded_at": since}]
+    tables = {"series_staged": [], "survey_staged": survey, "index_staged": index}
+    panel = apply_increment(*[input_rows(spark, name, rows) for name, rows in tables.items()], str(tmp_path), since)
+    assert tuples(panel.select("outcome")) == [("inserted",)]
+
+
+def test_the_start_date_itself_is_staged(spark):
+    files = input_rows(spark, "index_files", [{"body": "RegionName,1999-12-31,2000-01-01\nNorth,1,2"}])
+    assert tuples(long_rows(files).select("obs_date", "zhvi")) == [(date(2000, 1, 1), 2)]
+
+
+def test_a_response_with_a_null_row_has_no_header_to_check(spark):
+    payloads = input_rows(spark, "survey_payloads", [{"body": survey_body(None, header=["odd"])}])
+    assert quality.schema_drift(payloads, input_rows(spark, "index_files", [])).isEmpty()
+
+
+def test_a_loosely_spelt_date_is_profiled_as_unknown(spark):
+    series = input_rows(spark, "series_staged", [{"obs_date": "2020-1-1"}])
+    others = [input_rows(spark, name, []) for name in ("survey_staged", "index_staged")]
+    profile = quality.source_profile(series, *others).where("row_count > 0")
+    assert_same_rows(profile.select("period_label", "first_date"), [("unknown", None), ("all", None)])
+
+
+def test_a_correlation_needs_three_pairs(spark):
+    quarters = [{"obs_date": f"2020-0{month}-01", "mspus": month, "mortgage30us": month} for month in "147"]
+    found = rate_price_correlation(clean_series(input_rows(spark, "series_staged", quarters)), longest_lag=1)
+    assert_same_rows(found.where("basis = 'level'"), [("level", 0, 3, 1.0), ("level", 1, 2, None)])
+
+
+def one_row_panel(spark, **values):
+    return small_table(spark, [[{"region_name": "North", "year": 2020, **values}.get(name) for name in PANEL]], PANEL)
+
+
+def test_the_gate_finds_a_marker_that_slipped_through(spark):
+    failed = quality.panel_report(one_row_panel(spark, houst=float(SUPPRESSED))).where("NOT passed")
+    assert tuples(failed) == [("no_sentinel", "houst", 1, False)]
+
+
+def test_without_households_there_is_no_household_median(spark):
+    found = affordability.metric_distribution(one_row_panel(spark, zhvi=5.0, total_occupied_units=0))
+    assert tuples(found) == [(2020, "zhvi", 1, 5, 5, 5, None)]
+
+
+def test_a_stream_takes_both_zeros_for_one_value(spark, tmp_path):
+    land(tmp_path, "index_staged", [{"zhvi": 0.0}, {"zhvi": -0.0}])
+    assert stream_clean_index(spark, str(tmp_path), str(tmp_path / "output")).count() == 1
