@@ -85,6 +85,12 @@ def find_contamination(
     return with_fields(docs, text_function(search, _FINDINGS, shard_bytes)("text"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which `find_contamination` hits no word, with their own columns only."""
+    found = find_contamination(docs.select(F.struct("*").alias("document"), "text"), benchmark, window)
+    return found.where(F.col("n_hit") == 0).select("document.*")
+
+
 def cut_spans(found: DataFrame, filler: str = "") -> DataFrame:
     """In the result of `find_contamination`, replace the `spans` of each `text` by `filler`."""
 

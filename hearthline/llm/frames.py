@@ -9,7 +9,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 
 from hearthline.llm.arrays import bounds_of, changes
 
@@ -30,14 +29,14 @@ def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[sli
 def text_function(kernel: Callable[..., pa.Array], returns: str, batch_bytes: int = BATCH_BYTES) -> Callable:
     """A column function that calls `kernel` on bounded slices of its arguments, the first of which is the text."""
 
-    def apply(batches):
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(columns[0], batch_bytes):
                 yield kernel(*(column[part] for column in columns))
 
     # The kernels are deterministic, but Spark would run one a second time for a filter on its result.
-    return F.arrow_udf(apply, returns, ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    return F.arrow_udf(apply, returns).asNondeterministic()
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
@@ -77,6 +76,11 @@ def uniform(*columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / 2.0**53
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` computed once however often `body` uses it, also inside of loops."""
+    return F.transform(F.array(value), body)[0]
+
+
 def constant_array(values: np.ndarray, element_type: str) -> Column:
     """An array of numbers as a single literal, which keeps the plan small however many there are."""
     return F.from_json(F.lit(json.dumps(values.tolist())), f"array<{element_type}>")

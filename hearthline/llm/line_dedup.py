@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.llm.frames import document_key, join_hot, unused_name
+from hearthline.llm.frames import bind, document_key, join_hot, unused_name
 from hearthline.llm.words import BLANKS
 from hearthline.session import materialize
 
@@ -22,17 +22,26 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
 
     Only 128-bit hashes of lines are counted and joined. Texts move once, to meet the positions that they lose.
     """
-    key, dropped, lines = (unused_name(docs, name) for name in ("key", "dropped", "lines"))
-    losses = _dropped_positions(docs, min_documents, min_length).toDF(key, dropped)
-    joined = join_hot(docs.withColumn(key, document_key()), losses, key, "left")
-    joined = joined.withColumns({lines: _lines(), dropped: F.coalesce(dropped, F.array().cast("array<int>"))})
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+    joined, dropped = _with_dropped_positions(docs, min_documents, min_length)
     results = {
-        "n_lines": F.size(lines).cast("long"),
-        "n_dropped": F.size(dropped).cast("long"),
-        "kept_text": F.array_join(F.transform(kept, lambda position: F.get(lines, position)), "\n"),
+        "n_lines": F.size(_lines()).cast("long"),
+        "n_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
+        "kept_text": F.coalesce(_text_without(dropped), F.lit("")),
     }
-    return joined.withColumns(results).drop(key, dropped, lines)
+    return joined.withColumns(results).drop(dropped)
+
+
+def without_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
+    """All rows with their own columns, `text` being the `kept_text` of `drop_repeated_lines`. A null stays null."""
+    joined, dropped = _with_dropped_positions(docs, min_documents, min_length)
+    return joined.withColumn("text", _text_without(dropped)).drop(dropped)
+
+
+def _with_dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> tuple[DataFrame, str]:
+    """`docs` with one more column, which is null for documents that lose nothing, and that column's name."""
+    key, dropped = unused_name(docs, "key"), unused_name(docs, "dropped")
+    losses = _dropped_positions(docs, min_documents, min_length).toDF(key, dropped)
+    return join_hot(docs.withColumn(key, document_key()), losses, key, "left").drop(key), dropped
 
 
 def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
@@ -55,6 +64,14 @@ def _lines() -> Column:
     return F.split(F.coalesce("text", F.lit("")), "\n")
 
 
+def _text_without(dropped: str) -> Column:
+    def reassembled(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    return F.when(F.col(dropped).isNull(), F.col("text")).otherwise(bind(_lines(), reassembled))
+
+
 def _lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only. For ASCII text that is what the much faster `lower` does."""
     is_ascii = F.octet_length(text) == F.length(text)
