@@ -59,7 +59,7 @@ def fit_span_model(docs: DataFrame, sample_spans: int = 50_000) -> SpanModel:
 
     quota = sample_spans / max(len(patterns), 1)
     drawn = spans.join(F.broadcast(strata), ["kind", "votes"]).where(F.col("draw") * F.col("count") < quota)
-    sample = drawn.select("votes", "features").distinct().orderBy(uniform("votes", "features")).take(sample_spans)
+    sample = drawn.groupBy("votes", "features").count().orderBy(uniform("votes", "features")).take(sample_spans)
     return SpanModel(dict(zip(labelers, reliabilities.tolist())), _fit_classifier(sample, reliabilities))
 
 
@@ -126,11 +126,11 @@ def _fit_classifier(sample: list, reliabilities: np.ndarray) -> np.ndarray:
     voted = [row for row in sample if any(row.votes)]
     optimizer = Adam({"weights": np.zeros(_FEATURES)}, rate=0.05)
     if voted:
-        features = np.array([row.features for row in voted])
+        features, counts = np.array([row.features for row in voted]), np.array([row["count"] for row in voted])
         labels = _posterior(np.array([row.votes for row in voted]), reliabilities)
         weights = optimizer.weights["weights"]
         for optimizer.rate in np.linspace(optimizer.rate, 0, 300):
-            errors = _sigmoid(_PRIOR_LOG_ODDS + weights[features].sum(axis=1)) - labels
+            errors = counts * (_sigmoid(_PRIOR_LOG_ODDS + weights[features].sum(axis=1)) - labels)
             gradient = np.bincount(features.ravel(), errors.repeat(features.shape[1]), _FEATURES)
             optimizer.step({"weights": gradient + _WEIGHT_PENALTY * weights})
     return optimizer.weights["weights"].round(4)
