@@ -87,16 +87,17 @@ def constant_array(values: np.ndarray, element_type: str) -> Column:
 
 
 def sample_per_label(examples: DataFrame, max_bytes: int) -> DataFrame:
-    """A random sample of distinct (`label`, `text`) rows: for each label, at most `max_bytes` and one more text."""
+    """A random sample of distinct (`label`, `text`) rows. Each label gets one text, and more within `max_bytes`."""
     examples = examples.select("label", "text", F.octet_length("text").alias("bytes"), uniform("text").alias("draw"))
     examples = examples.where(F.col("label").isNotNull() & (F.col("bytes") > 0))
-    totals = examples.groupBy("label").agg(F.sum("bytes").alias("total")).limit(_MAX_LABELS + 1).collect()
-    if len(totals) > _MAX_LABELS:
+    rate = F.greatest(2 * max_bytes / F.sum("bytes"), F.min("draw"))
+    rates = examples.groupBy("label").agg(rate).take(_MAX_LABELS + 1)
+    if len(rates) > _MAX_LABELS:
         raise ValueError(f"the examples have more than {_MAX_LABELS} different labels")
-    if not totals:
+    if not rates:
         return examples.select("label", "text").limit(0)
-    rates = F.create_map(*(F.lit(value) for label, total in totals for value in (label, 2 * max_bytes / total)))
-    drawn = examples.where(F.col("draw") < rates[F.col("label")]).distinct()
+    rate_of = F.create_map(*(F.lit(value) for row in rates for value in row))
+    drawn = examples.where(F.col("draw") <= rate_of[F.col("label")]).distinct()
     so_far = Window.partitionBy("label").orderBy("draw", "text")
     before = drawn.withColumn("before", F.sum("bytes").over(so_far) - F.col("bytes"))
     return before.where(F.col("before") < max_bytes).select("label", "text")

@@ -85,3 +85,8 @@ def test_the_sample_is_bounded_for_each_label_and_keeps_rare_ones(spark):
     examples = spark.range(3000).selectExpr("if(id < 3, 'rare', 'common') AS label", "lpad(id % 2000, 10, 'x') AS text")
     counts = sample_per_label(examples, 500).groupBy("label").agg(F.count("*"), F.count_distinct("text"))
     assert_same_rows(counts, [("rare", 3, 3), ("common", 50, 50)])
+
+
+def test_a_label_whose_texts_are_all_copies_is_still_sampled(spark):
+    copies = spark.range(100_000).selectExpr("'hot' AS label", "'the one text' AS text")
+    assert_same_rows(sample_per_label(copies, 5), [("hot", "the one text")])
