@@ -39,7 +39,9 @@ class Trie:
         piece[[nodes[spelling] for spelling in pieces]] = list(pieces.values())
         return cls(base, parent, piece)
 
-    def matches(self, data: np.ndarray, starts: np.ndarray, room: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def matches(
+        self, data: np.ndarray, starts: np.ndarray, room: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each length in turn, at which of the `starts` a piece of no more than `room` bytes begins, and its id."""
         live, node, length = np.arange(len(starts), dtype=np.int32), np.zeros(len(starts), np.int32), 0
         while len(live):

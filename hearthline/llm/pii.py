@@ -86,7 +86,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, min_probability: float
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets. Spans that overlap become one, named after the first."""
+    """The text with each span replaced by its kind in brackets. Of spans that touch, the first is named."""
 
     def blanked(signs: Column) -> Column:
         kept = F.array_except(

@@ -19,11 +19,11 @@ RULED_KINDS = {
 }
 # Kinds whose shape only raises a suspicion.
 SUSPECTED_KINDS = {
-    "local_phone": r"[(0-9](?<![\w+.)-].)(?<![0-9] .)(?:(?<=\()[0-9]{3}\) ?|(?<!\()[0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+    "local_phone": r"(?<![\w+.)-]|[0-9] )(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
     "national_id": r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
     "address": r"[0-9](?<!\w.)[0-9]{0,4} (?:\p{Lu}\p{L}++ ){1,3}(?:Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Way)\b",
     "secret": r"(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+[0-9][\w-]*+",
-    "name": r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!\b(?:Dear|Hello|Hi|Contact|Call|Ask|The|Mr|Mrs|Ms|Dr))(?: \p{Lu}\p{Ll}++){1,2}",
+    "name": r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?<!\b(?:Dear|Hello|Hi|Contact|Call|The|Mrs?|Ms|Dr))(?: \p{Lu}\p{Ll}++){1,2}",
 }
 KINDS = RULED_KINDS | SUSPECTED_KINDS
 
@@ -104,12 +104,14 @@ def votes(span: Column) -> dict[str, Column]:
     }
     repetitive = value.rlike(r"(?:^| )(\S++) \1(?: |$)|^\W?(\w)(?:\W?\2){5}")
     cues = {kind: before.rlike(_just_before(words)) for kind, words in _CUES.items()}
+    has_form = span["kind"].isin(*RULED_KINDS, *well_formed)
+    is_fragment = before.rlike(r"(\w|[0-9][.,)] ?|\()\z") | after.rlike(r"^(\w|[.,][0-9])")
     return {
-        "regex_form": _vote(is_certain(span) | _by_kind(span, well_formed), span["kind"].isin(*RULED_KINDS, *well_formed)),
+        "regex_form": _vote(is_certain(span) | _by_kind(span, well_formed), has_form),
         "regex_filler": _vote(F.lit(False), repetitive | (F.length(value) < 7)),
         "gazetteer": _vote(_listed(span, _KNOWN) & ~_listed(span, _IMPERSONAL), _listed(span, _IMPERSONAL)),
         "context_cue": _vote(_by_kind(span, cues), before.rlike(_just_before(_COUNTER_CUES))),
-        "context_fragment": _vote(F.lit(False), before.rlike(r"(\w|[0-9][.,)] ?|\()\z") | after.rlike(r"^(\w|[.,][0-9])")),
+        "context_fragment": _vote(F.lit(False), is_fragment),
     }
 
 
@@ -139,16 +141,17 @@ def _matches(text: Column, kind: str) -> Column:
 def _running_sums(numbers: Column) -> Column:
     """Running sums of an array that is not empty. Growing an array copies it, so they are formed block by block."""
 
-    def scan(values: Column, start: Column) -> Column:
-        return F.aggregate(values, F.array(start), lambda sums, value: F.array_append(sums, F.element_at(sums, -1) + value))
+    def extended(sums: Column, value: Column) -> Column:
+        return F.array_append(sums, F.element_at(sums, -1) + value)
 
-    def block(number: Column) -> Column:
-        return F.slice(numbers, number * _BLOCK + 1, _BLOCK)
+    def within_block(start: Column, number: Column) -> Column:
+        block = F.slice(numbers, number * _BLOCK + 1, _BLOCK)
+        return F.slice(F.aggregate(block, F.array(start), extended), 2, _BLOCK)
 
     zero = F.lit(0).cast("long")
-    full_blocks = F.array_repeat(zero, ((F.size(numbers) - 1) / _BLOCK).cast("int"))
-    totals = F.transform(full_blocks, lambda start, number: F.aggregate(block(number), start, lambda a, b: a + b))
-    return F.flatten(F.transform(scan(totals, zero), lambda start, number: F.slice(scan(block(number), start), 2, _BLOCK)))
+    zeros = F.array_repeat(zero, ((F.size(numbers) - 1) / _BLOCK).cast("int"))  # one for each block but the last
+    totals = F.transform(zeros, lambda start, number: F.element_at(within_block(start, number), -1))
+    return F.flatten(F.transform(F.aggregate(totals, F.array(zero), extended), within_block))
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -169,7 +172,7 @@ def _listed(span: Column, gazetteer: dict[str, str]) -> Column:
 
 
 def _just_before(words: str) -> str:
-    """A pattern for one of `words` at the end of a text, or before its last word."""
+    """A pattern for one of `words` at the end of a text, but for a few filler words."""
     return rf"(?iu)(?<!\p{{L}})({words})(\W+(is|at|me|on|no|number))*\W*\z"
 
 

@@ -24,7 +24,7 @@ from hearthline.llm.frames import text_function, unused_name, with_fields
 from hearthline.llm.lattice import Lattice
 from hearthline.llm.pieces import PieceModel
 
-_SAMPLE = "rank: int, piece_ids: array<int>, n_pieces: long, log_prob: double, log_inclusion: double, round_trip: boolean"
+_SAMPLE = "rank int, piece_ids array<int>, n_pieces long, log_prob double, log_inclusion double, round_trip boolean"
 _BATCH_BYTES = 2**20
 
 # A random path through one text: the byte at which each edge starts, and the edges.

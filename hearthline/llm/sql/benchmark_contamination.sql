@@ -3,7 +3,9 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, is_item, id,
            regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                               '[\x00-\x2F\x3A-\x60\x7B-\x7F]*[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS stretches
-    FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark)
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents UNION ALL SELECT true, item_id, text FROM benchmark
+    )
 ), words AS (
     SELECT *, regexp_replace(stretch, '^[\x00-\x2F\x3A-\x60\x7B-\x7F]+', '') AS word,
            sum(length(stretch)) OVER (PARTITION BY row_no ORDER BY position)::BIGINT AS word_end
@@ -39,7 +41,9 @@ SELECT id AS doc_id, len(stretches) AS n_words, coalesce(hit, 0) AS n_hit, coale
        sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, hit IS NOT NULL AS contaminated,
        coalesce(found, []) AS spans
 FROM texts
-LEFT JOIN (SELECT row_no, sum(n_hit)::BIGINT AS hit, list_sort(list(span)) AS found FROM runs GROUP BY ALL) USING (row_no)
+LEFT JOIN (
+    SELECT row_no, sum(n_hit)::BIGINT AS hit, list_sort(list(span)) AS found FROM runs GROUP BY ALL
+) USING (row_no)
 LEFT JOIN (
     SELECT row_no, list_sort(list(DISTINCT item_id::VARCHAR)) AS item_ids
     FROM occurrences WHERE item_id IS NOT NULL GROUP BY ALL

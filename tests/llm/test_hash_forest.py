@@ -11,7 +11,8 @@ from tests.support import assert_same_rows
 
 
 def embeddings(spark, vectors):
-    return small_table(spark, enumerate(np.asarray(vectors).tolist()), {"vec_id": "bigint", "embedding": "array<double>"})
+    rows = enumerate(np.asarray(vectors).tolist())
+    return small_table(spark, rows, {"vec_id": "bigint", "embedding": "array<double>"})
 
 
 def recall(found, vectors: np.ndarray) -> float:

@@ -41,12 +41,12 @@ def step_by_step(weights: dict[str, np.ndarray], units: list[int]) -> float:
 
 def by_counting(rows: list[tuple], training: list[tuple]) -> list[tuple]:
     counts = Counter(token for _, text in training for token in [*blank_separated(text), None])
-    total = counts.total() + len(counts) + 1
-    return [
-        (doc_id, len(seen), sum(map(bool, seen)), total - len(counts) - 1, sum(math.log10((n + 1) / total) for n in seen))
-        for doc_id, text in rows
-        for seen in [[counts[token] for token in [*blank_separated(text), None]]]
-    ]
+    tokens, expected = counts.total(), []
+    for doc_id, text in rows:
+        seen = [counts[token] for token in [*blank_separated(text), None]]
+        base = sum(math.log10((count + 1) / (tokens + len(counts) + 1)) for count in seen)
+        expected.append((doc_id, len(seen), sum(map(bool, seen)), tokens, base))
+    return expected
 
 
 def test_state_is_carried_across_windows_and_cleared_between_texts(weights):
@@ -90,7 +90,8 @@ def test_words_beyond_the_broadcast_are_joined(spark, broadcast_words):
     rows = [*odd_documents(), (20, prose(20, 500))]
     docs = with_clashing_columns(documents(spark, rows))
     _, found = fit_and_score(docs, F.col("doc_id") < 12, broadcast_words=broadcast_words)
-    assert_same_rows(found.select(COUNTED), by_counting(rows, [row for row in rows if (row[0] is not None and row[0] < 12)]))
+    training = [(doc_id, text) for doc_id, text in rows if doc_id is not None and doc_id < 12]
+    assert_same_rows(found.select(COUNTED), by_counting(rows, training))
 
 
 def test_word_order_is_learnt(spark):

@@ -42,7 +42,7 @@ def assert_plain_rules_agree(spark, data_dir: str) -> None:
     found = queries.personal_data_spans(spark, data_dir)
     for row, (doc_id, text) in zip(found.collect(), read_rows(data_dir, "documents", "doc_id", "text"), strict=True):
         by_kind = [
-            [f"{kind}:{match.start()}:{match.end()}" for match in re.finditer(pattern, text or "") if is_valid(match[0])]
+            [f"{kind}:{hit.start()}:{hit.end()}" for hit in re.finditer(pattern, text or "") if is_valid(hit[0])]
             for kind, (pattern, is_valid) in PLAIN_RULES.items()
         ]
         spans = sum(by_kind, [])
@@ -57,13 +57,15 @@ def test_certain_spans_are_those_of_the_plain_rules(spark, corpus):
 
 def test_matches_that_touch_overlap_or_nearly_pass(spark, tmp_path):
     chance = random.Random(0)
-    parts = [*"@@..--+ ()_%\né😀019", "a@b.c", "x.y", "1.2.3.4", "256", "0255.", "+1 (555) 010-0199", "4111 1111 1111 1111"]
+    parts = [*"@@..--+ ()_%\né😀019", "a@b.c", "x.y", "1.2.3.4", "256", "0255."]
+    parts += ["+1 (555) 010-0199", "4111 1111 1111 1111"]
     texts = ["".join(chance.choices(parts, k=chance.choice([3, 12, 40, 3000]))) for _ in range(200)]
     assert_plain_rules_agree(spark, write_tables(tmp_path, documents=enumerate(texts)))
 
 
 def test_long_runs_take_neither_quadratic_time_nor_deep_recursion(spark, tmp_path):
-    texts = ["a" * 10**6 + " a@b.c", "1" * 10**6, "a@b" + ".c" * 10**5, "+1" + " " * 10**6, "1.2.3.4 " * 20_000, "Ab " * 30_000]
+    texts = ["a" * 10**6 + " a@b.c", "1" * 10**6, "a@b" + ".c" * 10**5, "+1" + " " * 10**6]
+    texts += ["1.2.3.4 " * 20_000, "Ab " * 30_000]
     found = queries.personal_data_spans(spark, write_tables(tmp_path, documents=enumerate(texts))).collect()
     assert [(row.n_email, row.n_ip) for row in found] == [(1, 0), (0, 0), (1, 0), (0, 0), (0, 20_000), (0, 0)]
     assert f"ip:{8 * 19_999}:{8 * 20_000 - 1}" in found[4].spans
@@ -73,7 +75,8 @@ def test_reliabilities_are_recovered_from_agreement_alone():
     chance, reliabilities = np.random.default_rng(0), np.array([0.95, 0.75, 0.85, 0.9])
     truth = np.where(chance.random((100_000, 1)) < 0.4, 1, -1)
     votes = np.where(chance.random((100_000, 4)) < reliabilities, truth, -truth) * (chance.random((100_000, 4)) < 0.7)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(reliabilities, abs=0.01)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.01)
 
 
 def test_votes_add_spans_that_no_rule_confirms(spark):

@@ -96,7 +96,8 @@ def test_the_sentencepiece_library_decodes_the_samples(spark, model_path, corpus
     found = queries.sampled_segmentations(spark, corpus).toArrow().to_pylist()
     texts = Counter((doc_id, text or "") for doc_id, text in read_rows(corpus, "documents", "doc_id", "text"))
     decoded = [(row["doc_id"], library.decode(row["piece_ids"]) or "") for row in found]
-    assert Counter(pair for pair, row in zip(decoded, found) if row["rank"] == 1) == texts and set(decoded) == set(texts)
+    assert Counter(pair for pair, row in zip(decoded, found) if row["rank"] == 1) == texts
+    assert set(decoded) == set(texts)
     assert all(row["round_trip"] and row["log_prob"] <= 0 and row["log_inclusion"] <= 0 for row in found)
     assert all(row["piece_ids"] != before["piece_ids"] for before, row in zip(found, found[1:]) if row["rank"] == 2)
 

@@ -34,7 +34,9 @@ def test_every_document_gets_one_slot(spark, corpus):
 
 def test_a_hot_group_is_split_and_light_ones_are_not(spark):
     records = spark.range(30_000).selectExpr(
-        "if(id % 3 = 0, NULL, id) AS number", "if(id % 3 = 0, NULL, id div 9) AS kind", "if(id % 3 = 0, 70, id % 97 + 1) AS weight"
+        "if(id % 3 = 0, NULL, id) AS number",
+        "if(id % 3 = 0, NULL, id div 9) AS kind",
+        "if(id % 3 = 0, 70, id % 97 + 1) AS weight",
     )
     found = by_weight(records, 7).toPandas()
     assert len(found) == 30_000
