@@ -1,9 +1,13 @@
 """Nearest neighbours by Euclidean distance, searched cell by cell.
 
-A bounded number of the points serve as pivots, and every point belongs to the cell of its nearest pivot. Pivots
-are drawn evenly from the points, so crowded parts of the space get more cells. A point first searches its own
-cell, which shows how far away its neighbours can be at most. It then searches only the cells whose border lies
-within that distance.
+Some of the points serve as pivots, on two levels. Every point belongs to the district of its nearest upper pivot, and
+there to the cell of its nearest lower pivot. Pivots are drawn evenly from the points, so crowded parts of the space
+get more cells, and cells keep their size however many points there are. A point first searches its own cell, which
+shows how far away its neighbours can be at most. It then searches only the cells whose border lies within that
+distance, in the districts whose border does.
+
+Each level chooses among about the square root of the number of cells, and only the upper pivots are broadcast: a
+thousand for a billion points.
 """
 
 import math
@@ -14,19 +18,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline.operators.joins import skew_join
-from hearthline.operators.selection import top_places
-from hearthline.operators.tiles import TILE_ROWS, best_cells, compare_between, strips
+from hearthline.operators.selection import keep_first, top_places
+from hearthline.operators.tiles import TILE_ROWS, Kernel, best_cells, compare_between, strips
 from hearthline.session import materialize
 
-# Bounds the pivots that are broadcast: 1.3 MB at ten dimensions. Beyond it, cells grow and are split into tiles.
-MAX_CELLS = 16_384
-
-_HOUSED = "id bigint, point array<double>, place int, cell bigint"
-_VISIT = "id bigint, point array<double>, cell bigint"
+_IN_DISTRICT = "id bigint, point array<double>, place int, district bigint"
+_HOUSED = pa.schema({"id": pa.int64(), "point": pa.list_(pa.float64()), "place": pa.int32(), "cell": pa.int64()})
+_TRIP = "id bigint, point array<double>, cell bigint, radius double, district bigint"
+_VISIT = pa.schema({"id": pa.int64(), "point": pa.list_(pa.float64()), "cell": pa.int64()})
 _CANDIDATE = pa.schema({"id": pa.int64(), "neighbor_id": pa.int64(), "distance": pa.float64()})
 
 
@@ -48,8 +51,22 @@ def nearest_neighbors(
     # A point finds itself too. Of equal points, one searches for all, and only the lowest ids can win a place.
     wanted = count + 1
     contenders = top_places(points, ["point"], ["id"], wanted)
-    pivots = _pivots(contenders.where(F.col("place") == 1), cell_rows)
-    housed = materialize(contenders.mapInArrow(partial(_house, pivots), _HOUSED))
+    distinct = contenders.where(F.col("place") == 1)
+    point_count = distinct.count()
+    districts = math.isqrt(point_count // cell_rows) or 1
+    # Drawn by hash, so that every run draws the same. Only points with a chance of being drawn are gathered.
+    drawn = distinct.where(_lot(0) * point_count < 2 * districts + 100).orderBy(_lot(0)).limit(districts).collect()
+    upper = rows.sparkSession.sparkContext.broadcast(np.array([row.point for row in drawn]))
+    placed = materialize(contenders.mapInArrow(partial(_add_district, upper), _IN_DISTRICT))
+    # A district's lowest id is a pivot in any case, so that no district is without a cell.
+    firsts = placed.where(F.col("place") == 1)
+    lower = firsts.where(_lot(1) * cell_rows < 1).union(keep_first(firsts, ["district"], ["id"])).distinct()
+    lower = materialize(lower.select("district", "id", "point"))
+
+    def among_pivots(visitors: DataFrame, kernel: Kernel, schema: pa.Schema) -> DataFrame:
+        return compare_between(visitors, lower, "district", "id", kernel, schema, tile_rows, split_members=False)
+
+    housed = materialize(among_pivots(placed, _add_cell, _HOUSED))
     members, searchers = housed.drop("place"), housed.where(F.col("place") == 1).drop("place")
 
     def search(visits: DataFrame) -> DataFrame:
@@ -59,8 +76,9 @@ def nearest_neighbors(
         return top_places(candidates, ["id"], ["distance", "neighbor_id"], places)
 
     at_home = materialize(closest(search(searchers), wanted))
-    radii = at_home.where(F.col("place") == wanted).select("id", F.col("distance").alias("radius"))
-    visits = searchers.join(radii, "id", "left").mapInArrow(partial(_cells_in_reach, pivots, wanted, reach), _VISIT)
+    radii = at_home.where(F.col("place") == wanted).select("id", (reach * F.col("distance")).alias("radius"))
+    trips = searchers.join(radii, "id", "left").mapInArrow(partial(_districts_in_reach, upper, wanted), _TRIP)
+    visits = among_pivots(materialize(trips), partial(_cells_in_reach, wanted), _VISIT)
     found = closest(at_home.drop("place").unionByName(search(materialize(visits))), wanted)
 
     answers = found.join(searchers, "id").select("point", "neighbor_id", "distance")
@@ -68,14 +86,9 @@ def nearest_neighbors(
     return closest(others, count).select(F.col("id").alias(id_column), "place", "neighbor_id", "distance")
 
 
-def _pivots(distinct_points: DataFrame, cell_rows: int) -> Broadcast:
-    """One point for each cell, drawn by hash so that every run draws the same."""
-    point_count = distinct_points.count()
-    cells = min(math.ceil(point_count / cell_rows), MAX_CELLS)
-    # Only the points with a chance of being drawn are gathered, however many partitions there are.
-    lot = (F.xxhash64("id") / 2.0**64 + 0.5) * point_count
-    drawn = distinct_points.where(lot < 2 * cells + 100).orderBy(lot).limit(cells).select("point").collect()
-    return distinct_points.sparkSession.sparkContext.broadcast(np.array([row.point for row in drawn]))
+def _lot(draw: int) -> Column:
+    """A number from 0 to 1 that looks random and depends only on the point's id and the `draw`."""
+    return F.xxhash64(F.lit(draw), "id") / 2.0**64 + 0.5
 
 
 def _coordinates(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -88,36 +101,57 @@ def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return np.maximum((first**2).sum(axis=1)[:, None] + (second**2).sum(axis=1) - 2 * first @ second.T, 0)
 
 
-def _house(pivots: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each point's `cell`: the number of its nearest pivot."""
-    for batch in batches:
-        for strip in strips(len(batch)):
-            cells = _squared_distances(_coordinates(batch[strip]), pivots.value).argmin(axis=1)
-            yield batch[strip].append_column("cell", pa.array(cells))
-
-
-def _cells_in_reach(
-    pivots: Broadcast, wanted: int, reach: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One row for each point and other cell that it has to search."""
-    for batch in batches:
-        for strip in strips(len(batch)):
-            rows = batch[strip]
-            home = rows["cell"].to_numpy()
-            own_cell = (np.arange(len(rows)), home)
-            to_pivots = _squared_distances(_coordinates(rows), pivots.value)
-            radius = reach * rows["radius"].fill_null(np.inf).to_numpy()
-            if len(pivots.value) >= wanted:
-                # Pivots are points too, so they bound the radius of a point whose own cell is nearly empty.
-                radius = np.minimum(radius, np.sqrt(np.partition(to_pivots, wanted - 1, axis=1)[:, wanted - 1]))
-            # The border with another cell is the plane halfway between the two pivots.
-            spacing = np.sqrt(_squared_distances(pivots.value[home], pivots.value))
-            lead = to_pivots - to_pivots[own_cell][:, None]
-            to_border = np.divide(lead, 2 * spacing, out=np.zeros_like(lead), where=spacing > 0)
-            in_reach = to_border <= radius[:, None]
-            in_reach[own_cell] = False
-            visitors, cells = np.nonzero(in_reach)
-            yield rows.select(["id", "point"]).take(visitors).append_column("cell", pa.array(cells))
+def _nearest_pivots(rows: pa.Table | pa.RecordBatch, pivots: np.ndarray) -> np.ndarray:
+    nearest = [_squared_distances(_coordinates(rows[strip]), pivots).argmin(axis=1) for strip in strips(len(rows))]
+    return np.concatenate(nearest)
+
+
+def _pivots_in_reach(rows: pa.Table | pa.RecordBatch, pivots: np.ndarray, wanted: int) -> np.ndarray:
+    """The numbers of the rows and of the pivots, for each pivot whose part of the space is within a row's `radius`."""
+    pairs = []
+    for strip in strips(len(rows)):
+        to_pivots = _squared_distances(_coordinates(rows[strip]), pivots)
+        radius = rows["radius"][strip].fill_null(np.inf).to_numpy()
+        if len(pivots) >= wanted:
+            # Pivots are points too, so they bound the radius of a point whose own cell is nearly empty.
+            radius = np.minimum(radius, np.sqrt(np.partition(to_pivots, wanted - 1, axis=1)[:, wanted - 1]))
+        # A pivot's part lies beyond the plane halfway between it and the nearest pivot.
+        spacing = np.sqrt(_squared_distances(pivots[to_pivots.argmin(axis=1)], pivots))
+        lead = to_pivots - to_pivots.min(axis=1, keepdims=True)
+        to_border = np.divide(lead, 2 * spacing, out=np.zeros_like(lead), where=spacing > 0)
+        pairs.append(np.argwhere(to_border <= radius[:, None]) + [strip.start, 0])
+    return np.concatenate(pairs).T
+
+
+def _add_district(upper: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        yield batch.append_column("district", pa.array(_nearest_pivots(batch, upper.value)))
+
+
+def _add_cell(rows: pa.Table, lower: pa.Table) -> pa.Table:
+    """Add each point's `cell`: the id of the nearest pivot of its district."""
+    if not len(rows):
+        return _HOUSED.empty_table()
+    lower = lower.sort_by("id")
+    cells = lower["id"].take(_nearest_pivots(rows, _coordinates(lower)))
+    return pa.table([rows["id"], rows["point"], rows["place"], cells], schema=_HOUSED)
+
+
+def _districts_in_reach(upper: Broadcast, wanted: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each point and district in which it may have to search, its own included."""
+    for batch in filter(len, batches):
+        visitors, districts = _pivots_in_reach(batch, upper.value, wanted)
+        yield batch.take(visitors).append_column("district", pa.array(districts))
+
+
+def _cells_in_reach(wanted: int, trips: pa.Table, lower: pa.Table) -> pa.Table:
+    """One row for each point and cell of one district that it has to search, other than its own."""
+    if not len(trips) or not len(lower):
+        return _VISIT.empty_table()
+    lower = lower.sort_by("id")
+    visitors, pivots = _pivots_in_reach(trips, _coordinates(lower), wanted)
+    trips, cells = trips.take(visitors), lower["id"].take(pivots)
+    return pa.table([trips["id"], trips["point"], cells], schema=_VISIT).filter(pc.not_equal(cells, trips["cell"]))
 
 
 def _nearest(wanted: int, visitors: pa.Table, members: pa.Table) -> pa.Table:

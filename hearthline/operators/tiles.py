@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from hearthline.operators.joins import skew_join
+from hearthline.operators.selection import stack
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -48,13 +49,17 @@ def compare_between(
     kernel: Kernel,
     schema: pa.Schema,
     tile_rows: int = TILE_ROWS,
+    split_members: bool = True,
 ) -> DataFrame:
-    """Apply `kernel` to every tile of a group's `probes` with every tile of its `members`."""
+    """Apply `kernel` to every tile of a group's `probes` with every tile of its `members`.
+
+    Members that are known to be few can be kept in one tile, for a kernel that must see them all.
+    """
     is_probe = F.col("is_probe")
-    rows = probes.withColumn("is_probe", F.lit(True)).unionByName(members.withColumn("is_probe", F.lit(False)))
+    rows = stack([probes.withColumn("is_probe", F.lit(True)), members.withColumn("is_probe", F.lit(False))])
     sizes = rows.groupBy(group).agg(
         _tiles_for(F.count_if(is_probe), tile_rows).alias("probe_tiles"),
-        _tiles_for(F.count_if(~is_probe), tile_rows).alias("member_tiles"),
+        _tiles_for(F.count_if(~is_probe & split_members), tile_rows).alias("member_tiles"),
     )
 
     def by_side(for_probe: str, for_member: str) -> Column:

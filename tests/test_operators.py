@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -128,6 +129,16 @@ def test_half_reach_finds_nearly_all_neighbours_of_unstructured_points(spark):
     assert all(distance <= 2 * fifth[key] for key, _, _, distance in found)
 
 
+def test_the_broadcast_grows_only_with_the_root_of_the_cells(spark):
+    points = np.random.default_rng(7).normal(size=(4000, 3))
+    table = small_table(spark, enumerate(points.tolist()), {"key": "bigint", "vector": "array<double>"})
+    with patch.object(spark.sparkContext, "broadcast", wraps=spark.sparkContext.broadcast) as broadcast:
+        found = tuples(nearest_neighbors(table, "key", "vector", 5, reach=0.5, cell_rows=10))
+    assert [len(call.args[0]) for call in broadcast.call_args_list] == [20]
+    fifth = [np.partition(np.linalg.norm(points - point, axis=1), 5)[5] for point in points]
+    assert len(found) == 20_000 and np.mean([distance <= fifth[key] + 1e-12 for key, _, _, distance in found]) > 0.9
+
+
 def test_a_short_reach_still_fills_every_list(spark):
     points = np.random.default_rng(6).normal(size=(300, 3))
     table = small_table(spark, enumerate(points.tolist()), {"key": "bigint", "vector": "array<double>"})
