@@ -5,13 +5,14 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
-from hearthline.catalog import SOURCES
-from hearthline.jobs import panel_build, staging, view_export
+from hearthline.catalog import NATIONAL_SERIES, SOURCES, START_DATE
+from hearthline.jobs import panel_build, panel_refresh, staging, view_export
 from hearthline.plans.ingestion import acquire_all_sources
 from hearthline.plans.registry import all_queries
 from hearthline.session import build_session
@@ -32,26 +33,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("hearthline").setLevel(logging.INFO)
     try:
         return options.command(options)
-    except UsageError as error:
+    except (UsageError, panel_build.UnusablePanelError) as error:
         parser.error(str(error))
 
 
 def _acquire(options: argparse.Namespace) -> int:
     """Stage the landed downloads as CSV tables."""
-    report = acquire_all_sources(build_session(), options.data_dir, options.output_dir, options.source or SOURCES)
+    choices = options.source or SOURCES, options.since, options.series, options.survey_years
+    report = acquire_all_sources(build_session(), options.data_dir, options.output_dir, *choices)
     report.show(truncate=False)
     return _status(report.where(report.status != "ok"))
 
 
 def _stage_wide(options: argparse.Namespace) -> int:
     """Stage the index from the first readable of some large wide CSV files."""
-    staging.stage_wide_index(build_session(), options.paths, options.output_dir)
+    staging.stage_wide_index(build_session(), options.paths, options.output_dir, options.since)
     return 0
 
 
 def _build(options: argparse.Namespace) -> int:
     """Clean and merge the staged CSV tables into the stored panel."""
-    panel = panel_build.build_from_csv(build_session(), options.staged_dir, options.output_dir, options.splittable)
+    folders = options.staged_dir, options.output_dir
+    panel = panel_build.build_from_csv(build_session(), *folders, options.splittable, options.date_format)
     print(f"stored {panel.count()} panel rows in {options.output_dir}")
     return 0
 
@@ -66,15 +69,19 @@ def _check(options: argparse.Namespace) -> int:
 def _export(options: argparse.Namespace) -> int:
     """Write the data behind all dashboard views from the stored panel."""
     spark = build_session()
-    table = panel_build.panel_table(spark, options.output_dir)
-    if table.is_empty():
-        raise UsageError(f"there are no panel rows in {options.output_dir}; build the panel first")
-    codes = read_postal_codes(spark, options.codes_dir or options.output_dir)
-    manifest = view_export.export_views(table.read(), codes, options.output_dir)
+    data_dir = options.codes_dir or options.output_dir
+    panel = panel_build.load_panel(spark, data_dir, options.output_dir)
+    manifest = view_export.export_views(panel, read_postal_codes(spark, data_dir), options.output_dir)
     manifest.orderBy("view_name", "setting").show(_REPORT_ROWS, truncate=False)
     return 0
 
 
+def _compact(options: argparse.Namespace) -> int:
+    """Fold the updates of the stored panel into its Parquet files, so that other tools see them too."""
+    panel_refresh.tracked_table(build_session(), options.output_dir).compact()
+    return 0
+
+
 def _list(_options: argparse.Namespace) -> int:
     """List the queries."""
     for name, query in all_queries().items():
@@ -114,9 +121,13 @@ def _argument(query: Callable, setting: str) -> tuple[str, object]:
 
 
 def _convert(text: str, kind: type) -> object:
+    if get_origin(kind) is UnionType:
+        return _convert(text, get_args(kind)[0])
     if get_origin(kind) is Sequence:
         return [_convert(item, get_args(kind)[0]) for item in text.split(";")]
-    return {int: int, float: float, bool: json.loads, datetime: datetime.fromisoformat}.get(kind, str)(text)
+    if kind in (date, datetime):
+        return kind.fromisoformat(text)
+    return json.loads(text) if kind is bool else kind(text)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -132,11 +143,17 @@ def _parser() -> argparse.ArgumentParser:
 
     acquire = add("acquire", _acquire, "data_dir", "output_dir")
     acquire.add_argument("--source", action="append", choices=SOURCES, help="stage only this source; may be repeated")
+    acquire.add_argument("--series", nargs="+", default=NATIONAL_SERIES, metavar="ID", help="the series to stage")
+    acquire.add_argument("--survey-years", nargs="+", type=int, metavar="YEAR", help="stage only these survey years")
     stage_wide = add("stage-wide", _stage_wide, "output_dir")
     stage_wide.add_argument("paths", nargs="+", help="CSV files, in order of preference")
+    for command in (acquire, stage_wide):
+        command.add_argument("--since", type=date.fromisoformat, default=START_DATE, help="the first day to stage")
     build = add("build", _build, "staged_dir", "output_dir")
     build.add_argument("--splittable", action="store_true", help="no cell has a line break, so split large files")
+    build.add_argument("--date-format", metavar="PATTERN", help="how dates are spelt, such as MM/dd/yyyy")
     add("check", _check, "output_dir")
+    add("compact", _compact, "output_dir")
     export = add("export", _export, "output_dir")
     export.add_argument("--codes-dir", help="folder with region_codes.parquet; by default, regions are U.S. states")
     add("list", _list)

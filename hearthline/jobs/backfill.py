@@ -1,7 +1,7 @@
 """Fill the stored panel year by year, and resume with the missing years after a stop."""
 
 import logging
-from datetime import MAXYEAR
+from datetime import MAXYEAR, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from hearthline.analytics.panel import build_panel
 from hearthline.jobs.panel_build import panel_table
 from hearthline.operators.timeseries import years_in
 from hearthline.session import materialize, small_table
-from hearthline.sources.files import Marker, list_names
+from hearthline.sources.files import Marker, list_names, now
 
 log = logging.getLogger(__name__)
 
@@ -22,18 +22,25 @@ def backfill(
     """Store the survey years that are not yet complete, earliest first and up to `through_year`; return them.
 
     The sources are read once for all missing years. A year is recorded as complete only after it is written, and
-    writing replaces the year, so one that was cut short is redone and never doubled.
+    writing replaces the year, so one that was cut short is redone and never doubled. The panel is marked complete
+    once no year is missing, as of the first run, since later runs do not revisit its years.
     """
-    spark = index.sparkSession
+    spark, started = index.sparkSession, now()
     completed = completed_years(spark, output_dir)
     run = max(completed.values(), default=0) + 1
-    years = [year for year in years_in(with_year(survey)) if year not in completed and year <= through_year]
+    missing = [year for year in years_in(with_year(survey)) if year not in completed]
+    years = [year for year in missing if year <= through_year]
+    table, first_run = panel_table(spark, output_dir), Marker(spark, f"{output_dir}/completed_years/started")
+    if not completed or not first_run.read():
+        first_run.write(started.isoformat())
     if years:
         panel = materialize(build_panel(series, survey, index, years))
         for year in years:
-            panel_table(spark, output_dir).overwrite_years(panel.where(F.col("year") == year))
+            table.overwrite_years(panel.where(F.col("year") == year))
             _ledger_entry(spark, output_dir, year).write(str(run))
             log.info("run %d stored the year %d", run, year)
+    if years == missing and not table.complete_as_of():
+        table.mark_complete(datetime.fromisoformat(first_run.read()))
     return years
 
 

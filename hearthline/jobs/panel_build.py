@@ -1,47 +1,76 @@
 """Build the panel, store it as `panel.parquet` with an export in `panel.csv`, and check it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import schemas
-from hearthline.analytics.panel import build_panel
+from hearthline.analytics.panel import PANEL_KEY, build_panel
 from hearthline.analytics.quality import panel_report
 from hearthline.catalog import SOURCES
 from hearthline.jobs.staging import stage_and_quarantine
 from hearthline.session import run_together
 from hearthline.sources.csv_files import write_csv
-from hearthline.sources.files import Marker
+from hearthline.sources.files import Marker, now
 from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
 from hearthline.sources.stored import YearlyTable, store
-from hearthline.sources.tables import read_staged
+from hearthline.sources.tables import read_staged, staged_since
+
+
+class UnusablePanelError(RuntimeError):
+    """A stored panel is absent, unfinished, or older than the staged tables."""
 
 
 def panel_table(spark: SparkSession, output_dir: str) -> YearlyTable:
-    """The stored panel of an output folder."""
-    return YearlyTable(spark, f"{output_dir}/panel.parquet", schemas.PANEL)
+    """The stored panel of an output folder, with any further series that it was built with."""
+    table = YearlyTable(spark, f"{output_dir}/panel.parquet", schemas.PANEL, PANEL_KEY)
+    series = {name: kind for name, kind in table.stored_types().items() if kind == "double"}
+    return replace(table, schema={**schemas.PANEL, **series})
+
+
+def store_panel(spark: SparkSession, read_sources: Callable[[], Sequence[DataFrame]], output_dir: str) -> DataFrame:
+    """Replace the stored panel with that of the staged series, survey and index; mark it complete, and return it."""
+    started = now()
+    panel = build_panel(*read_sources())
+    table = YearlyTable(spark, f"{output_dir}/panel.parquet", dict(panel.dtypes), PANEL_KEY)
+    table.overwrite(panel)
+    table.mark_complete(started)
+    return table.read()
 
 
-def load_panel(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:
-    """A folder's panel, or some years of it: the stored one if there is one, or else built from its staged tables."""
-    table = panel_table(spark, data_dir)
-    if table.is_empty():
+def load_panel(
+    spark: SparkSession, data_dir: str, panel_dir: str | None = None, years: Sequence[int] | None = None
+) -> DataFrame:
+    """The panel, or some years of it, built from the staged tables of `data_dir` or else as stored in `panel_dir`.
+
+    A stored panel is refused unless the job that wrote it has finished, and began after the last change to any staged
+    table in `data_dir`.
+    """
+    if panel_dir is None:
         return build_panel(*read_staged(spark, data_dir), years)
+    table = panel_table(spark, panel_dir)
+    if (as_of := table.complete_as_of()) is None:
+        raise UnusablePanelError(f"{panel_dir} holds no finished panel; build it, or resume the job that was stopped")
+    if staged_since(spark, data_dir, as_of):
+        raise UnusablePanelError(f"rows were staged in {data_dir} after the panel in {panel_dir} was made; refresh it")
     return table.read() if years is None else table.read().where(F.col("year").isin(list(years)))
 
 
-def build_from_csv(spark: SparkSession, input_dir: str, output_dir: str, splittable: bool = False) -> DataFrame:
+def build_from_csv(
+    spark: SparkSession, input_dir: str, output_dir: str, splittable: bool = False, date_format: str | None = None
+) -> DataFrame:
     """Clean and merge the three staged CSV tables of `input_dir`, replace both outputs, and return the stored panel.
 
-    A missing column fails the job before anything is written. Set `splittable` for large single files whose cells
-    hold no line breaks; tables that this library stages are already spread over many files.
+    Series beyond the six national ones become further columns. A missing column fails the job before anything is
+    written. Set `splittable` for large single files whose cells hold no line breaks; tables that this library stages
+    are already spread over many files. Dates are yyyy-MM-dd, unless `date_format` gives another Spark pattern.
     """
-    readers = [partial(read_staged_csv, spark, staged_csv_path(input_dir, name), name, splittable) for name in SOURCES]
-    table = panel_table(spark, output_dir)
-    table.overwrite(build_panel(*run_together(spark, readers)))
-    stored = table.read()
+    read = partial(read_staged_csv, spark, splittable=splittable, date_format=date_format)
+    readers = [partial(read, staged_csv_path(input_dir, name), name) for name in SOURCES]
+    stored = store_panel(spark, partial(run_together, spark, readers), output_dir)
     write_csv(stored, f"{output_dir}/panel.csv")
     return stored
 
@@ -68,7 +97,7 @@ def build_from_downloads(spark: SparkSession, downloads: Mapping[str, DataFrame]
 def check_stored_panel(spark: SparkSession, output_dir: str) -> DataFrame:
     """Check the stored panel, with the columns that its files really have, and store the report beside it."""
     table = panel_table(spark, output_dir)
-    panel = table.read() if table.is_empty() else spark.read.parquet(table.path)
+    panel = replace(table, schema=table.stored_types() or table.schema).read()
     return store(panel_report(panel), f"{output_dir}/panel_quality.parquet")
 
 

@@ -1,6 +1,7 @@
 """Bring a stored panel up to date by recomputing only the regions and years that new rows concern."""
 
 from collections.abc import Iterable
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from hearthline.session import materialize
 from hearthline.sources.stored import YearlyTable
 
 # Beside the panel's columns: the last increment that changed a row, and how. A full build leaves both null.
-_TRACKED_PANEL = {**schemas.PANEL, "changed_since": "timestamp_ntz", "change": "string"}
+_TRACKING = {"changed_since": "timestamp_ntz", "change": "string"}
 
 
 def store_panel_before(
@@ -28,7 +29,7 @@ def store_panel_before(
     """Replace the stored panel with the one that the survey and index rows loaded before `moment` give."""
     is_earlier = F.col("loaded_at") < wall_clock(moment)
     panel = build_panel(series, survey.where(is_earlier), index.where(is_earlier))
-    panel_table(index.sparkSession, output_dir).overwrite(panel)
+    replace(panel_table(index.sparkSession, output_dir), schema=dict(panel.dtypes)).overwrite(panel)
 
 
 def apply_increment(
@@ -66,11 +67,13 @@ def apply_increment(
     )
     rows = merge_sources(national_means(clean_series(series)), survey_rows.withColumns(published_rates()), changed)
 
-    table = _tracked_table(index.sparkSession, output_dir)
-    table.upsert(rows, PANEL_KEY)
+    table = tracked_table(index.sparkSession, output_dir)
+    table.upsert(rows)
     outcome = F.when(F.col("changed_since") == wall_clock(since), F.col("change")).otherwise("unchanged")
     return table.read().select(*schemas.PANEL, outcome.alias("outcome"))
 
 
-def _tracked_table(spark: SparkSession, output_dir: str) -> YearlyTable:
-    return YearlyTable(spark, panel_table(spark, output_dir).path, _TRACKED_PANEL)
+def tracked_table(spark: SparkSession, output_dir: str) -> YearlyTable:
+    """The stored panel, with the columns in which increments leave their mark."""
+    table = panel_table(spark, output_dir)
+    return replace(table, schema={**table.schema, **_TRACKING})

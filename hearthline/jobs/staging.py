@@ -17,7 +17,7 @@ from hearthline.analytics.series import side_by_side
 from hearthline.catalog import NATIONAL_SERIES, SOURCES, START_DATE
 from hearthline.session import materialize, run_together, small_table
 from hearthline.sources import index, series, survey
-from hearthline.sources.csv_files import read_written_csv, write_csv
+from hearthline.sources.csv_files import write_csv
 from hearthline.sources.downloads import SourceUnavailableError
 from hearthline.sources.files import Marker
 from hearthline.sources.quarantine import quarantine
@@ -53,12 +53,21 @@ class Report:
 
 @dataclass(frozen=True)
 class StagedSource:
-    """A source's rows, as read back from its staged CSV, and its report."""
+    """The rows that were staged for a source, and its report."""
 
     rows: DataFrame
     report: Report
 
 
+@dataclass(frozen=True)
+class Selection:
+    """What to stage: series and index from `since` on, these series, and these survey years or else all."""
+
+    since: date = START_DATE
+    series_ids: Sequence[str] = NATIONAL_SERIES
+    survey_years: Sequence[int] | None = None
+
+
 def first_rows(rows: DataFrame, order: Sequence[str], count: int = SAMPLE_ROWS) -> DataFrame:
     """The first rows by `order`, nulls last. The other columns break ties, so every run takes the same sample."""
     columns = [*order, *[name for name in rows.columns if name not in order]]
@@ -73,15 +82,17 @@ def stage_series(
     missing = set(series_ids) - {row.series_id for row in newest.select("series_id").collect()}
     if missing:
         raise SourceUnavailableError(f"no readable response for the series {', '.join(sorted(missing))}")
-    rows = side_by_side(series.flatten(newest, since), series_ids)
-    return _stage(rows.orderBy("obs_date"), "series", output_dir, ["obs_date"])
+    rows = materialize(side_by_side(series.flatten(newest, since), series_ids))
+    return _stage(rows, "series", output_dir, ["obs_date"])
 
 
-def stage_survey(payloads: DataFrame, output_dir: str) -> StagedSource:
-    """Stage the rows of all readable survey responses, and quarantine the others."""
+def stage_survey(payloads: DataFrame, output_dir: str, years: Sequence[int] | None = None) -> StagedSource:
+    """Stage the rows of the readable survey responses, of all years or of the given ones; quarantine the others."""
+    if years is not None:
+        payloads = payloads.where(F.col("survey_year").isin(list(years)))
     # Parsed in full first, so that a failure to read the downloads leaves the earlier files alone.
     rows = materialize(survey.stacked_rows(payloads))
-    staging = partial(_stage, rows, "survey", output_dir, ["year", "state_fips"])
+    staging = partial(_stage, rows, "survey", output_dir, ["year", "state_fips"], sort_all=False)
     staged, _ = run_together(payloads.sparkSession, [staging, partial(quarantine, payloads, "survey", output_dir)])
     return staged
 
@@ -104,9 +115,14 @@ def stage_wide_index(
     return _stage_long_index(read_first_available(spark, paths, since), output_dir)
 
 
-def stage_source(source: str, downloads: DataFrame, output_dir: str) -> StagedSource:
-    """Stage 'series', 'survey' or 'index' with its default settings."""
-    return {"series": stage_series, "survey": stage_survey, "index": stage_index}[source](downloads, output_dir)
+def stage_source(source: str, downloads: DataFrame, output_dir: str, chosen: Selection = Selection()) -> StagedSource:
+    """Stage the chosen part of 'series', 'survey' or 'index'."""
+    stages = {
+        "series": partial(stage_series, series_ids=chosen.series_ids, since=chosen.since),
+        "survey": partial(stage_survey, years=chosen.survey_years),
+        "index": partial(stage_index, since=chosen.since),
+    }
+    return stages[source](downloads, output_dir)
 
 
 def stage_and_quarantine(source: str, downloads: DataFrame, output_dir: str) -> None:
@@ -119,7 +135,11 @@ def stage_and_quarantine(source: str, downloads: DataFrame, output_dir: str) ->
 
 
 def acquire(
-    spark: SparkSession, downloads_of: Callable[[str], DataFrame], output_dir: str, sources: Sequence[str] = SOURCES
+    spark: SparkSession,
+    downloads_of: Callable[[str], DataFrame],
+    output_dir: str,
+    sources: Sequence[str] = SOURCES,
+    chosen: Selection = Selection(),
 ) -> DataFrame:
     """Stage the chosen sources side by side, and return one row for each that says what it delivered.
 
@@ -131,7 +151,7 @@ def acquire(
 
     def attempt(source: str) -> tuple:
         try:
-            report = stage_source(source, downloads_of(source), output_dir).report
+            report = stage_source(source, downloads_of(source), output_dir, chosen).report
         except Exception:
             log.exception("could not stage the %s", source)
             return source, "failed", None, None, None, None, None
@@ -144,16 +164,18 @@ def acquire(
 
 def _stage_long_index(rows: DataFrame, output_dir: str) -> StagedSource:
     # The id lets the sort split a name that many regions share.
-    order = ["region_name", "obs_date", "region_id"]
-    return _stage(rows.orderBy([F.asc_nulls_last(name) for name in order]), "index", output_dir, order)
+    return _stage(materialize(rows), "index", output_dir, ["region_name", "obs_date", "region_id"])
 
 
-def _stage(rows: DataFrame, source: str, output_dir: str, sample_order: Sequence[str]) -> StagedSource:
-    spark, path = rows.sparkSession, staged_csv_path(output_dir, source)
-    write_csv(rows, path)
-    staged = read_written_csv(spark, path, dict(rows.dtypes))
-    write_sample = partial(write_csv, first_rows(staged, sample_order), f"{output_dir}/{source}_sample.csv")
-    report, _ = run_together(spark, [partial(_report, staged), write_sample])
+def _stage(
+    staged: DataFrame, source: str, output_dir: str, order: Sequence[str], sort_all: bool = True
+) -> StagedSource:
+    """Write the table, its sample and its report side by side, from rows that are already parsed and materialized."""
+    spark = staged.sparkSession
+    table = staged.orderBy([F.asc_nulls_last(name) for name in order]) if sort_all else staged
+    write_table = partial(write_csv, table, staged_csv_path(output_dir, source))
+    write_sample = partial(write_csv, first_rows(staged, order), f"{output_dir}/{source}_sample.csv")
+    _, _, report = run_together(spark, [write_table, write_sample, partial(_report, staged)])
     summary = json.dumps(asdict(report), default=str)
     Marker(spark, f"{output_dir}/{source}_report.json").write(summary)
     log.info("staged the %s: %s", source, summary)

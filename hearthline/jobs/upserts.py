@@ -17,12 +17,11 @@ from hearthline.catalog import MEASURES
 from hearthline.functions.dates import month_number, month_start
 from hearthline.operators.selection import keep_last
 from hearthline.schemas import Schema, ddl
+from hearthline.session import materialize
 from hearthline.sources import index, survey
 from hearthline.sources.files import Marker
 from hearthline.sources.stored import YearlyTable
 
-DEFAULT_LABEL = "downloads"
-
 _STARTING_LABEL = ""
 
 
@@ -40,14 +39,18 @@ class CurrentTable:
         tracking = {"previous": F.lit(None).cast(self._table.schema["previous"]), "changed_in": F.lit(_STARTING_LABEL)}
         Marker(self.spark, f"{self.path}.started").run_once(lambda: self._table.overwrite(rows.withColumns(tracking)))
 
-    def merge(self, incoming: DataFrame, label: str) -> DataFrame:
+    def merge(self, incoming: DataFrame, label: str | None = None) -> DataFrame:
         """Replace or add the `incoming` rows, one for each key; nothing is deleted.
 
-        Returns the whole table, with each row's `outcome` and, as `previous`, its values before this merge.
+        Returns the whole table, with each row's `outcome` and, as `previous`, its values before this merge. Without a
+        `label`, the merge is named by a digest of the rows, so that other rows make another merge.
         """
         if label == _STARTING_LABEL:
-            raise ValueError("a merge needs a label")
-        self._table.merge(incoming, lambda stored, rows: self._combine(stored, rows, label))
+            raise ValueError("a merge's label cannot be empty")
+        incoming = materialize(incoming.select(*self.keys, F.struct(*self.values).alias("new")))
+        if label is None:
+            label = "{}:{}".format(*incoming.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())
+        self._table.upsert(self._changes(incoming, label))
         is_unchanged = F.col("changed_in") != label
         outcome = F.when(is_unchanged, "unchanged").when(F.col("previous").isNull(), "inserted").otherwise("updated")
         previous = F.when(is_unchanged, F.struct(*self.values)).otherwise(F.col("previous"))
@@ -56,18 +59,16 @@ class CurrentTable:
     @property
     def _table(self) -> YearlyTable:
         tracking = {"previous": f"struct<{ddl(self.values)}>", "changed_in": "string"}
-        return YearlyTable(self.spark, self.path, {**self.keys, **self.values, **tracking})
+        return YearlyTable(self.spark, self.path, {**self.keys, **self.values, **tracking}, list(self.keys))
 
-    def _combine(self, stored: DataFrame, incoming: DataFrame, label: str) -> DataFrame:
-        both = stored.join(incoming.select(*self.keys, F.struct(*self.values).alias("new")), list(self.keys), "full")
-        old, new = F.when(F.col("changed_in").isNotNull(), F.struct(*self.values)), F.col("new")
-        differs = new.isNotNull() & ~new.eqNullSafe(old)
-        changes = {**{name: new[name] for name in self.values}, "previous": old, "changed_in": F.lit(label)}
-        merged = {name: F.when(differs, value).otherwise(F.col(name)) for name, value in changes.items()}
-        return both.withColumns(merged)
+    def _changes(self, incoming: DataFrame, label: str) -> DataFrame:
+        """The incoming rows that differ from the stored ones, with what they replace."""
+        stored = self._table.near(incoming).select(*self.keys, F.struct(*self.values).alias("previous"))
+        changed = incoming.join(stored, list(self.keys), "left").where(~F.col("new").eqNullSafe(F.col("previous")))
+        return changed.select(*self.keys, "new.*", "previous", F.lit(label).alias("changed_in"))
 
 
-def upsert_index(staged: DataFrame, files: DataFrame, output_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+def upsert_index(staged: DataFrame, files: DataFrame, output_dir: str, label: str | None = None) -> DataFrame:
     """Merge downloaded home values into `index_current.parquet`, which starts with the staged monthly values.
 
     A month that the files list several times takes its largest positive value. An empty cell erases nothing.
@@ -83,7 +84,7 @@ def upsert_index(staged: DataFrame, files: DataFrame, output_dir: str, label: st
     return merged.select("region_id", "month_start", "zhvi", F.col("previous.zhvi").alias("previous_zhvi"), "outcome")
 
 
-def upsert_survey(staged: DataFrame, payloads: DataFrame, output_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
+def upsert_survey(staged: DataFrame, payloads: DataFrame, output_dir: str, label: str | None = None) -> DataFrame:
     """Merge downloaded survey rows into `survey_current.parquet`, which starts with the staged rows loaded last.
 
     The row fetched last replaces the stored one whole, even with nulls.

@@ -8,29 +8,30 @@ from hearthline.sources.series import current_observations
 from hearthline.sources.tables import read_downloads, read_staged, read_table
 
 
-def affordability_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_change(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """How each region's affordability changes between survey years, and whether values or incomes drive it."""
-    return affordability.affordability_change(load_panel(spark, data_dir))
+    return affordability.affordability_change(load_panel(spark, data_dir, panel_dir))
 
 
-def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def state_rollup(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """Affordability and ownership for states, divisions and the nation, weighted by households."""
-    return affordability.state_rollup(load_panel(spark, data_dir), read_table(spark, data_dir, "state_codes"))
+    panel = load_panel(spark, data_dir, panel_dir)
+    return affordability.state_rollup(panel, read_table(spark, data_dir, "state_codes"))
 
 
-def metric_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_distribution(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """How each metric is spread over regions in each year, and its value where the median household lives."""
-    return affordability.metric_distribution(load_panel(spark, data_dir))
+    return affordability.metric_distribution(load_panel(spark, data_dir, panel_dir))
 
 
-def affordability_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_inequality(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """Whether regions are drifting apart in affordability, and whether between states or within them."""
-    return affordability.inequality(load_panel(spark, data_dir))
+    return affordability.inequality(load_panel(spark, data_dir, panel_dir))
 
 
-def affordability_mobility(spark: SparkSession, data_dir: str) -> DataFrame:
+def affordability_mobility(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """How regions move between affordability quintiles from one survey year to the next."""
-    return affordability.quintile_moves(load_panel(spark, data_dir))
+    return affordability.quintile_moves(load_panel(spark, data_dir, panel_dir))
 
 
 def annual_panel_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +40,11 @@ def annual_panel_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     return affordability.interpolated_panel(cleaning.clean_survey(survey), cleaning.clean_index(index))
 
 
-def panel_regional_context(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_regional_context(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """The panel's regions and years, with each region's own economic indicators."""
     observations = current_observations(read_downloads(spark, data_dir, "series"))
     catalog = read_table(spark, data_dir, "series_catalog")
-    return affordability.regional_context(load_panel(spark, data_dir), observations, catalog)
+    return affordability.regional_context(load_panel(spark, data_dir, panel_dir), observations, catalog)
 
 
 def mortgage_burden_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,16 +53,16 @@ def mortgage_burden_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return mortgages.monthly_burden(cleaning.clean_series(series), cleaning.clean_survey(survey), index)
 
 
-def mortgage_burden_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def mortgage_burden_changes(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """How much of the change in a region's mortgage burden comes from home values, from rates and from incomes."""
-    return mortgages.burden_changes(load_panel(spark, data_dir))
+    return mortgages.burden_changes(load_panel(spark, data_dir, panel_dir))
 
 
-def rent_versus_own(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_versus_own(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """The monthly cost of renting against that of buying a typical home, by region and year."""
-    return mortgages.rent_versus_own(load_panel(spark, data_dir))
+    return mortgages.rent_versus_own(load_panel(spark, data_dir, panel_dir))
 
 
-def breakeven_mortgage_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def breakeven_mortgage_rate(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """The highest mortgage rate at which the median household can still afford the median home."""
-    return mortgages.breakeven_rates(load_panel(spark, data_dir))
+    return mortgages.breakeven_rates(load_panel(spark, data_dir, panel_dir))

@@ -1,39 +1,48 @@
-"""The data behind the dashboard's views."""
+"""The data behind the dashboard's views.
+
+Each query builds the part of the panel that it needs, unless `panel_dir` names the folder of a stored one.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import views
 from hearthline.catalog import DEFAULT_METRIC, DEFAULT_REGION, DEFAULT_YEAR
 from hearthline.functions.housing import has_positive_income_and_value
-from hearthline.jobs.panel_build import load_panel, panel_table
+from hearthline.jobs.panel_build import load_panel, store_panel
 from hearthline.jobs.view_export import export_views
-from hearthline.plans.panel import affordability_panel
 from hearthline.session import output_folder
-from hearthline.sources.tables import read_postal_codes
+from hearthline.sources.tables import read_postal_codes, read_staged
 
 
-def year_summary(spark: SparkSession, data_dir: str, years: Sequence[int] = (DEFAULT_YEAR, 2011)) -> DataFrame:
+def year_summary(
+    spark: SparkSession, data_dir: str, years: Sequence[int] = (DEFAULT_YEAR, 2011), panel_dir: str | None = None
+) -> DataFrame:
     """Five headline figures for each requested year."""
-    return views.year_summary(load_panel(spark, data_dir, years), years)
+    return views.year_summary(load_panel(spark, data_dir, panel_dir, years), years)
 
 
-def national_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def national_trend(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """The national mortgage rate and sale price for each panel year."""
-    return views.national_trend(load_panel(spark, data_dir))
+    return views.national_trend(load_panel(spark, data_dir, panel_dir))
 
 
-def panel_with_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_with_postal_codes(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """The whole panel with each region's map code, for mapping tools; null for a region that has none."""
-    return views.with_postal_codes(load_panel(spark, data_dir), read_postal_codes(spark, data_dir))
+    return views.with_postal_codes(load_panel(spark, data_dir, panel_dir), read_postal_codes(spark, data_dir))
 
 
 def metric_by_region(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, metric: str = DEFAULT_METRIC
+    spark: SparkSession,
+    data_dir: str,
+    year: int = DEFAULT_YEAR,
+    metric: str = DEFAULT_METRIC,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """The data for a map: one metric in one year, for every region that has a postal code."""
-    panel, codes = load_panel(spark, data_dir, [year]), read_postal_codes(spark, data_dir)
+    panel, codes = load_panel(spark, data_dir, panel_dir, [year]), read_postal_codes(spark, data_dir)
     return views.metric_by_region(panel, codes, [year], [metric]).drop("year", "metric")
 
 
@@ -44,17 +53,18 @@ def top_regions(
     metric: str = DEFAULT_METRIC,
     places: int = 10,
     lowest_first: bool = False,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """The least affordable regions of a year, or the highest or lowest by any metric."""
-    ranked = views.top_regions(load_panel(spark, data_dir, [year]), [year], [metric], places, lowest_first)
+    ranked = views.top_regions(load_panel(spark, data_dir, panel_dir, [year]), [year], [metric], places, lowest_first)
     return ranked.drop("year", "metric").orderBy("place").limit(places)
 
 
 def most_affordable_regions(
-    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, places: int = 10, panel_dir: str | None = None
 ) -> DataFrame:
     """The regions where a home costs the fewest years of income. Zero and negative figures are errors, not bargains."""
-    panel = load_panel(spark, data_dir, [year]).where(has_positive_income_and_value())
+    panel = load_panel(spark, data_dir, panel_dir, [year]).where(has_positive_income_and_value())
     ranked = views.top_regions(panel, [year], ["price_to_income_ratio"], places, lowest_first=True)
     return ranked.drop("year", "metric").orderBy("place").limit(places)
 
@@ -64,39 +74,43 @@ def region_history(
     data_dir: str,
     requests: Sequence[str] = ("Outlying Area", "Nowhere"),
     default_region: str = DEFAULT_REGION,
+    panel_dir: str | None = None,
 ) -> DataFrame:
     """Home value, income and their ratio over the years for each request; an unknown name gets the default region."""
-    return views.region_history(load_panel(spark, data_dir), requests, default_region)
+    return views.region_history(load_panel(spark, data_dir, panel_dir), requests, default_region)
 
 
-def region_mean_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_mean_values(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """Each region's mean and highest annual home value over the panel's years."""
-    return views.region_means(load_panel(spark, data_dir))
+    return views.region_means(load_panel(spark, data_dir, panel_dir))
 
 
-def dearest_regions(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+def dearest_regions(spark: SparkSession, data_dir: str, count: int = 15, panel_dir: str | None = None) -> DataFrame:
     """The regions that are most expensive on average over the panel's years."""
-    return views.dearest_regions(load_panel(spark, data_dir), count)
+    return views.dearest_regions(load_panel(spark, data_dir, panel_dir), count)
 
 
-def top_regions_over_time(spark: SparkSession, data_dir: str, count: int = 15) -> DataFrame:
+def top_regions_over_time(
+    spark: SparkSession, data_dir: str, count: int = 15, panel_dir: str | None = None
+) -> DataFrame:
     """The yearly home values of the regions that are most expensive on average."""
-    return views.top_regions_over_time(load_panel(spark, data_dir), count)
+    return views.top_regions_over_time(load_panel(spark, data_dir, panel_dir), count)
 
 
-def panel_region_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def panel_region_list(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """The regions that a user can pick, numbered in name order, with the years that each covers."""
-    return views.region_list(load_panel(spark, data_dir))
+    return views.region_list(load_panel(spark, data_dir, panel_dir))
 
 
-def leaderboards_all_years(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def leaderboards_all_years(
+    spark: SparkSession, data_dir: str, places: int = 10, panel_dir: str | None = None
+) -> DataFrame:
     """The highest and the lowest regions for every year and metric."""
-    return views.leaderboards(load_panel(spark, data_dir), places)
+    return views.leaderboards(load_panel(spark, data_dir, panel_dir), places)
 
 
 def view_export_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the panel, export all six views from it for every year, metric and region, and return the manifest."""
     folder = output_folder(spark, output_dir)
-    table = panel_table(spark, folder)
-    table.overwrite(affordability_panel(spark, data_dir))
-    return export_views(table.read(), read_postal_codes(spark, data_dir), folder)
+    panel = store_panel(spark, partial(read_staged, spark, data_dir), folder)
+    return export_views(panel, read_postal_codes(spark, data_dir), folder)

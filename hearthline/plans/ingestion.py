@@ -1,11 +1,12 @@
 """From landed downloads to staged tables."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.catalog import SOURCES
+from hearthline.catalog import NATIONAL_SERIES, SOURCES, START_DATE
 from hearthline.jobs import staging, upserts
 from hearthline.session import output_folder, run_together
 from hearthline.sources import index, survey
@@ -13,26 +14,45 @@ from hearthline.sources.quarantine import quarantine, read_quarantine
 from hearthline.sources.tables import read_downloads, read_table
 
 
-def ingest_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage the six national series side by side, with one row for each date."""
-    return staging.stage_series(read_downloads(spark, data_dir, "series"), output_folder(spark, output_dir)).rows
+def ingest_series(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    series_ids: Sequence[str] = NATIONAL_SERIES,
+    since: date = START_DATE,
+) -> DataFrame:
+    """Stage the six national series, or any others, side by side, with one row for each date."""
+    payloads = read_downloads(spark, data_dir, "series")
+    return staging.stage_series(payloads, output_folder(spark, output_dir), series_ids, since).rows
 
 
-def ingest_survey(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage all survey years in one typed table with the two derived rates."""
-    return staging.stage_survey(read_downloads(spark, data_dir, "survey"), output_folder(spark, output_dir)).rows
+def ingest_survey(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, survey_years: Sequence[int] | None = None
+) -> DataFrame:
+    """Stage all survey years, or the chosen ones, in one typed table with the two derived rates."""
+    payloads = read_downloads(spark, data_dir, "survey")
+    return staging.stage_survey(payloads, output_folder(spark, output_dir), survey_years).rows
 
 
-def ingest_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_index(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date = START_DATE
+) -> DataFrame:
     """Stage the wide home-value files as one long table with a row for each region and month."""
-    return staging.stage_index(read_downloads(spark, data_dir, "index"), output_folder(spark, output_dir)).rows
+    return staging.stage_index(read_downloads(spark, data_dir, "index"), output_folder(spark, output_dir), since).rows
 
 
 def acquire_all_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, sources: Sequence[str] = SOURCES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    sources: Sequence[str] = SOURCES,
+    since: date = START_DATE,
+    series_ids: Sequence[str] = NATIONAL_SERIES,
+    survey_years: Sequence[int] | None = None,
 ) -> DataFrame:
     """Stage all sources, or the chosen ones, going on when one fails; report what each delivered."""
-    return staging.acquire(spark, partial(read_downloads, spark, data_dir), output_folder(spark, output_dir), sources)
+    downloads_of, chosen = partial(read_downloads, spark, data_dir), staging.Selection(since, series_ids, survey_years)
+    return staging.acquire(spark, downloads_of, output_folder(spark, output_dir), sources, chosen)
 
 
 def payload_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +78,7 @@ def index_source_choice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def index_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = upserts.DEFAULT_LABEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Merge downloaded home values into the stored table of current monthly values."""
     staged, files = read_table(spark, data_dir, "index_staged"), read_downloads(spark, data_dir, "index")
@@ -66,7 +86,7 @@ def index_upsert(
 
 
 def survey_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str = upserts.DEFAULT_LABEL
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, label: str | None = None
 ) -> DataFrame:
     """Merge downloaded survey rows into the stored table that has one current row for each region and year."""
     staged, payloads = read_table(spark, data_dir, "survey_staged"), read_downloads(spark, data_dir, "survey")

@@ -1,78 +1,112 @@
 """The streaming jobs. Given the same `output_dir` again, a job resumes.
 
 Each reads what has landed so far and ends, unless `every` names an interval such as '10 minutes' at which to go on.
+A backlog is worked off in batches of at most `batch_bytes` of files, each of which is committed before the next.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.session import output_folder
-from hearthline.sources.tables import read_table, stream_table
+from hearthline.sources.tables import BATCH_BYTES, read_table, stream_table
 from hearthline.streaming import alerts, downloads, monthly_close, panel
 from hearthline.streaming.runner import StreamOutput
 
 
 def stream_clean_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Clean home-value rows as they arrive, and append each distinct row exactly once."""
-    index = stream_table(spark, data_dir, "index_staged")
+    index = stream_table(spark, data_dir, "index_staged", batch_bytes)
     return panel.cleaned_index(index, _output(spark, output_dir, every)).finish()
 
 
 def stream_annual_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each region's yearly mean home value up to date."""
-    index = stream_table(spark, data_dir, "index_staged")
+    index = stream_table(spark, data_dir, "index_staged", batch_bytes)
     return panel.annual_home_values(index, _output(spark, output_dir, every)).finish()
 
 
 def stream_panel(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the panel up to date from survey and index rows that arrive independently."""
     series = read_table(spark, data_dir, "series_staged")
-    survey, index = stream_table(spark, data_dir, "survey_staged"), stream_table(spark, data_dir, "index_staged")
+    survey = stream_table(spark, data_dir, "survey_staged", batch_bytes)
+    index = stream_table(spark, data_dir, "index_staged", batch_bytes)
     return panel.live_panel(series, survey, index, _output(spark, output_dir, every)).finish()
 
 
 def stream_price_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Raise one alert each time a region's home values fall a tenth below their previous peak."""
-    index = stream_table(spark, data_dir, "index_staged")
+    index = stream_table(spark, data_dir, "index_staged", batch_bytes)
     return alerts.standing_alerts(index, _output(spark, output_dir, every)).finish()
 
 
 def stream_monthly_close(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Publish each state's monthly mean home value from the rows that arrive on time, and set late rows aside."""
-    index = stream_table(spark, data_dir, "index_staged")
+    index = stream_table(spark, data_dir, "index_staged", batch_bytes)
     return monthly_close.monthly_close(index, _output(spark, output_dir, every)).finish()
 
 
 def stream_series_latest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the latest published value of every series observation, in whatever order responses land."""
-    payloads = stream_table(spark, data_dir, "series_payloads")
+    payloads = stream_table(spark, data_dir, "series_payloads", batch_bytes)
     return downloads.latest_observations(payloads, _output(spark, output_dir, every)).finish()
 
 
 def stream_survey_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Parse and clean survey responses as they land, and quarantine those that cannot be read."""
-    payloads = stream_table(spark, data_dir, "survey_payloads")
+    payloads = stream_table(spark, data_dir, "survey_payloads", batch_bytes)
     return downloads.cleaned_survey(payloads, _output(spark, output_dir, every)).finish()
 
 
 def stream_fetch_rate(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Watch series downloads minute by minute for failures and for breaches of the provider's limit."""
-    payloads = stream_table(spark, data_dir, "series_payloads")
+    payloads = stream_table(spark, data_dir, "series_payloads", batch_bytes)
     return downloads.fetch_rate(payloads, _output(spark, output_dir, every)).finish()
 
 

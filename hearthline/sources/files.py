@@ -1,8 +1,8 @@
 """Look up paths and keep small bookkeeping files, on whatever file system Spark keeps its tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +25,17 @@ def written_at(spark: SparkSession, path: str) -> datetime:
     return datetime(1970, 1, 1) + timedelta(milliseconds=file_system.getFileStatus(location).getModificationTime())
 
 
+def now() -> datetime:
+    """The present moment, in UTC without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def changed_since(spark: SparkSession, paths: Sequence[str], moment: datetime) -> bool:
+    """Whether any of these files, or any data file in these folders, was written after a moment. Reads no content."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return not files.where(files.modificationTime > moment.replace(tzinfo=UTC)).isEmpty()
+
+
 def list_names(spark: SparkSession, pattern: str) -> list[str]:
     """The names, without their folder, of the files that match `pattern`."""
     file_system, location = _locate(spark, pattern)
@@ -59,13 +70,16 @@ class Marker:
         finally:
             stream.close()
 
+    def clear(self) -> None:
+        """Forget the recorded line, if there is one."""
+        if self.read():
+            self.write("")
+
     def run_once(self, step: Callable[[], object], version: str = "done") -> bool:
         """Run `step` unless it has already finished for this `version` of its input; tell whether it ran."""
-        recorded = self.read()
-        if recorded == version:
+        if self.read() == version:
             return False
-        if recorded:
-            self.write("")
+        self.clear()
         step()
         self.write(version)
         return True

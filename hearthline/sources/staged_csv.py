@@ -1,5 +1,7 @@
 """Staged CSV tables, written by this library or by another tool."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,16 +18,21 @@ _OTHER_NAMES = {
     "index": {"date": "obs_date", **INDEX_CODEBOOK},
 }
 
+_SERIES_ID = re.compile(r"[A-Za-z0-9]\w*")
+
 
 def staged_csv_path(folder: str, source: str) -> str:
     """Where a source is staged, and where the panel build looks for it."""
     return f"{folder}/{source}_staged.csv"
 
 
-def read_staged_csv(spark: SparkSession, path: str, source: str, splittable: bool = False) -> DataFrame:
+def read_staged_csv(
+    spark: SparkSession, path: str, source: str, splittable: bool = False, date_format: str | None = None
+) -> DataFrame:
     """The columns that the cleaner of 'series', 'survey' or 'index' needs, found by header name in any order.
 
-    Other columns are ignored. An absent one fails at once, before any job writes.
+    An absent one fails at once, before any job writes. Other columns are ignored, except that in the series each one
+    that is named like a series id is a further series. Dates are yyyy-MM-dd, or follow the Spark pattern `date_format`.
     """
     text = read_csv_text(spark, path, splittable)
     if source == "index" and "RegionName" in text.columns:
@@ -35,4 +42,15 @@ def read_staged_csv(spark: SparkSession, path: str, source: str, splittable: boo
     renames = {other: name for other, name in _OTHER_NAMES[source].items() if name not in text.columns}
     text = text.toDF(*[renames.get(name, name) for name in text.columns])
     schemas.require_columns(text, _SCHEMAS[source], path)
-    return typed_columns(text, _SCHEMAS[source])
+    if date_format and "obs_date" in _SCHEMAS[source]:
+        # A date that does not follow the pattern is left as it is, to be refused like any other bad date.
+        respelt = F.try_to_date("obs_date", date_format).cast("string")
+        text = text.withColumn("obs_date", F.coalesce(respelt, "obs_date"))
+    further = _further_series(text.columns) if source == "series" else []
+    return typed_columns(text, {**_SCHEMAS[source], **dict.fromkeys(further, "string")})
+
+
+def _further_series(header: list[str]) -> list[str]:
+    """Lower-cased names that are neither the panel's own columns, nor load times, nor stand-ins for blank names."""
+    taken = {*schemas.PANEL, "obs_date", "date", "loaded_at"}
+    return [name.lower() for name in header if _SERIES_ID.fullmatch(name) and name.lower() not in taken]

@@ -1,18 +1,27 @@
-"""Plain Parquet tables that jobs replace, or update one partition at a time."""
+"""Parquet tables that jobs replace whole, or update at the cost of the rows that change."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.joins import without_keys
+from hearthline.operators.joins import skew_join, without_keys
 from hearthline.schemas import Schema, ddl
-from hearthline.session import materialize, small_table
-from hearthline.sources.files import Marker, path_exists
+from hearthline.session import run_together, small_table
+from hearthline.sources.files import Marker, list_names, path_exists, size_in_bytes
 
 _PUBLISHING = "publishing"
 
+# Changes are folded into the table once there are this many sets of them, or they outweigh it and this many bytes.
+_MOST_CHANGE_SETS = 500
+_SMALL_CHANGE_BYTES = 64 * 2**20
+
+# A lookup hands up to this many values of a key column to the scan, which can then skip files and pages.
+_MOST_LISTED_VALUES = 200
+
 
 def store(rows: DataFrame, path: str) -> DataFrame:
     """Replace the unpartitioned Parquet table at `path`, and return it as stored."""
@@ -22,76 +31,136 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class YearlyTable:
-    """A Parquet table partitioned by its non-null `year` column. It takes one writer at a time.
+    """A Parquet table partitioned by its non-null `year` and sorted by its `keys`. It takes one writer at a time.
 
-    Any Parquet reader can open it. An update rewrites only the years that it touches. Spark can neither
-    overwrite files that it is reading nor swap several partitions at once, so the new years are first written
-    beside the table. If a job stops while they are being copied in, the next update finishes the copy.
+    An update writes only its own rows, as the next numbered set under `_changes/`, and then marks the set as done.
+    `read` gives each key's rows from the last finished set that has any. Other Parquet readers skip that folder, and
+    see the table as of the last `compact`.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
+    keys: Sequence[str]
 
     def is_empty(self) -> bool:
-        """Whether no year has been stored yet."""
-        return not path_exists(self.spark, f"{self.path}/year=*")
+        """Whether no row has been stored yet."""
+        return not path_exists(self.spark, f"{self._current_path()}/year=*")
 
     def read(self) -> DataFrame:
-        """The stored rows; none if nothing has been stored yet."""
-        return small_table(self.spark, [], self.schema) if self.is_empty() else self._read(self.path)
+        """The current rows; none if nothing has been stored yet."""
+        path = self._current_path()
+        if self.is_empty():
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
+        if not (numbers := self._change_sets(path)):
+            return rows
+        reader = self.spark.read.schema(ddl({**self.schema, "change_set": "int"}))
+        changes = reader.parquet(*[f"{path}/_changes/{number}" for number in numbers])
+        latest = changes
+        if len(numbers) > 1:
+            keyed = changes.withColumn("whole_key", F.struct(*self.keys))
+            last_sets = keyed.groupBy("whole_key").agg(F.max("change_set").alias("change_set"))
+            latest = skew_join(keyed, last_sets, ["whole_key", "change_set"], "left_semi")
+        return without_keys(rows, changes, self.keys).unionByName(latest.select(*self.schema))
+
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The current rows, less those that the scan can skip since `wanted` has not their year or their first key."""
+        rows = self.read()
+        names = [] if self.is_empty() else [name for name in wanted.columns if name in ("year", self.keys[0])]
+        listings = [partial(wanted.select(name).distinct().take, _MOST_LISTED_VALUES + 1) for name in names]
+        for name, listed in zip(names, run_together(self.spark, listings)):
+            if len(listed) <= _MOST_LISTED_VALUES:
+                rows = rows.where(F.col(name).isin([row[0] for row in listed]))
+        return rows
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in all of its columns."""
+        return skew_join(self.near(wanted), wanted.distinct(), wanted.columns, "left_semi").select(*self.schema)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        if self._state.read() == _PUBLISHING:
-            self._state.write("")
         self._write(rows.hint("rebalance", "year"), self.path, "static")
+        self._state.clear()
 
     def overwrite_years(self, rows: DataFrame) -> None:
         """Replace the years that occur in `rows`, which must not be read from this table."""
+        self.compact()
+        self._completion(self.path).clear()
         self._write(rows.hint("rebalance", "year"), self.path, "dynamic")
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the years that occur in `changes` with `combine(their stored rows, changes)`.
-
-        A stopped merge can be run again, provided that combining the same changes twice has no further effect.
-        """
-        self.finish_stopped_merge()
+    def upsert(self, rows: DataFrame) -> None:
+        """Put `rows` in place of all stored rows with the same keys. Doing so twice has no further effect."""
+        self._finish_stopped_compaction()
         if self.is_empty():
-            self.overwrite(combine(self.read(), changes))
+            self.overwrite(rows)
+            return
+        number = len(self._change_sets(self.path)) + 1
+        changes = rows.select(*self.schema, F.lit(number).alias("change_set")).hint("rebalance")
+        if store(changes.sortWithinPartitions(*self.keys), f"{self.path}/_changes/{number}").isEmpty():
             return
-        changes = materialize(changes)
-        years = [row.year for row in changes.select("year").distinct().collect()]
-        if years:
-            merged = combine(self.read().where(F.col("year").isin(years)), changes)
-            self._write(merged.hint("rebalance", "year"), self._pending_path, "static")
+        self._commit(number)
+        size = size_in_bytes(self.spark, f"{self.path}/_changes")
+        outweighed = size > _SMALL_CHANGE_BYTES and 2 * size > size_in_bytes(self.spark, self.path)
+        if outweighed or number >= _MOST_CHANGE_SETS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Fold the changes into the table. DataFrames that were read from it before can no longer be used.
+
+        Spark cannot overwrite files that it is reading, so the result is first written beside the table. While it is
+        being copied in, and if that is stopped, `read` goes to the copy.
+        """
+        self._finish_stopped_compaction()
+        if self._change_sets(self.path):
+            self._write(self.read().hint("rebalance", "year"), self._pending_path, "static")
+            self._completion(self._pending_path).write(self._completion(self.path).read())
             self._state.write(_PUBLISHING)
             self._publish()
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Put `rows` in place of all stored rows with the same keys. The keys must determine the year."""
-        self.merge(rows, lambda stored, new: without_keys(stored, new, keys).unionByName(new.select(*self.schema)))
+    def mark_complete(self, as_of: datetime) -> None:
+        """Record that the table reflects all input that had landed by then. Overwriting any of it revokes that."""
+        self._completion(self._current_path()).write(as_of.isoformat())
 
-    def finish_stopped_merge(self) -> None:
-        """Copy in the years that a stopped merge had prepared, if there are any."""
-        if self._state.read() == _PUBLISHING:
-            self._publish()
+    def complete_as_of(self) -> datetime | None:
+        """The moment given to `mark_complete`; None for a table that may be missing rows."""
+        recorded = self._completion(self._current_path()).read()
+        return datetime.fromisoformat(recorded) if recorded else None
 
-    @property
-    def _pending_path(self) -> str:
-        return f"{self.path}.pending"
+    def stored_types(self) -> Schema:
+        """The columns that the table's files really have."""
+        return {} if self.is_empty() else dict(self.spark.read.parquet(self._current_path()).dtypes)
 
     @property
     def _state(self) -> Marker:
         return Marker(self.spark, f"{self.path}.state")
 
-    def _publish(self) -> None:
-        self._write(self._read(self._pending_path), self.path, "dynamic")
-        self._state.write("")
+    @property
+    def _pending_path(self) -> str:
+        return f"{self.path}.pending"
+
+    def _current_path(self) -> str:
+        return self._pending_path if self._state.read() == _PUBLISHING else self.path
+
+    def _completion(self, path: str) -> Marker:
+        """It lies among the rows that it vouches for, so that overwriting them takes it away at the same moment."""
+        return Marker(self.spark, f"{path}/_complete")
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(path).select(*self.schema)
+    def _change_sets(self, path: str) -> list[int]:
+        return sorted(int(name.removesuffix(".done")) for name in list_names(self.spark, f"{path}/_changes/*.done"))
+
+    def _commit(self, number: int) -> None:
+        Marker(self.spark, f"{self.path}/_changes/{number}.done").write("")
+
+    def _finish_stopped_compaction(self) -> None:
+        if self._state.read() == _PUBLISHING:
+            self._publish()
+
+    def _publish(self) -> None:
+        self._write(self.read(), self.path, "static")
+        self._completion(self.path).write(self._completion(self._pending_path).read())
+        self._state.clear()
 
     def _write(self, rows: DataFrame, path: str, scope: str) -> None:
-        writer = rows.select(*self.schema).write.option("partitionOverwriteMode", scope)
-        writer.parquet(path, mode="overwrite", partitionBy="year")
+        ordered = rows.select(*self.schema).sortWithinPartitions("year", *self.keys)
+        ordered.write.option("partitionOverwriteMode", scope).parquet(path, mode="overwrite", partitionBy="year")

@@ -5,6 +5,7 @@ staged tables may be CSV, so the output folder of the staging jobs is a data fol
 """
 
 import logging
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from hearthline.catalog import SOURCES, STATE_POSTAL_CODES
 from hearthline.functions.dates import wall_clock
 from hearthline.schemas import INPUT_TABLES, ddl, require_columns
 from hearthline.session import run_together, small_table
-from hearthline.sources.files import path_exists, size_in_bytes, written_at
+from hearthline.sources.files import changed_since, path_exists, size_in_bytes, written_at
 from hearthline.sources.saved_files import read_saved_files
 from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
 
@@ -26,6 +27,9 @@ STAGED_TABLES = {f"{source}_staged": source for source in SOURCES}
 # The bytes that one task usually reads.
 _SPLIT = 128 * 2**20
 
+# What a stream reads in one batch by default, and so has to do again at most after a failure.
+BATCH_BYTES = 8 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with its declared columns and types. A missing column fails here, instead of reading as null."""
@@ -45,6 +49,13 @@ def read_staged(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return run_together(spark, [partial(read_table, spark, data_dir, name) for name in STAGED_TABLES])
 
 
+def staged_since(spark: SparkSession, data_dir: str, moment: datetime) -> bool:
+    """Whether any staged table that the folder has was written to after a moment."""
+    paths = [_parquet_path(data_dir, name) for name in STAGED_TABLES] + [staged_csv_path(data_dir, s) for s in SOURCES]
+    present = [path for path in paths if path_exists(spark, path)]
+    return bool(present) and changed_since(spark, present, moment)
+
+
 def read_downloads(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
     """The landed downloads of 'series', 'survey' or 'index', ready to be parsed on all cores."""
     name, saved_files = DOWNLOAD_TABLES[source], f"{data_dir}/{source}"
@@ -65,16 +76,17 @@ def read_postal_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, STATE_POSTAL_CODES.items(), {"region_name": "string", "postal_code": "string"})
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """A Parquet input table as a stream that also picks up the files added to it later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet input table as a stream that also picks up the files added to it later.
+
+    A batch takes files of up to `batch_bytes` in all, or one larger file. The rest of a backlog waits for the next.
+    """
     if not path_exists(spark, _parquet_path(data_dir, name)):
         raise FileNotFoundError(f"{data_dir} has no table {name}")
     # By default, Spark silently skips a file whose timestamp is a week older than the newest it has seen.
-    reader = spark.readStream.schema(ddl(INPUT_TABLES[name])).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
     # A file stream takes a plain path only if it is a folder; as a pattern, the name may be a single file too.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.schema(ddl(INPUT_TABLES[name])).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def _parquet_path(data_dir: str, name: str) -> str:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from hearthline.analytics.monthly import DELIVERY_ORDER, MONTH_KEY, current_deliveries, year_of_month
 from hearthline.analytics.price_history import price_alerts
 from hearthline.operators.selection import keep_last, stack
+from hearthline.session import materialize
 from hearthline.streaming.runner import RunningStream, StreamOutput
 
 _ALERT_KEY = ["region_id", "peak_month"]
@@ -20,20 +21,21 @@ def standing_alerts(index: DataFrame, output: StreamOutput) -> RunningStream:
     values, and derives the alerts afresh for the regions that a batch touches. An alert that no longer holds stays
     in the table with `is_standing` false, so that whoever acted on it can see that it was withdrawn.
     """
-    values = output.table("alert_values", _DELIVERY)
-    alerts = output.table("price_alerts", {**_ALERT, "is_standing": "boolean", "year": "int"})
+    values = output.table("alert_values", _DELIVERY, MONTH_KEY)
+    alerts = output.table("price_alerts", {**_ALERT, "is_standing": "boolean", "year": "int"}, _ALERT_KEY)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        deliveries = current_deliveries(batch).withColumn("year", year_of_month())
-        values.merge(deliveries, lambda stored, new: keep_last(stack([stored, new]), MONTH_KEY, DELIVERY_ORDER))
-
-        alerts.finish_stopped_merge()
-        touched = batch.select("region_id").distinct()
-        earlier = alerts.read().join(touched, "region_id", "left_semi").withColumn("is_standing", F.lit(False))
-        histories = values.read().join(touched, "region_id", "left_semi")
-        current = price_alerts(histories).withColumn("is_standing", F.lit(True))
-        verdicts = keep_last(stack([earlier, current]), _ALERT_KEY, ["is_standing"])
-        alerts.upsert(verdicts.withColumn("year", F.year("peak_month")), _ALERT_KEY)
+        deliveries = materialize(current_deliveries(batch).withColumn("year", year_of_month()))
+        known = values.near(deliveries).select(*MONTH_KEY, F.struct(*DELIVERY_ORDER).alias("known"))
+        is_news = F.col("known").isNull() | (F.struct(*DELIVERY_ORDER) > F.col("known"))
+        values.upsert(deliveries.join(known, MONTH_KEY, "left").where(is_news))
+
+        touched = deliveries.select("region_id")
+        earlier = alerts.lookup(touched).drop("year")
+        current = price_alerts(values.lookup(touched)).withColumn("is_standing", F.lit(True))
+        withdrawn = earlier.withColumn("is_standing", F.lit(False))
+        verdicts = keep_last(stack([withdrawn, current]), _ALERT_KEY, ["is_standing"])
+        alerts.upsert(verdicts.subtract(earlier).withColumn("year", F.year("peak_month")))
 
     writer = index.select("region_id", "obs_date", *DELIVERY_ORDER).writeStream.foreachBatch(apply)
     query = output.start(writer, "price_alerts")

@@ -21,8 +21,8 @@ def latest_observations(payloads: DataFrame, output: StreamOutput) -> RunningStr
     payloads = _spread(payloads)
     newest = keep_last(series.all_observations(payloads), OBSERVATION_KEY, [*series.FETCH_ORDER, "obs_value"])
     rows = newest.select(*OBSERVATION_KEY, "obs_value", "payload_id", F.year("obs_date").alias("year"))
-    table = output.table("series_latest", dict(rows.dtypes))
-    updates = output.on_changes(rows, "series_latest", lambda changes, _: table.upsert(changes, OBSERVATION_KEY))
+    table = output.table("series_latest", dict(rows.dtypes), OBSERVATION_KEY)
+    updates = output.on_changes(rows, "series_latest", lambda changes, _: table.upsert(changes))
     return RunningStream([updates, _quarantine(payloads, "series", output)], lambda: table.read().drop("year"))
 
 
@@ -42,8 +42,8 @@ def fetch_rate(payloads: DataFrame, output: StreamOutput, limit: int = REQUESTS_
         F.count_if(status == HTTP_TOO_MANY_REQUESTS).alias("throttled"),
     )
     rows = minutes.withColumns({"over_limit": F.col("requests") > limit, "year": F.year("minute_start")})
-    table = output.table("fetch_rate", dict(rows.dtypes))
-    updates = output.on_changes(rows, "fetch_rate", lambda changes, _: table.upsert(changes, ["minute_start"]))
+    table = output.table("fetch_rate", dict(rows.dtypes), ["minute_start"])
+    updates = output.on_changes(rows, "fetch_rate", lambda changes, _: table.upsert(changes))
     return RunningStream([updates], lambda: table.read().drop("year"))
 
 

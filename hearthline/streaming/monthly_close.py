@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hearthline import schemas
 from hearthline.analytics.markets import area_name
 from hearthline.functions.numeric import is_finite_positive
-from hearthline.session import run_together
+from hearthline.session import materialize, run_together
 from hearthline.sources.stored import YearlyTable
 from hearthline.streaming.runner import RunningStream, StreamOutput
 
@@ -21,7 +21,7 @@ _TOTALS = {"on_time_rows": "bigint", "late_rows": "bigint", "on_time_sum": "doub
 
 def monthly_close(index: DataFrame, output: StreamOutput, months_to_close: int = MONTHS_TO_CLOSE) -> RunningStream:
     """Keep each area's monthly figures, and set aside the rows that were first loaded after their month had closed."""
-    figures = output.table("monthly_close", {**_MONTH_KEY, **_TOTALS, "batch_id": "bigint"})
+    figures = output.table("monthly_close", {**_MONTH_KEY, **_TOTALS, "batch_id": "bigint"}, list(_MONTH_KEY))
     is_new, turned_on_time = F.col("is_new"), F.col("turned_on_time")
 
     def apply(changes: DataFrame, batch_id: int) -> None:
@@ -32,8 +32,8 @@ def monthly_close(index: DataFrame, output: StreamOutput, months_to_close: int =
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         verdicts = changes.where(F.col("is_late") | ~is_new)
-        set_aside = partial(_late_table(output).upsert, verdicts, list(schemas.INDEX))
-        run_together(output.spark, [partial(figures.merge, additions, _add_once), set_aside])
+        set_aside = partial(_late_table(output).upsert, verdicts)
+        run_together(output.spark, [partial(_add_once, figures, additions), set_aside])
 
     def read() -> DataFrame:
         mean = F.try_divide("on_time_sum", "on_time_rows").alias("mean_zhvi")
@@ -48,7 +48,8 @@ def late_rows(output: StreamOutput) -> DataFrame:
 
 
 def _late_table(output: StreamOutput) -> YearlyTable:
-    return output.table("late_rows", {**schemas.INPUT_TABLES["index_staged"], "is_late": "boolean", "year": "int"})
+    schema = {**schemas.INPUT_TABLES["index_staged"], "is_late": "boolean", "year": "int"}
+    return output.table("late_rows", schema, list(schemas.INDEX))
 
 
 def _status_changes(index: DataFrame, months_to_close: int) -> DataFrame:
@@ -83,8 +84,10 @@ def _only_batch_with(condition: Column) -> Column:
     return F.when(F.min(batches) == F.max(batches), F.min(batches))
 
 
-def _add_once(stored: DataFrame, additions: DataFrame) -> DataFrame:
+def _add_once(figures: YearlyTable, additions: DataFrame) -> None:
     """Add a batch's figures to the months that do not hold that batch yet."""
+    additions = materialize(additions)
+    stored = figures.lookup(additions.select(*_MONTH_KEY))
     pending = additions.join(stored, [*_MONTH_KEY, "batch_id"], "left_anti")
     sums = [F.sum(name).alias(name) for name in _TOTALS]
-    return stored.unionByName(pending).groupBy(*_MONTH_KEY).agg(*sums, F.max("batch_id").alias("batch_id"))
+    figures.upsert(stored.unionByName(pending).groupBy(*_MONTH_KEY).agg(*sums, F.max("batch_id").alias("batch_id")))

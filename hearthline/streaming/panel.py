@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline import schemas
 from hearthline.analytics.cleaning import clean_index, clean_series, clean_survey
 from hearthline.analytics.panel import PANEL_KEY, annual_index, merge_sources, national_means
-from hearthline.operators.joins import skew_join
 from hearthline.operators.selection import stack
 from hearthline.session import run_together
+from hearthline.sources.files import now
+from hearthline.sources.stored import YearlyTable
 from hearthline.streaming.runner import RunningStream, StreamOutput
 
 
@@ -32,8 +33,8 @@ def annual_home_values(index: DataFrame, output: StreamOutput) -> RunningStream:
             F.bit_count(F.bit_or(month_bit)).alias("month_count"),
         )
     )
-    table = output.table("annual_index", dict(years.dtypes))
-    updates = output.on_changes(years, "annual_index", lambda changes, _: table.upsert(changes, PANEL_KEY))
+    table = output.table("annual_index", dict(years.dtypes), PANEL_KEY)
+    updates = output.on_changes(years, "annual_index", lambda changes, _: table.upsert(changes))
     return RunningStream([updates], table.read)
 
 
@@ -41,20 +42,26 @@ def live_panel(series: DataFrame, survey: DataFrame, index: DataFrame, output: S
     """Keep the panel up to date from streams of survey and index rows, and a static table of series.
 
     One query reads both streams, so the panel has a single writer. Either side of a region's year may come first by
-    any margin, so both are stored, and a batch merges again just the regions and years that it touched.
+    any margin, so both are stored, and a batch merges again just the regions and years that it touched. The panel
+    is marked complete when a run has worked off all that had landed, which one that keeps running never has.
     """
+    started = now()
     national = national_means(clean_series(series))
     new_survey_rows = clean_survey(survey.dropna(subset=["region_name", "survey_year"]))
     changed_means = annual_index(clean_index(index))
-    survey_table = output.table("panel_survey", schemas.SURVEY)
-    means_table = output.table("panel_annual_index", dict(changed_means.dtypes))
-    panel_table = output.table("panel", schemas.PANEL)
+    survey_table = output.table("panel_survey", schemas.SURVEY, list(schemas.SURVEY_FACTS))
+    means_table = output.table("panel_annual_index", dict(changed_means.dtypes), PANEL_KEY)
+    panel_table = output.table("panel", schemas.PANEL, PANEL_KEY)
 
     def apply(changes: DataFrame, _batch_id: int) -> None:
+        def update(table: YearlyTable, is_own: Column) -> DataFrame:
+            table.upsert(changes.where(is_own))
+            return table.lookup(changes.select(PANEL_KEY))
+
         is_mean = F.col("zhvi").isNotNull()
-        store_survey = partial(survey_table.upsert, changes.where(~is_mean), list(schemas.SURVEY_FACTS))
-        run_together(output.spark, [store_survey, partial(means_table.upsert, changes.where(is_mean), PANEL_KEY)])
-        touched_means = skew_join(means_table.read(), changes.select(PANEL_KEY).distinct(), PANEL_KEY, "left_semi")
-        panel_table.upsert(merge_sources(national, survey_table.read(), touched_means), PANEL_KEY)
+        updates = [partial(update, survey_table, ~is_mean), partial(update, means_table, is_mean)]
+        panel_table.upsert(merge_sources(national, *run_together(output.spark, updates)))
 
-    return RunningStream([output.on_changes(stack([new_survey_rows, changed_means]), "panel", apply)], panel_table.read)
+    query = output.on_changes(stack([new_survey_rows, changed_means]), "panel", apply)
+    caught_up = None if output.every else partial(panel_table.mark_complete, started)
+    return RunningStream([query], panel_table.read, caught_up)

@@ -20,24 +20,28 @@ _STATE_SETTINGS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass
 class RunningStream:
-    """The queries of one streaming job, and a way to read the table that they maintain."""
+    """The queries of one streaming job, a way to read their table, and what to do once they have read all input."""
 
     queries: Sequence[StreamingQuery]
     read: Callable[[], DataFrame]
+    caught_up: Callable[[], None] | None = None
 
     def finish(self) -> DataFrame:
         """Wait until the queries end, and return the stored table. If one of them fails, all are stopped."""
         try:
             while not all([query.awaitTermination(1) for query in self.queries]):
                 pass
+            if self.caught_up:
+                self.caught_up()
         finally:
             self.stop()
         return self.read()
 
     def stop(self) -> None:
         """Stop the queries. Starting the job again with the same output folder resumes it."""
+        self.caught_up = None
         for query in self.queries:
             query.stop()
 
@@ -53,9 +57,9 @@ class StreamOutput:
     folder: str
     every: str | None = None
 
-    def table(self, name: str, schema: Schema) -> YearlyTable:
+    def table(self, name: str, schema: Schema, keys: Sequence[str]) -> YearlyTable:
         """A table of this folder that batches are merged into."""
-        return YearlyTable(self.spark, f"{self.folder}/{name}.parquet", schema)
+        return YearlyTable(self.spark, f"{self.folder}/{name}.parquet", schema, keys)
 
     def append(self, rows: DataFrame, name: str) -> RunningStream:
         """Append each row to a Parquet table exactly once."""

@@ -1,20 +1,24 @@
 """The command line, from made-up responses saved as plain files to exported views."""
 
 import re
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from hearthline.catalog import MEASURES, NATIONAL_SERIES
+from hearthline.catalog import MEASURES, NATIONAL_SERIES, SOURCES
 from hearthline.cli import main
 from hearthline.jobs.panel_build import build_from_csv, panel_table
 from hearthline.plans.dashboard import metric_by_region
 from hearthline.plans.panel import affordability_panel
+from hearthline.plans.statements import statement
 from hearthline.schemas import PANEL, SchemaError
-from hearthline.sources.csv_files import read_written_csv
+from hearthline.sources.csv_files import read_written_csv, write_csv
+from hearthline.sources.staged_csv import staged_csv_path
+from hearthline.sources.tables import read_staged
 from tests.odd_tables import series_body, survey_body
-from tests.support import assert_same_rows, executed_plan, file_stamps, tuples
+from tests.support import assert_same_rows, executed_plan, file_stamps, run_sql, tuples
 
 
 def write_files(folder, files: dict[str, str]) -> str:
@@ -52,6 +56,40 @@ def test_saved_responses_become_checked_and_exported_views(spark, tmp_path):
     assert_same_rows(read_written_csv(spark, f"{output}/panel.csv", PANEL), panel_table(spark, output).read())
 
 
+def test_the_start_the_series_and_the_survey_years_can_be_chosen(spark, tmp_path):
+    series_ids = [*NATIONAL_SERIES, "UNRATE"]
+    files = {f"series/{name}.json": series_body(("2020-01-01", "9"), ("2020-02-01", "4")) for name in series_ids}
+    files |= {f"survey/{year}.json": survey_body(["Ohio", 50_000, 150_000, *"12345", "39"]) for year in (2020, 2022)}
+    files["index/states.csv"] = "RegionName,2020-01-31,2020-02-29,2022-01-31\nOhio,1,2,3\n"
+    data, output = write_files(tmp_path / "data", files), str(tmp_path / "output")
+
+    choices = ["--since", "2020-02-01", "--series", *series_ids, "--survey-years", "2020"]
+    assert main(["acquire", data, output, *choices]) == main(["build", output, output]) == main(["check", output]) == 0
+    assert tuples(panel_table(spark, output).read().select("year", "zhvi", "mspus", "unrate")) == [(2020, 2, 4, 4)]
+
+    settings = ["--set", "series_ids=UNRATE;HOUST", "--set", "since=2020-01-15", "--save", f"{output}/two"]
+    assert main(["run", "ingest_series", data, *settings]) == 0
+    assert pq.read_table(f"{output}/two").to_pylist() == [{"obs_date": date(2020, 2, 1), "unrate": 4, "houst": 4}]
+    assert main(["run", "ingest_survey", data, "--set", "survey_years=2022", "--save", f"{output}/one"]) == 0
+    assert pq.read_table(f"{output}/one")["year"].to_pylist() == [2022]
+
+
+def test_dates_may_follow_another_pattern(spark, tmp_path, state_tables):
+    files = {name: re.sub(r"2020-01-(\d\d)", r"01/\1/2020", text) for name, text in state_tables.items()}
+    assert main(["build", write_files(tmp_path, files), str(tmp_path), "--date-format", "MM/dd/yyyy"]) == 0
+    assert tuples(panel_table(spark, str(tmp_path)).read().select("zhvi", "mspus")) == [(160_000, 1)]
+
+
+@pytest.mark.parametrize("tables", ["shared_dir", "odd_dir"])
+def test_whole_tables_give_the_same_panel_through_csv(spark, request, tmp_path, tables):
+    data_dir, folder = request.getfixturevalue(tables), str(tmp_path)
+    for source, rows in zip(SOURCES, read_staged(spark, data_dir)):
+        write_csv(rows, staged_csv_path(folder, source))
+    expected = run_sql(statement("affordability_panel"), data_dir)
+    assert_same_rows(build_from_csv(spark, folder, folder), expected)
+    assert_same_rows(read_written_csv(spark, f"{folder}/panel.csv", PANEL), expected)
+
+
 def test_staged_tables_of_other_tools_are_understood(spark, tmp_path, state_tables):
     staged = write_files(tmp_path / "staged", state_tables)
     survey_figures = (50_000, 150_000, None, 4, 3, 1, 9, 75, 3)
@@ -63,7 +101,7 @@ def test_staged_tables_of_other_tools_are_understood(spark, tmp_path, state_tabl
 def test_the_jobs_output_folders_can_be_queried(spark, tmp_path, state_tables):
     staged, output = write_files(tmp_path / "staged", state_tables), str(tmp_path / "output")
     assert_same_rows(affordability_panel(spark, staged), build_from_csv(spark, staged, output))
-    mapped = metric_by_region(spark, output)
+    mapped = metric_by_region(spark, staged, panel_dir=output)
     assert tuples(mapped) == [("Ohio", "OH", 3.0)]
     assert re.search(r"PartitionFilters: \[.*year#\d+ = 2020", executed_plan(mapped))
 

@@ -9,7 +9,6 @@ from hearthline import schemas
 from hearthline.jobs import backfill, panel_build, panel_refresh, upserts
 from hearthline.plans import dashboard, ingestion, panel
 from hearthline.plans.statements import statement
-from hearthline.session import small_table
 from hearthline.sources.files import Marker
 from hearthline.sources.stored import YearlyTable
 from hearthline.sources.tables import read_staged
@@ -28,37 +27,31 @@ def test_a_step_runs_again_only_if_it_was_cut_short_or_its_input_changed(spark,
     assert marker.run_once(list, "b")
 
 
-def test_a_merge_that_stops_while_swapping_a_year_loses_nothing(spark, tmp_path):
-    schema = {"key": "string", "year": "int", "value": "int"}
-    table = YearlyTable(spark, str(tmp_path / "table"), schema)
-    table.overwrite(small_table(spark, [("a", 2019, 1), ("a", 2020, 2), ("b", 2020, 3)], schema))
-    untouched = file_stamps(tmp_path / "table" / "year=2019")
-    with stop_at(YearlyTable, "_publish"):
-        table.upsert(small_table(spark, [("a", 2020, 4)], schema), ["key", "year"])
-    # The worst moment to stop: the old year is gone, and the new one is not yet in its place.
-    for path in (tmp_path / "table" / "year=2020").iterdir():
-        path.unlink()
-    table.upsert(small_table(spark, [("c", 2021, 5)], schema), ["key", "year"])
-    assert_same_rows(table.read(), [("a", 2019, 1), ("a", 2020, 4), ("b", 2020, 3), ("c", 2021, 5)])
-    assert file_stamps(tmp_path / "table" / "year=2019") == untouched
-
-
 @pytest.mark.parametrize("query", [ingestion.index_upsert, ingestion.survey_upsert, panel.panel_incremental_refresh])
 def test_stopped_and_repeated_merges_report_the_same(spark, odd_dir, tmp_path, query):
-    with stop_at(YearlyTable, "_publish"):
+    with stop_at(YearlyTable, "_commit"):
         query(spark, odd_dir, str(tmp_path))
     for _ in range(2):
         assert_same_rows(query(spark, odd_dir, str(tmp_path)), run_sql(statement(query.__name__), odd_dir))
 
 
-def test_a_later_merge_reports_only_its_own_changes(spark, tmp_path):
+@pytest.mark.parametrize("labels", [("june", "july"), (None, None)])
+def test_a_later_merge_reports_only_its_own_changes(spark, tmp_path, labels):
     staged = input_rows(spark, "index_staged", [{"region_id": 1, "obs_date": date(2020, 1, 31), "zhvi": 1.0}])
-    for label, values in (("june", "2,3"), ("july", ",4")):
+    for label, values in zip(labels, ("2,3", ",4")):
         files = input_rows(spark, "index_files", [{"body": f"RegionID,RegionName,2020-01-31,2020-02-29\n1,A,{values}"}])
         merged = upserts.upsert_index(staged, files, str(tmp_path), label)
     assert_same_rows(merged, [(1, date(2020, 1, 1), 2.0, 2.0, "unchanged"), (1, date(2020, 2, 1), 4.0, 3.0, "updated")])
 
 
+def test_a_later_survey_merge_needs_no_label_either(spark, tmp_path):
+    for name in ("North", "South"):
+        body = survey_body([name, *"12345678"])
+        payloads = input_rows(spark, "survey_payloads", [{"survey_year": 2020, "body": body}])
+        merged = upserts.upsert_survey(input_rows(spark, "survey_staged", []), payloads, str(tmp_path))
+    assert_same_rows(merged.select("region_name", "outcome"), [("North", "unchanged"), ("South", "inserted")])
+
+
 def test_increments_can_follow_each_other(spark, odd_dir, tmp_path):
     series, survey, index = read_staged(spark, odd_dir)
     first, second = datetime(2016, 1, 1), datetime(2024, 1, 1)

@@ -59,11 +59,36 @@ def test_a_batch_that_dies_halfway_is_finished_by_the_restart(spark, odd_dir, tm
     land(data, "index_staged", index[::2])
     query(spark, str(data), output)
     land(data, "index_staged", index[1::2])
-    with stop_at(YearlyTable, "_publish", StreamingQueryException):
+    with stop_at(YearlyTable, "_commit", StreamingQueryException):
         query(spark, str(data), output)
     assert_same_rows(query(spark, str(data), output), run_sql(statement(query.__name__), odd_dir))
 
 
+@pytest.mark.parametrize("query", STREAMED_TABLES)
+def test_a_backlog_is_paced_and_resumed_in_the_middle(spark, odd_dir, tmp_path, query):
+    data, output = tmp_path / "data", tmp_path / "output"
+    land(data, "series_staged", pq.read_table(f"{odd_dir}/series_staged.parquet"))
+    for name in STREAMED_TABLES[query]:
+        for delivery in range(2):
+            last_file = land(data, name, pq.read_table(f"{odd_dir}/{name}.parquet")[delivery::2])
+            os.utime(last_file, (delivery + 1, delivery + 1))
+
+    def run_with(content: bytes):
+        last_file.write_bytes(content)
+        return query(spark, str(data), str(output), batch_bytes=1)
+
+    def committed() -> set[str]:
+        return {record.name for record in output.glob("checkpoints/*/commits/[0-9]")}
+
+    # The last file is deliberately unreadable at first, which ends the job in the middle of the backlog.
+    sound = last_file.read_bytes()
+    with pytest.raises(StreamingQueryException):
+        run_with(bytes(len(sound)))
+    assert committed() == {"0"}
+    assert_same_rows(run_with(sound), run_sql(statement(query.__name__), odd_dir))
+    assert committed() == {"0", "1"}
+
+
 def test_revisions_move_and_withdraw_an_alert(spark, tmp_path):
     def deliver(year: int, **values: float) -> list[tuple]:
         months = {"january": 1, "february": 2, "march": 3}
@@ -110,7 +135,7 @@ def test_a_running_job_picks_up_new_files_and_leaves_the_session_as_it_was(spark
     settings_before = dict(spark.conf.getAll)
     land(tmp_path, "series_payloads", [{}] * 120)
     output = StreamOutput(spark, str(tmp_path / "output"), every="100 milliseconds")
-    job = downloads.fetch_rate(stream_table(spark, str(tmp_path), "series_payloads", files_per_batch=1), output)
+    job = downloads.fetch_rate(stream_table(spark, str(tmp_path), "series_payloads", batch_bytes=1), output)
     try:
         job.queries[0].processAllAvailable()
         assert [row[1:] for row in tuples(job.read())] == [(120, 0, 0, False)]
