@@ -96,17 +96,18 @@ def inequality(panel: DataFrame) -> DataFrame:
     """How unequal the price-to-income ratio is across households in each year, between states and within them.
 
     The measure is Theil's index, which is 0 if all ratios are equal and splits exactly into those two parts. Each row
-    is weighted by its occupied homes, and rows without a state form a state of their own.
+    is weighted by its occupied homes, and each of a region's n conflicting rows counts 1/n. Rows without a state form
+    a state of their own.
     """
     ratio, units = F.col("price_to_income_ratio"), F.col("total_occupied_units").cast("double")
+    sums = {"units": units, "mass": units * ratio, "log_mass": units * ratio * F.log(ratio)}
     states = (
         panel.where(has_positive_income_and_value() & (units > 0))
+        .groupBy(*PANEL_KEY, "state_fips")
+        .agg(F.count("*").alias("rows"), *[F.sum(term).alias(name) for name, term in sums.items()])
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy(PANEL_KEY)))
         .groupBy("year", "state_fips")
-        .agg(
-            F.sum(units).alias("units"),
-            F.sum(units * ratio).alias("mass"),
-            F.sum(units * ratio * F.log(ratio)).alias("log_mass"),
-        )
+        .agg(*[F.sum(F.col(name) / F.col("rows")).alias(name) for name in sums])
     )
     mean_ratio = F.sum("mass") / F.sum("units")
     over_regions = F.sum("log_mass") / F.sum("mass")

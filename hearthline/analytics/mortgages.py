@@ -1,5 +1,7 @@
 """What buying a home on a mortgage costs, against income and against renting."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from hearthline.functions.dates import month_number, month_start
 from hearthline.functions.housing import STANDARD_MORTGAGE, Mortgage, has_positive_income_and_value
 from hearthline.functions.numeric import is_finite_positive
 from hearthline.operators.joins import skew_join
-from hearthline.operators.timeseries import latest_as_of
+from hearthline.session import small_table
 
 
 def monthly_burden(
@@ -20,12 +22,15 @@ def monthly_burden(
     `series` and `survey` are cleaned and `index` is staged. Each month uses the latest mortgage rate and the latest
     survey income known by its end. Whatever lacks an input is null, and the row stays.
     """
-    values = monthly_values(index, keep=["region_name"]).withColumn("year", year_of_month())
-    periods = index.select("region_name", F.year("obs_date").alias("year"), month_number("obs_date").alias("month"))
-    # One row for each calendar month: few enough for one window, and to be broadcast.
-    rates = latest_as_of(periods, _closing_rates(series), [], "month")
-    incomes = latest_as_of(periods, _incomes(survey), ["region_name"], "year")
-    known = skew_join(values, incomes, PANEL_KEY, "left").join(F.broadcast(rates), "month", "left")
+    values = monthly_values(index, keep=["region_name"])
+    last_quoted, rates = _rates_by_month(series)
+    surveyed = F.filter("incomes", lambda entry: entry["survey_year"] <= year_of_month())
+    known = (
+        skew_join(values, _incomes(survey), ["region_name"], "left")
+        .join(F.broadcast(rates), F.least("month", F.lit(last_quoted)) == F.col("rate_month"), "left")
+        .withColumn("latest", F.try_element_at(surveyed, F.lit(-1)))
+        .select("*", "latest.*")
+    )
     payment = terms.payment(F.col("zhvi"), F.col("mortgage_rate"))
     return known.select(
         "region_id",
@@ -100,16 +105,23 @@ def _median_households(panel: DataFrame) -> DataFrame:
     )
 
 
-def _closing_rates(series: DataFrame) -> DataFrame:
-    """The mean positive mortgage rate on each month's last date that has one."""
+def _rates_by_month(series: DataFrame) -> tuple[int, DataFrame]:
+    """The last month with a positive mortgage rate, and for each month up to it the mean rate on the latest date.
+
+    The calendar bounds these rows, so they are collected to carry each rate forward.
+    """
     quoted = series.where(F.col("obs_date").isNotNull() & (F.col("mortgage30us") > 0))
     daily = quoted.groupBy("obs_date").agg(F.avg("mortgage30us").alias("rate"))
-    closing = F.max_by("rate", "obs_date").alias("mortgage_rate")
-    return daily.groupBy(month_number("obs_date").alias("month")).agg(closing)
+    closing = dict(daily.groupBy(month_number("obs_date")).agg(F.max_by("rate", "obs_date")).collect())
+    last = max(closing, default=0)
+    spans = pairwise([*sorted(closing), last + 1])
+    rates = [(month, closing[first]) for first, following in spans for month in range(first, following)]
+    return last, small_table(series.sparkSession, rates, {"rate_month": "int", "mortgage_rate": "double"})
 
 
 def _incomes(survey: DataFrame) -> DataFrame:
-    """The mean positive income of each region and survey year."""
+    """Each region's mean positive `incomes`, as a list by ascending survey year."""
     earning = survey.where(F.col("median_household_income") > 0).dropna(subset=PANEL_KEY)
     incomes = earning.groupBy(PANEL_KEY).agg(F.avg("median_household_income").alias("income"))
-    return incomes.withColumn("survey_year", F.col("year"))
+    entries = F.collect_list(F.struct(F.col("year").alias("survey_year"), "income"))
+    return incomes.groupBy("region_name").agg(F.sort_array(entries).alias("incomes"))

@@ -34,12 +34,29 @@ def count_violations(
     counts.append((repeat_check, WHOLE_ROW, F.sum(F.col("copies") - 1)))
     if empty_check:
         counts.append((empty_check, WHOLE_ROW, (F.count("*") == 0).cast("bigint")))
+    return _as_rows(per_key, counts, ["violations"])
+
+
+def count_before_and_after(rows: DataFrame, checks: Sequence[Check], is_kept: Column, repeat_check: str) -> DataFrame:
+    """Each check's `raw_violations` in `rows`, and its `clean_violations` in the distinct rows that are kept."""
+    distinct = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+    copies = F.col("copies")
+    counts = [
+        (check.name, check.column, F.sum(F.when(check.is_violated, copies)), F.count_if(check.is_violated & is_kept))
+        for check in checks
+    ]
+    counts.append((repeat_check, WHOLE_ROW, F.sum(copies - 1), F.lit(0).cast("bigint")))
+    return _as_rows(distinct, counts, ["raw_violations", "clean_violations"])
+
+
+def _as_rows(rows: DataFrame, counts: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """Evaluate the aggregates of all checks together, and give each check a row."""
     results = [
         F.struct(
-            F.lit(name).alias("check_name"),
+            F.lit(check).alias("check_name"),
             F.lit(column).alias("column_name"),
-            F.coalesce(count, F.lit(0)).alias("violations"),
+            *[F.coalesce(total, F.lit(0)).alias(name) for name, total in zip(names, totals)],
         )
-        for name, column, count in counts
+        for check, column, *totals in counts
     ]
-    return per_key.agg(F.array(results).alias("results")).select(F.inline("results"))
+    return rows.agg(F.array(results).alias("results")).select(F.inline("results"))

@@ -71,21 +71,6 @@ def interpolate_at(rows: DataFrame, points: DataFrame, keys: Sequence[str], peri
     return inside.select(*rows.columns, *lines, since.alias("periods_since"))
 
 
-def latest_as_of(wanted: DataFrame, points: DataFrame, keys: Sequence[str], period: str) -> DataFrame:
-    """For each distinct key and period of `wanted`, the columns of the latest point in that period or before it.
-
-    `points` has one row for each key and period. The result is a lookup that turns an as-of join into an
-    equi-join, so that the many rows which may share a key are never sorted together.
-    """
-    values = [name for name in points.columns if name not in (*keys, period)]
-    questions = wanted.select(*keys, period).distinct().withColumn("is_wanted", F.lit(True))
-    answers = points.select(*keys, period, F.lit(False).alias("is_wanted"), F.struct(values).alias("point"))
-    so_far = Window.partitionBy(*keys).orderBy(period, "is_wanted").rowsBetween(Window.unboundedPreceding, 0)
-    timeline = answers.unionByName(questions, allowMissingColumns=True)
-    answered = timeline.withColumn("point", F.last("point", ignorenulls=True).over(so_far))
-    return answered.where(F.col("is_wanted") & F.col("point").isNotNull()).select(*keys, period, "point.*")
-
-
 def align_outer(rows: DataFrame, key: str, label: str, value: str, columns: Mapping[str, str]) -> DataFrame:
     """The full outer join, on `key`, of the series that `label` tells apart; `columns` names a column for each.
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from hearthline.analytics import cleaning, panel, quality
 from hearthline.catalog import SOURCES
 from hearthline.jobs import backfill, panel_build, panel_refresh
-from hearthline.session import materialize, output_folder
-from hearthline.sources.files import Marker
+from hearthline.session import output_folder
+from hearthline.sources.files import Marker, now
 from hearthline.sources.tables import read_downloads, read_staged, read_table
 
 
@@ -43,8 +43,8 @@ def affordability_panel(spark: SparkSession, data_dir: str, years: Sequence[int]
 def reconciled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel, with the regions won back that the survey spells differently from the index beyond doubt."""
     series, survey, index = read_staged(spark, data_dir)
-    matches = materialize(quality.name_matches(survey, index))
-    return panel.build_panel(series, quality.with_index_spelling(survey, matches), index)
+    respelt = quality.with_index_spelling(survey, index, read_table(spark, data_dir, "state_codes"))
+    return panel.build_panel(series, respelt, index)
 
 
 def raw_to_panel_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -57,10 +57,13 @@ def panel_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: datetime = datetime(2024, 1, 1)
 ) -> DataFrame:
     """Apply the rows loaded from `since` on to the stored panel. A first run stores the earlier panel beforehand."""
+    started = now()
     folder, staged = output_folder(spark, output_dir), read_staged(spark, data_dir)
     store_earlier = partial(panel_refresh.store_panel_before, *staged, folder, since)
     Marker(spark, f"{folder}/progress/earlier_panel").run_once(store_earlier)
-    return panel_refresh.apply_increment(*staged, folder, since)
+    refreshed = panel_refresh.apply_increment(*staged, folder, since)
+    panel_build.panel_table(spark, folder).mark_complete(started)
+    return refreshed
 
 
 def panel_backfill_resume(

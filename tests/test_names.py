@@ -11,7 +11,9 @@ from hearthline.analytics import quality
 from hearthline.plans.panel import reconciled_panel
 from hearthline.plans.quality import name_match_candidates
 from hearthline.plans.statements import statement
-from tests.support import assert_same_rows, edit_distance, input_rows, land, run_sql
+from tests.support import assert_same_rows, edit_distance, input_rows, land, run_sql, tuples
+
+STATES = [{"state_fips": "01", "state_name": "North"}, {"state_fips": "02", "state_name": "South"}]
 
 
 @pytest.fixture(scope="module")
@@ -19,7 +21,7 @@ def misspelt(spark):
     survey = ["Both", "BOTH", " zürich  WEST", "Carnholt", "Dale", "Oak", "oak ", "Far Off", " ", None]
     index = ["Both", "Zürich West", "Zurich Wesd", "Carnhol", "Dole", "Gale", "OAK", "Fur Of", "x", "", None]
     return [
-        input_rows(spark, table, [{"region_name": name} for name in names * 2])
+        input_rows(spark, table, [{"region_name": name, **STATES[0]} for name in names * 2])
         for table, names in (("survey_staged", survey), ("index_staged", index))
     ]
 
@@ -37,12 +39,30 @@ def test_only_unmatched_names_are_paired(misspelt):
     assert_same_rows(quality.name_matches(*misspelt), expected)
 
 
-def test_only_certain_matches_are_respelt(misspelt):
-    respelt = quality.with_index_spelling(misspelt[0], quality.name_matches(*misspelt))
+def test_only_certain_matches_are_respelt(spark, misspelt):
+    respelt = quality.with_index_spelling(*misspelt, input_rows(spark, "state_codes", STATES))
     names = ["Both", "BOTH", "Zürich West", "Carnhol", "Dale", "Oak", "oak ", "Far Off", " ", None]
     assert_same_rows(respelt.select("region_name"), [(name,) for name in names * 2])
 
 
+def test_no_digit_is_changed_and_no_state_border_crossed(spark):
+    (north, south), nowhere = STATES, {}
+    cases = [
+        ("02134", north, "92134", north, False),
+        ("Ward 1", north, "Ward 12", north, False),
+        ("Zome 7", north, "Zone 7", north, True),
+        ("Carnholt", north, "Carnhold", south, False),
+        ("Eastmoor", north, "Eastmoore", nowhere, False),
+        ("OAKFIELD", north, "Oakfield", nowhere, True),
+        ("SALTBY", north, "Saltby", south, False),
+    ]
+    survey = input_rows(spark, "survey_staged", [{"region_name": case[0], **case[1]} for case in cases])
+    index = input_rows(spark, "index_staged", [{"region_name": case[2], **case[3]} for case in cases])
+    respelt = quality.with_index_spelling(survey, index, input_rows(spark, "state_codes", STATES))
+    expected = [(theirs if taken else ours,) for ours, _, theirs, _, taken in cases]
+    assert_same_rows(respelt.select("region_name"), expected)
+
+
 def matches_by_brute_force(data_dir: str) -> list[tuple[str, str, int]]:
     def plain(name: str) -> str:
         letters = [letter for letter in unicodedata.normalize("NFKD", name) if unicodedata.category(letter)[0] != "M"]
@@ -67,11 +87,24 @@ def test_the_reconciled_panel_is_the_panel_of_the_respelt_survey(spark, shared_d
     for ours, theirs, edits in matches:
         rivals[ours].append(edits)
         rivals[theirs].append(edits)
+    places = """SELECT region_name, list_sort(list(DISTINCT state_fips)) FROM (
+        SELECT region_name, state_fips FROM survey_staged WHERE state_fips IS NOT NULL
+        UNION SELECT region_name, state_fips FROM index_staged JOIN state_codes USING (state_name)) GROUP BY ALL"""
+    states = dict(tuples(run_sql(places, shared_dir)))
+
+    def is_one_place(ours: str, theirs: str, edits: int) -> bool:
+        if list(filter(str.isdigit, ours)) != list(filter(str.isdigit, theirs)):
+            return False
+        if ours in states and theirs in states:
+            return states[ours] == states[theirs] and (len(states[ours]) == 1 or not edits)
+        return not edits
+
     spelling = {
         ours: theirs
         for ours, theirs, edits in matches
-        if sum(other <= edits for other in rivals[ours] + rivals[theirs]) == 2
+        if sum(other <= edits for other in rivals[ours] + rivals[theirs]) == 2 and is_one_place(ours, theirs, edits)
     }
+    assert spelling
     for table in ("series_staged", "survey_staged", "index_staged"):
         rows = pq.read_table(f"{shared_dir}/{table}.parquet")
         if table == "survey_staged":

@@ -1,11 +1,14 @@
 """Properties of the physical plans that matter only at scale, and so show in no result."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
-from hearthline.plans import dashboard, panel, prices, series
+from hearthline.jobs import staging
+from hearthline.plans import affordability, dashboard, ingestion, panel, prices, quality, series
 from hearthline.plans.registry import all_queries
+from hearthline.session import materialize
 from tests.support import executed_plan
 
 WITHOUT_OUTPUT = [name for name, query in all_queries().items() if "output_dir" not in query.__annotations__]
@@ -51,6 +54,19 @@ def test_leaderboards_are_cut_before_the_shuffle(spark, shared_dir):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)
 
 
+@pytest.mark.parametrize("query", [quality.source_quality_report, affordability.mortgage_burden_monthly])
+def test_the_index_is_scanned_once(spark, shared_dir, query):
+    assert len(re.findall("FileScan.*index_staged", executed_plan(query(spark, shared_dir)))) == 1
+
+
+def test_staging_parses_the_index_once_and_reads_no_csv_back(spark, odd_dir):
+    with patch.object(staging, "write_csv") as write, patch.object(staging, "materialize", wraps=materialize) as keep:
+        staged = ingestion.ingest_index(spark, odd_dir)
+    assert ["Generate" in executed_plan(call.args[0]) for call in keep.call_args_list] == [True]
+    for rows in (staged, *(call.args[0] for call in write.call_args_list)):
+        assert not re.search("FileScan|Generate", executed_plan(rows))
+
+
 def test_each_response_is_parsed_once(spark, shared_dir):
     assert executed_plan(series.series_monthly_grid(spark, shared_dir)).count("from_json") == 1
 
