@@ -5,11 +5,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.monthly import MONTH_KEY, annual_values_in, log_growth, monthly_growth, plausible
+from hearthline.analytics.monthly import (
+    MONTH_KEY,
+    SLIP_FACTOR,
+    annual_values_in,
+    log_growth,
+    monthly_growth,
+    screened_growth,
+)
 from hearthline.analytics.series import mortgage_rate_changes
 from hearthline.catalog import ERAS
 from hearthline.functions.dates import month_start
-from hearthline.functions.numeric import correlation, is_finite_positive, is_present, varies
+from hearthline.functions.numeric import correlation, is_finite_positive, is_present, log_ratio, varies
 from hearthline.operators.joins import skew_join
 from hearthline.operators.ranking import cumulative_distribution, percentile
 from hearthline.session import materialize
@@ -42,7 +49,7 @@ def era_factors(index: DataFrame, eras: Mapping[str, tuple[int, int]] = ERAS) ->
         for era, (first, last) in eras.items()
     ]
     rows = annual_values_in(index, edges).select("region_id", F.inline(F.array(spans))).dropna()
-    factor = F.pow(F.col("end_value") / F.col("start_value"), 1 / F.col("years"))
+    factor = F.exp(log_ratio(F.col("end_value"), F.col("start_value")) / F.col("years"))
     return rows.withColumn("yearly_factor", factor).drop("years")
 
 
@@ -90,15 +97,17 @@ def rate_sensitivity(values: DataFrame, series: DataFrame, fewest_months: int =
     return lines.where((F.col("month_count") >= fewest_months) & F.col("has_slope")).drop("has_slope")
 
 
-def metro_sensitivity(values: DataFrame, region_codes: DataFrame, fewest_months: int = 36) -> DataFrame:
-    """How closely, and how strongly, each region's plausible monthly growth follows the rest of its metro.
+def metro_sensitivity(
+    values: DataFrame, region_codes: DataFrame, fewest_months: int = 36, slip_factor: float = SLIP_FACTOR
+) -> DataFrame:
+    """How closely, and how strongly, each region's monthly growth, slips aside, follows the rest of its metro.
 
     A `slope` above 1 marks a region that amplifies its metro's swings. The mean of the rest is the metro's total less
     the region's own part, so the work grows only in proportion to a metro's size.
     """
     metros = region_codes.where(F.col("metro_id").isNotNull()).select("region_id", "metro_id").distinct()
     growth, rest = F.col("growth"), F.col("rest")
-    months = materialize(monthly_growth(values).where(plausible(growth).isNotNull()).join(metros, "region_id"))
+    months = materialize(screened_growth(values, slip_factor).join(metros, "region_id"))
     totals = months.groupBy("metro_id", "month").agg(F.sum(growth).alias("total"), F.count("*").alias("regions"))
     compared = skew_join(months, totals.where(F.col("regions") > 1), ["metro_id", "month"])
     lines = (

@@ -5,13 +5,13 @@ history is therefore no longer than the calendar, and can be sorted or held in o
 up most of the staged rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hearthline.functions.dates import month_number, within_years
-from hearthline.functions.numeric import is_finite_positive
+from hearthline.functions.numeric import finite_mean, is_finite_positive, log_ratio
 from hearthline.operators.selection import keep_last
 
 MONTH_KEY = ["region_id", "month"]
@@ -19,8 +19,11 @@ MONTH_KEY = ["region_id", "month"]
 # Of two deliveries of a month, the one that sorts later by these columns is current.
 DELIVERY_ORDER = ("loaded_at", "zhvi")
 
-# A smoothed index of typical home values does not move by more than this in a month.
-LARGEST_MONTHLY_MOVE = 0.05
+# By default, a value that is more than twice or less than half of most of its neighbours is a slip.
+SLIP_FACTOR = 2.0
+
+# The months on either side of a value that are its neighbours.
+_SLIP_REACH = 2
 
 
 def usable_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -57,12 +60,41 @@ def previous_value() -> Column:
 
 def log_growth() -> Column:
     """The region's logarithmic growth since the calendar month before; null if that month has no value."""
-    return F.log(F.col("zhvi") / previous_value())
+    return log_ratio(F.col("zhvi"), previous_value())
+
+
+def screen_slips(values: DataFrame, slip_factor: float = SLIP_FACTOR, as_of_year_end: bool = False) -> DataFrame:
+    """Add `is_slip`, and the `log_growth` as `growth` unless a slip is at either end of it. Every row stays.
+
+    A slip, such as a misplaced decimal point, is more than `slip_factor` times above, or below, most of the values
+    within two months of it, itself included. So the level must return: a steep rise or fall, or a jump that lasts, is
+    no slip however large. Only a jump in the very first or last month has nothing to confirm it, and counts as one.
+    An infinite factor screens nothing. With `as_of_year_end`, no value is judged by those of a later year.
+    """
+    if not slip_factor > 1:
+        raise ValueError(f"slip_factor must be above 1, not {slip_factor}")
+    month, zhvi = F.col("month"), F.col("zhvi")
+    last_month = F.least(month + _SLIP_REACH, 12 * year_of_month() + 11) if as_of_year_end else month + _SLIP_REACH
+
+    def neighbour(offset: int) -> Column:
+        is_near = F.lead(month, offset).over(history()).between(month - _SLIP_REACH, last_month)
+        return F.when(is_near, F.lead(zhvi, offset).over(history()))
+
+    offsets = [offset for offset in range(-_SLIP_REACH, _SLIP_REACH + 1) if offset]
+    nearby = {f"nearby_{number}": neighbour(offset) for number, offset in enumerate(offsets)}
+
+    def most(is_far: Callable[[Column], Column]) -> Column:
+        """Each neighbour votes 1 or -1, and the value itself always votes -1."""
+        return sum(F.coalesce(2 * is_far(F.col(name)).cast("int") - 1, F.lit(0)) for name in nearby) > 1
+
+    is_slip = most(lambda other: zhvi > slip_factor * other) | most(lambda other: other > slip_factor * zhvi)
+    marked = values.withColumns({**nearby, "growth": log_growth()}).withColumn("is_slip", is_slip).drop(*nearby)
+    return marked.withColumn("growth", F.when(~(F.col("is_slip") | F.lag("is_slip").over(history())), F.col("growth")))
 
 
-def plausible(growth: Column) -> Column:
-    """A month's growth, or null if it is too large to be anything but a data error. Models learn from this."""
-    return F.when(F.abs(growth) <= LARGEST_MONTHLY_MOVE, growth)
+def screened_growth(values: DataFrame, slip_factor: float = SLIP_FACTOR) -> DataFrame:
+    """`monthly_growth` without the moves into and out of the slips that `screen_slips` finds."""
+    return screen_slips(values, slip_factor).select(*MONTH_KEY, "growth").where(F.col("growth").isNotNull())
 
 
 def monthly_growth(values: DataFrame) -> DataFrame:
@@ -72,7 +104,7 @@ def monthly_growth(values: DataFrame) -> DataFrame:
 
 def annual_values(values: DataFrame) -> DataFrame:
     """Each region's mean monthly value, as `zhvi`, for each `year` with at least one."""
-    return values.groupBy("region_id", year_of_month().alias("year")).agg(F.avg("zhvi").alias("zhvi"))
+    return values.groupBy("region_id", year_of_month().alias("year")).agg(finite_mean(F.col("zhvi")).alias("zhvi"))
 
 
 def annual_values_in(index: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -85,5 +117,5 @@ def growth_paths(index: DataFrame, first_year: int, last_year: int) -> DataFrame
     """The `path` of yearly logarithmic growth after `first_year`, for each region with a value in every year."""
     years = range(first_year, last_year + 1)
     annual = F.col("annual")
-    path = F.array([F.log(annual[year] / annual[year - 1]) for year in years[1:]])
+    path = F.array([log_ratio(annual[year], annual[year - 1]) for year in years[1:]])
     return annual_values_in(index, years).where(F.size(annual) == len(years)).select("region_id", path.alias("path"))

@@ -48,6 +48,17 @@ def clamp(value: Column, low: float, high: float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def log_ratio(above: Column, below: Column) -> Column:
+    """The logarithm of a quotient of positive numbers, also where the quotient is beyond the range of a double."""
+    ratio = above / below
+    return F.when(ratio.between(1e-300, 1e300), F.log(ratio)).otherwise(F.log(above) - F.log(below))
+
+
+def finite_mean(value: Column) -> Column:
+    """Aggregate: the mean of finite numbers, also where their sum is beyond the range of a double."""
+    return F.when(is_finite(F.avg(value)), F.avg(value)).otherwise(F.avg(value / 2.0**64) * 2.0**64)
+
+
 def varies(value: Column) -> Column:
     """Aggregate: whether a group's values differ by more than floating-point noise."""
     low, high = F.min(value), F.max(value)

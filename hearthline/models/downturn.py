@@ -5,42 +5,37 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.monthly import log_growth, plausible, year_of_month
-from hearthline.functions.numeric import clamp
+from hearthline.analytics.monthly import SLIP_FACTOR, screen_slips, year_of_month
+from hearthline.functions.numeric import finite_mean, log_ratio
 from hearthline.models.regression import linear_score
 from hearthline.session import materialize
 
 # How far above its own mean a year ends, which is next year's head start, and growth over its last months.
 _FEATURES = ("head_start", "last_quarter", "last_year")
 
-_LARGEST_HEAD_START = 0.1
 
-
-def downturn_risk(values: DataFrame, last_training_year: int = 2016) -> DataFrame:
+def downturn_risk(values: DataFrame, last_training_year: int = 2016, slip_factor: float = SLIP_FACTOR) -> DataFrame:
     """The `risk` for each region and year after `last_training_year`, beside whether values then `fell`.
 
     The model sees no value dated after `last_training_year`, and a year's features come from that year and the
-    month before it.
+    months just before it.
     """
-    years = materialize(_region_years(values))
+    years = materialize(_region_years(screen_slips(values, slip_factor, as_of_year_end=True)))
     # Whether a year fell shows only in the year after it.
     risk = _fit(years.where((F.col("year") < last_training_year) & F.col("fell").isNotNull()))
     return years.where(F.col("year") > last_training_year).select("region_id", "year", "fell", risk.alias("risk"))
 
 
-def _region_years(values: DataFrame) -> DataFrame:
-    head_start = F.log(F.max_by("zhvi", "month")) - F.log(F.avg("zhvi"))
+def _region_years(screened: DataFrame) -> DataFrame:
+    zhvi, is_sound = F.col("zhvi"), ~F.col("is_slip")
+    head_start = log_ratio(F.max_by(zhvi, F.when(is_sound, F.col("month"))), finite_mean(F.when(is_sound, zhvi)))
     last_year = F.coalesce(F.avg("growth"), F.lit(0.0))
     last_quarter = F.avg(F.when(F.pmod("month", F.lit(12)) >= 9, F.col("growth")))
-    years = (
-        values.withColumn("growth", plausible(log_growth()))
-        .groupBy("region_id", year_of_month().alias("year"))
-        .agg(
-            F.avg("zhvi").alias("zhvi"),
-            clamp(head_start, -_LARGEST_HEAD_START, _LARGEST_HEAD_START).alias("head_start"),
-            F.coalesce(last_quarter, last_year).alias("last_quarter"),
-            last_year.alias("last_year"),
-        )
+    years = screened.groupBy("region_id", year_of_month().alias("year")).agg(
+        finite_mean(zhvi).alias("zhvi"),
+        F.coalesce(head_start, F.lit(0.0)).alias("head_start"),
+        F.coalesce(last_quarter, last_year).alias("last_quarter"),
+        last_year.alias("last_year"),
     )
     next_year = F.first("zhvi").over(Window.partitionBy("region_id").orderBy("year").rangeBetween(1, 1))
     return years.withColumn("fell", next_year < F.col("zhvi"))

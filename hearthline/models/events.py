@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthline.analytics.monthly import log_growth, plausible, year_of_month
+from hearthline.analytics.monthly import SLIP_FACTOR, screen_slips, year_of_month
 from hearthline.analytics.series import monthly_mortgage_rates, mortgage_rate_changes
 from hearthline.operators.joins import skew_join
 from hearthline.session import materialize, small_table
@@ -41,21 +41,26 @@ _INTERVAL_WIDTH = 1.96
 
 
 def event_effects(
-    values: DataFrame, series: DataFrame, region_codes: DataFrame, events: Sequence[Event] = EVENTS
+    values: DataFrame,
+    series: DataFrame,
+    region_codes: DataFrame,
+    events: Sequence[Event] = EVENTS,
+    slip_factor: float = SLIP_FACTOR,
 ) -> DataFrame:
     """For each region, event and year of it: the last actual value of the year, the expected one, and the `effect`.
 
     The effect is the share by which the actual value exceeds the expected, between `effect_low` and `effect_high`.
-    A region needs growth in the ordinary years and in the year before the event.
+    A region needs growth in the ordinary years, and a value in the year before the event. Slips are no values.
     """
     roles = F.broadcast(_year_roles(values, events))
-    years = materialize(_region_years(values, series).join(roles, "year"))
+    years = materialize(_region_years(screen_slips(values, slip_factor), series).join(roles, "year"))
     anchors = years.where(F.col("role") == "anchor").select("event", "region_id", F.col("closing").alias("anchor"))
+    ordinary = years.where((F.col("role") == "ordinary") & (F.col("coverage") > 0))
     paths = (
         years.where(F.col("role") == "affected")
         .select("event", "region_id", "year", "closing")
         .join(anchors, ["event", "region_id"])
-        .join(_ordinary_pace(years.where(F.col("role") == "ordinary"), region_codes), ["event", "region_id"])
+        .join(_ordinary_pace(ordinary, region_codes), ["event", "region_id"])
     )
     elapsed = (F.col("closing.month") - F.col("anchor.month")) / 12
     rate_response = F.coalesce(F.col("rate_slope") * (F.col("closing.rate") - F.col("anchor.rate")), F.lit(0.0))
@@ -90,16 +95,16 @@ def _year_roles(values: DataFrame, events: Sequence[Event]) -> DataFrame:
     return small_table(values.sparkSession, roles, {"event": "string", "year": "int", "role": "string"})
 
 
-def _region_years(values: DataFrame, series: DataFrame) -> DataFrame:
-    """From each region's plausible months: its yearly pace, how that varied with rates, and the `closing` month."""
+def _region_years(screened: DataFrame, series: DataFrame) -> DataFrame:
+    """For each region and year: its pace, how that varied with rates, and the `closing` month."""
     # One row for each calendar month.
     rates = monthly_mortgage_rates(series).join(mortgage_rate_changes(series), "month", "left")
-    months = values.withColumn("growth", plausible(log_growth())).where(F.col("growth").isNotNull())
     return (
-        months.join(F.broadcast(rates), "month", "left")
+        screened.where(~F.col("is_slip"))
+        .join(F.broadcast(rates), "month", "left")
         .groupBy("region_id", year_of_month().alias("year"))
         .agg(
-            (F.count("*") / 12).alias("coverage"),
+            (F.count("growth") / 12).alias("coverage"),
             (12 * F.avg("growth")).alias("pace"),
             F.coalesce(12 * F.avg("rate_change"), F.lit(0.0)).alias("rate_pace"),
             F.regr_sxy("growth", "rate_change").alias("covariation"),

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.monthly import MONTH_KEY, log_growth, monthly_values, plausible, year_of_month
+from hearthline.analytics.monthly import MONTH_KEY, SLIP_FACTOR, monthly_values, screen_slips, year_of_month
 from hearthline.functions.dates import month_start, within_years
 from hearthline.functions.numeric import clamp
 from hearthline.models.regression import LOG_LIMIT, least_squares, linear_score
@@ -19,13 +19,15 @@ _MONTHS = range(12)
 _MOMENTUM = ("last_quarter", "last_year", "year_before")
 
 
-def forecast_year(index: DataFrame, year: int = 2024, fewest_values: int = 36) -> DataFrame:
+def forecast_year(
+    index: DataFrame, year: int = 2024, fewest_values: int = 36, slip_factor: float = SLIP_FACTOR
+) -> DataFrame:
     """Forecast every month of `year` from the staged index before it; `actual_value` is only set beside the result.
 
     A region takes part if it has a value for the December before, and `fewest_values` values up to then.
     """
     past = monthly_values(index.where(within_years("obs_date", range(year))))
-    years = materialize(_region_years(past))
+    years = materialize(_region_years(screen_slips(past, slip_factor)))
     examples = years.select(*_MOMENTUM, F.posexplode("growth_ahead").alias("ahead", "growth"))
     fitted = least_squares(examples, _MOMENTUM, "growth", model=F.col("ahead"))
 
@@ -44,17 +46,13 @@ def forecast_year(index: DataFrame, year: int = 2024, fewest_values: int = 36) -
     )
 
 
-def _region_years(values: DataFrame) -> DataFrame:
+def _region_years(screened: DataFrame) -> DataFrame:
     """For each region and year: its momentum in December, and its cumulative growth and season in the year after."""
     month_of_year = F.pmod("month", F.lit(12))
-    years = (
-        values.withColumn("growth", plausible(log_growth()))
-        .groupBy("region_id", year_of_month().alias("year"))
-        .agg(
-            F.count("*").alias("value_count"),
-            F.max(F.when(month_of_year == 11, F.col("zhvi"))).alias("december"),
-            F.array([F.max(F.when(month_of_year == month, F.col("growth"))) for month in _MONTHS]).alias("growth"),
-        )
+    years = screened.groupBy("region_id", year_of_month().alias("year")).agg(
+        F.count("*").alias("value_count"),
+        F.max(F.when(month_of_year == 11, F.col("zhvi"))).alias("december"),
+        F.array([F.max(F.when(month_of_year == month, F.col("growth"))) for month in _MONTHS]).alias("growth"),
     )
     timeline = Window.partitionBy("region_id").orderBy("year")
     all_years = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -19,6 +19,12 @@ from hearthline.session import materialize, run_together, small_table
 
 _PATH_DECIMALS = 13
 
+# Squared distances between points with larger coordinates could overflow.
+_LARGEST_COORDINATE = 1e140
+
+# Spark wants a limit on the steps of k-means; with this one, only settled centres end a fit.
+_UNTIL_SETTLED = 2**31 - 1
+
 _LOADINGS = {"component": "int", "year": "int", "loading": "double", "variance_share": "double"}
 
 
@@ -32,10 +38,14 @@ def market_segments(
     """
     factors = [F.max(F.when(F.col("era") == era, F.col("yearly_factor"))).alias(era) for era in eras]
     regions = materialize(era_factors(index, eras).groupBy("region_id").agg(*factors).dropna())
-    if regions.isEmpty():
+    largest = regions.agg(F.max(F.array_max(F.array(*eras)))).first()[0]
+    if largest is None:
         return regions.withColumn("segment", F.lit(0))
-    points = regions.withColumn("features", array_to_vector(F.array(*eras)))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=200, tol=1e-5).fit, points) for seed in range(starts)]
+    # Shrinking all points alike changes no segment.
+    scale = min(_LARGEST_COORDINATE / largest, 1.0)
+    points = regions.withColumn("features", array_to_vector(F.array([scale * F.col(era) for era in eras])))
+    kmeans = partial(KMeans, k=segments, maxIter=_UNTIL_SETTLED, tol=1e-5 * scale)
+    fits = [partial(kmeans(seed=seed).fit, points) for seed in range(starts)]
     best = min(run_together(index.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     numbers = np.argsort(np.argsort([centre[0] for centre in best.clusterCenters()], kind="stable"))
     segment = F.get(F.lit(numbers.tolist()), "prediction")

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.analytics.monthly import history, monthly_growth, plausible
+from hearthline.analytics.monthly import SLIP_FACTOR, history, screened_growth
 from hearthline.functions.dates import month_start
 from hearthline.operators.histories import map_histories
 
@@ -20,17 +20,16 @@ BUST_DECLINE = 0.01
 BOOM_MARGIN = 0.025
 
 _STARTING_QUANTILES = (0.1, 0.5, 0.9)
-_MOST_PASSES = 15
 _FEWEST_SEASONAL_YEARS = 3
 _LEAST_VARIANCE = 1e-8
 
 
-def market_phases(values: DataFrame, jump_penalty: float = 4.0) -> DataFrame:
+def market_phases(values: DataFrame, jump_penalty: float = 4.0, slip_factor: float = SLIP_FACTOR) -> DataFrame:
     """Each region's consecutive phases, with their `regime` and the `yearly_factor` by which values grew in them.
 
     A change of pace must explain `jump_penalty` times the variance of the region's growth; more gives longer phases.
     """
-    growth = monthly_growth(values).where(plausible(F.col("growth")).isNotNull())
+    growth = screened_growth(values, slip_factor)
     paced = map_histories(growth, "region_id", "month", "growth", partial(_paces, jump_penalty), "pace")
     yearly_pace = 12 * F.col("pace")
     norm = F.greatest(12 * F.avg("growth").over(Window.partitionBy("region_id")), F.lit(0.0))
@@ -48,21 +47,27 @@ def market_phases(values: DataFrame, jump_penalty: float = 4.0) -> DataFrame:
 
 
 def _paces(jump_penalty: float, growth: np.ndarray, _lengths: np.ndarray) -> np.ndarray:
-    """The fitted pace of every month. Holes and padding cost nothing under any pace, so they never start a phase."""
+    """The fitted pace of every month. Holes and padding cost nothing under any pace, so they never start a phase.
+
+    A region is refitted for as long as its cost falls, which must end, since its months have finitely many labellings.
+    """
     growth = _without_seasons(growth)
     is_known, filled = ~np.isnan(growth), np.nan_to_num(growth)
     price = jump_penalty * np.maximum(np.nanvar(growth, axis=0), _LEAST_VARIANCE)
     ranks = np.outer(_STARTING_QUANTILES, is_known.sum(axis=0)).astype(int)
     paces = np.take_along_axis(np.sort(growth, axis=0), ranks, axis=0)
-    for _ in range(_MOST_PASSES):
-        states = _cheapest_states(is_known[:, None] * (filled[:, None] - paces) ** 2, price)
+    fitted, regions, earlier_cost = np.empty_like(growth), np.arange(len(price)), np.inf
+    while len(regions):
+        costs = is_known[:, None] * (filled[:, None] - paces) ** 2
+        states = _cheapest_states(costs, price)
         assigned = (states[:, None] == np.arange(len(paces))[:, None]) & is_known[:, None]
         months = assigned.sum(axis=0)
-        means = (assigned * filled[:, None]).sum(axis=0) / np.maximum(months, 1)
-        earlier, paces = paces, np.where(months > 0, means, paces)
-        if np.array_equal(earlier, paces):
-            break
-    return np.take_along_axis(paces, states, axis=0)
+        paces = np.where(months > 0, (assigned * filled[:, None]).sum(axis=0) / np.maximum(months, 1), paces)
+        fitted[:, regions] = np.take_along_axis(paces, states, axis=0)
+        cost = costs[-1].min(axis=0)
+        unsettled = [array[..., cost < earlier_cost] for array in (regions, cost, paces, price, is_known, filled)]
+        regions, earlier_cost, paces, price, is_known, filled = unsettled
+    return fitted
 
 
 def _without_seasons(growth: np.ndarray) -> np.ndarray:
@@ -76,7 +81,7 @@ def _without_seasons(growth: np.ndarray) -> np.ndarray:
 
 
 def _cheapest_states(costs: np.ndarray, price: np.ndarray) -> np.ndarray:
-    """The cheapest path through `costs`, which is months by states by regions and is overwritten."""
+    """The cheapest path through `costs`, which is months by states by regions and becomes the costs so far."""
     for month in range(1, len(costs)):
         costs[month] += np.minimum(costs[month - 1], costs[month - 1].min(axis=0) + price)
     states, jump_costs = costs.argmin(axis=1), costs.min(axis=1) + price

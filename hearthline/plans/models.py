@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthline.analytics.cleaning import clean_series
-from hearthline.analytics.monthly import monthly_values
+from hearthline.analytics.cleaning import clean_index, clean_series
+from hearthline.analytics.monthly import SLIP_FACTOR, monthly_values
 from hearthline.jobs.panel_build import load_panel
 from hearthline.models import (
     downturn,
@@ -19,15 +19,17 @@ from hearthline.plans.panel import clean_survey
 from hearthline.sources.tables import read_table
 
 
-def region_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+def region_year_effects(spark: SparkSession, data_dir: str, panel_dir: str | None = None) -> DataFrame:
     """Affordability split into a lasting level for each region and a common factor for each year."""
-    return panel_effects.region_year_effects(load_panel(spark, data_dir))
+    return panel_effects.region_year_effects(load_panel(spark, data_dir, panel_dir))
 
 
-def home_value_model(spark: SparkSession, data_dir: str, first_unpublished_year: int = 2022) -> DataFrame:
+def home_value_model(
+    spark: SparkSession, data_dir: str, first_unpublished_year: int = 2022, panel_dir: str | None = None
+) -> DataFrame:
     """The survey's median home value, predicted from the index for the latest years."""
-    panel, index = load_panel(spark, data_dir), read_table(spark, data_dir, "index_staged")
-    return survey_estimates.predict_home_values(panel, index, first_unpublished_year)
+    panel, index = load_panel(spark, data_dir, panel_dir), read_table(spark, data_dir, "index_staged")
+    return survey_estimates.predict_home_values(panel, clean_index(index), first_unpublished_year)
 
 
 def suppressed_rent_imputation(spark: SparkSession, data_dir: str, test_year: int = 2018) -> DataFrame:
@@ -40,26 +42,29 @@ def index_trend_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return trend_cycle.trend_and_cycle(monthly_values(read_table(spark, data_dir, "index_staged")))
 
 
-def market_regime_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regime_detection(spark: SparkSession, data_dir: str, slip_factor: float = SLIP_FACTOR) -> DataFrame:
     """Each region's own boom, bust and calm phases."""
-    return regimes.market_phases(monthly_values(read_table(spark, data_dir, "index_staged")))
+    return regimes.market_phases(monthly_values(read_table(spark, data_dir, "index_staged")), slip_factor=slip_factor)
 
 
-def index_forecast(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+def index_forecast(spark: SparkSession, data_dir: str, year: int = 2024, slip_factor: float = SLIP_FACTOR) -> DataFrame:
     """Each region's home values forecast twelve months ahead, beside what happened."""
-    return forecast.forecast_year(read_table(spark, data_dir, "index_staged"), year)
+    return forecast.forecast_year(read_table(spark, data_dir, "index_staged"), year, slip_factor=slip_factor)
 
 
-def downturn_risk_model(spark: SparkSession, data_dir: str, last_training_year: int = 2016) -> DataFrame:
+def downturn_risk_model(
+    spark: SparkSession, data_dir: str, last_training_year: int = 2016, slip_factor: float = SLIP_FACTOR
+) -> DataFrame:
     """The chance that a region's home values will be lower next year."""
-    return downturn.downturn_risk(monthly_values(read_table(spark, data_dir, "index_staged")), last_training_year)
+    values = monthly_values(read_table(spark, data_dir, "index_staged"))
+    return downturn.downturn_risk(values, last_training_year, slip_factor)
 
 
-def event_effect_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_effect_estimates(spark: SparkSession, data_dir: str, slip_factor: float = SLIP_FACTOR) -> DataFrame:
     """How far the 2008 crash and the surge after 2020 moved each region's home values off their earlier path."""
     values = monthly_values(read_table(spark, data_dir, "index_staged"))
     series = clean_series(read_table(spark, data_dir, "series_staged"))
-    return events.event_effects(values, series, read_table(spark, data_dir, "region_codes"))
+    return events.event_effects(values, series, read_table(spark, data_dir, "region_codes"), slip_factor=slip_factor)
 
 
 def market_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthline.analytics import comovement, markets, price_history
 from hearthline.analytics.cleaning import clean_index, clean_series
-from hearthline.analytics.monthly import monthly_values
+from hearthline.analytics.monthly import SLIP_FACTOR, monthly_values
 from hearthline.sources.tables import read_table
 
 
@@ -54,9 +54,10 @@ def rate_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return markets.rate_sensitivity(_monthly_values(spark, data_dir), series)
 
 
-def metro_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def metro_sensitivity(spark: SparkSession, data_dir: str, slip_factor: float = SLIP_FACTOR) -> DataFrame:
     """How closely each region follows the rest of its metropolitan area, and whether it amplifies its swings."""
-    return markets.metro_sensitivity(_monthly_values(spark, data_dir), read_table(spark, data_dir, "region_codes"))
+    values, codes = _monthly_values(spark, data_dir), read_table(spark, data_dir, "region_codes")
+    return markets.metro_sensitivity(values, codes, slip_factor=slip_factor)
 
 
 def metro_peers(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

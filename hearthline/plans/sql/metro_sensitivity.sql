@@ -1,12 +1,12 @@
--- uses: monthly_growth
+-- uses: screened_growth
 SELECT region_id, metro_id, count(*) AS month_count, regr_slope(growth, rest) AS slope,
        corr(growth, rest) AS correlation
 FROM (
     SELECT region_id, metro_id, growth, avg(growth) OVER (
         PARTITION BY metro_id, month_no ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW
     ) AS rest
-    FROM monthly_growth JOIN region_codes USING (region_id)
-    WHERE metro_id IS NOT NULL AND abs(growth) <= 0.05
+    FROM screened_growth JOIN region_codes USING (region_id)
+    WHERE metro_id IS NOT NULL
 )
 WHERE rest IS NOT NULL
 GROUP BY region_id, metro_id

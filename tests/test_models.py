@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from hearthline.analytics import comovement, markets
 from hearthline.analytics.cleaning import clean_index, clean_series, clean_survey
-from hearthline.analytics.monthly import monthly_values
+from hearthline.analytics.monthly import monthly_values, screen_slips
 from hearthline.analytics.panel import build_panel
 from hearthline.catalog import ERAS
+from hearthline.functions.dates import month_start
 from hearthline.models import downturn, events, forecast, market_types, panel_effects, regimes, survey_estimates
 from hearthline.plans import models, prices
 from hearthline.plans.statements import statement
@@ -250,8 +251,9 @@ def test_rent_predictions_ignore_the_held_out_rents(spark, odd_dir):
     assert_finite_positive(plain.toPandas().predicted_rent)
 
 
-def test_forecasts_beat_assuming_no_change(spark, shared_dir):
-    found = models.index_forecast(spark, shared_dir).toPandas()
+@pytest.mark.parametrize("year", [2024, 2018, 2010])
+def test_forecasts_beat_assuming_no_change(spark, shared_dir, year):
+    found = models.index_forecast(spark, shared_dir, year).toPandas()
     baseline = typical_error(found.origin_value, found.actual_value)
     assert typical_error(found.forecast_value, found.actual_value) <= 0.8 * baseline
 
@@ -302,6 +304,74 @@ def test_planted_phases_are_found_through_seasons_noise_and_slips(spark):
     np.testing.assert_allclose(phases.get_group(0).month_count, [59, 40, 50, 90], atol=3)
 
 
+def test_only_values_that_the_level_returns_from_are_slips(spark):
+    histories = {
+        "tenfold": ([5, 5, 50, 5, 5], [2]),
+        "two tenths in a row": ([5, 5, 5, 0.5, 0.5, 5, 5, 5], [3, 4]),
+        "at both ends": ([50, 5, 5, 5, 0.5], [0, 4]),
+        "a jump that lasts": ([5, 5, 5, 50, 50, 50], []),
+        "a collapse": ([625, 625, 125, 25, 5, 1, 1], []),
+        "exactly double": ([5, 5, 10, 5, 5], []),
+        "too short to tell": ([5, 50], []),
+    }
+    rows = [(name, month, float(zhvi)) for name, (levels, _) in histories.items() for month, zhvi in enumerate(levels)]
+    values = small_table(spark, rows, {"region_id": "string", "month": "int", "zhvi": "double"})
+    slips = [(name, month) for name, (_, months) in histories.items() for month in months]
+    screened = screen_slips(values)
+    assert_same_rows(screened.where("is_slip").select("region_id", "month"), slips)
+    assert [row.growth for row in screened.where("region_id = 'tenfold'").collect()] == [None, 0, None, None, 0]
+    assert screen_slips(values, slip_factor=np.inf).where("is_slip").isEmpty()
+
+
+@pytest.mark.parametrize("noise", [0, 0.002])
+def test_a_steep_crash_is_a_bust_and_has_an_effect(spark, noise):
+    growth = np.random.default_rng(5).normal(0.003, noise, (1, 300))
+    growth[0, 96:108] = np.log(0.94)
+    growth[0, 119:121] += np.log(10), -np.log(10)
+    values = planted_values(spark, growth)
+    (bust,) = regimes.market_phases(values).where("regime = 'bust'").collect()
+    assert (bust.first_month, bust.last_month) == (date(2008, 1, 1), date(2008, 12, 1))
+    assert bust.yearly_factor == pytest.approx(0.94**12)
+
+    series, codes = clean_series(input_rows(spark, "series_staged", [])), input_rows(spark, "region_codes", [])
+    effects = dict(events.event_effects(values, series, codes).select("year", "effect").collect())
+    assert [effects[2008], effects[2009]] == pytest.approx([0.94**12 / np.exp(0.036) - 1] * 2, abs=0.02)
+
+
+def test_a_steep_fall_is_momentum_like_any_other(spark):
+    paces = np.random.default_rng(6).normal(0, 0.005, (30, 1)).repeat(288, axis=1)
+    paces[0, :], paces[0, -12:] = 0.003, -0.06
+    values = planted_values(spark, paces)
+    assert downturn.downturn_risk(values).where("region_id = 0 AND year = 2023").first().risk > 0.99
+    index = values.withColumns({"obs_date": month_start(F.col("month")), "loaded_at": F.localtimestamp()})
+    june = forecast.forecast_year(index).where("region_id = 0 AND month_start = '2024-06-01'").first()
+    assert june.forecast_value < 0.9 * june.origin_value
+
+
+def test_the_slope_of_a_volatile_region_is_recovered(spark):
+    growth = np.random.default_rng(7).normal(0, 0.025, 300) * np.array([[2], [1], [1], [1]])
+    growth[0, 150:152] += np.log(10), -np.log(10)
+    codes = input_rows(spark, "region_codes", [{"region_id": n, "metro_id": 1} for n in range(4)])
+    found = markets.metro_sensitivity(planted_values(spark, growth), codes)
+    assert_same_rows(found.where("region_id = 0"), [(0, 1, 297, 2.0, 1.0)])
+
+
+def test_values_at_the_limits_of_a_double_lose_no_region(spark):
+    extremes = {(0, 2006): 1e308, (0, 2019): 1e308, (1, 2003): 5e-324, (1, 2006): 1e308, (1, 2020): 5e-324}
+    rows = [
+        {"region_id": n, "obs_date": date(year, month, 1), "zhvi": extremes.get((n, year), (year - 1990.0) ** (n / 9))}
+        for n in range(8)
+        for year in range(2000, 2025)
+        for month in (1, 2)
+    ]
+    index = input_rows(spark, "index_staged", rows)
+    segments = market_types.market_segments(index).toPandas()
+    neighbours = market_types.similar_markets(index).toPandas()
+    assert len(segments) == 8 and segments.segment.nunique() == 5
+    assert len(neighbours) == 40 and np.isfinite(neighbours.distance).all()
+    assert np.isfinite(market_types.price_factors(index).toPandas().loading).sum() == 72
+
+
 def test_a_planted_shock_is_measured_and_its_absence_too(spark):
     growth = np.random.default_rng(3).normal(0.003, 0.0005, (40, 300))
     growth[:20, 96:108] += np.log(0.7) / 12
