@@ -12,10 +12,11 @@ from itertools import pairwise
 import numpy as np
 
 from hearthline.llm.adam import Adam, Weights
-from hearthline.llm.arrays import bounds_of, changes, row_sums, softmax
+from hearthline.llm.arrays import changes, row_sums
 
 END = 0
-_SCORING_LANES = 512
+_SCORING_LANES = 1024
+_SAFE_LOGIT = 60
 
 
 @dataclass(frozen=True)
@@ -60,48 +61,65 @@ class Recurrence:
     def __init__(self, weights: Weights, inputs: np.ndarray, state: np.ndarray):
         hidden = len(state)
         self.weights, self.inputs = weights, inputs
-        self.embedded = weights["embedding"].take(inputs, axis=0)
-        self.carried = (inputs != END).astype(state.dtype)
-        # For each step: the update gate, the reset gate and the proposed state, one below the other.
-        self.gates = weights["input"] @ self.embedded.transpose(0, 2, 1)
-        self.gates += weights["bias"]
-        self.recalled = np.empty_like(self.gates)
-        self.before, self.states = np.empty((2, len(inputs), *state.shape), state.dtype)
-        for gates, recalled, before, after, carried in zip(self.gates, self.recalled, self.before, self.states, self.carried):
-            np.matmul(weights["recurrent"], np.multiply(state, carried, out=before), out=recalled)
-            both, proposed = gates[: 2 * hidden], gates[2 * hidden :]
-            both += recalled[: 2 * hidden]
-            _sigmoid(both)
-            proposed += both[hidden:] * recalled[2 * hidden :]
-            np.tanh(proposed, out=proposed)
-            state = np.add(proposed, both[:hidden] * (before - proposed), out=after)
+        self.embedded = _with_ones(weights["embedding"]).take(inputs, axis=0)
+        self.restarts = {step: inputs[step] == END for step in np.flatnonzero((inputs == END).any(axis=1)).tolist()}
+        # For each step: the update gate, the reset gate and the proposed state, one below the other. A sigmoid
+        # starts by negating its argument, which is done here once, on the weights.
+        signs = np.repeat(np.array([-1, -1, 1], state.dtype), hidden)[:, None]
+        recurrent = signs * weights["recurrent"]
+        self.gates = (signs * np.hstack([weights["input"], weights["bias"]])) @ self.embedded.transpose(0, 2, 1)
+        self.states, self.admitted, self.retained = np.empty((3, len(inputs), *state.shape), state.dtype)
+        self.before = []
+        with np.errstate(over="ignore"):
+            for step in range(len(inputs)):
+                state = self._advance(step, state, recurrent)
+
+    def _advance(self, step: int, state: np.ndarray, recurrent: np.ndarray) -> np.ndarray:
+        if step in self.restarts:
+            state = state.copy()
+            state[:, self.restarts[step]] = 0
+        self.before.append(state)
+        hidden, recalled = len(state), recurrent.dot(state)
+        both, proposed = self.gates[step, : 2 * hidden], self.gates[step, 2 * hidden :]
+        both += recalled[: 2 * hidden]
+        np.exp(both, out=both)
+        both += 1
+        np.reciprocal(both, out=both)
+        proposed += np.multiply(both[hidden:], recalled[2 * hidden :], out=self.admitted[step])
+        np.tanh(proposed, out=proposed)
+        retained = np.subtract(state, proposed, out=self.retained[step])
+        retained *= both[:hidden]
+        return np.add(proposed, retained, out=self.states[step])
 
     def gradients(self, by_state: np.ndarray) -> Weights:
-        """Backpropagate the loss's gradient by each step's state through the window, and no further."""
-        hidden = by_state.shape[1]
-        by_gates, by_recalled = np.empty_like(self.gates), np.empty_like(self.gates)
-        later = np.zeros_like(by_state[0])
+        """Backpropagate the loss's gradient by each step's state through the window, and no further.
+
+        The gates are overwritten with the gradients by their arguments, so this can be done only once.
+        """
+        hidden, recurrent = by_state.shape[1], self.weights["recurrent"]
+        by_recurrent, by_recalled = np.zeros_like(recurrent), np.empty_like(self.gates[0])
+        by_update, by_reset, by_recall = by_recalled.reshape(3, hidden, -1)
+        total = np.zeros_like(by_state[0])
         for step in reversed(range(len(by_state))):
             update, reset, proposed = self.gates[step].reshape(3, hidden, -1)
-            by_update, by_reset, by_proposed = by_gates[step].reshape(3, hidden, -1)
-            total = by_state[step] + later
+            total += by_state[step]
             kept = total * update
-            renewed = total - kept
-            np.multiply(renewed * update, self.before[step] - proposed, out=by_update)
-            np.multiply(renewed, 1 - proposed * proposed, out=by_proposed)
-            by_recall = np.multiply(by_proposed, reset, out=by_recalled[step, 2 * hidden :])
-            np.multiply(by_recall * self.recalled[step, 2 * hidden :], 1 - reset, out=by_reset)
-            by_recalled[step, : 2 * hidden] = by_gates[step, : 2 * hidden]
-            later = (kept + self.weights["recurrent"].T @ by_recalled[step]) * self.carried[step]
-
-        by_embedded, units = self.weights["input"].T @ by_gates, len(self.weights["embedding"])
-        columns = [np.bincount(self.inputs.ravel(), by_embedded[:, row].ravel(), units) for row in range(hidden)]
-        return {
-            "embedding": np.stack(columns, axis=1, dtype=by_state.dtype),
-            "input": (by_gates @ self.embedded).sum(axis=0),
-            "recurrent": (by_recalled @ self.before.transpose(0, 2, 1)).sum(axis=0),
-            "bias": by_gates.sum(axis=0).sum(axis=1, keepdims=True),
-        }
+            total -= kept
+            np.multiply(total, self.retained[step], out=by_update)
+            by_proposed = np.multiply(total, 1 - np.square(proposed, out=proposed), out=proposed)
+            np.multiply(by_proposed, reset, out=by_recall)
+            np.multiply(by_proposed - by_recall, self.admitted[step], out=by_reset)
+            self.gates[step, : 2 * hidden] = by_recalled[: 2 * hidden]
+            by_recurrent += by_recalled.dot(self.before[step].T)
+            np.add(kept, recurrent.T.dot(by_recalled), out=total)
+            if step in self.restarts:
+                total[:, self.restarts[step]] = 0
+
+        by_input, by_bias = np.hsplit((self.gates @ self.embedded).sum(axis=0), [hidden])
+        by_embedding = np.zeros_like(self.weights["embedding"].T, order="C")
+        for row, by_embedded in zip(by_embedding, (self.weights["input"].T @ self.gates).transpose(1, 0, 2)):
+            np.add.at(row, self.inputs.ravel(), by_embedded.ravel())
+        return {"embedding": by_embedding.T, "input": by_input, "bias": by_bias, "recurrent": by_recurrent}
 
 
 class Prediction:
@@ -111,37 +129,41 @@ class Prediction:
         classes, class_size, width = weights["unit_output"].shape
         self.weights, self.shape = weights, targets.shape
         self.order = np.argsort(targets.ravel().astype(np.uint16), kind="stable")
-        target_class, member = np.divmod(targets.ravel()[self.order], class_size)
-        parts = pairwise(bounds_of(np.bincount(target_class, minlength=classes)).tolist())
+        ordered, columns = targets.ravel()[self.order], np.arange(targets.size)
+        parts = pairwise(np.searchsorted(ordered, class_size * np.arange(classes + 1)).tolist())
         self.parts = [(number, slice(start, end)) for number, (start, end) in enumerate(parts) if end > start]
-        self.true_class, self.true_unit = (row * targets.size + np.arange(targets.size) for row in (target_class, member))
+        target_class = ordered // class_size
+        self.truths = [row * targets.size + columns for row in (target_class, ordered - class_size * target_class)]
 
-        features = np.ones((*targets.shape, width), states.dtype)
-        features[:, :, :-1] = states.transpose(0, 2, 1)
-        self.features = features.reshape(-1, width).take(self.order, axis=0)
+        self.features = _with_ones(states.transpose(0, 2, 1)).reshape(-1, width).take(self.order, axis=0)
         unit_logits = np.empty((class_size, targets.size), states.dtype)
         for number, part in self.parts:
             np.matmul(weights["unit_output"][number], self.features[part].T, out=unit_logits[:, part])
-        self.class_probs, self.unit_probs = softmax(weights["class_output"] @ self.features.T), softmax(unit_logits)
+        class_logits = weights["class_output"] @ self.features.T
+        self.odds = [_odds(class_logits, weights["class_output"]), _odds(unit_logits, weights["unit_output"])]
 
     def log_probs(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
+        of_class, in_class = (odds.take(truth) / odds.sum(axis=0) for odds, truth in zip(self.odds, self.truths))
         probs = np.empty(len(self.order))
-        probs[self.order] = self.class_probs.take(self.true_class).astype(float) * self.unit_probs.take(self.true_unit)
+        probs[self.order] = of_class.astype(float) * in_class
         return np.log(np.maximum(probs, np.finfo(float).tiny)).reshape(self.shape)
 
     def gradients(self) -> tuple[Weights, np.ndarray]:
-        """The summed loss's gradients by the output weights and by the states. This uses up the probabilities."""
-        by_class, by_unit = self.class_probs, self.unit_probs
-        by_class.ravel()[self.true_class] -= 1
-        by_unit.ravel()[self.true_unit] -= 1
-        by_features, by_output = by_class.T @ self.weights["class_output"], np.zeros_like(self.weights["unit_output"])
+        """The summed loss's gradients by the output weights and by the states. This can be done only once."""
+        for odds, truth in zip(self.odds, self.truths):
+            odds *= 1 / odds.sum(axis=0)
+            odds.ravel()[truth] -= 1
+        (by_class, by_unit), unit_output = self.odds, self.weights["unit_output"]
+        by_features, by_output = by_class.T @ self.weights["class_output"][:, :-1], np.zeros_like(unit_output)
+        through_units = np.empty_like(by_features)
         for number, part in self.parts:
             np.matmul(by_unit[:, part], self.features[part], out=by_output[number])
-            by_features[part] += by_unit[:, part].T @ self.weights["unit_output"][number]
+            np.matmul(by_unit[:, part].T, unit_output[number, :, :-1], out=through_units[part])
+        by_features += through_units
         unsorted = np.empty_like(self.order)
         unsorted[self.order] = np.arange(len(unsorted))
-        by_state = by_features.take(unsorted, axis=0).reshape(*self.shape, -1)[:, :, :-1].transpose(0, 2, 1)
+        by_state = by_features.take(unsorted, axis=0).reshape(*self.shape, -1).transpose(0, 2, 1)
         return {"class_output": by_class @ self.features, "unit_output": by_output}, np.ascontiguousarray(by_state)
 
 
@@ -179,8 +201,15 @@ def log_likelihoods(weights: Weights, stream: np.ndarray, bounds: np.ndarray, wi
     return row_sums(log_probs.astype(np.float64), bounds)
 
 
-def _sigmoid(values: np.ndarray) -> None:
-    with np.errstate(over="ignore"):
-        np.exp(np.negative(values, out=values), out=values)
-    values += 1
-    np.divide(1, values, out=values)
+def _with_ones(vectors: np.ndarray) -> np.ndarray:
+    """Each vector with a last component of 1, so that a matrix product adds the bias."""
+    extended = np.ones((*vectors.shape[:-1], vectors.shape[-1] + 1), vectors.dtype)
+    extended[..., :-1] = vectors
+    return extended
+
+
+def _odds(logits: np.ndarray, output_weights: np.ndarray) -> np.ndarray:
+    """Numbers in proportion to each column's probabilities. States lie within ±1, so small weights cannot overflow."""
+    if np.abs(output_weights).sum(axis=-1).max() > _SAFE_LOGIT:
+        logits -= logits.max(axis=0)
+    return np.exp(logits, out=logits)

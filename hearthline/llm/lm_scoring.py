@@ -151,9 +151,13 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         words = split_words(texts)
         spellings = words.vocabulary.cast(pa.binary())
-        place = np.asarray(pc.index_in(spellings, common.value["word"]).fill_null(-1))
+        # Arrow hashes the second list anew for every call, so that should be the batch's, which is the shorter.
+        found = np.asarray(pc.index_in(common.value["word"], spellings).fill_null(-1))
+        place = np.full(len(spellings), -1)
+        place[found[found >= 0]] = np.flatnonzero(found >= 0)
         opening = np.asarray(pc.index_in(pc.binary_slice(spellings, 0, _OPENING_BYTES), openings).fill_null(-1))
-        unit = np.select([(place >= 0) & (place < own_units), opening >= 0], [2 + place, 2 + own_units + opening], _OTHER)
+        is_own_unit = (place >= 0) & (place < own_units)
+        unit = np.select([is_own_unit, opening >= 0], [2 + place, 2 + own_units + opening], _OTHER)
         log_counts = np.log10(np.append(common.value["count"].to_numpy(), 0)[place] + 1)
 
         stream = np.insert(unit.astype(np.uint16)[words.ids], words.bounds[1:], END)
