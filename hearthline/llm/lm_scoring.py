@@ -5,8 +5,8 @@ network (see `gru`) predicts a fixed number of units. The commonest words are un
 belongs to the unit of its first three bytes, within which its probability follows from its count, plus one. So the
 model covers a vocabulary of any size, which stays a table.
 
-Counts and training both take in every training token. The counts of the commonest words are broadcast, so that only
-rare words, which make no hot keys, have to be joined.
+The counts take in every training token, and the network every distinct training text. The counts of the commonest
+words are broadcast, so that only rare words, which make no hot keys, have to be joined.
 """
 
 import math
@@ -68,7 +68,7 @@ def fit_and_score(
     """Train a model on the rows where `is_training` is true, and return it with `score_documents` of all rows.
 
     Each task trains a copy of the network on its own rows, and the copies are averaged. So the weights, and with them
-    `score`, vary a little with the partitioning; all other columns do not. Without training rows, all counts are 0
+    `score`, vary a little with the number of tasks; all other columns do not. Without training rows, all counts are 0
     and the network is untrained. No more than `broadcast_words` counts are broadcast.
     """
     vocabulary = count_vocabulary(docs.where(is_training), shape, broadcast_words)
@@ -191,9 +191,8 @@ def _train(encoded: DataFrame, vocabulary: Vocabulary, shape: NetworkShape) -> W
             values = np.concatenate([weights.ravel() for weights in optimizer.weights.values()])
             yield pa.record_batch({"tokens": [tokens], "weights": [values]})
 
-    # A copy learns little from a few rows, so small partitions are put together.
-    cores = encoded.sparkSession.sparkContext.defaultParallelism
-    streams = encoded.select("units").coalesce(max(vocabulary.tokens // _WARM_UP_TOKENS, cores))
+    # Shuffling gives every task a fair mix of the corpus, in which no text outweighs the others by being repeated.
+    streams = encoded.select("units").distinct().sortWithinPartitions(uniform("units"))
     copies = streams.mapInArrow(train_copy, "tokens long, weights array<float>")
     entries = copies.select("tokens", F.posexplode("weights").alias("place", "value"))
     means = entries.groupBy("place").agg((F.sum(F.col("tokens") * F.col("value")) / F.sum("tokens")).alias("mean"))
