@@ -43,6 +43,7 @@ from hearthline.session import materialize
 # The screen counts this much more of the hash space than a prefix takes up. It affects speed only.
 _SCREEN_MARGIN = 0.1
 _MATRIX_COLUMNS = 2048
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINKED = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
@@ -132,9 +133,9 @@ def _kept(values: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[n
 def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each input row its `key`, the key of its component's `keeper`, and the columns of `similar_documents`."""
     members, suspects = _screen(docs, similarity)
-    sets = materialize(_whole_sets(docs, suspects, similarity))
-    prefixes = materialize(_prefixes(sets, similarity))
-    linked = materialize(_verify(sets, materialize(_placements(prefixes, similarity)), similarity))
+    sets = _settled(_whole_sets(docs, suspects, similarity))
+    prefixes = _settled(_prefixes(sets, similarity))
+    linked = _settled(_verify(sets, materialize(_placements(prefixes, similarity)), similarity))
 
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = suspects.join(links, "node").join(component_roots(linked.select("node", "root")), "node", "left")
@@ -157,6 +158,22 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """`materialize`, with Spark told to drop the step's shuffle files at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP, None)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        # A DataFrame takes this setting when it is made.
+        step = rows.select("*")
+    finally:
+        if before is None:
+            settings.unset(_SHUFFLE_CLEANUP)
+        else:
+            settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(step)
+
+
 def _first_key(key: str) -> Column:
     return F.min(F.struct(F.col(key)["doc_id"].isNull(), F.col(key)))[key]
 
@@ -188,7 +205,8 @@ def _screen(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFra
     private = holders.where(F.col("holder") == F.col("last")).groupBy("holder").agg(F.count("*").alias("private"))
     sets = _distinct_sets(members).join(private, F.col("set_id.low") == F.col("holder"), "left")
     suspects = sets.where(F.coalesce("private", F.lit(0)) < similarity.prefix_length(F.col("size")))
-    return members, materialize(suspects.select(F.monotonically_increasing_id().alias("node"), "set_id", "key", "copies"))
+    node = F.monotonically_increasing_id().alias("node")
+    return members, _settled(suspects.select(node, "set_id", "key", "copies"))
 
 
 def _whole_sets(docs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
@@ -206,8 +224,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     ordered = join_hot(entries, shared, "shingle").repartition("node").groupBy("node").agg(rarest_first.alias("shared"))
     ordered = ordered.join(sets.select("node", F.size("shingles").cast("long").alias("size")), "node")
     length = similarity.prefix_length(F.col("size")) - (F.col("size") - F.size("shared"))
-    prefixes = ordered.where(length > 0).select("node", "size", F.slice("shared", 1, length.cast("int")).alias("prefix"))
-    return prefixes.withColumn("group", F.xxhash64("size", "prefix"))
+    prefix = F.slice("shared", 1, length.cast("int")).alias("prefix")
+    return ordered.where(length > 0).select("node", "size", prefix).withColumn("group", F.xxhash64("size", "prefix"))
 
 
 def _placements(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
