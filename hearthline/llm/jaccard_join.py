@@ -11,9 +11,13 @@ their prefix. The join runs in five steps:
 5. Each tile filters its pairs of groups, expands those that pass, and verifies the members on their whole sets. It
    returns a row for each linked set and never for a pair, however dense the links are.
 
+Counting every link takes time that grows with the square of a cell's size. Where only the components are wanted,
+sets that are already known to be connected are not compared, and a huge family of near copies costs linear time.
+
 Shingles are compared by 63-bit hashes, and sets by 128-bit ones.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
@@ -93,7 +97,8 @@ def similar_documents(docs: DataFrame, similarity: Similarity = Similarity()) ->
     directly. Repeated rows are copies of each other, and a repeated id links nothing. A row without an id passes
     links on like any other; `component_id` is null only if it reaches no id.
     """
-    return _classified(docs, similarity).select("key.doc_id", "n_shingles", "component_id", "n_links")
+    classes = _classified(docs, similarity, _all_links)
+    return classes.select("key.doc_id", "n_shingles", "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,7 +107,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Documents without words all stay, except that rows with the same id and text are always reduced to one.
     """
     key = unused_name(docs, "key")
-    surplus = _classified(docs, similarity).where(F.col("key") != F.col("keeper")).select(F.col("key").alias(key))
+    classes = _classified(docs, similarity, _connecting_links)
+    surplus = classes.where(F.col("key") != F.col("keeper")).select(F.col("key").alias(key))
     return docs.withColumn(key, document_key()).dropDuplicates([key]).join(surplus, key, "left_anti").drop(key)
 
 
@@ -130,12 +136,12 @@ def _kept(values: np.ndarray, bounds: np.ndarray, wanted: np.ndarray) -> tuple[n
     return values[places], np.searchsorted(places, bounds)
 
 
-def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _classified(docs: DataFrame, similarity: Similarity, find_links: Callable[..., DataFrame]) -> DataFrame:
     """For each input row its `key`, the key of its component's `keeper`, and the columns of `similar_documents`."""
     members, suspects = _screen(docs, similarity)
     sets = _settled(_whole_sets(docs, suspects, similarity))
     prefixes = _settled(_prefixes(sets, similarity))
-    linked = _settled(_verify(sets, materialize(_placements(prefixes, similarity)), similarity))
+    linked = find_links(sets, materialize(_visits(prefixes, similarity)), similarity)
 
     links = linked.groupBy("node").agg(F.sum("links").alias("links"))
     nodes = suspects.join(links, "node").join(component_roots(linked.select("node", "root")), "node", "left")
@@ -228,8 +234,8 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return ordered.where(length > 0).select("node", "size", prefix).withColumn("group", F.xxhash64("size", "prefix"))
 
 
-def _placements(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add to each set the sorted `cells` of its group, each with the number of `blocks` that it is cut into.
+def _visits(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each set once for each `cell` of its group, with the cell's number of `blocks` and the group's `earlier_cells`.
 
     A shingle's cell is named after the group with the longest prefix that holds it. So near copies, which share most
     of their prefixes, meet in a few cells and not once for every shingle.
@@ -239,7 +245,7 @@ def _placements(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     postings = groups.select(
         "group",
         "members",
-        (F.col("members") * F.greatest(F.col("size") / 1000, F.lit(1))).alias("load"),
+        (F.col("members") * _load(similarity)).alias("load"),
         (F.shiftleft(F.size("prefix").cast("long"), 40) + F.shiftrightunsigned("group", 24)).alias("name"),
         (similarity.short_prefix_length(F.col("size")) - left_out).alias("short"),
         F.posexplode("prefix").alias("position", "shingle"),
@@ -249,28 +255,70 @@ def _placements(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         ((F.sum("members") > 1) & F.bool_or(F.col("position") < F.col("short"))).alias("may_link"),
     )
     visits = join_hot(postings, meetings.where("may_link"), "shingle").select("group", "cell", "load").distinct()
-    blocks = visits.groupBy("cell").agg(F.ceil(F.sum("load") / similarity.block_sets).alias("blocks"))
+    blocks = visits.groupBy("cell").agg(F.ceil(F.sum("load")).alias("blocks"))
     cells = F.sort_array(F.collect_set(F.struct("cell", "blocks"))).alias("cells")
-    return join_hot(prefixes, join_hot(visits, blocks, "cell").groupBy("group").agg(cells), "group")
-
-
-def _verify(sets: DataFrame, placements: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each tile and each `node` linked in it, the lowest node that it reaches there and its number of `links`."""
-    carried = ["node", "copies", "group", "size", "prefix", "shingles"]
-    visits = sets.join(placements, "node").select(*carried, "cells", F.posexplode("cells").alias("place", "visit"))
-    rows = visits.select(
-        *carried,
-        "visit.cell",
-        F.slice("cells.cell", 1, F.col("place")).alias("earlier_cells"),
-        F.pmod(F.xxhash64("node"), F.col("visit.blocks")).alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("visit.blocks") - 1)).alias("other"),
+    placed = join_hot(prefixes, join_hot(visits, blocks, "cell").groupBy("group").agg(cells), "group")
+    placed = placed.select("*", F.posexplode("cells").alias("place", "visit"))
+    return placed.select(*prefixes.columns, "visit.*", F.slice("cells.cell", 1, F.col("place")).alias("earlier_cells"))
+
+
+def _load(similarity: Similarity) -> Column:
+    """The share of a block that a set takes up."""
+    return F.greatest(F.col("size") / 1000, F.lit(1)) / similarity.block_sets
+
+
+def _block_among(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(blocks))
+
+
+def _all_links(sets: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Verify each block of a cell against all of them."""
+    everyone = F.sequence(F.lit(0), F.col("blocks") - 1)
+    return _verify(sets, visits.withColumn("block", _block_among("blocks")), everyone, similarity)
+
+
+def _connecting_links(sets: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to give the same components as all of them.
+
+    Each block first meets only itself and its two neighbours, which connects most of a family of near copies. The
+    sets outside a cell's largest component then meet all the others.
+    """
+    block = F.col("block")
+    neighbours = F.sequence(F.greatest(block - 1, F.lit(0)), F.least(block + 1, F.col("blocks") - 1))
+    linked = _verify(sets, visits.withColumn("block", _block_among("blocks")), neighbours, similarity)
+    crowded = visits.where(F.col("blocks") > 2)
+    if crowded.isEmpty():
+        return linked
+
+    crowded = crowded.join(component_roots(linked.select("node", "root")), "node", "left")
+    crowded = materialize(crowded.withColumn("root", F.coalesce("root", "node")))
+    components = crowded.groupBy("cell", "root").agg(F.sum(_load(similarity)).alias("load"))
+    cells = components.groupBy("cell").agg(
+        F.max_by("root", "load").alias("largest"),
+        F.ceil(F.max("load")).alias("inner_blocks"),
+        F.ceil(F.sum("load") - F.max("load")).alias("outer_blocks"),
+    )
+    outer, is_inner = F.col("outer_blocks"), F.col("root") == F.col("largest")
+    undecided = join_hot(crowded, materialize(cells.where(outer > 0)), "cell").withColumn(
+        "block", F.when(is_inner, outer + _block_among("inner_blocks")).otherwise(_block_among("outer_blocks"))
     )
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + F.col("inner_blocks")) - 1)
+    return linked.union(_verify(sets, undecided, partners, similarity))
+
+
+def _verify(sets: DataFrame, visits: DataFrame, partners: Column, similarity: Similarity) -> DataFrame:
+    """Make a tile of each `block` of a cell with each of its `partners`, which must be mutual.
+
+    The result has, for each tile and each `node` linked in it, the lowest node that it reaches there and its `links`.
+    """
+    carried = ["node", "copies", "group", "size", "prefix", "shingles", "cell", "earlier_cells", "block"]
+    rows = sets.join(visits, "node").select(*carried, F.explode(partners).alias("other"))
     rows = rows.withColumns({"left": F.least("block", "other"), "right": F.greatest("block", "other")})
 
     def verify(tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, similarity)
 
-    return rows.groupBy("cell", "left", "right").applyInArrow(verify, "node long, root long, links long")
+    return _settled(rows.groupBy("cell", "left", "right").applyInArrow(verify, "node long, root long, links long"))
 
 
 def _verify_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:

@@ -3,10 +3,11 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
-from hearthline.llm import queries, statements
+from hearthline.llm import jaccard_join, queries, statements
 from hearthline.llm.jaccard_join import Similarity, drop_near_duplicates, similar_documents
 from tests.llm.support import (
     assert_clashing_columns_survive,
@@ -65,6 +66,25 @@ def test_links_are_those_of_all_pairs_however_cells_are_tiled(spark, similarity)
     assert_same_rows(similar_documents(documents(spark, enumerate(texts)), similarity), by_all_pairs(texts, similarity))
 
 
+def test_skipping_connected_sets_loses_no_component(spark):
+    texts, similarity = tangled_texts(), Similarity(3, 0.9, block_sets=4)
+    kept = drop_near_duplicates(documents(spark, enumerate(texts)), similarity).select("doc_id")
+    assert_same_rows(kept, list({(component,) for _, _, component, _ in by_all_pairs(texts, similarity)}))
+
+
+def test_a_large_family_is_connected_by_few_tiles(spark):
+    docs = documents(spark, [(number, f"{prose(0, 80)} {number}") for number in range(600)])
+    tiles = spark.sparkContext.accumulator(0)
+
+    def counted(tile, similarity, verify=jaccard_join._verify_tile):
+        tiles.add(1)
+        return verify(tile, similarity)
+
+    with patch.object(jaccard_join, "_verify_tile", counted):
+        assert_same_rows(drop_near_duplicates(docs, Similarity(block_sets=16)).select("doc_id"), [(0,)])
+    assert 0 < tiles.value <= 2 * 600 / 16
+
+
 def test_one_of_each_component_stays_and_the_threshold_itself_links(spark):
     def numbers(count: int, first: int = 0) -> str:
         return " ".join(map(str, range(first, first + count)))
