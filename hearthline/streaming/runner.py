@@ -1,13 +1,13 @@
 """Start streaming queries so that they resume where they stopped."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hearthline.schemas import Schema
+from hearthline.session import default_settings
 from hearthline.sources.stored import YearlyTable, store
 
 # State never expires, so it is kept on the executors' disks and only its changes are checkpointed.
@@ -84,18 +84,5 @@ class StreamOutput:
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start a query from its checkpoint in this folder."""
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with default_settings(self.spark, _STATE_SETTINGS):
             return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Supply the settings that the session leaves unset, just long enough for a starting query to copy them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
