@@ -42,12 +42,11 @@ from hearthline.llm.arrays import (
 from hearthline.llm.frames import document_key, join_hot, text_function, unused_name
 from hearthline.llm.words import split_words
 from hearthline.operators.components import component_roots, unite
-from hearthline.session import materialize
+from hearthline.session import default_settings, materialize
 
 # The screen counts this much more of the hash space than a prefix takes up. It affects speed only.
 _SCREEN_MARGIN = 0.1
 _MATRIX_COLUMNS = 2048
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LINKED = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
 
@@ -166,17 +165,8 @@ def _classified(docs: DataFrame, similarity: Similarity, find_links: Callable[..
 
 def _settled(rows: DataFrame) -> DataFrame:
     """`materialize`, with Spark told to drop the step's shuffle files at once, not at some later garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP, None)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame takes this setting when it is made.
+    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         step = rows.select("*")
-    finally:
-        if before is None:
-            settings.unset(_SHUFFLE_CLEANUP)
-        else:
-            settings.set(_SHUFFLE_CLEANUP, before)
     return materialize(step)
 
 
