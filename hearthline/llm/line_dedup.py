@@ -32,9 +32,13 @@ def drop_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int
 
 
 def without_repeated_lines(docs: DataFrame, min_documents: int = 2, min_length: int = 10) -> DataFrame:
-    """All rows with their own columns, `text` being the `kept_text` of `drop_repeated_lines`. A null stays null."""
+    """The rows with their own columns, `text` being the `kept_text` of `drop_repeated_lines`.
+
+    A document that loses lines and has nothing but blanks left goes. One that was null or blank before stays as it is.
+    """
     joined, dropped = _with_dropped_positions(docs, min_documents, min_length)
-    return joined.withColumn("text", _text_without(dropped)).drop(dropped)
+    shortened = joined.withColumn("text", _text_without(dropped))
+    return shortened.where(F.col(dropped).isNull() | (F.btrim("text", F.lit(BLANKS)) != "")).drop(dropped)
 
 
 def _with_dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> tuple[DataFrame, str]:

@@ -25,8 +25,9 @@ def test_lines_are_compared_normalised_and_kept_verbatim(spark):
 
 
 def test_documents_are_counted_and_not_occurrences(spark):
-    docs = documents(spark, [(1, "ab\nab\ncd"), (1, "ab"), (2, "ab\ncd"), (3, "cd\nef"), (4, None)])
-    expected = [(1, "ab\nab\ncd"), (1, "ab"), (2, "ab"), (3, "ef"), (4, None)]
+    rows = [(1, "ab\nab\ncd"), (1, "ab"), (2, "ab\ncd"), (3, "cd\nef"), (4, None), (5, "cd\n "), (6, " ")]
+    docs = documents(spark, rows)
+    expected = [(1, "ab\nab\ncd"), (1, "ab"), (2, "ab"), (3, "ef"), (4, None), (6, " ")]
     assert_same_rows(without_repeated_lines(docs, min_documents=3, min_length=2), expected)
 
 
@@ -42,5 +43,5 @@ def test_a_row_that_makes_up_half_the_table_is_spread_over_tasks(spark, settings
     )
     docs = spark.range(20_000).selectExpr("if(id % 2 = 1, 1, id) AS doc_id", "'a line of all' AS text", "uuid() AS url")
     result = without_repeated_lines(docs)
-    assert [row.doc_id for row in result.collect() if row.text] == [0]
+    assert [row.doc_id for row in result.collect()] == [0]
     assert "skew=true" in executed_plan(result)
