@@ -21,7 +21,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep each shared line only in the first document that has it, and bring `n_chars` up to date."""
+    """Keep each shared line only in the first document that has it, drop emptied ones, and update `n_chars`."""
     shortened = without_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return shortened
