@@ -17,11 +17,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthline.llm.arrays import from_lists, ranges
+from hearthline.llm.arrays import changes, from_lists, ranges
 
 _BITS = 32
+_QUERIES_AT_ONCE = 128
+_CACHED_VALUES = 2**16
 _ANSWERS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
+# For each neighbour: the number of its query, its id and its score.
+Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -37,46 +42,58 @@ class HashForest:
     """The forest over one shard's unit vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, settings: ForestSettings):
-        self.ids, self.vectors, self.settings = ids, vectors, settings
+        self.ids, self.vectors, self.rough_vectors, self.settings = ids, vectors, vectors.astype(np.float32), settings
         self.planes = np.random.default_rng(settings.seed).standard_normal((settings.trees, vectors.shape[1], _BITS))
-        strings = self.hash_strings(vectors)
+        strings = self._hash_strings(vectors)
         order = np.argsort(strings, axis=1)
         self.strings, self.rows = np.take_along_axis(strings, order, axis=1).ravel(), order.ravel()
-
-    def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
-        """Each tree's string for each vector. The tree's number leads it, so all trees share one sorted array."""
-        bits = [np.packbits(vectors @ planes > 0, axis=1).view(">u4")[:, 0] for planes in self.planes]
-        return np.array(bits, np.int64) + (np.arange(len(bits))[:, None] << _BITS)
-
-    def search(self, query: np.ndarray, strings: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the `k` nearest rows found for a unit vector with these hash strings."""
-        unseen = self.ids != own_id
-        ids, scores = np.empty(0, np.int64), np.empty(0)
+        self.comparisons = 0
+
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> Found:
+        """The `k` nearest rows found for each of some unit vectors, which all ascend side by side."""
+        strings, size = self._hash_strings(queries).T, len(self.ids)
+        unseen = (self.ids != own_ids[:, None]).ravel()
+        found, kth_scores = _best(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), len(queries), k)
+        climbing = np.arange(len(queries))
         low = high = np.searchsorted(self.strings, strings)
         for depth in range(self._longest_match(strings, low), -1, -1):
-            prefixes = strings >> (_BITS - depth)
+            prefixes = strings[climbing] >> (_BITS - depth)
             wider_low, wider_high = np.searchsorted(self.strings, np.stack([prefixes, prefixes + 1]) << (_BITS - depth))
-            gained = ranges(np.append(wider_low, high), np.append(low - wider_low, wider_high - high))
-            low, high = wider_low, wider_high
-            reached = np.zeros(len(unseen), bool)
-            reached[self.rows[gained]] = True
-            if len(rows := np.flatnonzero(reached & unseen)):
-                unseen[rows] = False
-                # Unlike a matrix product, this gives equal vectors exactly equal scores wherever they lie.
-                cosines = np.einsum("ij,j->i", self.vectors.take(rows, axis=0), query)
-                ids, scores = _best(np.append(ids, self.ids[rows]), np.append(scores, cosines), k)
-            if len(ids) == k and self._miss_probability(scores[-1], depth) <= self.settings.miss_probability:
+            starts, counts = np.hstack([wider_low, high]), np.hstack([low - wider_low, wider_high - high])
+            pairs = self.rows[ranges(starts.ravel(), counts.ravel())] + np.repeat(size * climbing, counts.sum(axis=1))
+            reached = np.zeros_like(unseen)
+            reached[pairs] = unseen[pairs]
+            unseen[pairs] = False
+            better = self._contenders(queries, *np.divmod(np.flatnonzero(reached), size), kth_scores)
+            found, kth_scores = _best(*map(np.append, found, better), len(queries), k)
+
+            going = self._miss_probability(kth_scores[climbing], depth) > self.settings.miss_probability
+            climbing, low, high = climbing[going], wider_low[going], wider_high[going]
+            if not len(climbing):
                 break
-        return ids, scores
+        return found
+
+    def _hash_strings(self, vectors: np.ndarray) -> np.ndarray:
+        """Each tree's string for each vector. The tree's number leads it, so all trees share one sorted array."""
+        bits = [np.packbits(vectors @ planes > 0, axis=1).view(">u4")[:, 0] for planes in self.planes]
+        return np.array(bits, np.int64) + (np.arange(len(bits))[:, None] << _BITS)
 
     def _longest_match(self, strings: np.ndarray, places: np.ndarray) -> int:
-        """The longest prefix that any tree shares with the query: that of a neighbour in sorted order."""
+        """The longest prefix that any tree shares with a query: that of a neighbour in sorted order."""
         beside = self.strings.take(np.stack([places - 1, places]), mode="clip")
         return max(_BITS - int((beside ^ strings).min()).bit_length(), 0)
 
-    def _miss_probability(self, cosine: float, depth: int) -> float:
-        """The chance that a vector at this cosine shares its first `depth` bits with the query in no tree."""
-        same_bit = 1 - math.acos(min(max(cosine, -1), 1)) / math.pi
+    def _contenders(self, queries: np.ndarray, asking: np.ndarray, rows: np.ndarray, kth_scores: np.ndarray) -> Found:
+        """The candidates that may beat their query's k-th score. Single precision sifts them; the scores are exact."""
+        self.comparisons += len(rows)
+        rough = _cosines(queries.astype(np.float32), asking, self.rough_vectors, rows)
+        close = np.flatnonzero(rough + (queries.shape[1] + 2) * np.finfo(np.float32).eps >= kth_scores[asking])
+        asking, rows = asking[close], rows[close]
+        return asking, self.ids[rows], _cosines(queries, asking, self.vectors, rows)
+
+    def _miss_probability(self, cosines: np.ndarray, depth: int) -> np.ndarray:
+        """The chance that a vector at such a cosine shares its first `depth` bits with the query in no tree."""
+        same_bit = 1 - np.arccos(cosines.clip(-1, 1)) / np.pi
         return (1 - same_bit**depth) ** self.settings.trees
 
 
@@ -134,25 +151,35 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, settings: ForestSett
     if not len(shard) or not len(block):
         return _ANSWERS.empty_table()
     forest = HashForest(shard["id"].to_numpy(), _unit_vectors(shard), settings)
-    queries, query_ids = _unit_vectors(block), block["id"].to_numpy()
-    answers = [forest.search(*query, k) for query in zip(queries, forest.hash_strings(queries).T, query_ids)]
-    asked_by = np.repeat(query_ids, [len(ids) for ids, _ in answers])
-    found = pa.table([asked_by, *map(np.concatenate, zip(*answers))], schema=_ANSWERS)
-    best = found.group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
+    answers = []
+    for queries in block.combine_chunks().to_batches(_QUERIES_AT_ONCE):
+        asking, ids, scores = forest.search(_unit_vectors(queries), queries["id"].to_numpy(), k)
+        answers.append(pa.table([queries["id"].take(asking), ids, scores], schema=_ANSWERS))
+    best = pa.concat_tables(answers).group_by(["query_id", "vec_id"], use_threads=False).aggregate([("score", "max")])
     return best.rename_columns({"score_max": "score"})
 
 
-def _unit_vectors(rows: pa.Table) -> np.ndarray:
+def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     vectors = from_lists(rows["vector"])[0].astype(np.float64).reshape(len(rows), -1)
     vectors /= np.abs(vectors).max(axis=1, keepdims=True)  # so that no square overflows or vanishes
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _best(ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The `k` different ids with the highest scores, best first."""
-    best_ids, best_scores = [], []
-    while len(best_ids) < k and (top := scores.max()) > -np.inf:
-        best_ids.append(ids[scores == top].min())
-        best_scores.append(top)
-        scores[ids == best_ids[-1]] = -np.inf
-    return np.array(best_ids), np.array(best_scores)
+def _cosines(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
+    """The products of pairs of rows. Unlike a matrix product, this gives equal vectors exactly equal scores."""
+    cosines, step = np.empty(len(left_rows), left.dtype), _CACHED_VALUES // left.shape[1] + 1
+    for start in range(0, len(cosines), step):
+        part = slice(start, start + step)
+        cosines[part] = np.einsum("ij,ij->i", left.take(left_rows[part], axis=0), right.take(right_rows[part], axis=0))
+    return cosines
+
+
+def _best(asking: np.ndarray, ids: np.ndarray, scores: np.ndarray, queries: int, k: int) -> tuple[Found, np.ndarray]:
+    """Each query's `k` different ids with the highest scores, and its k-th score, or minus infinity with fewer."""
+    order = np.lexsort((-scores, ids, asking))
+    order = order[changes(asking[order]) | changes(ids[order])]
+    order = order[np.lexsort((-scores[order], asking[order]))]
+    places = np.arange(len(order)) - np.searchsorted(asking[order], asking[order])
+    kept, last, kth_scores = order[places < k], order[places == k - 1], np.full(queries, -np.inf)
+    kth_scores[asking[last]] = scores[last]
+    return (asking[kept], ids[kept], scores[kept]), kth_scores

@@ -44,17 +44,12 @@ def test_recall_on_clusters_in_one_forest_and_in_many(spark, task_values):
 
 
 def test_a_query_with_close_neighbours_looks_at_few_vectors():
-    class Watched(np.ndarray):
-        def take(self, rows, axis):
-            looked_at.extend(rows)
-            return np.asarray(self).take(rows, axis)
-
-    chance, looked_at = np.random.default_rng(1), []
+    chance = np.random.default_rng(1)
     vectors = chance.normal(size=(500, 32)).repeat(10, axis=0) + chance.normal(0, 0.1, (5000, 32))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    forest = HashForest(np.arange(5000), vectors.view(Watched), ForestSettings())
-    ids, _ = forest.search(vectors[0], forest.hash_strings(vectors[:1])[:, 0], own_id=0, k=5)
-    assert set(ids) < set(range(1, 10)) and len(looked_at) < 50
+    forest = HashForest(np.arange(5000), vectors, ForestSettings())
+    _, ids, _ = forest.search(vectors[:1], own_ids=np.array([0]), k=5)
+    assert set(ids) < set(range(1, 10)) and len(ids) == 5 and forest.comparisons < 50
 
 
 def test_ties_go_to_the_smaller_id_in_every_shard(spark):
