@@ -26,13 +26,14 @@ from hearthline.llm.arrays import bounds_of, row_sums, to_lists, to_structs
 from hearthline.llm.frames import join_hot, text_function, text_slices, uniform
 from hearthline.llm.gru import END, NetworkShape
 from hearthline.llm.words import as_binary, split_words, text_bytes
-from hearthline.session import materialize
+from hearthline.session import materialize, output_folder
+from hearthline.sources.stored import store
 
 _END_WORD = b""  # no real word is empty
 _OTHER = 1  # the unit of words whose opening has none
 _OPENING_BYTES = 3
 _BROADCAST_WORD_BYTES = 64
-_STREAM_BYTES = 8 * 2**20
+_STREAM_BYTES = 12 * 2**20
 _WARM_UP_TOKENS, _WARM_UP_UPDATES = 2**20, 200
 _WARM_UP_RATE, _TRAINING_RATE = 0.01, 0.002
 _ENCODED = "units binary, n_known long, log_counts double, log_totals double, rare_words array<binary>"
@@ -92,7 +93,8 @@ def count_vocabulary(docs: DataFrame, shape: NetworkShape, broadcast_words: int)
     if not 4 <= shape.units <= 2**16:
         raise ValueError("a network must have from 4 to 65,536 units")
     partial = docs.select("text").mapInArrow(_count_words, "word binary, count long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    # These many short rows are read four times, which is far cheaper from Parquet than from a checkpoint.
+    counts = store(partial.groupBy("word").agg(F.sum("count").alias("count")), output_folder(docs.sparkSession, None))
 
     # Whole bands of similar counts are broadcast, from the highest down, which spares sorting the vocabulary.
     sendable = F.length("word").between(1, _BROADCAST_WORD_BYTES)
@@ -136,9 +138,12 @@ def count_vocabulary(docs: DataFrame, shape: NetworkShape, broadcast_words: int)
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield pa.record_batch({"word": [_END_WORD], "count": [len(batch)]})
-        for part in text_slices(batch["text"], 4 * 2**20):
-            words = split_words(batch["text"][part])
-            yield pa.record_batch({"word": words.vocabulary.cast(pa.binary()), "count": words.counts()})
+        slices = (split_words(batch["text"][part]) for part in text_slices(batch["text"]))
+        if counted := [(words.vocabulary, words.counts()) for words in slices]:
+            spellings, counts = zip(*counted)
+            merged = pa.concat_arrays(spellings).dictionary_encode()
+            totals = np.bincount(merged.indices, np.concatenate(counts)).astype(np.int64)
+            yield pa.record_batch({"word": merged.dictionary.cast(pa.binary()), "count": totals})
 
 
 def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -231,6 +236,8 @@ def _score(encoded: DataFrame, model: RecurrentModel) -> DataFrame:
         (text_function(network_score, "double", _STREAM_BYTES)("units") - F.col("log_totals")).alias("log_units"),
     )
     rare = join_hot(encoded.select("row", F.explode("rare_words").alias("word")), vocabulary.rare, "word")
+    # A text's rare words are scattered over all tasks, so summing them before the shuffle would save nothing.
+    rare = rare.select("row", "count").repartition("row")
     rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("count") + 1)).alias("log_rare"))
     log_counts = F.col("log_counts") + F.coalesce("log_rare", F.lit(0.0))
     return scored.join(rare, "row", "left").select(
