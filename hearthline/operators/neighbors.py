@@ -53,15 +53,16 @@ def nearest_neighbors(
     contenders = top_places(points, ["point"], ["id"], wanted)
     distinct = contenders.where(F.col("place") == 1)
     point_count = distinct.count()
-    districts = math.isqrt(point_count // cell_rows) or 1
+    cells = math.ceil(point_count / cell_rows)
+    districts = math.isqrt(cells)
     # Drawn by hash, so that every run draws the same. Only points with a chance of being drawn are gathered.
     drawn = distinct.where(_lot(0) * point_count < 2 * districts + 100).orderBy(_lot(0)).limit(districts).collect()
     upper = rows.sparkSession.sparkContext.broadcast(np.array([row.point for row in drawn]))
     placed = materialize(contenders.mapInArrow(partial(_add_district, upper), _IN_DISTRICT))
     # A district's lowest id is a pivot in any case, so that no district is without a cell.
     firsts = placed.where(F.col("place") == 1)
-    lower = firsts.where(_lot(1) * cell_rows < 1).union(keep_first(firsts, ["district"], ["id"])).distinct()
-    lower = materialize(lower.select("district", "id", "point"))
+    lower = firsts.where(_lot(1) * point_count < cells - districts).union(keep_first(firsts, ["district"], ["id"]))
+    lower = materialize(lower.select("district", "id", "point").distinct())
 
     def among_pivots(visitors: DataFrame, kernel: Kernel, schema: pa.Schema) -> DataFrame:
         return compare_between(visitors, lower, "district", "id", kernel, schema, tile_rows, split_members=False)
