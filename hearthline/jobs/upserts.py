@@ -5,6 +5,7 @@ run again finds nothing left to change, and so reports the same outcomes as the
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from hearthline.catalog import MEASURES
 from hearthline.functions.dates import month_number, month_start
 from hearthline.operators.selection import keep_last
 from hearthline.schemas import Schema, ddl
-from hearthline.session import materialize
+from hearthline.session import materialize, run_together
 from hearthline.sources import index, survey
 from hearthline.sources.files import Marker
 from hearthline.sources.stored import YearlyTable
@@ -34,20 +35,16 @@ class CurrentTable:
     keys: Schema
     values: Schema
 
-    def start_with(self, rows: DataFrame) -> None:
-        """Store the starting rows, unless an earlier run has."""
-        tracking = {"previous": F.lit(None).cast(self._table.schema["previous"]), "changed_in": F.lit(_STARTING_LABEL)}
-        Marker(self.spark, f"{self.path}.started").run_once(lambda: self._table.overwrite(rows.withColumns(tracking)))
-
-    def merge(self, incoming: DataFrame, label: str | None = None) -> DataFrame:
-        """Replace or add the `incoming` rows, one for each key; nothing is deleted.
+    def merge(self, starting: DataFrame, incoming: DataFrame, label: str | None = None) -> DataFrame:
+        """Replace or add the `incoming` rows, one for each key. The first merge stores the `starting` rows before.
 
         Returns the whole table, with each row's `outcome` and, as `previous`, its values before this merge. Without a
         `label`, the merge is named by a digest of the rows, so that other rows make another merge.
         """
         if label == _STARTING_LABEL:
             raise ValueError("a merge's label cannot be empty")
-        incoming = materialize(incoming.select(*self.keys, F.struct(*self.values).alias("new")))
+        parse = partial(materialize, incoming.select(*self.keys, F.struct(*self.values).alias("new")))
+        _, incoming = run_together(self.spark, [partial(self._start_with, starting), parse])
         if label is None:
             label = "{}:{}".format(*incoming.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())
         self._table.upsert(self._changes(incoming, label))
@@ -61,6 +58,10 @@ class CurrentTable:
         tracking = {"previous": f"struct<{ddl(self.values)}>", "changed_in": "string"}
         return YearlyTable(self.spark, self.path, {**self.keys, **self.values, **tracking}, list(self.keys))
 
+    def _start_with(self, rows: DataFrame) -> None:
+        tracking = {"previous": F.lit(None).cast(self._table.schema["previous"]), "changed_in": F.lit(_STARTING_LABEL)}
+        Marker(self.spark, f"{self.path}.started").run_once(lambda: self._table.overwrite(rows.withColumns(tracking)))
+
     def _changes(self, incoming: DataFrame, label: str) -> DataFrame:
         """The incoming rows that differ from the stored ones, with what they replace."""
         stored = self._table.near(incoming).select(*self.keys, F.struct(*self.values).alias("previous"))
@@ -76,11 +77,9 @@ def upsert_index(staged: DataFrame, files: DataFrame, output_dir: str, label: st
     keys = {"region_id": "bigint", "month_start": "date", "year": "int"}
     dated = {"month_start": month_start(F.col("month")), "year": year_of_month()}
     table = CurrentTable(staged.sparkSession, f"{output_dir}/index_current.parquet", keys, {"zhvi": "double"})
-    table.start_with(monthly_values(staged).withColumns(dated))
-
     cells = index.long_rows(index.chosen_files(files)).where(F.col("region_id").isNotNull() & (F.col("zhvi") > 0))
     incoming = cells.withColumn("month", month_number("obs_date")).groupBy(MONTH_KEY).agg(F.max("zhvi").alias("zhvi"))
-    merged = table.merge(incoming.withColumns(dated), label)
+    merged = table.merge(monthly_values(staged).withColumns(dated), incoming.withColumns(dated), label)
     return merged.select("region_id", "month_start", "zhvi", F.col("previous.zhvi").alias("previous_zhvi"), "outcome")
 
 
@@ -92,9 +91,9 @@ def upsert_survey(staged: DataFrame, payloads: DataFrame, output_dir: str, label
     keys = {name: schemas.SURVEY[name] for name in PANEL_KEY}
     values = {"state_fips": "string", **schemas.MEASURE_TYPES}
     table = CurrentTable(staged.sparkSession, f"{output_dir}/survey_current.parquet", keys, values)
-    table.start_with(_latest_survey_rows(with_year(staged), "loaded_at"))
+    starting = _latest_survey_rows(with_year(staged), "loaded_at")
     incoming = _latest_survey_rows(survey.delivered_rows(payloads), "fetched_at", "payload_id")
-    return table.merge(incoming, label).drop("previous")
+    return table.merge(starting, incoming, label).drop("previous")
 
 
 def _latest_survey_rows(rows: DataFrame, *arrival: str) -> DataFrame:
