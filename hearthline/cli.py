@@ -12,10 +12,11 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame
 
 from hearthline.catalog import NATIONAL_SERIES, SOURCES, START_DATE
-from hearthline.jobs import panel_build, panel_refresh, staging, view_export
+from hearthline.jobs import panel_build, staging, view_export
 from hearthline.plans.ingestion import acquire_all_sources
 from hearthline.plans.registry import all_queries
 from hearthline.session import build_session
+from hearthline.sources.stored import YearlyTable
 from hearthline.sources.tables import read_postal_codes
 
 _REPORT_ROWS = 200
@@ -77,8 +78,8 @@ def _export(options: argparse.Namespace) -> int:
 
 
 def _compact(options: argparse.Namespace) -> int:
-    """Fold the updates of the stored panel into its Parquet files, so that other tools see them too."""
-    panel_refresh.tracked_table(build_session(), options.output_dir).compact()
+    """Fold the updates of a stored table into its Parquet files, so that other tools see them too."""
+    YearlyTable.open(build_session(), options.table.rstrip("/")).compact()
     return 0
 
 
@@ -153,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--splittable", action="store_true", help="no cell has a line break, so split large files")
     build.add_argument("--date-format", metavar="PATTERN", help="how dates are spelt, such as MM/dd/yyyy")
     add("check", _check, "output_dir")
-    add("compact", _compact, "output_dir")
+    add("compact", _compact, "table")
     export = add("export", _export, "output_dir")
     export.add_argument("--codes-dir", help="folder with region_codes.parquet; by default, regions are U.S. states")
     add("list", _list)

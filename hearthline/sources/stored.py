@@ -1,5 +1,6 @@
 """Parquet tables that jobs replace whole, or update at the cost of the rows that change."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -43,6 +44,18 @@ class YearlyTable:
     schema: Schema
     keys: Sequence[str]
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "YearlyTable":
+        """The table that some job has stored at `path`, with the columns and keys of its last update."""
+        table = cls(spark, path, {}, ())
+        if table.is_empty():
+            raise FileNotFoundError(f"there are no rows partitioned by year in {path}")
+        folder = table._current_path()
+        if not (numbers := table._change_sets(folder)):
+            return cls(spark, path, table.stored_types(), ())
+        changes = spark.read.parquet(f"{folder}/_changes/{numbers[-1]}").drop("change_set")
+        return cls(spark, path, dict(changes.dtypes), json.loads(Marker(spark, f"{folder}/_changes/keys").read()))
+
     def is_empty(self) -> bool:
         """Whether no row has been stored yet."""
         return not path_exists(self.spark, f"{self._current_path()}/year=*")
@@ -91,6 +104,8 @@ class YearlyTable:
 
     def upsert(self, rows: DataFrame) -> None:
         """Put `rows` in place of all stored rows with the same keys. Doing so twice has no further effect."""
+        if not self.keys:
+            raise ValueError(f"updating {self.path} needs its keys")
         self._finish_stopped_compaction()
         if self.is_empty():
             self.overwrite(rows)
@@ -150,6 +165,8 @@ class YearlyTable:
         return sorted(int(name.removesuffix(".done")) for name in list_names(self.spark, f"{path}/_changes/*.done"))
 
     def _commit(self, number: int) -> None:
+        if number == 1:
+            Marker(self.spark, f"{self.path}/_changes/keys").write(json.dumps(list(self.keys)))
         Marker(self.spark, f"{self.path}/_changes/{number}.done").write("")
 
     def _finish_stopped_compaction(self) -> None:

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthline.cli import main
-from hearthline.jobs import backfill, panel_refresh
+from hearthline.jobs import backfill
 from hearthline.jobs.panel_build import UnusablePanelError
 from hearthline.plans import dashboard, panel, quality, streams
 from hearthline.plans.statements import statement
@@ -51,7 +51,9 @@ def test_each_key_has_the_rows_of_its_last_finished_update(table):
     expected = [("a", 2019, 1), ("a", 2020, 5), (None, 2020, 7), (None, 2020, 7), ("b", 2021, 8)]
     assert_same_rows(table.read(), expected)
     assert before.items() <= file_stamps(Path(table.path)).items()
-    table.compact()
+    reopened = YearlyTable.open(table.spark, table.path)
+    assert_same_rows(reopened.read(), expected)
+    reopened.compact()
     assert_same_rows(pq.read_table(table.path).select(list(SCHEMA)), expected)
 
 
@@ -132,8 +134,8 @@ def test_a_refreshed_panel_is_served_whole_through_a_stopped_compaction(spark, o
         dashboard.national_trend(spark, odd_dir, output)
     panel.panel_incremental_refresh(spark, odd_dir, output)
     with stop_at(YearlyTable, "_publish"):
-        panel_refresh.tracked_table(spark, output).compact()
+        main(["compact", f"{output}/panel.parquet"])
     assert_trend_is_served(spark, odd_dir, output)
-    assert main(["compact", output]) == 0
+    assert main(["compact", f"{output}/panel.parquet"]) == 0
     plain_files = pq.read_table(f"{output}/panel.parquet").select(list(PANEL))
     assert_same_rows(plain_files, run_sql(statement("affordability_panel"), odd_dir))
