@@ -36,6 +36,7 @@ _BROADCAST_WORD_BYTES = 64
 _STREAM_BYTES = 12 * 2**20
 _WARM_UP_TOKENS, _WARM_UP_UPDATES = 2**20, 200
 _WARM_UP_RATE, _TRAINING_RATE = 0.01, 0.002
+_MIN_COPIES, _TOKENS_PER_COPY = 8, 2**23
 _ENCODED = "units binary, n_known long, log_counts double, log_totals double, rare_words array<binary>"
 
 
@@ -68,9 +69,9 @@ def fit_and_score(
 ) -> tuple[RecurrentModel, DataFrame]:
     """Train a model on the rows where `is_training` is true, and return it with `score_documents` of all rows.
 
-    Each task trains a copy of the network on its own rows, and the copies are averaged. So the weights, and with them
-    `score`, vary a little with the number of tasks; all other columns do not. Without training rows, all counts are 0
-    and the network is untrained. No more than `broadcast_words` counts are broadcast.
+    The texts are dealt by their hashes to copies of the network, which are trained apart and then averaged. So the
+    model depends on the texts alone, not on the cluster or the order of the rows. Without training rows, all counts
+    are 0 and the network is untrained. No more than `broadcast_words` counts are broadcast.
     """
     vocabulary = count_vocabulary(docs.where(is_training), shape, broadcast_words)
     encoded = _encode(docs.select("doc_id", "text", is_training.alias("is_training")), vocabulary)
@@ -183,21 +184,20 @@ def _encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _train(encoded: DataFrame, vocabulary: Vocabulary, shape: NetworkShape) -> Weights:
-    """One pass over all texts, shared among the tasks, whose weights are then averaged by their numbers of tokens."""
+    """One pass over all texts, shared among copies whose weights are then averaged by their numbers of tokens."""
     start = _warm_up(encoded, vocabulary, shape)
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimizer, tokens = Adam(start, _TRAINING_RATE), 0
-        for batch in batches:
-            stream, _ = _streams(batch["units"])
+        if parts := [_streams(batch["units"])[0] for batch in batches]:
+            optimizer, stream = Adam(start, _TRAINING_RATE), np.concatenate(parts)
             gru.train(optimizer, stream, shape)
-            tokens += len(stream)
-        if tokens:
             values = np.concatenate([weights.ravel() for weights in optimizer.weights.values()])
-            yield pa.record_batch({"tokens": [tokens], "weights": [values]})
+            yield pa.record_batch({"tokens": [len(stream)], "weights": [values]})
 
-    # Shuffling gives every task a fair mix of the corpus, in which no text outweighs the others by being repeated.
-    streams = encoded.select("units").distinct().sortWithinPartitions(uniform("units"))
+    # Every copy gets a fair mix of the corpus, in which no text outweighs the others by being repeated.
+    count = max(math.ceil(vocabulary.tokens / _TOKENS_PER_COPY), _MIN_COPIES)
+    streams = encoded.select("units").distinct().repartitionById(count, (uniform("units") * count).cast("int"))
+    streams = streams.sortWithinPartitions(uniform("units"))
     copies = streams.mapInArrow(train_copy, "tokens long, weights array<float>")
     entries = copies.select("tokens", F.posexplode("weights").alias("place", "value"))
     means = entries.groupBy("place").agg((F.sum(F.col("tokens") * F.col("value")) / F.sum("tokens")).alias("mean"))

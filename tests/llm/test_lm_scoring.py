@@ -104,6 +104,17 @@ def test_word_order_is_learnt(spark):
     assert backwards.score < forwards.base_score < forwards.score - 10
 
 
+def test_scores_do_not_depend_on_partitions_batches_or_row_order(spark, settings):
+    def scores(rows: list[tuple]) -> list[float]:
+        _, found = fit_and_score(documents(spark, rows), F.lit(True), SMALL)
+        return [row.score for row in sorted(found.collect())]
+
+    rows = [(number, prose(number, 30)) for number in range(100)]
+    expected = scores(rows)
+    settings({"spark.sql.leafNodeDefaultParallelism": "5", "spark.sql.execution.arrow.maxRecordsPerBatch": "4"})
+    assert scores(rows[::-1]) == pytest.approx(expected, rel=1e-6)
+
+
 def test_without_training_rows_nothing_is_known(spark):
     _, found = fit_and_score(documents(spark, [(1, "some words")]), F.lit(False))
     (row,) = found.collect()
