@@ -6,6 +6,7 @@ closes with `END`. Many lanes of a stream advance side by side, a window of step
 each window to the next, and cleared where a text starts. Arrays have the lane as their last axis.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,10 +14,10 @@ import numpy as np
 
 from hearthline.llm.adam import Adam, Weights
 from hearthline.llm.arrays import changes, row_sums
+from hearthline.llm.exponentials import LIMIT, close_exp, rough_exp
 
 END = 0
 _SCORING_LANES = 1024
-_SAFE_LOGIT = 60
 
 
 @dataclass(frozen=True)
@@ -64,15 +65,14 @@ class Recurrence:
         self.embedded = _with_ones(weights["embedding"]).take(inputs, axis=0)
         self.restarts = {step: inputs[step] == END for step in np.flatnonzero((inputs == END).any(axis=1)).tolist()}
         # For each step: the update gate, the reset gate and the proposed state, one below the other. A sigmoid
-        # starts by negating its argument, which is done here once, on the weights.
-        signs = np.repeat(np.array([-1, -1, 1], state.dtype), hidden)[:, None]
-        recurrent = signs * weights["recurrent"]
-        self.gates = (signs * np.hstack([weights["input"], weights["bias"]])) @ self.embedded.transpose(0, 2, 1)
+        # is (1 + tanh(x / 2)) / 2, and its argument is halved here once, on the weights.
+        scales = np.repeat(np.array([0.5, 0.5, 1], state.dtype), hidden)[:, None]
+        recurrent = scales * weights["recurrent"]
+        self.gates = (scales * np.hstack([weights["input"], weights["bias"]])) @ self.embedded.transpose(0, 2, 1)
         self.states, self.admitted, self.retained = np.empty((3, len(inputs), *state.shape), state.dtype)
         self.before = []
-        with np.errstate(over="ignore"):
-            for step in range(len(inputs)):
-                state = self._advance(step, state, recurrent)
+        for step in range(len(inputs)):
+            state = self._advance(step, state, recurrent)
 
     def _advance(self, step: int, state: np.ndarray, recurrent: np.ndarray) -> np.ndarray:
         if step in self.restarts:
@@ -82,9 +82,9 @@ class Recurrence:
         hidden, recalled = len(state), recurrent.dot(state)
         both, proposed = self.gates[step, : 2 * hidden], self.gates[step, 2 * hidden :]
         both += recalled[: 2 * hidden]
-        np.exp(both, out=both)
+        np.tanh(both, out=both)
         both += 1
-        np.reciprocal(both, out=both)
+        both *= 0.5
         proposed += np.multiply(both[hidden:], recalled[2 * hidden :], out=self.admitted[step])
         np.tanh(proposed, out=proposed)
         retained = np.subtract(state, proposed, out=self.retained[step])
@@ -125,7 +125,7 @@ class Recurrence:
 class Prediction:
     """The two softmaxes for the `targets` (steps by lanes) of one window. Steps are sorted by their target's class."""
 
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray):
+    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray, exp: Callable = close_exp):
         classes, class_size, width = weights["unit_output"].shape
         self.weights, self.shape = weights, targets.shape
         self.order = np.argsort(targets.ravel().astype(np.uint16), kind="stable")
@@ -140,7 +140,8 @@ class Prediction:
         for number, part in self.parts:
             np.matmul(weights["unit_output"][number], self.features[part].T, out=unit_logits[:, part])
         class_logits = weights["class_output"] @ self.features.T
-        self.odds = [_odds(class_logits, weights["class_output"]), _odds(unit_logits, weights["unit_output"])]
+        logits = {"class_output": class_logits, "unit_output": unit_logits}
+        self.odds = [exp(_within_limit(values, weights[name])) for name, values in logits.items()]
 
     def log_probs(self) -> np.ndarray:
         """The natural logarithm of each target's probability."""
@@ -176,7 +177,7 @@ def train(optimizer: Adam, stream: np.ndarray, shape: NetworkShape) -> None:
     for step in range(0, steps, shape.window):
         units = stream.take(starts + step, mode="wrap").astype(np.int64)
         recurrence = Recurrence(optimizer.weights, units[:-1], state)
-        by_output, by_state = Prediction(optimizer.weights, recurrence.states, units[1:]).gradients()
+        by_output, by_state = Prediction(optimizer.weights, recurrence.states, units[1:], rough_exp).gradients()
         optimizer.step(by_output | recurrence.gradients(by_state))
         state = recurrence.states[-1]
 
@@ -208,8 +209,9 @@ def _with_ones(vectors: np.ndarray) -> np.ndarray:
     return extended
 
 
-def _odds(logits: np.ndarray, output_weights: np.ndarray) -> np.ndarray:
-    """Numbers in proportion to each column's probabilities. States lie within ±1, so small weights cannot overflow."""
-    if np.abs(output_weights).sum(axis=-1).max() > _SAFE_LOGIT:
-        logits -= logits.max(axis=0)
-    return np.exp(logits, out=logits)
+def _within_limit(logits: np.ndarray, output_weights: np.ndarray) -> np.ndarray:
+    """Shift each column to where its exponentials are safe. States lie within ±1, so small weights need no shift."""
+    if np.abs(output_weights).sum(axis=-1).max() > LIMIT:
+        logits -= logits.max(axis=0) - LIMIT
+        np.maximum(logits, -LIMIT, out=logits)
+    return logits
