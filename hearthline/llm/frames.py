@@ -7,7 +7,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearthline.llm.arrays import bounds_of, changes
@@ -15,10 +15,21 @@ from hearthline.llm.arrays import bounds_of, changes
 # A kernel needs some fifty times the memory of its texts, so it is given no more than this at a time.
 BATCH_BYTES = 2 * 2**20
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A model holds weights for every label, so a column with more values than this is refused as no set of labels.
 _MAX_LABELS = 500
 
 
+def prefer_small_transfers(spark: SparkSession) -> None:
+    """Have the session send Python a few slices at a time from now on, unless it sets a size of its own.
+
+    By default Spark sends up to 64 MB, which each task holds several times over outside the heap.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, 4 * BATCH_BYTES)
+
+
 def text_slices(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Cut a batch into slices of whole texts. Without its last text, each is smaller than `batch_bytes`."""
     starts = bounds_of(np.asarray(pc.binary_length(texts).fill_null(0)))[:-1]
@@ -34,6 +45,8 @@ def text_function(kernel: Callable[..., pa.Array], returns: str, batch_bytes: in
             columns = batch if isinstance(batch, tuple) else (batch,)
             for part in text_slices(columns[0], batch_bytes):
                 yield kernel(*(column[part] for column in columns))
+        # The worker outlives the task, and would keep its freed buffers while it is idle.
+        pa.default_memory_pool().release_unused()
 
     # The kernels are deterministic, but Spark would run one a second time for a filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()
