@@ -1,13 +1,15 @@
 """From raw documents to token ids: drop toxic ones, repeated lines, near copies and benchmark leaks, then encode.
 
 A stage is a function of a session, the documents that the stage before it kept, and the data folder, in which it finds
-the labels or the benchmark. All but the last return the columns that they were given.
+the labels or the benchmark. All but the last return the columns that they were given. Stages that run Python
+lower the session's Arrow batch size, if it is unset, to spare the executors' memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline.llm.decontamination import drop_contaminated
+from hearthline.llm.frames import prefer_small_transfers
 from hearthline.llm.jaccard_join import drop_near_duplicates
 from hearthline.llm.line_dedup import without_repeated_lines
 from hearthline.llm.queries import encode_documents, read_table, toxicity_model
@@ -17,6 +19,7 @@ from hearthline.session import output_folder
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, learnt from the folder's labelled documents, takes for toxic."""
+    prefer_small_transfers(spark)
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
@@ -30,16 +33,19 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    prefer_small_transfers(spark)
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark. The rest of such a page often gives the answer away."""
+    prefer_small_transfers(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document two different sampled SentencePiece encodings, one for each of two training epochs."""
+    prefer_small_transfers(spark)
     return encode_documents(docs)
 
 
