@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from hearthline.llm.frames import TRANSFER_SETTING
 from hearthline.llm.queries import read_table
 from tests.llm.support import (
     SCHEMAS,
@@ -55,3 +56,13 @@ def test_a_stage_returns_the_columns_that_it_was_given(spark, odd_corpus, stage)
 
 def test_an_empty_corpus_gives_no_encodings(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).collect() == []
+
+
+def test_batches_are_made_smaller_only_where_the_session_sets_no_size(spark, settings, empty_corpus):
+    docs = read_table(spark, empty_corpus, "documents")
+    settings({TRANSFER_SETTING: "1000"})
+    corpus_pipeline.encode(spark, docs, empty_corpus)
+    assert spark.conf.get(TRANSFER_SETTING) == "1000"
+    spark.conf.unset(TRANSFER_SETTING)
+    corpus_pipeline.encode(spark, docs, empty_corpus)
+    assert spark.conf.get(TRANSFER_SETTING) == str(8 * 2**20)
