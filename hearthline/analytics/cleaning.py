@@ -3,7 +3,7 @@
 Rows that share a key but differ in a value all stay; `quality.key_conflicts` lists them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline import schemas
@@ -49,6 +49,11 @@ def clean_survey(survey: DataFrame) -> DataFrame:
     return distinct_rows(usable_survey_rows(survey).select(*schemas.SURVEY_FACTS)).withColumns(published_rates())
 
 
+def region_year() -> Column:
+    """A number that the index rows of one region and year share. Namesakes differ in it, so no name is a hot key."""
+    return F.xxhash64("region_id", "region_name", F.year("obs_date"))
+
+
 def clean_index(index: DataFrame) -> DataFrame:
     """The distinct usable index rows. Revised values, and rows without an id, name or date, stay."""
-    return distinct_rows(usable_index_rows(index).select(*schemas.INDEX))
+    return distinct_rows(usable_index_rows(index).select(*schemas.INDEX), region_year())
