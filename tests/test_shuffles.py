@@ -1,9 +1,11 @@
 """The index is shuffled as it is read, into tasks of a fixed size, so that no task has to hold an input split."""
 
 import re
+from datetime import date
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hearthline.models import regression
 from hearthline.operators import partitioning
@@ -43,3 +45,17 @@ def test_the_home_value_model_holds_no_input_split(spark, odd_dir):
     with patch.object(regression, "materialize", wraps=materialize) as keep:
         all_queries()["home_value_model"](spark, odd_dir)
     assert_index_is_shuffled_as_read(keep.call_args.args[0])
+
+
+def test_cleaning_keeps_a_regions_year_together_and_namesakes_apart(spark, tmp_path):
+    rows = [
+        {"region_id": region, "region_name": "Same", "obs_date": date(2020, month, 1), "zhvi": 1.0}
+        for region in range(40)
+        for month in range(1, 13)
+    ]
+    land(tmp_path, "index_staged", rows * 2)
+    with patch.object(partitioning, "TASK_BYTES", 1000):
+        cleaned = all_queries()["clean_index"](spark, str(tmp_path))
+    placed = cleaned.select("region_id", F.spark_partition_id()).collect()
+    assert len(placed) == len(rows) and len(set(placed)) == 40 and len({task for _, task in placed}) > 1
+    assert_index_is_shuffled_as_read(cleaned)
