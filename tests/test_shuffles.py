@@ -59,3 +59,9 @@ def test_cleaning_keeps_a_regions_year_together_and_namesakes_apart(spark, tmp_p
     placed = cleaned.select("region_id", F.spark_partition_id()).collect()
     assert len(placed) == len(rows) and len(set(placed)) == 40 and len({task for _, task in placed}) > 1
     assert_index_is_shuffled_as_read(cleaned)
+
+
+def test_conflicts_are_counted_in_tasks_of_a_fixed_size(spark, odd_dir):
+    conflicts = all_queries()["key_conflicts"](spark, odd_dir)
+    assert "region_name, obs_date" in shuffle_keys(conflicts, "REPARTITION_BY_NUM")
+    assert_index_is_shuffled_as_read(conflicts)
