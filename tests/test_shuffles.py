@@ -65,3 +65,7 @@ def test_conflicts_are_counted_in_tasks_of_a_fixed_size(spark, odd_dir):
     conflicts = all_queries()["key_conflicts"](spark, odd_dir)
     assert "region_name, obs_date" in shuffle_keys(conflicts, "REPARTITION_BY_NUM")
     assert_index_is_shuffled_as_read(conflicts)
+
+
+def test_the_annual_index_holds_no_input_split(spark, odd_dir):
+    assert_index_is_shuffled_as_read(all_queries()["annual_index"](spark, odd_dir))
