@@ -1,5 +1,6 @@
 """The index is shuffled as it is read, into tasks of a fixed size, so that no task has to hold an input split."""
 
+import gzip
 import re
 from datetime import date
 from unittest.mock import patch
@@ -11,8 +12,9 @@ from hearthline.models import regression
 from hearthline.operators import partitioning
 from hearthline.plans.registry import all_queries
 from hearthline.session import materialize
+from hearthline.sources.csv_files import read_written_csv, write_csv
 from hearthline.sources.tables import read_table
-from tests.support import executed_plan, land
+from tests.support import assert_same_rows, executed_plan, land
 
 
 def shuffle_keys(rows: DataFrame, origin: str) -> list[str]:
@@ -69,3 +71,13 @@ def test_conflicts_are_counted_in_tasks_of_a_fixed_size(spark, odd_dir):
 
 def test_the_annual_index_holds_no_input_split(spark, odd_dir):
     assert_index_is_shuffled_as_read(all_queries()["annual_index"](spark, odd_dir))
+
+
+def test_compressed_csv_is_smaller_and_holds_the_same_text(spark, odd_dir, tmp_path):
+    rows = read_table(spark, odd_dir, "index_staged")
+    write_csv(rows, str(tmp_path / "plain"))
+    write_csv(rows, str(tmp_path / "packed"), compressed=True)
+    (plain,), (packed,) = tmp_path.glob("plain/*.csv"), tmp_path.glob("packed/*.csv.gz")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert 2 * packed.stat().st_size < plain.stat().st_size
+    assert_same_rows(*[read_written_csv(spark, str(path.parent), dict(rows.dtypes)) for path in (packed, plain)])
