@@ -81,3 +81,7 @@ def test_compressed_csv_is_smaller_and_holds_the_same_text(spark, odd_dir, tmp_p
     assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
     assert 2 * packed.stat().st_size < plain.stat().st_size
     assert_same_rows(*[read_written_csv(spark, str(path.parent), dict(rows.dtypes)) for path in (packed, plain)])
+
+
+def test_the_value_bands_hold_no_input_split(spark, odd_dir):
+    assert_index_is_shuffled_as_read(all_queries()["approx_value_bands"](spark, odd_dir))
