@@ -12,6 +12,7 @@ from hearthline.operators.selection import stack
 from hearthline.session import run_together
 from hearthline.sources.files import now
 from hearthline.sources.stored import YearlyTable
+from hearthline.streaming.index_log import IndexLog
 from hearthline.streaming.runner import RunningStream, StreamOutput
 
 
@@ -47,13 +48,18 @@ def live_panel(series: DataFrame, survey: DataFrame, index: DataFrame, output: S
     """
     started = now()
     national = national_means(clean_series(series))
-    new_survey_rows = clean_survey(survey.dropna(subset=["region_name", "survey_year"]))
-    changed_means = annual_index(clean_index(index))
+    survey = survey.dropna(subset=["region_name", "survey_year"]).drop("loaded_at")
+    index = index.dropna(subset=["region_name", "obs_date"]).select(*schemas.INDEX)
+    seen = output.index_log("checkpoints/panel_seen", schemas.INDEX)
     survey_table = output.table("panel_survey", schemas.SURVEY, list(schemas.SURVEY_FACTS))
-    means_table = output.table("panel_annual_index", dict(changed_means.dtypes), PANEL_KEY)
+    means_table = output.table("panel_annual_index", dict(annual_index(index).dtypes), PANEL_KEY)
     panel_table = output.table("panel", schemas.PANEL, PANEL_KEY)
 
-    def apply(changes: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        is_index = F.col("obs_date").isNotNull()
+        changed_means = annual_index(_changed_years(seen, batch.where(is_index), batch_id))
+        changes = output.keep(stack([changed_means, clean_survey(batch.where(~is_index))]), "panel")
+
         def update(table: YearlyTable, is_own: Column) -> DataFrame:
             table.upsert(changes.where(is_own))
             return table.lookup(changes.select(PANEL_KEY))
@@ -62,6 +68,12 @@ def live_panel(series: DataFrame, survey: DataFrame, index: DataFrame, output: S
         updates = [partial(update, survey_table, ~is_mean), partial(update, means_table, is_mean)]
         panel_table.upsert(merge_sources(national, *run_together(output.spark, updates)))
 
-    query = output.on_changes(stack([new_survey_rows, changed_means]), "panel", apply)
+    query = output.start(stack([survey, index]).writeStream.foreachBatch(apply), "panel")
     caught_up = None if output.every else partial(panel_table.mark_complete, started)
     return RunningStream([query], panel_table.read, caught_up)
+
+
+def _changed_years(seen: IndexLog, index: DataFrame, batch_id: int) -> DataFrame:
+    """Record a batch of staged rows; return all cleaned rows so far of the region names and years that it adds to."""
+    new = seen.add_cleaned(index, batch_id)
+    return stack([new, seen.earlier(new, batch_id)])
