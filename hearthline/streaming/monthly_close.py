@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from hearthline import schemas
 from hearthline.analytics.markets import area_name
 from hearthline.functions.numeric import is_finite_positive
+from hearthline.operators.selection import stack
 from hearthline.session import materialize, run_together
 from hearthline.sources.stored import YearlyTable
+from hearthline.streaming.index_log import by_row
 from hearthline.streaming.runner import RunningStream, StreamOutput
 
 # A month closes at the start of this many calendar months after it: January on 1 April.
@@ -17,14 +19,18 @@ MONTHS_TO_CLOSE = 3
 
 _MONTH_KEY = {"area_name": "string", "month_start": "date", "year": "int"}
 _TOTALS = {"on_time_rows": "bigint", "late_rows": "bigint", "on_time_sum": "double"}
+_SIGHTING = {**schemas.INPUT_TABLES["index_staged"], "known_at": "timestamp_ntz"}
 
 
 def monthly_close(index: DataFrame, output: StreamOutput, months_to_close: int = MONTHS_TO_CLOSE) -> RunningStream:
     """Keep each area's monthly figures, and set aside the rows that were first loaded after their month had closed."""
     figures = output.table("monthly_close", {**_MONTH_KEY, **_TOTALS, "batch_id": "bigint"}, list(_MONTH_KEY))
+    seen = output.index_log("checkpoints/monthly_close_seen", _SIGHTING)
     is_new, turned_on_time = F.col("is_new"), F.col("turned_on_time")
 
-    def apply(changes: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        sightings = seen.add(_earliest_sightings(batch, seen.earlier(batch, batch_id)), batch_id)
+        changes = _status_changes(sightings, months_to_close)
         additions = changes.groupBy(area_name().alias("area_name"), "month_start", "year").agg(
             F.count_if(turned_on_time).alias("on_time_rows"),
             (F.count_if(is_new) - F.count_if(turned_on_time)).alias("late_rows"),
@@ -39,7 +45,8 @@ def monthly_close(index: DataFrame, output: StreamOutput, months_to_close: int =
         mean = F.try_divide("on_time_sum", "on_time_rows").alias("mean_zhvi")
         return figures.read().select("area_name", "month_start", "on_time_rows", "late_rows", mean)
 
-    return RunningStream([output.on_changes(_status_changes(index, months_to_close), "monthly_close", apply)], read)
+    usable = index.where(F.col("obs_date").isNotNull() & is_finite_positive(F.col("zhvi")))
+    return RunningStream([output.start(usable.writeStream.foreachBatch(apply), "monthly_close")], read)
 
 
 def late_rows(output: StreamOutput) -> DataFrame:
@@ -52,36 +59,31 @@ def _late_table(output: StreamOutput) -> YearlyTable:
     return output.table("late_rows", schema, list(schemas.INDEX))
 
 
-def _status_changes(index: DataFrame, months_to_close: int) -> DataFrame:
-    """The distinct rows of a batch that are late, or that it shows for the first time to have been on time.
+def _earliest_sightings(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that are new, or loaded before the time `known_at` that `earlier` batches gave."""
+    known = earlier.select(*schemas.INDEX, F.col("loaded_at").alias("known_at"))
+    rows = by_row(stack([known, batch])).agg(*[F.min(name).alias(name) for name in ("loaded_at", "known_at")])
+    return rows.where(F.col("known_at").isNull() | (F.col("loaded_at") < F.col("known_at")))
+
+
+def _status_changes(sightings: DataFrame, months_to_close: int) -> DataFrame:
+    """The sightings of rows that are late, or that are shown for the first time to have been on time.
 
     A row that counted as late turns out to be on time if an earlier copy of it is read afterwards.
     """
     month = F.trunc("obs_date", "month")
-    is_on_time = F.col("loaded_at").cast("date") < F.add_months(month, months_to_close)
-    statuses = (
-        index.where(F.col("obs_date").isNotNull() & is_finite_positive(F.col("zhvi")))
-        # In a stream, this is the time of the batch, and a batch keeps it when it is replayed.
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*schemas.INDEX)
-        .agg(
-            F.min("loaded_at").alias("loaded_at"),
-            F.bool_and(~is_on_time).alias("is_late"),
-            _only_batch_with(F.lit(True)).alias("seen_in"),
-            _only_batch_with(is_on_time).alias("on_time_in"),
-        )
-        .withColumn("is_new", F.col("seen_in").eqNullSafe(F.current_timestamp()))
-        .withColumn("turned_on_time", F.col("on_time_in").eqNullSafe(F.current_timestamp()))
-        .drop("seen_in", "on_time_in")
-    )
-    changed = statuses.where(F.col("is_late") | F.col("turned_on_time"))
-    return changed.withColumns({"month_start": month, "year": F.year("obs_date")})
 
+    def is_on_time(moment: str) -> Column:
+        return F.col(moment).cast("date") < F.add_months(month, months_to_close)
 
-def _only_batch_with(condition: Column) -> Column:
-    """Aggregate: the time of the one batch that has rows which meet `condition`; null if none or several have."""
-    batches = F.when(condition, F.col("batch_time"))
-    return F.when(F.min(batches) == F.max(batches), F.min(batches))
+    is_new = F.col("known_at").isNull()
+    statuses = {
+        "is_late": ~is_on_time("loaded_at"),
+        "is_new": is_new,
+        "turned_on_time": is_on_time("loaded_at") & (is_new | ~is_on_time("known_at")),
+    }
+    changed = sightings.withColumns(statuses).where(F.col("is_late") | F.col("turned_on_time"))
+    return changed.withColumns({"month_start": month, "year": F.year("obs_date")})
 
 
 def _add_once(figures: YearlyTable, additions: DataFrame) -> None:

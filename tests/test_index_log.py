@@ -32,3 +32,8 @@ def test_the_panel_keeps_no_state(spark, tmp_path):
 def test_a_log_without_its_earlier_batches_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="earlier batches"):
         IndexLog(spark, str(tmp_path), schemas.INDEX).add_cleaned(input_rows(spark, "index_staged", [JANUARY]), 3)
+
+
+def test_the_monthly_close_keeps_no_state(spark, tmp_path):
+    closed = deliver_twice(spark, tmp_path, streams.stream_monthly_close)
+    assert_same_rows(closed, [("(unknown)", date(2020, 1, 1), 1, 1, 1.0)])
