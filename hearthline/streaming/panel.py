@@ -18,7 +18,9 @@ from hearthline.streaming.runner import RunningStream, StreamOutput
 
 def cleaned_index(index: DataFrame, output: StreamOutput) -> RunningStream:
     """Append each distinct index row that has a value exactly once."""
-    return output.append(clean_index(index), "index_clean")
+    table = output.index_log("index_clean", schemas.INDEX)
+    writer = index.select(*schemas.INDEX).writeStream.foreachBatch(table.add_cleaned)
+    return RunningStream([output.start(writer, "index_clean")], table.read)
 
 
 def annual_home_values(index: DataFrame, output: StreamOutput) -> RunningStream:

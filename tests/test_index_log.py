@@ -37,3 +37,8 @@ def test_a_log_without_its_earlier_batches_is_refused(spark, tmp_path):
 def test_the_monthly_close_keeps_no_state(spark, tmp_path):
     closed = deliver_twice(spark, tmp_path, streams.stream_monthly_close)
     assert_same_rows(closed, [("(unknown)", date(2020, 1, 1), 1, 1, 1.0)])
+
+
+def test_cleaning_keeps_no_state_and_knows_rows_without_a_name_or_date(spark, tmp_path):
+    cleaned = deliver_twice(spark, tmp_path, streams.stream_clean_index, {"zhvi": 5.0})
+    assert_same_rows(cleaned.select("region_name", "zhvi"), [("A", 1.0), ("A", 3.0), (None, 5.0)])
