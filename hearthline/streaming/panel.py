@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthline import schemas
-from hearthline.analytics.cleaning import clean_index, clean_series, clean_survey
+from hearthline.analytics.cleaning import clean_series, clean_survey
 from hearthline.analytics.panel import PANEL_KEY, annual_index, merge_sources, national_means
 from hearthline.operators.selection import stack
 from hearthline.session import run_together
@@ -25,19 +25,14 @@ def cleaned_index(index: DataFrame, output: StreamOutput) -> RunningStream:
 
 def annual_home_values(index: DataFrame, output: StreamOutput) -> RunningStream:
     """Keep each region name's yearly mean home value, and the number of rows and months behind it."""
-    # Streams have no distinct count, so each month sets a bit of its own.
-    month_bit = F.call_function("shiftleft", F.lit(1), F.month("obs_date"))
-    years = (
-        clean_index(index.dropna(subset=["region_name", "obs_date"]))
-        .groupBy("region_name", F.year("obs_date").alias("year"))
-        .agg(
-            F.avg("zhvi").alias("zhvi"),
-            F.count("*").alias("value_count"),
-            F.bit_count(F.bit_or(month_bit)).alias("month_count"),
-        )
-    )
-    table = output.table("annual_index", dict(years.dtypes), PANEL_KEY)
-    updates = output.on_changes(years, "annual_index", lambda changes, _: table.upsert(changes))
+    index = index.dropna(subset=["region_name", "obs_date"]).select(*schemas.INDEX)
+    seen = output.index_log("checkpoints/annual_index_seen", schemas.INDEX)
+    table = output.table("annual_index", dict(_annual_figures(index).dtypes), PANEL_KEY)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(_annual_figures(_changed_years(seen, batch, batch_id)))
+
+    updates = output.start(index.writeStream.foreachBatch(apply), "annual_index")
     return RunningStream([updates], table.read)
 
 
@@ -79,3 +74,13 @@ def _changed_years(seen: IndexLog, index: DataFrame, batch_id: int) -> DataFrame
     """Record a batch of staged rows; return all cleaned rows so far of the region names and years that it adds to."""
     new = seen.add_cleaned(index, batch_id)
     return stack([new, seen.earlier(new, batch_id)])
+
+
+def _annual_figures(index: DataFrame) -> DataFrame:
+    # A distinct count would shuffle a row for each month, so each month sets a bit of its own.
+    month_bit = F.call_function("shiftleft", F.lit(1), F.month("obs_date"))
+    return index.groupBy("region_name", F.year("obs_date").alias("year")).agg(
+        F.avg("zhvi").alias("zhvi"),
+        F.count("*").alias("value_count"),
+        F.bit_count(F.bit_or(month_bit)).alias("month_count"),
+    )

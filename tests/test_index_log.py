@@ -42,3 +42,8 @@ def test_the_monthly_close_keeps_no_state(spark, tmp_path):
 def test_cleaning_keeps_no_state_and_knows_rows_without_a_name_or_date(spark, tmp_path):
     cleaned = deliver_twice(spark, tmp_path, streams.stream_clean_index, {"zhvi": 5.0})
     assert_same_rows(cleaned.select("region_name", "zhvi"), [("A", 1.0), ("A", 3.0), (None, 5.0)])
+
+
+def test_the_annual_index_keeps_no_state(spark, tmp_path):
+    namesake = {**JANUARY, "region_id": 7, "obs_date": date(2020, 2, 29), "zhvi": 5.0}
+    assert_same_rows(deliver_twice(spark, tmp_path, streams.stream_annual_index, namesake), [("A", 2020, 3.0, 3, 2)])
