@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthline.functions.dates import month_number, within_years
 from hearthline.functions.numeric import finite_mean, is_finite_positive, log_ratio
+from hearthline.operators.partitioning import spread
 from hearthline.operators.selection import keep_last
 
 MONTH_KEY = ["region_id", "month"]
@@ -35,7 +36,7 @@ def usable_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def current_deliveries(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each region id and month, the usable delivery that was loaded last; of several, the largest."""
-    return keep_last(usable_deliveries(index, keep), MONTH_KEY, DELIVERY_ORDER)
+    return keep_last(spread(usable_deliveries(index, keep), *MONTH_KEY), MONTH_KEY, DELIVERY_ORDER)
 
 
 def monthly_values(index: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -88,6 +89,7 @@ def screen_slips(values: DataFrame, slip_factor: float = SLIP_FACTOR, as_of_year
         return sum(F.coalesce(2 * is_far(F.col(name)).cast("int") - 1, F.lit(0)) for name in nearby) > 1
 
     is_slip = most(lambda other: zhvi > slip_factor * other) | most(lambda other: other > slip_factor * zhvi)
+    values = spread(values, "region_id")
     marked = values.withColumns({**nearby, "growth": log_growth()}).withColumn("is_slip", is_slip).drop(*nearby)
     return marked.withColumn("growth", F.when(~(F.col("is_slip") | F.lag("is_slip").over(history())), F.col("growth")))
 
@@ -99,7 +101,8 @@ def screened_growth(values: DataFrame, slip_factor: float = SLIP_FACTOR) -> Data
 
 def monthly_growth(values: DataFrame) -> DataFrame:
     """The `log_growth`, as `growth`, of the months in which it is known."""
-    return values.select(*MONTH_KEY, log_growth().alias("growth")).where(F.col("growth").isNotNull())
+    months = spread(values, "region_id").select(*MONTH_KEY, log_growth().alias("growth"))
+    return months.where(F.col("growth").isNotNull())
 
 
 def annual_values(values: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hearthline.analytics.monthly import SLIP_FACTOR, history, screened_growth
 from hearthline.functions.dates import month_start
 from hearthline.operators.histories import map_histories
+from hearthline.operators.partitioning import spread
 
 # Yearly logarithmic growth: a bust falls faster than the first, and a boom beats the region's norm by the second.
 BUST_DECLINE = 0.01
@@ -36,7 +37,7 @@ def market_phases(values: DataFrame, jump_penalty: float = 4.0, slip_factor: flo
     is_bust, is_boom = yearly_pace < -BUST_DECLINE, yearly_pace > norm + BOOM_MARGIN
     regime = F.when(is_bust, "bust").when(is_boom, "boom").otherwise("calm")
     starts_phase = ~F.lag("regime").over(history()).eqNullSafe(F.col("regime"))
-    months = paced.withColumn("regime", regime).withColumn("starts_phase", starts_phase)
+    months = spread(paced, "region_id").withColumn("regime", regime).withColumn("starts_phase", starts_phase)
     phases = months.withColumn("phase_no", F.count_if("starts_phase").over(history()).cast("int"))
     return phases.groupBy("region_id", "phase_no", "regime").agg(
         month_start(F.min("month")).alias("first_month"),

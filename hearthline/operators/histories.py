@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.operators.partitioning import spread
+
 # Takes values as periods by histories, with NaN in holes and after a history's end, and the histories' lengths.
 HistoryKernel = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -23,7 +25,7 @@ def gather_histories(rows: DataFrame, key: str, period: str, value: str) -> Data
     """One row for each key, with its `periods` and their `values` as two lists in the same, arbitrary order."""
     entries = F.collect_list(F.struct(period, value))
     # Lists do not shrink when they are gathered before the shuffle, so the rows are shuffled as they are.
-    return rows.repartition(key).groupBy(key).agg(entries[period].alias("periods"), entries[value].alias("values"))
+    return spread(rows, key).groupBy(key).agg(entries[period].alias("periods"), entries[value].alias("values"))
 
 
 def unpack_histories(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -85,3 +85,10 @@ def test_compressed_csv_is_smaller_and_holds_the_same_text(spark, odd_dir, tmp_p
 
 def test_the_value_bands_hold_no_input_split(spark, odd_dir):
     assert_index_is_shuffled_as_read(all_queries()["approx_value_bands"](spark, odd_dir))
+
+
+def test_market_phases_are_learnt_in_tasks_of_a_fixed_size(spark, odd_dir):
+    phases = all_queries()["market_regime_detection"](spark, odd_dir)
+    assert shuffle_keys(phases, "REPARTITION_BY_NUM") == ["region_id", "region_id", "region_id, month"]
+    assert executed_plan(phases).count("Exchange") == 3
+    assert_index_is_shuffled_as_read(phases)
