@@ -16,6 +16,7 @@ from hearthline.analytics.monthly import MONTH_KEY, monthly_values, year_of_mont
 from hearthline.analytics.panel import PANEL_KEY
 from hearthline.catalog import MEASURES
 from hearthline.functions.dates import month_number, month_start
+from hearthline.operators.joins import split_by_keys
 from hearthline.operators.selection import keep_last
 from hearthline.schemas import Schema, ddl
 from hearthline.session import materialize, run_together
@@ -47,7 +48,7 @@ class CurrentTable:
         _, incoming = run_together(self.spark, [partial(self._start_with, starting), parse])
         if label is None:
             label = "{}:{}".format(*incoming.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())
-        self._table.upsert(self._changes(incoming, label))
+        self._table.upsert(self._changes(incoming, label), rebalance=False)
         is_unchanged = F.col("changed_in") != label
         outcome = F.when(is_unchanged, "unchanged").when(F.col("previous").isNull(), "inserted").otherwise("updated")
         previous = F.when(is_unchanged, F.struct(*self.values)).otherwise(F.col("previous"))
@@ -64,7 +65,8 @@ class CurrentTable:
 
     def _changes(self, incoming: DataFrame, label: str) -> DataFrame:
         """The incoming rows that differ from the stored ones, with what they replace."""
-        stored = self._table.near(incoming).select(*self.keys, F.struct(*self.values).alias("previous"))
+        touched, _ = split_by_keys(self._table.near(incoming), incoming, self._table.leading_keys)
+        stored = touched.select(*self.keys, F.struct(*self.values).alias("previous"))
         changed = incoming.join(stored, list(self.keys), "left").where(~F.col("new").eqNullSafe(F.col("previous")))
         return changed.select(*self.keys, "new.*", "previous", F.lit(label).alias("changed_in"))
 

@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys are hashed to this many bits, which take at most a million rows of 64 each.
+_KEY_BITS = 2**26
+
 
 def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on `keys` where one key may hold a large share of `facts`.
@@ -25,3 +28,17 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     unwanted = others.select(*keys).distinct().alias("unwanted")
     same_key = [F.col(f"kept.{name}").eqNullSafe(F.col(f"unwanted.{name}")) for name in keys]
     return rows.alias("kept").join(unwanted, same_key, "left_anti")
+
+
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may occur in `others`, null being equal to null, and the rest, whose keys surely do not.
+
+    `rows` are not shuffled. Only a bitmap of fixed size is broadcast, however many keys `others` has.
+    """
+    position = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BITS)).cast("int")
+    word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
+    same_types = others.select([F.col(name).cast(rows.schema[name].dataType) for name in keys])
+    bitmap = same_types.groupBy(word.alias("key_word")).agg(F.bit_or(bit).alias("key_bits"))
+    marked = rows.withColumn("key_word", word).join(F.broadcast(bitmap), "key_word", "left")
+    may_occur = F.col("key_bits").bitwiseAND(bit).eqNullSafe(bit)
+    return marked.where(may_occur).select(rows.columns), marked.where(~may_occur).select(rows.columns)

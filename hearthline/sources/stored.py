@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.joins import skew_join, without_keys
+from hearthline.operators.joins import skew_join, split_by_keys, without_keys
+from hearthline.operators.selection import stack
 from hearthline.schemas import Schema, ddl
 from hearthline.session import run_together, small_table
 from hearthline.sources.files import Marker, list_names, path_exists, size_in_bytes
@@ -20,6 +21,9 @@ _PUBLISHING = "publishing"
 _MOST_CHANGE_SETS = 500
 _SMALL_CHANGE_BYTES = 64 * 2**20
 
+# Beyond this many bytes, changes may be too many to broadcast, and comparing them with the table takes a shuffle.
+_FEW_CHANGE_BYTES = 2**20
+
 # A lookup hands up to this many values of a key column to the scan, which can then skip files and pages.
 _MOST_LISTED_VALUES = 200
 
@@ -56,6 +60,11 @@ class YearlyTable:
         changes = spark.read.parquet(f"{folder}/_changes/{numbers[-1]}").drop("change_set")
         return cls(spark, path, dict(changes.dtypes), json.loads(Marker(spark, f"{folder}/_changes/keys").read()))
 
+    @property
+    def leading_keys(self) -> list[str]:
+        """The keys that the files are ordered by first."""
+        return [name for name in self.keys if name in ("year", self.keys[0])]
+
     def is_empty(self) -> bool:
         """Whether no row has been stored yet."""
         return not path_exists(self.spark, f"{self._current_path()}/year=*")
@@ -75,7 +84,10 @@ class YearlyTable:
             keyed = changes.withColumn("whole_key", F.struct(*self.keys))
             last_sets = keyed.groupBy("whole_key").agg(F.max("change_set").alias("change_set"))
             latest = skew_join(keyed, last_sets, ["whole_key", "change_set"], "left_semi")
-        return without_keys(rows, changes, self.keys).unionByName(latest.select(*self.schema))
+        untouched = []
+        if size_in_bytes(self.spark, f"{path}/_changes") > _FEW_CHANGE_BYTES:
+            rows, *untouched = split_by_keys(rows, changes, self.leading_keys)
+        return stack([without_keys(rows, changes, self.keys), latest.select(*self.schema), *untouched])
 
     def near(self, wanted: DataFrame) -> DataFrame:
         """The current rows, less those that the scan can skip since `wanted` has not their year or their first key."""
@@ -102,8 +114,11 @@ class YearlyTable:
         self._completion(self.path).clear()
         self._write(rows.hint("rebalance", "year"), self.path, "dynamic")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Put `rows` in place of all stored rows with the same keys. Doing so twice has no further effect."""
+    def upsert(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Put `rows` in place of all stored rows with the same keys. Doing so twice has no further effect.
+
+        Rows whose partitions are already of a good size for files need no `rebalance`.
+        """
         if not self.keys:
             raise ValueError(f"updating {self.path} needs its keys")
         self._finish_stopped_compaction()
@@ -111,7 +126,8 @@ class YearlyTable:
             self.overwrite(rows)
             return
         number = len(self._change_sets(self.path)) + 1
-        changes = rows.select(*self.schema, F.lit(number).alias("change_set")).hint("rebalance")
+        changes = rows.select(*self.schema, F.lit(number).alias("change_set"))
+        changes = changes.hint("rebalance") if rebalance else changes
         if store(changes.sortWithinPartitions(*self.keys), f"{self.path}/_changes/{number}").isEmpty():
             return
         self._commit(number)

@@ -12,6 +12,7 @@ import pytest
 from hearthline.cli import main
 from hearthline.jobs import backfill
 from hearthline.jobs.panel_build import UnusablePanelError
+from hearthline.operators import joins
 from hearthline.plans import dashboard, panel, quality, streams
 from hearthline.plans.statements import statement
 from hearthline.schemas import PANEL
@@ -42,6 +43,19 @@ def copy_staged(data_dir: str, folder: Path) -> str:
     return str(folder)
 
 
+@pytest.mark.parametrize("key_bits, compared_rows", [(2**26, 2), (1, 4)])
+def test_many_changes_are_compared_only_with_the_rows_that_they_may_touch(table, key_bits, compared_rows):
+    changes = [("a", 2019, 5), (None, 2020, 6), ("b", 2020, 7)]
+    upsert(table, *changes)
+    with (
+        patch.object(stored, "_FEW_CHANGE_BYTES", 0),
+        patch.object(joins, "_KEY_BITS", key_bits),
+        patch.object(stored, "without_keys", wraps=joins.without_keys) as compare,
+    ):
+        assert_same_rows(table.read(), [("a", 2020, 2), ("a", 2020, 3), *changes])
+    assert compare.call_args.args[0].count() == compared_rows
+
+
 def test_each_key_has_the_rows_of_its_last_finished_update(table):
     before = file_stamps(Path(table.path))
     upsert(table, ("a", 2020, 5), (None, 2020, 6))
