@@ -2,14 +2,14 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthline import schemas
 from hearthline.analytics.cleaning import clean_series, clean_survey
 from hearthline.analytics.panel import PANEL_KEY, annual_index, merge_sources, national_means
 from hearthline.operators.selection import stack
-from hearthline.session import run_together
+from hearthline.session import materialize, run_together
 from hearthline.sources.files import now
 from hearthline.sources.stored import YearlyTable
 from hearthline.streaming.index_log import IndexLog
@@ -30,7 +30,7 @@ def annual_home_values(index: DataFrame, output: StreamOutput) -> RunningStream:
     table = output.table("annual_index", dict(_annual_figures(index).dtypes), PANEL_KEY)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(_annual_figures(_changed_years(seen, batch, batch_id)))
+        table.upsert(_annual_figures(_whole_years(seen, seen.add_cleaned(batch, batch_id), batch_id)))
 
     updates = output.start(index.writeStream.foreachBatch(apply), "annual_index")
     return RunningStream([updates], table.read)
@@ -54,15 +54,17 @@ def live_panel(series: DataFrame, survey: DataFrame, index: DataFrame, output: S
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         is_index = F.col("obs_date").isNotNull()
-        changed_means = annual_index(_changed_years(seen, batch.where(is_index), batch_id))
-        changes = output.keep(stack([changed_means, clean_survey(batch.where(~is_index))]), "panel")
+        new_index = seen.add_cleaned(batch.where(is_index), batch_id)
+        new_survey = output.keep(clean_survey(batch.where(~is_index)), "panel")
+        changed_means = annual_index(_whole_years(seen, new_index, batch_id))
+        arrivals = stack([new_index.withColumn("year", F.year("obs_date")), new_survey])
+        touched = materialize(arrivals.select(PANEL_KEY).distinct())
 
-        def update(table: YearlyTable, is_own: Column) -> DataFrame:
-            table.upsert(changes.where(is_own))
-            return table.lookup(changes.select(PANEL_KEY))
+        def update(table: YearlyTable, changes: DataFrame) -> DataFrame:
+            table.upsert(changes)
+            return table.lookup(touched)
 
-        is_mean = F.col("zhvi").isNotNull()
-        updates = [partial(update, survey_table, ~is_mean), partial(update, means_table, is_mean)]
+        updates = [partial(update, survey_table, new_survey), partial(update, means_table, changed_means)]
         panel_table.upsert(merge_sources(national, *run_together(output.spark, updates)))
 
     query = output.start(stack([survey, index]).writeStream.foreachBatch(apply), "panel")
@@ -70,9 +72,8 @@ def live_panel(series: DataFrame, survey: DataFrame, index: DataFrame, output: S
     return RunningStream([query], panel_table.read, caught_up)
 
 
-def _changed_years(seen: IndexLog, index: DataFrame, batch_id: int) -> DataFrame:
-    """Record a batch of staged rows; return all cleaned rows so far of the region names and years that it adds to."""
-    new = seen.add_cleaned(index, batch_id)
+def _whole_years(seen: IndexLog, new: DataFrame, batch_id: int) -> DataFrame:
+    """All cleaned rows so far of the region names and years that a batch has added `new` rows to."""
     return stack([new, seen.earlier(new, batch_id)])
 
 
