@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -45,7 +45,13 @@ def market_segments(
     scale = min(_LARGEST_COORDINATE / largest, 1.0)
     points = regions.withColumn("features", array_to_vector(F.array([scale * F.col(era) for era in eras])))
     kmeans = partial(KMeans, k=segments, maxIter=_UNTIL_SETTLED, tol=1e-5 * scale)
-    fits = [partial(kmeans(seed=seed).fit, points) for seed in range(starts)]
+
+    def fit(seed: int) -> KMeansModel:
+        model = kmeans(seed=seed).fit(points)
+        # Each round of seeding favours the farthest points, so outliers can leave the usual two short of centres.
+        return model if len(model.clusterCenters()) == segments else kmeans(seed=seed, initSteps=segments).fit(points)
+
+    fits = [partial(fit, seed) for seed in range(starts)]
     best = min(run_together(index.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     numbers = np.argsort(np.argsort([centre[0] for centre in best.clusterCenters()], kind="stable"))
     segment = F.get(F.lit(numbers.tolist()), "prediction")
