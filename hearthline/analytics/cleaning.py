@@ -57,3 +57,12 @@ def region_year() -> Column:
 def clean_index(index: DataFrame) -> DataFrame:
     """The distinct usable index rows. Revised values, and rows without an id, name or date, stay."""
     return distinct_rows(usable_index_rows(index).select(*schemas.INDEX), region_year())
+
+
+def in_storage_order(index: DataFrame) -> DataFrame:
+    """Cleaned index rows with each region's year in one run, which takes no shuffle.
+
+    The larger the index, the more regions meet in one file, until their names outgrow Parquet's dictionary and are
+    spelt out in every row. A run repeats one name, id and rank, which compresses however many regions there are.
+    """
+    return index.sortWithinPartitions(region_year())

@@ -27,12 +27,12 @@ def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged index rows that have a home value, without repeats."""
-    return cleaning.clean_index(read_table(spark, data_dir, "index_staged"))
+    return cleaning.in_storage_order(cleaning.clean_index(read_table(spark, data_dir, "index_staged")))
 
 
 def annual_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean home value for each region name and year, also for the years without a survey."""
-    return panel.annual_index(clean_index(spark, data_dir))
+    return panel.annual_index(cleaning.clean_index(read_table(spark, data_dir, "index_staged")))
 
 
 def affordability_panel(spark: SparkSession, data_dir: str, years: Sequence[int] | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import gzip
 import re
 from datetime import date
+from itertools import groupby
 from unittest.mock import patch
 
 from pyspark.sql import DataFrame
@@ -63,6 +64,20 @@ def test_cleaning_keeps_a_regions_year_together_and_namesakes_apart(spark, tmp_p
     assert_index_is_shuffled_as_read(cleaned)
 
 
+def test_the_cleaned_index_has_each_regions_year_in_one_run(spark, tmp_path):
+    rows = [
+        {"region_id": region or None, "region_name": "Same", "obs_date": date(year, month, 1), "zhvi": 1.0}
+        for month in range(1, 13)
+        for year in (2020, 2021)
+        for region in range(100)
+    ]
+    land(tmp_path, "index_staged", rows * 2)
+    cleaned = all_queries()["clean_index"](spark, str(tmp_path))
+    assert executed_plan(cleaned).count("Exchange") == 1
+    runs = groupby(cleaned.collect(), lambda row: (row.region_id, row.obs_date.year))
+    assert [len(list(run)) for _, run in runs] == [12] * 200
+
+
 def test_conflicts_are_counted_in_tasks_of_a_fixed_size(spark, odd_dir):
     conflicts = all_queries()["key_conflicts"](spark, odd_dir)
     assert "region_name, obs_date" in shuffle_keys(conflicts, "REPARTITION_BY_NUM")
