@@ -2,10 +2,12 @@
 
 import gzip
 import re
+from collections.abc import Callable, Iterator
 from datetime import date
 from itertools import groupby
 from unittest.mock import patch
 
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from hearthline.sources.csv_files import read_written_csv, write_csv
 from hearthline.sources.tables import read_table
 from tests.support import assert_same_rows, executed_plan, land
 
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+
 
 def shuffle_keys(rows: DataFrame, origin: str) -> list[str]:
     found = re.findall(rf"Exchange hashpartitioning\((.*), \d+\), {origin}", executed_plan(rows))
@@ -31,6 +35,20 @@ def assert_index_is_shuffled_as_read(rows: DataFrame) -> None:
         assert "REPARTITION_BY_NUM" in first_stage and not re.search("Aggregate|Sort", first_stage)
 
 
+@pytest.fixture
+def in_tasks(spark, tmp_path) -> Iterator[Callable[[str, int], DataFrame]]:
+    """Plan a query over three repeated home values, as if they were enough for a number of tasks."""
+    rows = [{"region_name": "A", "obs_date": date(2020, month, 1), "zhvi": float(month)} for month in (1, 2, 6)]
+    size = land(tmp_path, "index_staged", rows * 2).stat().st_size
+
+    def plan(name: str, tasks: int) -> DataFrame:
+        with patch.object(partitioning, "TASK_BYTES", size / tasks):
+            return all_queries()[name](spark, str(tmp_path))
+
+    yield plan
+    spark.conf.unset(SPLIT_SIZE)
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark, tmp_path):
     size = land(tmp_path, "index_staged", [{"region_id": 1}]).stat().st_size
     rows, cores = read_table(spark, str(tmp_path), "index_staged"), spark.sparkContext.defaultParallelism
@@ -88,6 +106,20 @@ def test_the_annual_index_holds_no_input_split(spark, odd_dir):
     assert_index_is_shuffled_as_read(all_queries()["annual_index"](spark, odd_dir))
 
 
+def test_the_annual_index_reads_small_splits_once_its_shuffle_is_buffered(spark, in_tasks):
+    in_tasks("annual_index", 300)
+    assert spark.conf.get(SPLIT_SIZE, None) is None
+    means = in_tasks("annual_index", 401)
+    assert spark.conf.get(SPLIT_SIZE) == str(24 * 2**20)
+    assert_same_rows(means, [("A", 2020, 3.0)])
+
+
+def test_a_split_size_that_the_session_names_is_kept(spark, in_tasks):
+    spark.conf.set(SPLIT_SIZE, "256m")
+    in_tasks("annual_index", 401)
+    assert spark.conf.get(SPLIT_SIZE) == "256m"
+
+
 def test_compressed_csv_is_smaller_and_holds_the_same_text(spark, odd_dir, tmp_path):
     rows = read_table(spark, odd_dir, "index_staged")
     write_csv(rows, str(tmp_path / "plain"))
