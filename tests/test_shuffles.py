@@ -134,6 +134,12 @@ def test_the_value_bands_hold_no_input_split(spark, odd_dir):
     assert_index_is_shuffled_as_read(all_queries()["approx_value_bands"](spark, odd_dir))
 
 
+def test_the_value_bands_read_small_splits_once_their_shuffle_is_buffered(spark, in_tasks):
+    bands = in_tasks("approx_value_bands", 401)
+    assert spark.conf.get(SPLIT_SIZE) == str(24 * 2**20)
+    assert_same_rows(bands, [(2020, area, 3, 2.0, 2.0, 2.0) for area in ("(unknown)", "(all)")])
+
+
 def test_market_phases_are_learnt_in_tasks_of_a_fixed_size(spark, odd_dir):
     phases = all_queries()["market_regime_detection"](spark, odd_dir)
     assert shuffle_keys(phases, "REPARTITION_BY_NUM") == ["region_id", "region_id", "region_id, month"]
