@@ -54,9 +54,12 @@ def region_year() -> Column:
     return F.xxhash64("region_id", "region_name", F.year("obs_date"))
 
 
-def clean_index(index: DataFrame) -> DataFrame:
-    """The distinct usable index rows. Revised values, and rows without an id, name or date, stay."""
-    return distinct_rows(usable_index_rows(index).select(*schemas.INDEX), region_year())
+def clean_index(index: DataFrame, within: str | None = None) -> DataFrame:
+    """The distinct usable index rows. Revised values, and rows without an id, name or date, stay.
+
+    Rows that agree in the column `within` end up in the same few tasks, for a next step that summarises by it.
+    """
+    return distinct_rows(usable_index_rows(index).select(*schemas.INDEX), region_year(), within)
 
 
 def in_storage_order(index: DataFrame) -> DataFrame:

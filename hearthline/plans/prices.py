@@ -72,7 +72,8 @@ def comovement_clusters(spark: SparkSession, data_dir: str, threshold: float = 0
 
 def approx_value_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the 35th, 50th and 65th percentiles of home values by state and year, and nationwide."""
-    return markets.value_bands(clean_index(read_table(spark, data_dir, "index_staged")))
+    # A task that held a little of every state would fill none of its sketches, and so pass on every value.
+    return markets.value_bands(clean_index(read_table(spark, data_dir, "index_staged"), within="state_name"))
 
 
 def approx_region_counts(spark: SparkSession, data_dir: str) -> DataFrame:

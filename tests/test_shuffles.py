@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthline.analytics import markets
 from hearthline.models import regression
 from hearthline.operators import partitioning
 from hearthline.plans.registry import all_queries
@@ -49,6 +50,26 @@ def in_tasks(spark, tmp_path) -> Iterator[Callable[[str, int], DataFrame]]:
     spark.conf.unset(SPLIT_SIZE)
 
 
+@pytest.fixture
+def banded(spark, tmp_path) -> Callable[[list[str | None]], tuple[DataFrame, DataFrame]]:
+    """The cleaned rows and value bands of regions in some states, each delivered twice, in 24 tasks or more."""
+
+    def plan(states: list[str | None]) -> tuple[DataFrame, DataFrame]:
+        rows = [
+            {"region_id": region, "state_name": state, "obs_date": date(2020, 1, 31), "zhvi": float(region)}
+            for region, state in enumerate(states, start=1)
+        ]
+        size = land(tmp_path, "index_staged", rows * 2).stat().st_size
+        with (
+            patch.object(partitioning, "TASK_BYTES", size / 24),
+            patch.object(markets, "value_bands", wraps=markets.value_bands) as estimate,
+        ):
+            bands = all_queries()["approx_value_bands"](spark, str(tmp_path))
+        return estimate.call_args.args[0], bands
+
+    return plan
+
+
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark, tmp_path):
     size = land(tmp_path, "index_staged", [{"region_id": 1}]).stat().st_size
     rows, cores = read_table(spark, str(tmp_path), "index_staged"), spark.sparkContext.defaultParallelism
@@ -140,6 +161,26 @@ def test_the_value_bands_read_small_splits_once_their_shuffle_is_buffered(spark,
     assert_same_rows(bands, [(2020, area, 3, 2.0, 2.0, 2.0) for area in ("(unknown)", "(all)")])
 
 
+def test_the_value_bands_sketch_each_state_in_few_tasks(banded):
+    states = [None, *"ABCDEFGHIJKLMNOPQR"]
+    cleaned, bands = banded(states * 99)
+    sketches = cleaned.select("state_name", F.spark_partition_id()).distinct().count()
+    assert sketches < len(states) + cleaned.rdd.getNumPartitions()
+    assert executed_plan(bands).count("Exchange") == 3
+    expected = [
+        (2020, state or "(unknown)", 99, *[first + 19.0 * below for below in (34, 49, 64)])
+        for first, state in enumerate(states, start=1)
+    ]
+    assert_same_rows(bands, [*expected, (2020, "(all)", 1881, 659.0, 941.0, 1223.0)])
+
+
+@pytest.mark.parametrize("state", ["A", None])
+def test_the_value_bands_share_a_large_state_among_tasks(banded, state):
+    cleaned, _ = banded([state] * 1900 + ["B"] * 20)
+    sizes = [size for _, size in cleaned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1920 and max(sizes) <= 2 * 1920 / 24
+
+
 def test_market_phases_are_learnt_in_tasks_of_a_fixed_size(spark, odd_dir):
     phases = all_queries()["market_regime_detection"](spark, odd_dir)
     assert shuffle_keys(phases, "REPARTITION_BY_NUM") == ["region_id", "region_id", "region_id, month"]
