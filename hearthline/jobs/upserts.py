@@ -7,7 +7,7 @@ run again finds nothing left to change, and so reports the same outcomes as the
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hearthline import schemas
@@ -44,11 +44,12 @@ class CurrentTable:
         """
         if label == _STARTING_LABEL:
             raise ValueError("a merge's label cannot be empty")
-        parse = partial(materialize, incoming.select(*self.keys, F.struct(*self.values).alias("new")))
-        _, incoming = run_together(self.spark, [partial(self._start_with, starting), parse])
+        steps = [partial(self._start_with, starting), partial(self._receive, incoming, with_digest=label is None)]
+        _, (incoming, figures) = run_together(self.spark, steps)
         if label is None:
-            label = "{}:{}".format(*incoming.agg(F.count("*"), F.bit_xor(F.xxhash64(F.to_json(F.struct("*"))))).first())
-        self._table.upsert(self._changes(incoming, label), rebalance=False)
+            label = "{row_count}:{digest}".format(**figures)
+        nearby = self._table.near(incoming, figures["years"], figures["first_keys"])
+        self._table.upsert(self._changes(incoming, nearby, label), rebalance=False)
         is_unchanged = F.col("changed_in") != label
         outcome = F.when(is_unchanged, "unchanged").when(F.col("previous").isNull(), "inserted").otherwise("updated")
         previous = F.when(is_unchanged, F.struct(*self.values)).otherwise(F.col("previous"))
@@ -57,15 +58,27 @@ class CurrentTable:
     @property
     def _table(self) -> YearlyTable:
         tracking = {"previous": f"struct<{ddl(self.values)}>", "changed_in": "string"}
-        return YearlyTable(self.spark, self.path, {**self.keys, **self.values, **tracking}, list(self.keys))
+        schema = {**self.keys, **self.values, **tracking}
+        return YearlyTable(self.spark, self.path, schema, list(self.keys), one_row_per_key=True)
 
     def _start_with(self, rows: DataFrame) -> None:
         tracking = {"previous": F.lit(None).cast(self._table.schema["previous"]), "changed_in": F.lit(_STARTING_LABEL)}
         Marker(self.spark, f"{self.path}.started").run_once(lambda: self._table.overwrite(rows.withColumns(tracking)))
 
-    def _changes(self, incoming: DataFrame, label: str) -> DataFrame:
-        """The incoming rows that differ from the stored ones, with what they replace."""
-        touched, _ = split_by_keys(self._table.near(incoming), incoming, self._table.leading_keys)
+    def _receive(self, incoming: DataFrame, with_digest: bool) -> tuple[DataFrame, dict]:
+        """Compute the incoming rows once, and in the same pass the figures that name the merge and narrow its scan."""
+        rows = incoming.select(*self.keys, F.struct(*self.values).alias("new"))
+        figures = [F.collect_set("year").alias("years"), F.approx_count_distinct(rows.columns[0]).alias("first_keys")]
+        if with_digest:
+            digest = F.bit_xor(F.xxhash64(F.to_json(F.struct(*rows.columns))))
+            figures += [F.count("*").alias("row_count"), digest.alias("digest")]
+        observation = Observation()
+        rows = materialize(rows.observe(observation, *figures))
+        return rows, observation.get
+
+    def _changes(self, incoming: DataFrame, nearby: DataFrame, label: str) -> DataFrame:
+        """The incoming rows that differ from the stored ones `nearby`, with what they replace."""
+        touched, _ = split_by_keys(nearby, incoming, self._table.leading_keys)
         stored = touched.select(*self.keys, F.struct(*self.values).alias("previous"))
         changed = incoming.join(stored, list(self.keys), "left").where(~F.col("new").eqNullSafe(F.col("previous")))
         return changed.select(*self.keys, "new.*", "previous", F.lit(label).alias("changed_in"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys are hashed to this many bits, which take at most a million rows of 64 each.
+# Keys are hashed to this many bits, a power of two, which take at most a million rows of 64 each.
 _KEY_BITS = 2**26
 
 
@@ -23,11 +23,23 @@ def skew_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str
     return facts.withColumn("key_hash", key_hash).join(hashed_lookup, [*keys, "key_hash"], how).drop("key_hash")
 
 
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`, null being equal to null."""
-    unwanted = others.select(*keys).distinct().alias("unwanted")
-    same_key = [F.col(f"kept.{name}").eqNullSafe(F.col(f"unwanted.{name}")) for name in keys]
-    return rows.alias("kept").join(unwanted, same_key, "left_anti")
+def shuffled_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys of `rows`, none of which may be hot, shuffled for `without_keys`. Other steps can share that shuffle."""
+    return rows.select(*keys).repartition(F.struct(*keys))
+
+
+def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str], shuffled: bool = False) -> DataFrame:
+    """The rows whose keys do not occur in `others`, null being equal to null.
+
+    Repeats are first dropped from `others`, so that no key is hot. What `shuffled_keys` gave is joined as it is.
+    """
+    kept, unwanted = ([F.col(f"{side}.{name}") for name in keys] for side in ("kept", "unwanted"))
+    if shuffled:
+        same_key = F.struct(kept) == F.struct(unwanted)
+    else:
+        others = others.select(*keys).distinct()
+        same_key = [left.eqNullSafe(right) for left, right in zip(kept, unwanted)]
+    return rows.alias("kept").join(others.alias("unwanted"), same_key, "left_anti")
 
 
 def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -35,7 +47,8 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
 
     `rows` are not shuffled. Only a bitmap of fixed size is broadcast, however many keys `others` has.
     """
-    position = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BITS)).cast("int")
+    # Spark would filter `others` for null remainders, and could then share no shuffle of them. A mask is never null.
+    position = F.xxhash64(*keys).bitwiseAND(_KEY_BITS - 1).cast("int")
     word, bit = F.shiftright(position, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), position % 64)
     same_types = others.select([F.col(name).cast(rows.schema[name].dataType) for name in keys])
     bitmap = same_types.groupBy(word.alias("key_word")).agg(F.bit_or(bit).alias("key_bits"))

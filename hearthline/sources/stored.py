@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthline.operators.joins import skew_join, split_by_keys, without_keys
+from hearthline.operators.joins import shuffled_keys, skew_join, split_by_keys, without_keys
 from hearthline.operators.selection import stack
 from hearthline.schemas import Schema, ddl
 from hearthline.session import run_together, small_table
@@ -40,13 +40,14 @@ class YearlyTable:
 
     An update writes only its own rows, as the next numbered set under `_changes/`, and then marks the set as done.
     `read` gives each key's rows from the last finished set that has any. Other Parquet readers skip that folder, and
-    see the table as of the last `compact`.
+    see the table as of the last `compact`. A table with `one_row_per_key` has no hot key for `read` to guard against.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str]
+    one_row_per_key: bool = False
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "YearlyTable":
@@ -84,14 +85,25 @@ class YearlyTable:
             keyed = changes.withColumn("whole_key", F.struct(*self.keys))
             last_sets = keyed.groupBy("whole_key").agg(F.max("change_set").alias("change_set"))
             latest = skew_join(keyed, last_sets, ["whole_key", "change_set"], "left_semi")
-        untouched = []
+        untouched, shuffled = [], False
         if size_in_bytes(self.spark, f"{path}/_changes") > _FEW_CHANGE_BYTES:
+            # Several sets may repeat their keys, which are then worth thinning out in a shuffle of their own.
+            if self.one_row_per_key and len(numbers) == 1:
+                changes, shuffled = shuffled_keys(changes, self.keys), True
             rows, *untouched = split_by_keys(rows, changes, self.leading_keys)
-        return stack([without_keys(rows, changes, self.keys), latest.select(*self.schema), *untouched])
+        return stack([without_keys(rows, changes, self.keys, shuffled), latest.select(*self.schema), *untouched])
 
-    def near(self, wanted: DataFrame) -> DataFrame:
-        """The current rows, less those that the scan can skip since `wanted` has not their year or their first key."""
+    def near(self, wanted: DataFrame, years: Sequence[int] | None = None, first_keys: int = 0) -> DataFrame:
+        """The current rows, less those that the scan can skip since `wanted` has not their year or their first key.
+
+        Listing either takes a pass over `wanted`. Its `years` save one, if they are known. So does an estimate of its
+        number of different `first_keys`, if they are clearly too many to list.
+        """
         rows = self.read()
+        if years is not None:
+            rows, wanted = rows.where(F.col("year").isin(list(years))), wanted.drop("year")
+        if first_keys > 2 * _MOST_LISTED_VALUES:
+            wanted = wanted.drop(self.keys[0])
         names = [] if self.is_empty() else [name for name in wanted.columns if name in ("year", self.keys[0])]
         listings = [partial(wanted.select(name).distinct().take, _MOST_LISTED_VALUES + 1) for name in names]
         for name, listed in zip(names, run_together(self.spark, listings)):
