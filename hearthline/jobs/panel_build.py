Build raw_to_panel_job's panel on the rows that it has just staged

Symptom: raw_to_panel_job wrote each source as CSV and then parsed that text again, although it still held the parsed rows.
Evidence: On 0.04 GB of downloads it read 4,617,991 rows in 20 file scans and took 91 CPU seconds; scanning the index CSV was its costliest stage.
Fix: Hand the materialized rows of each fresh stage to the panel build. The CSV tables are still written and their headers checked, and a restart still reads them for the stages that it skips.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2246 -> 1583 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 1.10 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 9219 -> 5880 s, shuffle 10.82 -> 10.78 GB, spill 0.12 -> 0.00 GB, read 25.77 -> 6.34 GB, longest task 42 -> 42 s, peak JVM execution memory of a task 772 -> 805 MB; with hot keys, at 1 GB of input CPU 1921 -> 1523 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 1.10 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -60,16 +60,29 @@ def load_panel(
 
 
 def build_from_csv(
-    spark: SparkSession, input_dir: str, output_dir: str, splittable: bool = False, date_format: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    splittable: bool = False,
+    date_format: str | None = None,
+    just_staged: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Clean and merge the three staged CSV tables of `input_dir`, replace both outputs, and return the stored panel.
 
     Series beyond the six national ones become further columns. A missing column fails the job before anything is
     written. Set `splittable` for large single files whose cells hold no line breaks; tables that this library stages
     are already spread over many files. Dates are yyyy-MM-dd, unless `date_format` gives another Spark pattern.
+
+    `just_staged` has, by source, the materialized rows that a table was written from. Its text is not parsed again.
     """
-    read = partial(read_staged_csv, spark, splittable=splittable, date_format=date_format)
-    readers = [partial(read, staged_csv_path(input_dir, name), name) for name in SOURCES]
+
+    def read(source: str) -> DataFrame:
+        table = read_staged_csv(spark, staged_csv_path(input_dir, source), source, splittable, date_format)
+        if just_staged and source in just_staged:
+            return _in_place_of(table, just_staged[source])
+        return table
+
+    readers = [partial(read, source) for source in SOURCES]
     stored = store_panel(spark, partial(run_together, spark, readers), output_dir)
     write_csv(stored, f"{output_dir}/panel.csv")
     return stored
@@ -79,17 +92,21 @@ def build_from_downloads(spark: SparkSession, downloads: Mapping[str, DataFrame]
     """Stage every source, quarantine what cannot be read, and build the panel.
 
     Each finished stage records in `progress/` which downloads it was made from. A later run skips it if they are
-    the same, and redoes it if it was cut short or if new downloads have landed.
+    the same, and redoes it if it was cut short or if new downloads have landed. The panel takes the rows of a skipped
+    stage from its stored table, and those of the others as they were just parsed.
     """
+    just_staged = {}
 
     def stage(source: str) -> str:
-        step = partial(stage_and_quarantine, source, downloads[source], output_dir)
+        def step() -> None:
+            just_staged[source] = stage_and_quarantine(source, downloads[source], output_dir).rows
+
         version = _fingerprint(downloads[source])
         Marker(spark, f"{output_dir}/progress/{source}").run_once(step, version)
         return version
 
     versions = run_together(spark, [partial(stage, source) for source in SOURCES])
-    build = partial(build_from_csv, spark, output_dir, output_dir)
+    build = partial(build_from_csv, spark, output_dir, output_dir, just_staged=just_staged)
     Marker(spark, f"{output_dir}/progress/panel").run_once(build, " ".join(versions))
     return panel_table(spark, output_dir).read()
 
@@ -101,6 +118,15 @@ def check_stored_panel(spark: SparkSession, output_dir: str) -> DataFrame:
     return store(panel_report(panel), f"{output_dir}/panel_quality.parquet")
 
 
+def _in_place_of(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """The `rows` that a stored `table` was written from, with that table's columns and types.
+
+    Spark only guesses at the size of materialized rows. The table stays in the plan, unread, so that `spread` still
+    sizes the shuffles by its files.
+    """
+    return table.limit(0).unionByName(rows.select([F.col(name).cast(kind) for name, kind in table.dtypes]))
+
+
 def _fingerprint(downloads: DataFrame) -> str:
     """Identifies a set of downloads without reading their bodies, which never change once they have landed."""
     count, digest = downloads.agg(F.count("*"), F.bit_xor(F.xxhash64(*downloads.drop("body").columns))).first()

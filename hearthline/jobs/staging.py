@@ -125,13 +125,13 @@ def stage_source(source: str, downloads: DataFrame, output_dir: str, chosen: Sel
     return stages[source](downloads, output_dir)
 
 
-def stage_and_quarantine(source: str, downloads: DataFrame, output_dir: str) -> None:
+def stage_and_quarantine(source: str, downloads: DataFrame, output_dir: str) -> StagedSource:
     """Stage a source, and quarantine its unreadable downloads even where others make up for them."""
     steps = [partial(stage_source, source, downloads, output_dir)]
     # Staging the survey quarantines by itself, since no response there makes up for another.
     if source != "survey":
         steps.append(partial(quarantine, downloads, source, output_dir))
-    run_together(downloads.sparkSession, steps)
+    return run_together(downloads.sparkSession, steps)[0]
 
 
 def acquire(

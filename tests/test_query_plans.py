@@ -5,11 +5,15 @@ from unittest.mock import patch
 
 import pytest
 
-from hearthline.jobs import staging
+from hearthline.catalog import SOURCES
+from hearthline.jobs import panel_build, staging
+from hearthline.operators import partitioning
 from hearthline.plans import affordability, dashboard, ingestion, panel, prices, quality, series
 from hearthline.plans.registry import all_queries
+from hearthline.plans.statements import statement
 from hearthline.session import materialize
-from tests.support import executed_plan
+from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
+from tests.support import assert_same_rows, executed_plan, run_sql
 
 WITHOUT_OUTPUT = [name for name, query in all_queries().items() if "output_dir" not in query.__annotations__]
 WITH_NUMPY_KERNELS = {"metro_peers", "index_trend_cycle", "market_regime_detection", "approx_similar_markets"}
@@ -67,6 +71,20 @@ def test_staging_parses_the_index_once_and_reads_no_csv_back(spark, odd_dir):
         assert not re.search("FileScan|Generate", executed_plan(rows))
 
 
+def test_a_refresh_builds_on_the_rows_that_it_staged_without_parsing_their_csv(spark, odd_dir, tmp_path):
+    with patch.object(panel_build, "build_panel", wraps=panel_build.build_panel) as build:
+        refreshed = panel.raw_to_panel_job(spark, odd_dir, str(tmp_path))
+    assert_same_rows(refreshed, run_sql(statement("raw_to_panel_job"), odd_dir))
+    for source, rows in zip(SOURCES, build.call_args.args, strict=True):
+        assert "FileScan" not in executed_plan(rows)
+        stored = read_staged_csv(spark, staged_csv_path(str(tmp_path), source), source)
+        assert rows.dtypes == stored.dtypes
+        assert_same_rows(rows, stored)
+        with patch.object(partitioning, "TASK_BYTES", partitioning._source_bytes(stored) / 30):
+            plan = executed_plan(partitioning.spread(rows, rows.columns[0]))
+        assert 30 <= int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 200
+
+
 def test_each_response_is_parsed_once(spark, shared_dir):
     assert executed_plan(series.series_monthly_grid(spark, shared_dir)).count("from_json") == 1
 
