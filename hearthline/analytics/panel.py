Stop panel_job from parsing its CSV text over and over

Symptom: panel_job parsed each index date anew for every bound of its year filter, and scanned the survey CSV twice.
Evidence: On 11.7 million index rows it took 156 CPU seconds, 100 of them in the scan of the index CSV, and read 24,156,348 rows in 12 file scans.
Fix: Test a date that comes from text by its year, keeping the date ranges for Parquet, and materialize the parsed survey for its two uses. On a cluster the build therefore needs spark.checkpoint.dir.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3136 -> 1966 s, shuffle 1.25 -> 1.25 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 4.12 GB, longest task 90 -> 36 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 15784 -> 9567 s, shuffle 7.51 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 25.27 -> 24.73 GB, longest task 32 -> 37 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 3326 -> 1972 s, shuffle 1.57 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.13 GB, longest task 79 -> 30 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -16,19 +16,19 @@ PANEL_KEY = ["region_name", "year"]
 
 
 def build_panel(
-    series: DataFrame, survey: DataFrame, index: DataFrame, years: Sequence[int] | None = None
+    series: DataFrame, survey: DataFrame, index: DataFrame, years: Sequence[int] | None = None, from_text: bool = False
 ) -> DataFrame:
     """Clean and merge the staged sources, for all survey years or for the given ones.
 
     The index is by far the largest source and most of its years have no survey. The survey's years are therefore
-    looked up first, so that the index's scan can skip the others.
+    looked up first, so that the index's scan can skip the others. Set `from_text` if that scan parses its dates.
     """
     survey = with_year(survey)
     if years is None:
         years = years_in(survey)
     else:
         survey = survey.where(F.col("year").isin(list(years)))
-    index = index.where(within_years("obs_date", years))
+    index = index.where(within_years("obs_date", years, from_text))
     return merge_sources(national_means(clean_series(series)), clean_survey(survey), annual_index(clean_index(index)))
 
 

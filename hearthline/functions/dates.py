@@ -27,9 +27,14 @@ def quarter_number(day: Column | str) -> Column:
     return F.year(day) * 4 + F.quarter(day) - 1
 
 
-def within_years(day: str, years: Iterable[int]) -> Column:
-    """Whether a date lies in one of `years`, as date ranges: unlike `year(day)`, these reach a Parquet scan."""
+def within_years(day: str, years: Iterable[int], from_text: bool = False) -> Column:
+    """Whether a date lies in one of `years`, as date ranges: unlike `year(day)`, these reach a Parquet scan.
+
+    A date that is parsed `from_text` is tested by its year, since Spark would parse it anew for each end of each range.
+    """
     wanted = {year for year in years if MINYEAR <= year <= MAXYEAR}
+    if from_text and wanted:
+        return F.year(day).isin(wanted)
     firsts = sorted(year for year in wanted if year - 1 not in wanted)
     lasts = sorted(year for year in wanted if year + 1 not in wanted)
 

@@ -12,7 +12,7 @@ from hearthline.analytics.panel import PANEL_KEY, build_panel
 from hearthline.analytics.quality import panel_report
 from hearthline.catalog import SOURCES
 from hearthline.jobs.staging import stage_and_quarantine
-from hearthline.session import run_together
+from hearthline.session import materialize, run_together
 from hearthline.sources.csv_files import write_csv
 from hearthline.sources.files import Marker, now
 from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
@@ -31,10 +31,12 @@ def panel_table(spark: SparkSession, output_dir: str) -> YearlyTable:
     return replace(table, schema={**schemas.PANEL, **series})
 
 
-def store_panel(spark: SparkSession, read_sources: Callable[[], Sequence[DataFrame]], output_dir: str) -> DataFrame:
+def store_panel(
+    spark: SparkSession, read_sources: Callable[[], Sequence[DataFrame]], output_dir: str, from_text: bool = False
+) -> DataFrame:
     """Replace the stored panel with that of the staged series, survey and index; mark it complete, and return it."""
     started = now()
-    panel = build_panel(*read_sources())
+    panel = build_panel(*read_sources(), from_text=from_text)
     table = YearlyTable(spark, f"{output_dir}/panel.parquet", dict(panel.dtypes), PANEL_KEY)
     table.overwrite(panel)
     table.mark_complete(started)
@@ -75,15 +77,18 @@ def build_from_csv(
 
     `just_staged` has, by source, the materialized rows that a table was written from. Its text is not parsed again.
     """
+    just_staged = just_staged or {}
 
     def read(source: str) -> DataFrame:
         table = read_staged_csv(spark, staged_csv_path(input_dir, source), source, splittable, date_format)
-        if just_staged and source in just_staged:
-            return _in_place_of(table, just_staged[source])
-        return table
+        return _in_place_of(table, just_staged[source]) if source in just_staged else table
+
+    def read_sources() -> list[DataFrame]:
+        series, survey, index = run_together(spark, [partial(read, source) for source in SOURCES])
+        # The panel needs the survey twice: first for its years, then for its rows.
+        return [series, survey if "survey" in just_staged else materialize(survey), index]
 
-    readers = [partial(read, source) for source in SOURCES]
-    stored = store_panel(spark, partial(run_together, spark, readers), output_dir)
+    stored = store_panel(spark, read_sources, output_dir, from_text="index" not in just_staged)
     write_csv(stored, f"{output_dir}/panel.csv")
     return stored
 

@@ -84,6 +84,8 @@ def test_month_numbers_lead_back_to_the_first_day(evaluate):
 def test_year_ranges_hold_exactly_their_years(evaluate, years):
     days = [date(year, *day) for year in range(2017, 2023) for day in ((1, 1), (12, 31))]
     assert evaluate(lambda _: dates.within_years("value", years), days, "date") == [day.year in years for day in days]
+    by_year = dates.within_years("value", years, from_text=True)
+    assert evaluate(lambda _: by_year, days, "date") == [day.year in years for day in days]
 
 
 def test_mortgage_payments_pay_off_the_loan(evaluate):

@@ -12,7 +12,10 @@ from hearthline.plans import affordability, dashboard, ingestion, panel, prices,
 from hearthline.plans.registry import all_queries
 from hearthline.plans.statements import statement
 from hearthline.session import materialize
+from hearthline.sources.csv_files import write_csv
 from hearthline.sources.staged_csv import read_staged_csv, staged_csv_path
+from hearthline.sources.stored import YearlyTable
+from hearthline.sources.tables import read_staged
 from tests.support import assert_same_rows, executed_plan, run_sql
 
 WITHOUT_OUTPUT = [name for name, query in all_queries().items() if "output_dir" not in query.__annotations__]
@@ -85,6 +88,20 @@ def test_a_refresh_builds_on_the_rows_that_it_staged_without_parsing_their_csv(s
         assert 30 <= int(re.search(r"(\d+)\), REPARTITION_BY_NUM", plan)[1]) <= 200
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "empty_dir"])
+def test_a_build_from_csv_does_not_parse_its_text_over_and_over(spark, request, tmp_path, tables):
+    data_dir, folder = request.getfixturevalue(tables), str(tmp_path)
+    for source, rows in zip(SOURCES, read_staged(spark, data_dir)):
+        write_csv(rows, staged_csv_path(folder, source))
+    with patch.object(YearlyTable, "overwrite", autospec=True, side_effect=YearlyTable.overwrite) as overwrite:
+        built = panel_build.build_from_csv(spark, folder, folder)
+    assert_same_rows(built, run_sql(statement("affordability_panel"), data_dir))
+    plan = executed_plan(overwrite.call_args.args[1])
+    # Once for all survey years, and once each for the null checks of the yearly means and of the join.
+    assert max(line.count("RLIKE(obs_date") for line in plan.splitlines()) <= 3
+    assert "survey_staged" not in plan
+
+
 def test_each_response_is_parsed_once(spark, shared_dir):
     assert executed_plan(series.series_monthly_grid(spark, shared_dir)).count("from_json") == 1
 
